@@ -9,43 +9,42 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, IntegerType, LongType
 
-from starloom.operators.slicing import Slices, array_literal, slice_rows
-
-_SLICE = "_slice"
+from starloom.operators.slicing import SLICE, Sliced, array_literal, slice_rows
 
 
 def running_totals(
     rows: DataFrame, amounts: Mapping[str, Column], order: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Add, under each name, the sum of a non-null whole amount up to and including each row."""
-    slices = slice_rows(rows, keys, order)
-    if slices is None:
-        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return rows.withColumns({name: F.sum(amounts[name]).over(so_far) for name in amounts})
 
-    sliced = rows.withColumn(_SLICE, slices.number)
-    carried = _carried_totals(sliced, slices, amounts)
-    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: carried[name] + F.sum(amounts[name]).over(so_far) for name in amounts}
-    return sliced.withColumns(totals).drop(_SLICE)
+    def so_far(*partition: str) -> dict[str, Column]:
+        frame = Window.partitionBy(*partition).orderBy(*order)
+        frame = frame.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: F.sum(amount).over(frame) for name, amount in amounts.items()}
+
+    sliced = slice_rows(rows, keys, order)
+    if sliced is None:
+        return rows.withColumns(so_far(*keys))
+    carried = _carried_totals(sliced, amounts)
+    totals = {name: carried[name] + total for name, total in so_far(*keys, SLICE).items()}
+    # The slices of a whole table are few and large; hashing them would load the tasks unevenly.
+    placed = sliced.rows if keys else sliced.rows.repartitionById(sliced.count, SLICE)
+    return placed.withColumns(totals).drop(SLICE)
 
 
-def _carried_totals(
-    sliced: DataFrame, slices: Slices, amounts: Mapping[str, Column]
-) -> dict[str, Column]:
+def _carried_totals(sliced: Sliced, amounts: Mapping[str, Column]) -> dict[str, Column]:
     """Give each row what its key summed to in earlier slices. Collects one row per slice."""
-    sums = sliced.groupBy(_SLICE).agg(*(F.sum(amounts[name]).alias(name) for name in amounts))
-    by_slice = {row[_SLICE]: row for row in sums.collect()}
+    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    by_slice = {row[SLICE]: row for row in sliced.rows.groupBy(SLICE).agg(*sums).collect()}
     carried = {}
     for name in amounts:
-        before = [0] * slices.count
-        for number in slices.continued:
+        before = [0] * sliced.count
+        for number in sliced.continued:
             previous = by_slice.get(number - 1)
             before[number] = before[number - 1] + (previous[name] if previous else 0)
-        carried[name] = F.get(array_literal(before, LongType()), F.col(_SLICE))
+        carried[name] = F.get(array_literal(before, LongType()), F.col(SLICE))
     return carried
 
 
@@ -61,23 +60,22 @@ def previous_value(
     rows: DataFrame, name: str, value: Column, order: Sequence[str], keys: Sequence[str]
 ) -> DataFrame:
     """Add the `value` of the key's previous row; null for its first row."""
-    slices = slice_rows(rows, keys, order)
-    if slices is None:
+    sliced = slice_rows(rows, keys, order)
+    if sliced is None:
         return rows.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
 
-    sliced = rows.withColumn(_SLICE, slices.number)
-    hot = sorted({*slices.continued, *(number - 1 for number in slices.continued)})
-    across_slices = Window.partitionBy(*keys).orderBy(_SLICE)
+    hot = {*sliced.continued, *(number - 1 for number in sliced.continued)}
+    if_hot = [[number] if number in hot else [] for number in range(sliced.count)]
+    # Unlike a filter, exploding an empty array is not pushed into every step of the slice search.
+    hot_slice = F.explode(F.get(array_literal(if_hot, ArrayType(IntegerType())), F.col(SLICE)))
     handovers = (
-        sliced.where(F.array_contains(array_literal(hot, LongType()), F.col(_SLICE)))
-        .groupBy(*keys, _SLICE)
+        sliced.rows.withColumn(SLICE, hot_slice)
+        .groupBy(*keys, SLICE)
         .agg(F.max_by(value, F.struct(*order)).alias("_last"))
-        .select(_SLICE, F.lag("_last").over(across_slices).alias("_handed_over"))
-    )
-    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    previous = F.when(F.row_number().over(in_slice) == 1, F.col("_handed_over")).otherwise(
-        F.lag(value).over(in_slice)
+        .select(SLICE, F.lag("_last").over(Window.partitionBy(*keys).orderBy(SLICE)).alias(name))
     )
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    opens_slice = F.row_number().over(in_slice) == 1
+    previous = F.when(opens_slice, F.col(name)).otherwise(F.lag(value).over(in_slice))
     # There is one handover per slice, and the number of slices is bounded.
-    joined = sliced.join(F.broadcast(handovers), _SLICE, "left")
-    return joined.withColumn(name, previous).drop(_SLICE, "_handed_over")
+    return sliced.rows.join(F.broadcast(handovers), SLICE, "left").withColumn(name, previous).drop(SLICE)

@@ -1,64 +1,52 @@
 """Join two tables that share no row identifier by the positions of their rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.columns import SOURCE_ORDER
-from starloom.operators.joins import union_all
-from starloom.operators.ordering import row_ordinal, running_totals
+from starloom.operators.ordering import row_ordinal
 from starloom.runtime.concurrency import map_concurrently
 
 
-def number_by_key(rows: DataFrame, key: str) -> DataFrame:
-    """Add an `ordinal` from 0 in the order of `key`, nulls last, with ties in source order."""
-    flagged = rows.withColumn("_no_key", F.col(key).isNull())
-    return row_ordinal(flagged, "ordinal", ["_no_key", key, *SOURCE_ORDER]).drop("_no_key")
+def pair_by_position(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Sort both tables by `key`, nulls last, then source order, and join their n-th rows.
 
+    The two keys are never compared, so one missing row shifts every later pair. `ordinal` counts
+    the pairs from 0, and right columns whose names clash, such as the key, end in `_other`.
+    """
 
-def pair_by_position(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    how: str = "left",
-    suffixes: tuple[str, str] = ("_caller", "_other"),
-) -> DataFrame:
-    """Sort both tables by `key` and join their n-th rows, never comparing the two keys.
+    def number(rows: DataFrame) -> DataFrame:
+        flagged = rows.withColumn("_no_key", F.isnull(key))
+        return row_ordinal(flagged, "ordinal", ["_no_key", key, *SOURCE_ORDER]).drop("_no_key")
 
-    One missing row therefore shifts every later pair. Columns that both sides have get the
-    `suffixes`, and `ordinal` is the position of the pair.
-    """
-    shared = [name for name in left.columns if name in right.columns]
-    numbered = map_concurrently(left.sparkSession, lambda s: number_by_key(s, key), [left, right])
-    left, right = (
-        side.withColumnsRenamed({name: name + suffix for name in shared})
-        for side, suffix in zip(numbered, suffixes, strict=True)
-    )
-    return left.join(right, "ordinal", how)
+    return _join_numbered(left, right, number, ["ordinal"], how)
 
 
-def pair_within_key(key: str, **sides: DataFrame) -> DataFrame:
-    """Pair the k-th rows, in source order, of each key; null is a key like any other.
+def pair_within_key(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join the k-th rows, in source order, of each text key; null is a key like any other.
 
-    The result has `key` and one struct per side, named after its argument, with the side's other
-    columns. The struct is null where that side has no k-th row. The sides are stacked and
-    numbered together, so unless a key is hot the pairing takes a single shuffle.
+    Right columns whose names clash end in `_other`.
     """
-    stacked = union_all(
-        [
-            rows.select(
-                key,
-                F.lit(name).alias("_side"),
-                *SOURCE_ORDER,
-                F.struct(*rows.drop(key).columns).alias(name),
-            )
-            for name, rows in sides.items()
-        ]
-    )
-    seen = {f"_{name}_seen": (F.col("_side") == name).cast("int") for name in sides}
-    counted = running_totals(stacked, seen, ["_side", *SOURCE_ORDER], [key])
-    position = F.coalesce(*(F.when(F.col("_side") == n, F.col(f"_{n}_seen")) for n in sides))
-    return (
-        counted.groupBy(key, position.alias("_position"))
-        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in sides))
-        .drop("_position")
-    )
+    # Numbering and joining by the same two non-null columns lets both share one shuffle.
+    exact_key = [key, "_no_key"]
+
+    def number(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("_no_key", F.isnull(key)).fillna("", key)
+        return row_ordinal(keyed, "_nth", SOURCE_ORDER, exact_key)
+
+    paired = _join_numbered(left, right, number, [*exact_key, "_nth"], how)
+    return paired.withColumn(key, F.when(~F.col("_no_key"), F.col(key))).drop("_no_key", "_nth")
+
+
+def _join_numbered(
+    left: DataFrame,
+    right: DataFrame,
+    number: Callable[[DataFrame], DataFrame],
+    on: list[str],
+    how: str,
+) -> DataFrame:
+    left, right = map_concurrently(left.sparkSession, number, [left, right])
+    clashes = [name for name in right.columns if name in left.columns and name not in on]
+    return left.join(right.withColumnsRenamed({name: f"{name}_other" for name in clashes}), on, how)

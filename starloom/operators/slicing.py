@@ -20,21 +20,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 ROWS_PER_SLICE = 2_000_000
-SLICES_PER_CORE = 4
-# The sample holds at most MAX_SLICES * SAMPLES_PER_SLICE sort keys, whatever the table's size.
+# A key counts as hot from about half of one core's share of the rows on.
+KEYED_SLICES_PER_CORE = 4
+# These bound the sample to about 400,000 sort keys, whatever the table's size.
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
+MIN_SAMPLES = 2_000
 
+SLICE = "_slice"
 # A cut point sorts before all rows of its key, among them, or after them all.
 _PLACE = "_place"
 _BEFORE_KEY, _INSIDE_KEY, _AFTER_KEY = range(3)
 
 
 @dataclass(frozen=True)
-class Slices:
-    """`number` is a row's slice; `continued` lists those that go on with the previous one's key."""
+class Sliced:
+    """Rows with a column `SLICE`; `continued` lists the slices that go on with the previous key."""
 
-    number: Column
+    rows: DataFrame
     count: int
     continued: tuple[int, ...]
 
@@ -44,56 +47,77 @@ def array_literal(values: list, element_type: DataType) -> Column:
     return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))
 
 
-def slice_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices | None:
+def slice_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced | None:
     """Slice the keys that exceed a task's share of `rows`; None if there are no such keys.
 
     Without `keys` the whole table is sliced. The columns sort ascending with nulls first and
-    may be text, whole numbers, booleans or dates.
+    may be text, whole numbers, decimals, booleans or dates.
     """
-    position = F.struct(*keys, F.lit(_INSIDE_KEY).alias(_PLACE), *order)
-    positions = rows.select(position.alias("position"))
-    cuts = _evenly_spaced(positions)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     if keys:
+        cuts = _evenly_spaced(rows, [*keys, *order], cores * KEYED_SLICES_PER_CORE)
         cuts = _within_hot_keys(cuts, keys)
+        position = F.struct(*keys, F.lit(_INSIDE_KEY).alias(_PLACE), *order)
+    else:
+        cuts = _evenly_spaced(rows, order, max(cores, 2))
+        position = F.struct(*_telling_columns(cuts, order))
     if not cuts:
         return None
-    cut_array = array_literal(cuts, positions.schema["position"].dataType)
-    return Slices(
-        number=_cuts_passed(position, cut_array, len(cuts)),
+    is_inside = [cut.get(_PLACE, _INSIDE_KEY) == _INSIDE_KEY for cut in cuts]
+    return Sliced(
+        rows=_count_cuts_passed(rows, position, cuts),
         count=len(cuts) + 1,
-        continued=tuple(after for after, cut in enumerate(cuts, 1) if cut[_PLACE] == _INSIDE_KEY),
+        continued=tuple(itertools.compress(itertools.count(1), is_inside)),
     )
 
 
-def _evenly_spaced(positions: DataFrame) -> list[dict]:
-    """Pick positions, in order, that divide the rows into about equal parts."""
-    total = positions.count()
+def _evenly_spaced(rows: DataFrame, columns: Sequence[str], min_slices: int) -> list[dict]:
+    """Pick values of the columns, in order, that divide the rows into about equal parts."""
+    total = rows.count()
     if total == 0:
         return []
-    cores = positions.sparkSession.sparkContext.defaultParallelism
-    slices = min(MAX_SLICES, max(cores * SLICES_PER_CORE, math.ceil(total / ROWS_PER_SLICE)))
-    sample = positions.sample(min(1.0, slices * SAMPLES_PER_SLICE / total), seed=0)
-    in_order = F.sort_array(F.collect_set("position"))
-    spaced = F.filter(in_order, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
-    return json.loads(sample.agg(F.to_json(spaced)).first()[0])
+    slices = min(MAX_SLICES, max(min_slices, math.ceil(total / ROWS_PER_SLICE)))
+    share = min(1.0, max(MIN_SAMPLES, slices * SAMPLES_PER_SLICE) / total)
+    picks = f"transform(sequence(1L, {slices - 1}), n -> get(sample, int(n * size div {slices})))"
+    cuts = (
+        rows.sample(share, seed=0)
+        .agg(F.sort_array(F.collect_list(F.struct(*columns))), F.count("*"))
+        .toDF("sample", "size")
+        .select(F.to_json(F.array_distinct(F.expr(picks))))
+    )
+    return json.loads(cuts.first()[0], parse_float=str)
 
 
 def _within_hot_keys(cuts: list[dict], keys: Sequence[str]) -> list[dict]:
     """Keep the cuts of keys that span a whole slice, and fence those keys off from the rest."""
     fenced = []
     for key, group in itertools.groupby(cuts, lambda cut: {name: cut.get(name) for name in keys}):
-        inside = list(group)
+        inside = [{**cut, _PLACE: _INSIDE_KEY} for cut in group]
         if len(inside) > 1:
             fenced += [{**key, _PLACE: _BEFORE_KEY}, *inside, {**key, _PLACE: _AFTER_KEY}]
     return fenced
 
 
-def _cuts_passed(position: Column, cuts: Column, cut_count: int) -> Column:
-    """Count the cuts at or before `position` by binary search."""
-    strides = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
+def _telling_columns(cuts: list[dict], order: Sequence[str]) -> Sequence[str]:
+    """The fewest leading columns that tell the cuts apart; the others need not even be read."""
+    for length in range(1, len(order)):
+        if len({tuple(map(cut.get, order[:length])) for cut in cuts}) == len(cuts):
+            return order[:length]
+    return order
+
 
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(cuts, further) <= position, further).otherwise(passed)
+def _count_cuts_passed(rows: DataFrame, position: Column, cuts: list[dict]) -> DataFrame:
+    """Set `SLICE` to the number of cuts at or before each row's position.
 
-    return F.aggregate(strides, F.lit(0), advance)
+    This is a binary search with one projection per bit of the answer, which Spark compiles; a
+    search inside a higher-order function would be interpreted and several times slower.
+    """
+    rows = rows.withColumn("_position", position)
+    position_type = rows.schema["_position"].dataType
+    leading_bits = F.lit(0)
+    for bit in reversed(range(len(cuts).bit_length())):
+        pivots = array_literal(cuts[2**bit - 1 :: 2 ** (bit + 1)], position_type)
+        passed = F.when(F.get(pivots, leading_bits) <= F.col("_position"), 1).otherwise(0)
+        rows = rows.withColumn(SLICE, leading_bits * 2 + passed)
+        leading_bits = F.col(SLICE)
+    return rows.drop("_position")

@@ -1,10 +1,12 @@
 """Check rows against a table's types, key and foreign keys without losing any.
 
-The checks chain: each one adds its faults to a hidden column and drops nothing. `accepted_rows`
+The checks chain: each one adds a hidden flag per fault and drops nothing. `accepted_rows`
 and `rejected_rows` then split the checked rows, or `mark_rejections` keeps them together for a
 table to store in one pass.
 """
 
+import functools
+import operator
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -12,28 +14,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from starloom.functions.casting import convert
-from starloom.operators.columns import PROVENANCE, SOURCE_ORDER, exact_column, normalize_nulls
+from starloom.operators.columns import SOURCE_ORDER, exact_column, feed_columns, normalize_nulls
 from starloom.operators.joins import lookup
 
 Cleaner = Callable[[Column], Column]
 
-# The faults found so far, each followed by a space; empty for a good row.
-FAULTS = "_faults"
 # Null for a good row, otherwise a struct that tells where the row came from and what is wrong.
 REJECTION = "_rejection"
+_FAULT_PREFIX = "_fault_"
 _RAW_PREFIX = "_raw_"
 
 
-def is_accepted() -> Column:
-    """True for the checked rows that have no fault."""
-    return F.col(FAULTS) == ""
+def _faults(checked: DataFrame) -> dict[str, Column]:
+    names = sorted(name for name in checked.columns if name.startswith(_FAULT_PREFIX))
+    return {name.removeprefix(_FAULT_PREFIX): F.col(name) for name in names}
+
+
+def is_accepted(checked: DataFrame) -> Column:
+    """True for the rows that have no fault."""
+    return ~functools.reduce(operator.or_, _faults(checked).values(), F.lit(False))
 
 
 def flag(rows: DataFrame, **faults: Column) -> DataFrame:
-    """Record each named fault on the rows that meet its condition."""
-    known = F.col(FAULTS) if FAULTS in rows.columns else F.lit("")
-    found = [F.when(condition, f"{fault} ").otherwise("") for fault, condition in faults.items()]
-    return rows.withColumn(FAULTS, F.concat(known, *found))
+    """Record each named fault on the rows that meet its condition, which is never null."""
+    return rows.withColumns({_FAULT_PREFIX + name: found for name, found in faults.items()})
 
 
 def flag_null_key(rows: DataFrame, key: str) -> DataFrame:
@@ -79,30 +83,36 @@ def cast_to_schema(
 
 
 def _working_columns(checked: DataFrame) -> list[str]:
-    return [FAULTS, *(name for name in checked.columns if name.startswith(_RAW_PREFIX))]
+    return [name for name in checked.columns if name.startswith((_FAULT_PREFIX, _RAW_PREFIX))]
 
 
 def mark_rejections(checked: DataFrame) -> DataFrame:
     """Finish checking: describe each faulty row in the column `REJECTION`."""
+    names = [name for name in feed_columns(checked) if not name.startswith("_")]
     raw_values = []
-    for name in checked.columns:
-        if not name.startswith("_") and name not in PROVENANCE:
-            raw = _RAW_PREFIX + name if _RAW_PREFIX + name in checked.columns else name
-            raw_values += [F.lit(name), exact_column(raw).cast("string")]
+    for name in names:
+        raw = _RAW_PREFIX + name if _RAW_PREFIX + name in checked.columns else name
+        raw_values += [F.lit(name), exact_column(raw).cast("string")]
+    reasons = [F.when(found, name) for name, found in _faults(checked).items()]
     rejection = F.struct(
         *SOURCE_ORDER,
-        F.array_join(F.sort_array(F.split(F.trim(FAULTS), " ")), ",").alias("reasons"),
+        F.concat_ws(",", *reasons).alias("reasons"),
         F.create_map(*raw_values).alias("raw_values"),
     )
-    marked = checked.withColumn(REJECTION, F.when(~is_accepted(), rejection))
+    marked = checked.withColumn(REJECTION, F.when(~is_accepted(checked), rejection))
     return marked.drop(*_working_columns(checked))
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:
     """Return the checked rows that have no fault."""
-    return checked.where(is_accepted()).drop(*_working_columns(checked))
+    return checked.where(is_accepted(checked)).drop(*_working_columns(checked))
 
 
 def rejected_rows(checked: DataFrame) -> DataFrame:
     """Return the column `REJECTION` of the checked rows that have a fault."""
-    return mark_rejections(checked.where(~is_accepted())).select(REJECTION)
+    return mark_rejections(checked.where(~is_accepted(checked))).select(REJECTION)
+
+
+def may_reject(checked: DataFrame) -> bool:
+    """Tell whether any check applies to these rows at all."""
+    return bool(_faults(checked))

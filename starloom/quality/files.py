@@ -2,13 +2,13 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import running_totals
 from starloom.runtime.scratch import materialize
-from starloom.sources.blocks import block_columns, cell_value, decode_files
+from starloom.sources.blocks import block_columns, decode_files
 from starloom.sources.delivery import Delivery, feed_prefix
 from starloom.sources.feeds import Feed
 
@@ -48,8 +48,8 @@ def schema_drift(
     files = delivery.files().withColumn("feed_prefix", feed_prefix(feeds))
     blocks = decode_files(files.dropna(subset="feed_prefix"), feeds, allow_pickle)
 
-    def tally(cells):
-        present = F.filter(cells, lambda cell: cell_value(cell).isNotNull())
+    def tally(cells: Column) -> Column:
+        present = F.filter(cells, lambda cell: cell["value"].isNotNull())
         numbers = F.size(F.filter(present, lambda cell: cell["is_number"]))
         return F.struct(F.size(present).alias("present"), numbers.alias("numbers"))
 

@@ -77,10 +77,10 @@ def lines_side_by_side(feeds: FeedRows) -> DataFrame:
     """Show each price line beside the product line at its position, and whether they agree."""
     prices, products = feeds["line_item_data_prices"], feeds["line_item_data_products"]
     has_partner = F.col("source_row_other").isNotNull()
-    same_id = F.col("order_id_caller").eqNullSafe(F.col("order_id_other"))
-    return pair_by_position(prices, products, "order_id").select(
+    same_id = F.col("order_id").eqNullSafe(F.col("order_id_other"))
+    return pair_by_position(prices, products, "order_id", "left").select(
         "ordinal",
-        "order_id_caller",
+        F.col("order_id").alias("order_id_caller"),
         nan_to_null(F.col("price")).alias("price"),
         "quantity",
         "order_id_other",

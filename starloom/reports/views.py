@@ -56,14 +56,9 @@ def order_lines(feeds: FeedRows, *price_columns: str) -> DataFrame:
     """Whole order lines: each order's k-th product with `price_columns` of its k-th price line."""
     products = select_feed(feeds, "line_item_data_products", "order_id", "product_id")
     prices = select_feed(feeds, "line_item_data_prices", "order_id", *price_columns)
-    paired = pair_within_key(
-        "order_id",
-        product=products.dropna(subset="order_id"),
-        priced=prices.dropna(subset="order_id"),
-    )
-    return paired.dropna(subset=["product", "priced"]).select(
-        "order_id", "product.product_id", *(f"priced.{name}" for name in price_columns)
-    )
+    products, prices = (lines.dropna(subset="order_id") for lines in (products, prices))
+    paired = pair_within_key(products, prices, "order_id")
+    return paired.select("order_id", "product_id", *price_columns)
 
 
 def ordered_products(feeds: FeedRows) -> DataFrame:

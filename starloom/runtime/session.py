@@ -12,6 +12,11 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a join on (order, line number) use the partitioning by order that numbered the lines.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # The flows run many similar plans; share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Write accepted and rejected rows side by side instead of sorting them apart.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams keep a row per key for ever, which does not fit the default store's heap.

@@ -10,7 +10,8 @@ looked at once per block and not once per row. Besides the file's own columns it
     first_row    the position in the file of the block's first row; 0 in exactly one block
     block_rows   the number of rows in the block
     headers      the file's headers, in its own order
-    cells        per header, an array of cells: struct<value string, is_number boolean>
+    cells        per header, an array of cells: struct<value string, is_number boolean>; a number
+                 is written as text that loses nothing, and a missing cell has a null value
 """
 
 from collections.abc import Iterable
@@ -37,13 +38,6 @@ FORMAT_OF_EXTENSION = {
     "xlsx": "xlsx",
 }
 
-# Formats that have no null, and the texts that stand for a missing cell in them.
-FORMATS_WITHOUT_NULL = ("csv", "html", "xlsx")
-MISSING_TOKENS = (
-    "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>",
-    "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
-)
-
 _DECODED_COLUMNS = (
     "problem string, file_rows bigint, first_row bigint, block_rows bigint,"
     " headers array<string>, cells array<array<struct<value string, is_number boolean>>>"
@@ -83,9 +77,9 @@ def decode_files(
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    """Share out a delivery too small to occupy every core. A large one is never shuffled."""
+    """Share out, by size, a delivery that would leave cores idle. A large one is never shuffled."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_path") if files.rdd.getNumPartitions() < cores else files
+    return files.hint("rebalance") if files.rdd.getNumPartitions() < cores else files
 
 
 def is_named(header: Column) -> Column:
@@ -107,10 +101,3 @@ def block_columns(blocks: DataFrame) -> DataFrame:
         .select(*carried, "column_position", "column.headers", "column.cells")
         .withColumnRenamed("headers", "header")
     )
-
-
-def cell_value(cell: Column) -> Column:
-    """The text of a cell, or null if the cell is missing by the rules of its `file_format`."""
-    value = cell["value"]
-    is_token = F.col("file_format").isin(*FORMATS_WITHOUT_NULL) & value.isin(*MISSING_TOKENS)
-    return F.when(~is_token, value)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.blocks import block_columns, cell_value, decode_files, format_of_file
+from starloom.sources.blocks import block_columns, decode_files, format_of_file
 from starloom.sources.delivery import Delivery
 from starloom.sources.feeds import Feed
 
@@ -32,7 +32,7 @@ def read_cells(blocks: DataFrame) -> DataFrame:
     """List every cell that is not missing with its place, as a text or as a number."""
     cells = block_columns(blocks).select("*", F.posexplode("cells").alias("offset", "cell"))
     value, is_number = F.col("cell.value"), F.col("cell.is_number")
-    return cells.where(cell_value(F.col("cell")).isNotNull()).select(
+    return cells.where(value.isNotNull()).select(
         "file_path",
         (F.col("first_row") + F.col("offset")).alias("source_row"),
         "header",

@@ -1,11 +1,12 @@
 """Split the bytes of one export file into headers and cells, inside a Spark task.
 
-This is the only Python that sees rows. It knows nothing of feeds, types or missing-value
-tokens; `blocks` runs it and Spark expressions do the rest.
+This is the only Python that sees rows. It knows nothing of feeds or column types; `blocks` runs
+it, and Spark expressions do the rest.
 """
 
 import csv
 import datetime
+import decimal
 import io
 import itertools
 import json
@@ -16,12 +17,21 @@ from collections.abc import Iterable, Iterator, Sequence
 from html.parser import HTMLParser
 from xml.etree import ElementTree
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 BLOCK_ROWS = 4096
 
+# Formats that have no null, and the texts that stand for a missing cell in them.
+FORMATS_WITHOUT_NULL = ("csv", "html", "xlsx")
+MISSING_TOKENS = (
+    "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>",
+    "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+
 # Some consecutive rows of a file: their number, and their cells column by column.
 Block = tuple[int, Sequence[Sequence]]
 Decoded = tuple[Sequence, Iterable[Block]]
@@ -199,37 +209,42 @@ DECODERS = {
     "xlsx": _decode_xlsx,
 }
 
-_CELL = pa.struct([("value", pa.string()), ("is_number", pa.bool_())])
-
 
 def _as_cell(value: object) -> tuple[str | None, bool]:
     """Write a value as text that loses nothing, and tell whether it was a number."""
-    if value is None or isinstance(value, str):
-        return value, False
+    if isinstance(value, np.generic):
+        value = value.item()
+    if isinstance(value, int) or (isinstance(value, float) and value.is_integer()):
+        return str(int(value)), True
     if pd.isna(value) is True:
         return None, False
     if isinstance(value, datetime.datetime):
         return f"{value.date()} {value:%H:%M:%S}", False
-    if pd.api.types.is_number(value) or pd.api.types.is_bool(value):
-        is_whole = isinstance(value, int) or float(value).is_integer()
-        return str(int(value) if is_whole else value), True
-    return str(value), False
+    if isinstance(value, decimal.Decimal):
+        return str(int(value) if value == value.to_integral_value() else value), True
+    return str(value), isinstance(value, float)
 
 
-def _as_cells(column: Sequence) -> pa.StructArray:
+def _as_cells(column: Sequence) -> tuple[pa.Array, pa.Array]:
+    """Like `_as_cell` for a column. Pure text and Arrow integers need no look at each value."""
     if isinstance(column, pa.Array):
         is_integer = pa.types.is_integer(column.type)
         if is_integer or pa.types.is_string(column.type):
-            parts = [column.cast(pa.string()), pa.repeat(is_integer, len(column))]
-            return pa.StructArray.from_arrays(parts, fields=list(_CELL))
+            return column.cast(pa.string()), pa.repeat(is_integer, len(column))
         column = column.to_pylist()
-    return pa.array(list(map(_as_cell, column)), _CELL)
+    if set(map(type, column)) <= {str, type(None)}:
+        return pa.array(column, pa.string()), pa.repeat(False, len(column))
+    values, is_number = zip(*map(_as_cell, column), strict=True)
+    return pa.array(values, pa.string()), pa.array(is_number)
 
 
-def _pack(row_count: int, columns: Sequence[Sequence]) -> pa.ListArray:
+def _pack(columns: Sequence[Sequence], file_format: str) -> pa.ListArray:
     """Nest a block's cells into one Arrow value: a list of columns, each a list of cells."""
-    cells = pa.concat_arrays([pa.array([], _CELL), *map(_as_cells, columns)])
-    offsets = [position * row_count for position in range(len(columns) + 1)]
+    values, is_number = map(pa.concat_arrays, zip(*map(_as_cells, [[], *columns]), strict=True))
+    if file_format in FORMATS_WITHOUT_NULL:
+        values = pc.if_else(pc.is_in(values, pa.array(MISSING_TOKENS)), None, values)
+    cells = pa.StructArray.from_arrays([values, is_number], ["value", "is_number"])
+    offsets = list(itertools.accumulate(map(len, columns), initial=0))
     return pa.ListArray.from_arrays([0, len(columns)], pa.ListArray.from_arrays(offsets, cells))
 
 
@@ -239,7 +254,7 @@ def _decode_file(file_format: str, content: bytes | None) -> Iterator[dict[str,
     if content is not None:
         try:
             names, decoded = DECODERS[file_format](content)
-            blocks = [(size, _pack(size, columns)) for size, columns in decoded if size]
+            blocks = [(size, _pack(columns, file_format)) for size, columns in decoded if size]
             headers = pa.array([_as_cell(name)[0] or "" for name in names], pa.string())
         except MemoryError:
             raise
@@ -247,12 +262,12 @@ def _decode_file(file_format: str, content: bytes | None) -> Iterator[dict[str,
             # Damaged bytes surface as almost any kind of exception, depending on the format.
             blocks, problem = [], f"{type(error).__name__}: {error}"
     file_rows, first_row = sum(size for size, _ in blocks), 0
-    for size, cells in blocks or [(0, _pack(0, [[]] * len(headers)))]:
+    for size, cells in blocks or [(0, _pack([[]] * len(headers), file_format))]:
         yield {
             "problem": pa.array([problem], pa.string()),
-            "file_rows": pa.array([file_rows]),
-            "first_row": pa.array([first_row]),
-            "block_rows": pa.array([size]),
+            "file_rows": pa.array([file_rows], pa.int64()),
+            "first_row": pa.array([first_row], pa.int64()),
+            "block_rows": pa.array([size], pa.int64()),
             "headers": pa.array([headers], pa.list_(pa.string())),
             "cells": cells,
         }

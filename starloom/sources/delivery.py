@@ -100,9 +100,12 @@ class TableDelivery:
         return self.table.where(matches(pattern)).select("file_path", "delivered_on", "file_bytes")
 
     def arranged_for(self, feeds: Iterable[Feed]) -> "TableDelivery":
-        """Copy the files apart by feed in one scan, instead of scanning the table once per feed.
+        """Copy the files apart by feed in one scan, instead of scanning them all once per feed."""
+        patterns = [F.when(matches(pattern), pattern) for pattern in {f.pattern for f in feeds}]
+        tagged = self.table.withColumn("pattern", F.explode(F.array_compact(F.array(*patterns))))
+        return _PartitionedDelivery(materialize(tagged, partition_by="pattern"))
 
-        Each copy then holds paths of one prefix, so its statistics rule it out for other feeds.
-        """
-        tagged = self.table.withColumn("feed_prefix", feed_prefix(feeds))
-        return TableDelivery(materialize(tagged.dropna(subset="feed_prefix"), "feed_prefix"))
+
+class _PartitionedDelivery(TableDelivery):
+    def files(self, pattern: str = "*") -> DataFrame:
+        return TableDelivery(self.table.where(F.col("pattern") == pattern)).files()

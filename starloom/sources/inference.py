@@ -7,7 +7,7 @@ from starloom.errors import ConfigurationError
 from starloom.functions.cleaning import parse_number
 from starloom.operators.columns import PROVENANCE, exact_column
 from starloom.operators.validation import REJECTION
-from starloom.sources.blocks import block_columns, cell_value
+from starloom.sources.blocks import block_columns
 from starloom.sources.feeds import FeedColumn
 from starloom.sources.rows import read_rows
 
@@ -37,7 +37,7 @@ def _narrowest_type(value: Column, is_number: Column) -> Column:
 def infer_types(blocks: DataFrame) -> dict[str, str]:
     """Map each named header, in order of first appearance, to a type that holds all its cells."""
     cells = block_columns(blocks).select("*", F.explode_outer("cells").alias("cell"))
-    width = _narrowest_type(cell_value(F.col("cell")), F.col("cell.is_number"))
+    width = _narrowest_type(F.col("cell.value"), F.col("cell.is_number"))
     headers = (
         cells.groupBy("header")
         .agg(

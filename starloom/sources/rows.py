@@ -8,7 +8,6 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 
 from starloom.functions.cleaning import parse_number, strip_non_digits
 from starloom.operators.validation import REJECTION
-from starloom.sources.blocks import cell_value
 from starloom.sources.feeds import FeedColumn, Reading
 
 _STAGED_TYPES = {
@@ -28,7 +27,7 @@ def staged_schema(columns: Sequence[FeedColumn]) -> StructType:
 
 def _read_cell(cell: Column, reading: Reading) -> Column:
     """Type one cell. Only text is cleaned, so a number keeps its sign whatever its neighbours."""
-    text, is_number = cell_value(cell), cell["is_number"]
+    text, is_number = cell["value"], cell["is_number"]
     if reading is Reading.TEXT:
         return text
     if reading in (Reading.DIGITS, Reading.COUNT):
@@ -52,7 +51,6 @@ def read_rows(blocks: DataFrame, columns: Sequence[FeedColumn]) -> DataFrame:
     positions = F.expr("if(status = 'ok', sequence(first_row, first_row + block_rows - 1), NULL)")
     rows = blocks.where("block_rows > 0 OR status != 'ok'").select(
         F.col("file_path").alias("source_file"),
-        "file_format",
         "delivered_on",
         F.when(F.col("status") != "ok", F.struct("file_path", "status", "problem")).alias(REJECTION),
         F.inline_outer(F.arrays_zip(positions.alias("source_row"), *cells)),

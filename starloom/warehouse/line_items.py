@@ -8,7 +8,7 @@ from starloom.operators.columns import SOURCE_ORDER
 from starloom.operators.joins import join_many_to_many, join_null_safe
 from starloom.operators.ordering import running_totals
 from starloom.operators.pairing import pair_within_key
-from starloom.operators.validation import FAULTS, cast_to_schema, flag, flag_orphans, is_accepted
+from starloom.operators.validation import cast_to_schema, flag, flag_orphans, is_accepted
 from starloom.runtime.scratch import cached
 from starloom.sources.feeds import FeedRows, select_feed
 from starloom.warehouse.schema import DIM_PRODUCT, FACT_LINE_ITEMS, FACT_ORDERS
@@ -30,24 +30,20 @@ def load_line_items(warehouse: Warehouse, feeds: FeedRows) -> LoadReport:
     """
     products = select_feed(feeds, "line_item_data_products", "order_id", "product_id")
     prices = select_feed(feeds, "line_item_data_prices", "order_id", "price", "quantity")
-    if warehouse.options.pair_lines:
-        return _load_kth_with_kth(warehouse, products, prices)
-    return _load_joined_by_order(warehouse, check_lines(products), check_lines(prices))
+    load = _load_kth_with_kth if warehouse.options.pair_lines else _load_joined_by_order
+    return load(warehouse, check_lines(products), check_lines(prices))
 
 
 def _load_kth_with_kth(warehouse: Warehouse, products: DataFrame, prices: DataFrame) -> LoadReport:
     """Load one row per order line. A line without its other half is quarantined as unpaired."""
-    lines = pair_within_key("order_id", product=products, priced=prices).select(
-        "order_id",
-        "product.product_id",
-        "priced.price",
-        "priced.quantity",
-        *(F.coalesce(f"product.{name}", f"priced.{name}").alias(name) for name in SOURCE_ORDER),
-        *(F.col(f"priced.{name}").alias(alias) for name, alias in _PRICE_SOURCE.items()),
-        F.isnull("product").alias("_no_product"),
+    lines = (
+        pair_within_key(products, prices, "order_id", "full")
+        .withColumnsRenamed({f"{name}_other": kept for name, kept in _PRICE_SOURCE.items()})
+        .withColumn("_no_product", F.isnull("source_row"))
+        .withColumns({name: F.coalesce(name, kept) for name, kept in _PRICE_SOURCE.items()})
     )
     checked = flag(
-        check_lines(lines),
+        lines,
         unpaired_price_line=F.col("_no_product"),
         unpaired_product_line=F.isnull("price_source_row"),
     )
@@ -65,30 +61,29 @@ def _load_joined_by_order(
     checked first, and each accepted product line reserves one id per accepted price line of its
     order. A pair's id is then a sum of two numbers that its lines bring along.
     """
-    per_order = prices.groupBy("order_id").agg(F.count_if(is_accepted()).alias("_good_prices"))
     stored_orders = warehouse.read(FACT_ORDERS).select("order_id", F.lit(True).alias("_stored"))
+    per_order = (
+        prices.groupBy("order_id")
+        .agg(F.count_if(is_accepted(prices)).alias("_good_prices"))
+        .join(stored_orders, "order_id", "left")
+    )
     products = flag_orphans(products, warehouse.read(DIM_PRODUCT), "product_id")
     products = flag(
-        join_null_safe(products, per_order.join(stored_orders, "order_id", "left"), ["order_id"]),
-        unknown_order_id=F.col("order_id").isNotNull() & F.col("_stored").isNull(),
+        join_null_safe(products, per_order, ["order_id"]),
+        unknown_order_id=F.isnotnull("order_id") & F.isnull("_stored"),
     )
+    prices, price_order = prices.withColumnsRenamed(_PRICE_SOURCE), list(_PRICE_SOURCE.values())
     with cached(products):
         if FACT_LINE_ITEMS.name in warehouse.options.dedupe_on:
-            order = [*SOURCE_ORDER, *_PRICE_SOURCE.values()]
-            return warehouse.append(FACT_LINE_ITEMS, _join_lines(products, prices), order)
+            pairs = join_many_to_many(products, prices, ["order_id"])
+            return warehouse.append(FACT_LINE_ITEMS, pairs, [*SOURCE_ORDER, *price_order])
 
-        one_if_accepted = is_accepted().cast("int")
-        reserved = {"_last_id": one_if_accepted * F.col("_good_prices")}
-        pairs = _join_lines(
+        reserved = {"_last_id": is_accepted(products).cast("int") * F.col("_good_prices")}
+        numbered = {"_nth_price": is_accepted(prices).cast("int")}
+        pairs = join_many_to_many(
             running_totals(products, reserved, SOURCE_ORDER),
-            running_totals(prices, {"_nth_price": one_if_accepted}, SOURCE_ORDER, ["order_id"]),
+            running_totals(prices, numbered, price_order, ["order_id"]),
+            ["order_id"],
         )
         serial = F.col("_last_id") - F.col("_good_prices") + F.col("_nth_price")
         return warehouse.append_numbered(FACT_LINE_ITEMS, pairs.withColumn("_serial", serial))
-
-
-def _join_lines(products: DataFrame, prices: DataFrame) -> DataFrame:
-    """Join checked lines by order; a pair has the faults of both its lines."""
-    prices = prices.withColumnsRenamed({**_PRICE_SOURCE, FAULTS: "_price_faults"})
-    pairs = join_many_to_many(products, prices, ["order_id"])
-    return pairs.withColumn(FAULTS, F.concat(FAULTS, "_price_faults"))

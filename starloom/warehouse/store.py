@@ -20,6 +20,7 @@ from starloom.operators.validation import (
     flag_null_key,
     is_accepted,
     mark_rejections,
+    may_reject,
     rejected_rows,
 )
 from starloom.runtime.scratch import cached
@@ -80,7 +81,7 @@ class Warehouse:
         so repeated rows never multiply. A column comes from the first input that has it.
         """
         inputs = [flag_null_key(main, spec.key), *(d.dropna(subset=spec.key) for d in details)]
-        rejected = union_all([rejected_rows(checked) for checked in inputs])
+        rejected = union_all([rejected_rows(checked) for checked in inputs if may_reject(checked)])
         self._refuse_if_strict(spec, rejected)
 
         latest, wanted = [], [name for name in spec.columns if name != spec.key]
@@ -98,14 +99,13 @@ class Warehouse:
         self, spec: TableSpec, checked: DataFrame, order: Sequence[str] = SOURCE_ORDER
     ) -> LoadReport:
         """Append the accepted rows, with serial ids in the given order."""
-        identity = self.options.dedupe_on.get(spec.name)
+        identity, is_good = self.options.dedupe_on.get(spec.name), is_accepted(checked)
         with self._loading(spec) as transaction:
             if identity:
-                accepted, rejected = checked.where(is_accepted()), checked.where(~is_accepted())
-                unseen = unseen_rows(transaction.read(), accepted, identity, order)
-                checked = unseen.unionByName(rejected)
+                unseen = unseen_rows(transaction.read(), checked.where(is_good), identity, order)
+                checked = unseen.unionByName(checked.where(~is_good))
             with cached(checked):
-                numbered = running_totals(checked, {"_serial": is_accepted().cast("int")}, order)
+                numbered = running_totals(checked, {"_serial": is_good.cast("int")}, order)
                 return self._append_to(spec, transaction, numbered)
 
     def append_numbered(self, spec: TableSpec, checked: DataFrame) -> LoadReport:
