@@ -20,12 +20,7 @@ def file_manifest(
 
     A usable file also gets its number of rows and its place in its feed's reading order.
     """
-    files = delivery.files().select(
-        "file_path",
-        feed_prefix(feeds).alias("feed_prefix"),
-        F.length("file_bytes").cast("bigint").alias("size_bytes"),
-        "file_bytes",
-    )
+    files = delivery.files().withColumn("feed_prefix", feed_prefix(feeds))
     is_stray = F.isnull("feed_prefix")
     files = files.withColumn("file_bytes", F.when(~is_stray, F.col("file_bytes")))
     listed = materialize(
@@ -63,14 +58,15 @@ def schema_drift(
         )
     )
     per_feed = tallied.groupBy("feed_prefix").agg(F.count_if("opens_file").alias("files"))
+    present, numbers = F.zeroifnull("cells.present"), F.zeroifnull("cells.numbers")
     per_header = (
         block_columns(tallied)
         .groupBy("feed_prefix", "header")
         .agg(
             F.count_if("opens_file").alias("files_with"),
-            F.expr("sum(cells.present - cells.numbers)").alias("text_cells"),
-            F.expr("sum(cells.numbers)").alias("number_cells"),
-            F.expr("sum(block_rows - cells.present)").alias("missing_cells"),
+            F.sum(present - numbers).alias("text_cells"),
+            F.sum(numbers).alias("number_cells"),
+            F.sum(F.col("block_rows") - present).alias("missing_cells"),
         )
     )
     return lookup(per_header, per_feed, "feed_prefix").select(

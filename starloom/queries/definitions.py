@@ -2,14 +2,19 @@
 
 from importlib import resources
 
+_FOLDER = resources.files("starloom.queries") / "sql"
 _SHARED_VIEWS = "shared_views.sql"
 
 
+def with_shared_views(query: str) -> str:
+    """Make a query self-contained by putting the views that all definitions share before it."""
+    return f"{(_FOLDER / _SHARED_VIEWS).read_text(encoding='utf-8')}SELECT * FROM (\n{query})"
+
+
 def sql_definitions() -> dict[str, str]:
-    """Map job names to self-contained queries over views named after the archived tables."""
-    files = {file.name: file for file in (resources.files(__package__) / "sql").iterdir()}
-    views = files.pop(_SHARED_VIEWS).read_text(encoding="utf-8")
+    """Map job names to complete queries over views named after the archived tables."""
     return {
-        name.removesuffix(".sql"): f"{views}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
-        for name, file in sorted(files.items())
+        file.name.removesuffix(".sql"): with_shared_views(file.read_text(encoding="utf-8"))
+        for file in sorted(_FOLDER.iterdir(), key=lambda file: file.name)
+        if file.name != _SHARED_VIEWS
     }

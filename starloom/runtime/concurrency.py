@@ -1,11 +1,11 @@
-"""Submit independent Spark jobs side by side, so that a small one never waits for a large one."""
+"""Keep the cluster's cores busy when single jobs or inputs are small."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -23,3 +23,9 @@ def map_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out, by size, a scan that would leave cores idle. A large one is never shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance") if rows.rdd.getNumPartitions() < cores else rows

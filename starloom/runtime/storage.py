@@ -3,7 +3,8 @@
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def escape_glob(path: str) -> str:
@@ -11,6 +12,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def scanned_file() -> Column:
+    """The path, without URI escapes, of the file that a row of a file scan comes from."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store, reached with the session's settings."""
 

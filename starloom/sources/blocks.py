@@ -14,43 +14,32 @@ looked at once per block and not once per row. Besides the file's own columns it
                  is written as text that loses nothing, and a missing cell has a null value
 """
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import join_left_chain, lookup, union_all
+from starloom.runtime.concurrency import spread
+from starloom.runtime.scratch import materialize
 from starloom.sources import decoders
-from starloom.sources.delivery import matches
+from starloom.sources.delivery import format_of_file, matches
 from starloom.sources.feeds import Feed
+from starloom.sources.large_csv import split_csv
+from starloom.sources.large_parquet import split_parquet
 
 # The decoders travel with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(decoders)
 
-# File extensions, in which case matters, and the formats that they stand for.
-FORMAT_OF_EXTENSION = {
-    "csv": "csv",
-    "html": "html",
-    "json": "json",
-    "parquet": "parquet",
-    "pickle": "pickle",
-    "pkl": "pickle",
-    "xlsx": "xlsx",
-}
-
+_CELLS = "array<array<struct<value string, is_number boolean>>>"
 _DECODED_COLUMNS = (
     "problem string, file_rows bigint, first_row bigint, block_rows bigint,"
-    " headers array<string>, cells array<array<struct<value string, is_number boolean>>>"
+    f" headers array<string>, cells {_CELLS}"
 )
 
 
-def format_of_file() -> Column:
-    """The format that the extension of `file_path` stands for; null for any other extension."""
-    entries = ", ".join(f"'{suffix}', '{name}'" for suffix, name in FORMAT_OF_EXTENSION.items())
-    extension = F.regexp_extract("file_path", r"\.([^.]*)\z", 1)
-    return F.try_element_at(F.expr(f"map({entries})"), extension)
-
-
 def decode_files(
     files: DataFrame, feeds: Iterable[Feed] = (), allow_pickle: bool = False
 ) -> DataFrame:
@@ -59,27 +48,51 @@ def decode_files(
     `feeds` tell which CSV files need their tabs repaired. Loading a pickle runs whatever code it
     holds, so without `allow_pickle` its bytes never leave the JVM.
     """
-    kind, content = F.col("file_format"), F.col("file_bytes")
+    kind, has_tabs = F.col("file_format"), F.lit(False)
     for feed in feeds:
         if feed.tabs_are_commas:
-            repaired = F.replace(content.cast("string"), F.lit("\t"), F.lit(",")).cast("binary")
-            content = F.when(matches(feed.pattern) & (kind == "csv"), repaired).otherwise(content)
+            has_tabs |= matches(feed.pattern) & (kind == "csv")
     refusal = F.when(kind.isNull(), "unsupported")
     if not allow_pickle:
         refusal = refusal.when(kind == "pickle", "untrusted")
 
-    prepared = files.withColumn("file_format", format_of_file())
-    prepared = prepared.withColumn("file_bytes", F.when(refusal.isNull(), content))
-    schema = f"{prepared.drop('file_bytes').schema.toNullable().toDDL()}, {_DECODED_COLUMNS}"
-    blocks = _spread(prepared).mapInArrow(decoders.decode_batches, schema)
-    status = refusal.when(F.col("problem").isNotNull(), "unreadable").otherwise("ok")
-    return blocks.withColumn("status", status)
-
-
-def _spread(files: DataFrame) -> DataFrame:
-    """Share out, by size, a delivery that would leave cores idle. A large one is never shuffled."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.hint("rebalance") if files.rdd.getNumPartitions() < cores else files
+    files, split = files.withColumn("file_format", format_of_file()), []
+    if "location" in files.columns:
+        is_split = F.isnotnull("location") & kind.isNotNull()
+        split = list(_split_files(files.where(is_split).drop("file_bytes"), has_tabs))
+        files = files.where(~is_split).drop("location")
+
+    content = F.col("file_bytes")
+    repaired = F.replace(content.cast("string"), F.lit("\t"), F.lit(",")).cast("binary")
+    usable = F.when(refusal.isNotNull(), None).when(has_tabs, repaired).otherwise(content)
+    schema = f"{files.drop('file_bytes').schema.toNullable().toDDL()}, {_DECODED_COLUMNS}"
+    whole = spread(files.withColumn("file_bytes", usable)).mapInArrow(decoders.decode, schema)
+    status = refusal.when(F.isnotnull("problem"), "unreadable").otherwise("ok")
+    return union_all([whole, *split]).withColumn("status", status)
+
+
+def _split_files(files: DataFrame, has_tabs: Column) -> Iterator[DataFrame]:
+    """Read large files inside the JVM, as blocks of one row. Only their paths are collected."""
+    spark, groups = files.sparkSession, defaultdict(list)
+    for file_format, tabs, location in files.select("file_format", has_tabs, "location").collect():
+        groups[file_format, tabs].append(location)
+
+    for (file_format, tabs), locations in groups.items():
+        if file_format == "csv":
+            described, rows = split_csv(spark, locations, tabs)
+        else:
+            described, rows = split_parquet(spark, locations)
+        counts = rows.groupBy("location").agg(F.count("*").alias("file_rows"))
+        members = files.where((F.col("file_format") == file_format) & (has_tabs == tabs))
+        problem = F.coalesce("problem", F.when(F.isnull("headers"), "there is no header"))
+        file_rows = F.zeroifnull(F.when(problem.isNull(), F.col("file_rows")))
+        outcomes = join_left_chain(members, [described, counts], "location")
+        outcomes = materialize(outcomes.withColumns({"problem": problem, "file_rows": file_rows}))
+
+        rows = rows.withColumns({"block_rows": F.lit(1), "cells": F.col("cells").cast(_CELLS)})
+        yield lookup(rows, outcomes.where("file_rows > 0"), "location", how="inner").drop("location")
+        no_rows = {"first_row": F.lit(0), "block_rows": F.lit(0), "cells": F.array().cast(_CELLS)}
+        yield outcomes.where("file_rows = 0").withColumns(no_rows).drop("location")
 
 
 def is_named(header: Column) -> Column:

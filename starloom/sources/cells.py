@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.blocks import block_columns, decode_files, format_of_file
-from starloom.sources.delivery import Delivery
+from starloom.sources.blocks import block_columns, decode_files
+from starloom.sources.delivery import Delivery, format_of_file
 from starloom.sources.feeds import Feed
 
 

@@ -274,7 +274,7 @@ def _decode_file(file_format: str, content: bytes | None) -> Iterator[dict[str,
         first_row += size
 
 
-def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each file's `file_bytes` by its blocks, passing the other columns through."""
     for batch in batches:
         kept = batch.drop_columns("file_bytes")

@@ -17,6 +17,28 @@ from starloom.sources.feeds import Feed
 FILE_SCHEMA = "file_path string, delivered_on date, file_bytes binary"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# File extensions, in which case matters, and the formats that they stand for.
+FORMAT_OF_EXTENSION = {
+    "csv": "csv",
+    "html": "html",
+    "json": "json",
+    "parquet": "parquet",
+    "pickle": "pickle",
+    "pkl": "pickle",
+    "xlsx": "xlsx",
+}
+
+# Files of these formats are shared among many tasks if they are larger than this.
+SPLITTABLE_FORMATS = ("csv", "parquet")
+SPLIT_ABOVE_BYTES = 128 * 2**20
+
+
+def format_of_file() -> Column:
+    """The format that the extension of `file_path` stands for; null for any other extension."""
+    entries = ", ".join(f"'{suffix}', '{name}'" for suffix, name in FORMAT_OF_EXTENSION.items())
+    extension = F.regexp_extract("file_path", r"\.([^.]*)\z", 1)
+    return F.try_element_at(F.expr(f"map({entries})"), extension)
+
 
 def literal_prefix(pattern: str) -> str:
     """Return the part of a file pattern before its first wildcard."""
@@ -41,53 +63,77 @@ class Delivery(Protocol):
     """Where raw files come from."""
 
     def files(self, pattern: str = "*") -> DataFrame:
-        """Return the matching files, one per row, with the columns of `FILE_SCHEMA`."""
+        """Return the matching files, one per row, with `FILE_SCHEMA` and their `size_bytes`.
+
+        A file that is to be split among tasks has a `location` instead of its bytes.
+        """
 
     def arranged_for(self, feeds: Iterable[Feed]) -> "Delivery":
         """Return the feeds' files in a form in which reading one feed skips the others' bytes."""
 
 
 class FolderDelivery:
-    """Files under a folder, which is only ever read. Spark's listing ignores files of no bytes."""
+    """Files under a folder, which is only ever read.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+    A file counts as delivered on the day it last changed. Spark's listing ignores files of no
+    bytes and those whose names start with a dot or an underscore.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, split_above_bytes: int = SPLIT_ABOVE_BYTES):
         folder = Folder(spark, path)
         if not folder.contains("."):
             raise MissingInputError(f"the source folder {path} does not exist")
+        self._spark = spark
         self._root = folder.uri.rstrip("/") + "/"
-
-    def _glob(self, pattern: str) -> str:
-        """A glob that finds at least the pattern's files, without listing other feeds' files."""
-        return escape_glob(self._root + literal_prefix(pattern)) + "*"
-
-    def _as_files(self, listed: DataFrame, pattern: str) -> DataFrame:
-        return listed.select(
-            F.substr("path", F.lit(len(self._root) + 1)).alias("file_path"),
-            F.to_date("modificationTime").alias("delivered_on"),
-            F.col("content").alias("file_bytes"),
-        ).where(matches(pattern))
+        self._split_above_bytes = split_above_bytes
 
     def files(self, pattern: str = "*") -> DataFrame:
-        """Return the matching files. A file counts as delivered on the day it last changed."""
+        """Return the matching files."""
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
         try:
-            return self._as_files(reader.load(self._glob(pattern)), pattern)
+            listed = reader.load(self._glob(pattern))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self._spark.createDataFrame([], FILE_SCHEMA)
+            listed = self._spark.createDataFrame([], _BINARY_FILE_SCHEMA)
+        files = self._as_files(listed, pattern)
+
+        # The scan reads a file whole before any filter but one on its size can drop it. Large
+        # files are therefore sorted out by name first, and only the unsplittable ones loaded.
+        is_large = F.col("size_bytes") > self._split_above_bytes
+        small, large = files.where(~is_large), files.where(is_large).drop("file_bytes")
+        formats = dict(large.select("location", format_of_file()).collect())
+        if not formats:
+            return small.drop("location")
+        whole = [path for path, name in formats.items() if name not in (*SPLITTABLE_FORMATS, None)]
+        if whole:
+            small = small.union(self._as_files(reader.load(list(map(escape_glob, whole))), pattern))
+        unread = large.where(format_of_file().isNull() | format_of_file().isin(*SPLITTABLE_FORMATS))
+        return small.drop("location").unionByName(unread, allowMissingColumns=True)
 
     def arriving_files(self, pattern: str = "*", **options: object) -> DataFrame:
-        """Return the matching files as a stream; `options` are those of Spark's file source."""
+        """Return the matching files, each whole, as a stream with Spark's file source `options`."""
         reader = self._spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         listed = reader.options(recursiveFileLookup=True, **options).load(self._glob(pattern))
-        return self._as_files(listed, pattern)
+        return self._as_files(listed, pattern).drop("location")
 
     def arranged_for(self, feeds: Iterable[Feed]) -> "FolderDelivery":
         """A folder needs no arranging: each feed opens only its own files."""
         return self
 
+    def _glob(self, pattern: str) -> str:
+        """A glob that finds at least the pattern's files, without listing other feeds' files."""
+        return escape_glob(self._root + literal_prefix(pattern)) + "*"
+
+    def _as_files(self, listed: DataFrame, pattern: str) -> DataFrame:
+        return listed.select(
+            F.substr("path", F.lit(len(self._root) + 1)).alias("file_path"),
+            F.to_date("modificationTime").alias("delivered_on"),
+            F.col("content").alias("file_bytes"),
+            F.col("length").alias("size_bytes"),
+            F.col("path").alias("location"),
+        ).where(matches(pattern))
+
 
 @dataclass(frozen=True)
 class TableDelivery:
@@ -97,7 +143,9 @@ class TableDelivery:
 
     def files(self, pattern: str = "*") -> DataFrame:
         """Return the matching files."""
-        return self.table.where(matches(pattern)).select("file_path", "delivered_on", "file_bytes")
+        size = F.length("file_bytes").cast("bigint").alias("size_bytes")
+        matching = self.table.where(matches(pattern))
+        return matching.select("file_path", "delivered_on", "file_bytes", size)
 
     def arranged_for(self, feeds: Iterable[Feed]) -> "TableDelivery":
         """Copy the files apart by feed in one scan, instead of scanning them all once per feed."""

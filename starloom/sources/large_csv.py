@@ -1,0 +1,95 @@
+"""Read CSV files that are too large for one task, by the same rules as the small ones.
+
+Spark's CSV reader either splits a file or allows line breaks inside quotes, not both. Here the
+files are read as lines, which always split, and running totals put broken records together.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starloom.operators.ordering import row_ordinal, running_totals
+from starloom.runtime.scratch import materialize
+from starloom.runtime.storage import escape_glob, scanned_file
+from starloom.sources.decoders import MISSING_TOKENS
+
+_OPEN_QUOTE = '"(?:[^"]++|"")*+'
+_FIELD = f'({_OPEN_QUOTE}"|[^",][^,]*+|),'
+_WHOLE_RECORD = rf"^(?:{_FIELD})*+\z"
+_ENDS_INSIDE_QUOTES = rf"^(?:{_FIELD})*+{_OPEN_QUOTE}\z"
+
+_FILE = ["location"]
+_LINE_ORDER = ["split_start", "line_id"]
+
+
+def split_csv(
+    spark: SparkSession, locations: Sequence[str], tabs_are_commas: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Return each file's `headers` or `problem`, and each row's `first_row` and `cells`."""
+    text = F.replace("value", F.lit("\t"), F.lit(",")) if tabs_are_commas else F.col("value")
+    # Line ids rise within a split. Materializing fixes them before anything depends on them.
+    lines = materialize(
+        spark.read.text(list(map(escape_glob, locations))).select(
+            scanned_file().alias("location"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("line_id"),
+            text.alias("text"),
+            text.rlike(_ENDS_INSIDE_QUOTES).alias("opens"),
+        )
+    )
+    records = lines if lines.where("opens").isEmpty() else materialize(_join_broken_lines(lines))
+    records = records.where("text != ''").withColumn("text", F.concat("text", F.lit(",")))
+    rows = row_ordinal(records, "first_row", _LINE_ORDER, _FILE, start=-1).where("first_row >= 0")
+    cells = F.transform(_fields(F.col("text")), lambda value: F.array(_as_cell(value)))
+    return _describe_files(records), rows.select("location", "first_row", cells.alias("cells"))
+
+
+def _join_broken_lines(lines: DataFrame) -> DataFrame:
+    """Merge the lines of each record that has line breaks inside quotes.
+
+    A line keeps or flips the state of being inside quotes, or sets it whatever it was. So the
+    state after a line is the parity of `opens` since the last line that set it.
+    """
+    stays_open = F.concat(F.lit('"'), "text").rlike(_ENDS_INSIDE_QUOTES)
+    sets_state = {"stretch": (F.col("opens") == stays_open).cast("int")}
+    lines = materialize(running_totals(lines, sets_state, _LINE_ORDER, _FILE))
+    flips = {"flips": F.col("opens").cast("int")}
+    lines = materialize(running_totals(lines, flips, _LINE_ORDER, [*_FILE, "stretch"]))
+
+    ends_record = 1 - F.col("flips") % 2
+    in_order = F.sort_array(F.collect_list(F.struct(*_LINE_ORDER, "text")))
+    return (
+        running_totals(lines, {"ended": ends_record}, _LINE_ORDER, _FILE)
+        .groupBy(*_FILE, F.col("ended") - ends_record)
+        .agg(in_order[0].alias("first"), F.array_join(in_order["text"], "\n").alias("text"))
+        .select(*_FILE, *(f"first.{name}" for name in _LINE_ORDER), "text")
+    )
+
+
+def _fields(record: Column) -> Column:
+    """Split a record, in which a comma ends every field, and remove the quoting."""
+
+    def unquote(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(record, F.lit(_FIELD)), unquote)
+
+
+def _as_cell(value: Column) -> Column:
+    present = F.when(~value.isin(*MISSING_TOKENS), value)
+    return F.struct(present.alias("value"), F.lit(False).alias("is_number"))
+
+
+def _describe_files(records: DataFrame) -> DataFrame:
+    text = F.col("text")
+    files = records.groupBy(*_FILE).agg(
+        _fields(F.min_by(text, F.struct(*_LINE_ORDER))).alias("headers"),
+        F.max(F.regexp_count(text, F.lit(_FIELD))).alias("most_fields"),
+        F.bool_and(F.is_valid_utf8(text) & text.rlike(_WHOLE_RECORD)).alias("is_valid"),
+    )
+    problem = F.when(~F.col("is_valid"), "a record is badly quoted or not UTF-8").when(
+        F.col("most_fields") > F.size("headers"), "a record is longer than the header"
+    )
+    return files.select(*_FILE, "headers", problem.alias("problem"))

@@ -1,0 +1,62 @@
+"""Read Parquet files that are too large for one task with Spark's own reader."""
+
+from collections import defaultdict
+from collections.abc import Sequence
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from starloom.functions.casting import convert
+from starloom.operators.columns import exact_column, normalize_nulls
+from starloom.operators.joins import union_all
+from starloom.runtime.concurrency import map_concurrently
+from starloom.runtime.storage import escape_glob, scanned_file
+
+
+def split_parquet(spark: SparkSession, locations: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Return each file's `headers` or `problem`, and each row's `first_row` and `cells`.
+
+    Files of one schema share a scan, which Spark splits by row group.
+    """
+    schemas = map_concurrently(spark, lambda location: _schema_of(spark, location), locations)
+    outcomes, by_schema = [], defaultdict(list)
+    for location, schema in zip(locations, schemas, strict=True):
+        if schema is None:
+            outcomes.append((location, [], "the file has no valid Parquet footer"))
+        else:
+            outcomes.append((location, schema.names, None))
+            by_schema[schema].append(escape_glob(location))
+    scans = [spark.read.schema(schema).parquet(*paths) for schema, paths in by_schema.items()]
+    no_rows = spark.createDataFrame([], "location string, first_row bigint, cells void")
+    return (
+        spark.createDataFrame(outcomes, "location string, headers array<string>, problem string"),
+        union_all([no_rows, *map(_as_cell_rows, scans)]),
+    )
+
+
+def _schema_of(spark: SparkSession, location: str) -> T.StructType | None:
+    try:
+        return spark.read.parquet(escape_glob(location)).schema
+    except Py4JJavaError as error:
+        if "CANNOT_READ_FILE_FOOTER" not in str(error):
+            raise
+        return None
+
+
+def _as_cell_rows(scan: DataFrame) -> DataFrame:
+    return normalize_nulls(scan).select(
+        scanned_file().alias("location"),
+        F.col("_metadata.row_index").alias("first_row"),
+        F.array(*(F.array(_as_cell(field)) for field in scan.schema)).alias("cells"),
+    )
+
+
+def _as_cell(field: T.StructField) -> Column:
+    value, is_flag = exact_column(field.name), isinstance(field.dataType, T.BooleanType)
+    text = convert(value.cast("int") if is_flag else value, field.dataType, T.StringType())
+    if isinstance(field.dataType, T.TimestampType | T.TimestampNTZType):
+        text = F.substring_index(text, ".", 1)
+    is_number = is_flag or isinstance(field.dataType, T.NumericType)
+    return F.struct(text.alias("value"), F.lit(is_number).alias("is_number"))
