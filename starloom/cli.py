@@ -7,17 +7,20 @@ import logging
 import os
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.config import Config, read_config
 from starloom.errors import StarloomError
 from starloom.plans.build import build, refresh
 from starloom.plans.extract import extract
 from starloom.plans.load import load_tables
+from starloom.quality.files import file_manifest, schema_drift
 from starloom.queries.catalog import jobs
 from starloom.runtime.session import build_session
 from starloom.sinks.jdbc import Database, DatabaseTable
 from starloom.sinks.table import Table
+from starloom.sources.cells import read_format
+from starloom.sources.decoders import DECODERS
 from starloom.sources.delivery import FolderDelivery
 from starloom.staging.area import StagingArea
 from starloom.warehouse.schema import TABLES
@@ -29,11 +32,12 @@ logger = logging.getLogger(__name__)
 PASSWORD_VARIABLE = "STARLOOM_DB_PASSWORD"
 
 _SPECS = {spec.name: spec for spec in TABLES}
+_FILE_REPORTS = {"manifest": file_manifest, "drift": schema_drift}
 _FOLDER_HELP = {
     "source": "folder of raw files, with one subfolder per department",
     "staging": "folder of the staged tables",
     "warehouse": "folder of the warehouse tables",
-    "archive": "folder with one Parquet table per feed",
+    "archive": "folder with one Parquet table per feed, or a staging folder",
     "table": "folder of a staged or warehouse table",
 }
 
@@ -51,6 +55,13 @@ def _print(reports: Iterable[object]) -> None:
         print(json.dumps(dataclasses.asdict(report)))
 
 
+def _show_or_store(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage every feed from its raw files."""
     _print(extract(_staging(spark, args), FolderDelivery(spark, args.source)))
@@ -92,13 +103,20 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps({"folders": table.folders(), "unused": table.unused_folders()}))
 
 
+def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report on raw files without staging them, or list the cells of one format's files."""
+    delivery, feeds = FolderDelivery(spark, args.source), args.config.feeds.values()
+    allow_pickle = args.config.staging.allow_pickle
+    if args.report in _FILE_REPORTS:
+        result = _FILE_REPORTS[args.report](delivery, feeds, allow_pickle)
+    else:
+        result = read_format(delivery, args.report, feeds, allow_pickle).cells
+    _show_or_store(result, args.output)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job, and show or store its result."""
-    result = jobs()[args.job](spark, args.archive)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    _show_or_store(jobs()[args.job](spark, args.archive), args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -110,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         for folder in folders:
             added.add_argument(folder, help=_FOLDER_HELP[folder])
-        if "staging" in folders:
+        if {"source", "staging"} & set(folders):
             added.add_argument("--config", type=read_config, default=Config(), help="TOML file")
         if {"staging", "warehouse"} <= set(folders):
             added.add_argument("--run-id", help="repeat a stopped run's id to resume it")
@@ -131,7 +149,10 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "archive")
     run.add_argument("job", choices=jobs(), metavar="job", help="one of: %(choices)s")
-    run.add_argument("--output", help="new folder for the whole result, as Parquet")
+    inspect = command("inspect", _inspect, "source")
+    inspect.add_argument("report", choices=[*_FILE_REPORTS, *DECODERS])
+    for showing in (run, inspect):
+        showing.add_argument("--output", help="new folder for the whole result, as Parquet")
     return parser
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(10,2)"
 MONEY_TOTAL = "decimal(38,2)"
-PERCENT = "decimal(5,2)"
 
 _UNSIGNED_DECIMAL = r"([0-9]++\.?[0-9]*+|\.[0-9]++)"
 _DECIMAL_NUMBER = rf"^\s*[+-]?{_UNSIGNED_DECIMAL}([eE][+-]?[0-9]+)?\s*\z"

@@ -1,11 +1,10 @@
 """Dates as the feeds write them. Nothing here depends on the session's time zone."""
 
-import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LAST_DAY = datetime.date(9999, 12, 31)
+FIRST_DAY = "0001-01-01"
+LAST_DAY = "9999-12-31"
 
 # The accepted notations: yyyy-MM-dd and MM/dd/yyyy, each with an optional HH:mm:ss.
 _YEAR = "(?!0000)[0-9]{4}"
@@ -31,8 +30,8 @@ def parse_date(value: Column) -> Column:
 
 
 def add_days(moment: Column, days: Column) -> Column:
-    """Move a timestamp forward by whole days; null if that passes the year 9999."""
-    fits = days <= F.datediff(F.lit(LAST_DAY), moment.cast("date"))
+    """Move a timestamp by whole days; null if that leaves the years 1 to 9999."""
+    fits = days.between(*(F.datediff(F.lit(end), moment) for end in (FIRST_DAY, LAST_DAY)))
     return F.when(fits, moment + F.make_dt_interval(days.try_cast("int")))
 
 

@@ -1,8 +1,8 @@
-"""Learn product types from the words of product names, with naive Bayes as joins and sums."""
+"""Learn product types from the words of product names."""
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.dedupe import current_values
@@ -10,11 +10,15 @@ from starloom.operators.joins import lookup
 from starloom.runtime.scratch import materialize
 from starloom.sources.feeds import FeedRows
 
+# Each word is taken to have this many further uses of no type, which quietens rare words.
+UNSEEN_USES = 2
+
 
 def predict_types(feeds: FeedRows, first_new_day: datetime.date) -> DataFrame:
     """Predict the type of each product that lacks one or was delivered from `first_new_day` on.
 
-    The model stays a table, so neither the vocabulary nor the number of types is limited.
+    The words of its name vote, and a name without known words gets the commonest type. The model
+    stays a table, so neither the vocabulary nor the number of types is limited.
     """
     listed_type = F.nullif(F.lower(F.trim("product_type")), F.lit(""))
     catalogue = current_values(
@@ -32,37 +36,30 @@ def predict_types(feeds: FeedRows, first_new_day: datetime.date) -> DataFrame:
     known = products.where("is_known").withColumnRenamed("listed_type", "type")
     unknown = products.where("NOT is_known")
 
-    types = known.groupBy("type").agg(F.count("*").alias("type_size"))
-    commonest = F.min(F.struct(-F.col("type_size"), "type"))["type"]
-    known_count, commonest_type = types.agg(F.sum("type_size"), commonest).first()
-    guesses = _best_types(unknown, _word_evidence(known, types, known_count or 0))
+    votes = lookup(_words_of(unknown, "product_id"), _word_votes(known), "word", how="inner")
+    scores = votes.groupBy("product_id", "type").agg(F.sum("vote").alias("score"))
+    guesses = scores.groupBy("product_id").agg(_best_type().alias("guess"))
+    commonest = known.groupBy("type").agg(F.count("*").alias("score")).agg(_best_type()).scalar()
     return unknown.join(guesses, "product_id", "left").select(
-        "product_id",
-        "listed_type",
-        F.coalesce("type", F.lit(commonest_type)).alias("predicted_type"),
+        "product_id", "listed_type", F.coalesce("guess", commonest).alias("predicted_type")
     )
 
 
-def _word_evidence(known: DataFrame, types: DataFrame, known_count: int) -> DataFrame:
-    """The log of how much likelier a word is in a type that has used it than in one that hasn't.
+def _words_of(products: DataFrame, column: str) -> DataFrame:
+    return products.select(column, F.explode("words").alias("word"))
+
+
+def _word_votes(known: DataFrame) -> DataFrame:
+    """Let each word vote for a type with the square of the share of its uses in that type.
 
-    Every type is smoothed by the same rate, one use in all known products. An unused word then
-    costs all types alike, so only the combinations that occur need a row.
+    Squaring makes one telling noun outweigh several brands and adjectives that fit any type.
+    Votes are decimals, so their sums do not depend on the order of adding.
     """
-    uses = known.select("type", F.explode("words").alias("word")).groupBy("type", "word").count()
-    evidence = F.log1p(F.col("count") / F.col("type_size") * known_count)
-    return lookup(uses, types, "type").select(
-        "word", "type", "type_size", evidence.cast("decimal(18,9)").alias("evidence")
-    )
+    uses = _words_of(known, "type").groupBy("word", "type").agg(F.count("*").alias("uses"))
+    totals = uses.groupBy("word").agg(F.sum("uses").alias("all_uses"))
+    vote = F.pow(F.col("uses") / (F.col("all_uses") + UNSEEN_USES), 2).cast("decimal(13,12)")
+    return lookup(uses, totals, "word").select("word", "type", vote.alias("vote"))
 
 
-def _best_types(products: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Pick each product's likeliest type among those that share a word with it."""
-    words = products.select("product_id", F.explode("words").alias("word"))
-    return (
-        lookup(words, evidence, "word", how="inner")
-        .groupBy("product_id", "type", "type_size")
-        .agg((F.sum("evidence") + F.log("type_size")).alias("score"))
-        .groupBy("product_id")
-        .agg(F.min(F.struct(-F.col("score"), "type"))["type"].alias("type"))
-    )
+def _best_type() -> Column:
+    return F.min(F.struct(-F.col("score"), "type"))["type"]

@@ -2,11 +2,11 @@
 
 import datetime
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.models.clustering import assign_clusters
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import row_ordinal
 from starloom.reports import views
@@ -27,9 +27,10 @@ def recommend(feeds: FeedRows, first_new_day: datetime.date, per_user: int = 10)
     has bought n products finds their best unseen ones among their cluster's first n + `per_user`,
     so the result is exact without scoring every product for every customer.
     """
-    earlier = views.orders(feeds, "user_id", "order_date").where(F.col("order_date") < first_new_day)
+    orders = views.orders(feeds, "user_id", "order_date").dropna()
+    earlier = orders.where(F.col("order_date") < first_new_day)
     lines = feeds["line_item_data_products"].select("order_id", "product_id").dropna()
-    bought = lookup(lines, earlier.dropna(), "order_id", how="inner")
+    bought = lookup(lines, earlier, "order_id", how="inner")
     purchases = materialize(bought.select("user_id", "product_id").distinct())
     customers = materialize(_tastes(purchases))
 
@@ -50,14 +51,12 @@ def _tastes(purchases: DataFrame) -> DataFrame:
     customers = purchases.groupBy("user_id").agg(
         F.count("*").alias("products"), F.collect_set(bucket).alias("buckets")
     )
-    if purchases.isEmpty():
-        return customers.select("user_id", "products", F.lit(0).alias("taste"))
-    hasher = HashingTF(numFeatures=HASHED_PRODUCTS, binary=True, inputCol="buckets")
-    vectors = hasher.setOutputCol("features").transform(materialize(customers))
-    clustering = KMeans(
-        k=TASTES, distanceMeasure="cosine", predictionCol="taste", maxIter=ITERATIONS, seed=0
+    hasher = HashingTF(
+        numFeatures=HASHED_PRODUCTS, binary=True, inputCol="buckets", outputCol="features"
     )
-    return clustering.fit(vectors).transform(vectors).select("user_id", "products", "taste")
+    vectors = hasher.transform(materialize(customers))
+    settings = {"k": TASTES, "distanceMeasure": "cosine", "maxIter": ITERATIONS}
+    return assign_clusters(vectors, "taste", **settings).select("user_id", "products", "taste")
 
 
 def _rankings(purchases: DataFrame, customers: DataFrame) -> DataFrame:
@@ -80,7 +79,8 @@ def _rankings(purchases: DataFrame, customers: DataFrame) -> DataFrame:
         "peers + log2(everyone) / 64 AS score",
     )
     order = ["fewer_peers", "fewer_buyers", "product_id"]
-    return row_ordinal(scored, "place", order, ["taste"], start=1)
+    # Spark's size estimate ignores the explosion, so it must not choose to broadcast.
+    return row_ordinal(scored, "place", order, ["taste"], start=1).hint("merge")
 
 
 def _first_places(customers: DataFrame, count: Column) -> DataFrame:

@@ -1,16 +1,18 @@
 """Divide buyers by how recently, how often and how much they order."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.models.clustering import assign_clusters
 from starloom.reports import views
 from starloom.runtime.scratch import materialize
 from starloom.sources.feeds import FeedRows
 
 _MEASURES = ("recency_days", "order_count", "line_count")
+# Stop when no centre moves by more than a hundredth of a standard deviation.
+_CONVERGENCE = {"tol": 0.01, "maxIter": 40}
 
 
 def buyer_segments(feeds: FeedRows, segments: int = 5) -> DataFrame:
@@ -39,6 +41,5 @@ def buyer_segments(feeds: FeedRows, segments: int = 5) -> DataFrame:
 
     points = buyers.withColumn("point", array_to_vector(F.array(*map(F.log1p, _MEASURES))))
     scaler = StandardScaler(withMean=True, inputCol="point", outputCol="features").fit(points)
-    scaled = scaler.transform(points)
-    model = KMeans(k=segments, predictionCol="segment", maxIter=40, tol=0.01, seed=0).fit(scaled)
-    return model.transform(scaled).select("user_id", *_MEASURES, "segment")
+    clustered = assign_clusters(scaler.transform(points), "segment", k=segments, **_CONVERGENCE)
+    return clustered.select("user_id", *_MEASURES, "segment")

@@ -45,7 +45,7 @@ def conform_columns(rows: DataFrame, schema: StructType) -> DataFrame:
         for field in schema
         if field.name not in rows.columns
     }
-    return rows.withColumns(absent).select(*schema.names)
+    return rows.withColumns(absent).select(*map(exact_column, schema.names))
 
 
 def normalize_nulls(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from starloom.runtime.scratch import materialize
 # Above this many items, listing a basket's pairs costs more than looking the needed ones up.
 LARGE_BASKET = 500
 
+_WITH_NEXT = "concat(items, array(next)) AS items"
+
 
 def item_counts(members: DataFrame, min_baskets: int) -> DataFrame:
     """Return each `item` that is in at least `min_baskets`, with its number of `baskets`."""
@@ -73,36 +75,35 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     baskets). `min_baskets` should be a share of all baskets: at a share s, at most 1/s times the
     mean basket size of items are frequent, which bounds every array here however large a basket is.
     """
-    # A row stands for `baskets` baskets that hold `items` and, of the greater items, just `rest`.
+    # A row stands for `baskets` baskets that hold `items` and could add any item of `rest` to them.
     growing = (
         lookup(members, item_counts(members, min_baskets), "item", how="left_semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .where(F.size("rest") > 1)
-        .groupBy("rest")
-        .agg(F.count("*").alias("baskets"))
-        .withColumn("items", F.slice("rest", 1, 0))
+        .select(F.slice("rest", 1, 0).alias("items"), "rest", F.lit(1).alias("baskets"))
     )
-    growing, found = _extend(growing), []
-    while True:
-        growing = materialize(_merge_alike(growing))
-        extended = _extend(growing)
-        counts = extended.groupBy("items").agg(F.sum("baskets").alias("baskets"))
-        found.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
-        if found[-1].isEmpty():
-            return union_all(found)
-        growing = lookup(extended, found[-1].select("items"), "items", how="left_semi")
-
-
-def _extend(growing: DataFrame) -> DataFrame:
-    """Add each item of `rest` to `items` in turn."""
-    return growing.select("*", F.posexplode("rest").alias("at", "next")).select(
-        F.concat("items", F.array("next")).alias("items"),
-        F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
-        "baskets",
+    found = []
+    while not found or not found[-1].isEmpty():
+        growing = materialize(_grow(growing))
+        frequent = materialize(
+            growing.select("items", F.explode("rest").alias("next"), "baskets")
+            .groupBy("items", "next")
+            .agg(F.sum("baskets").alias("baskets"))
+            .where(F.col("baskets") >= min_baskets)
+        )
+        found.append(frequent.selectExpr(_WITH_NEXT, "baskets"))
+        useful = frequent.groupBy("items").agg(F.collect_list("next").alias("useful"))
+        growing = lookup(growing, useful, "items", how="inner")
+        growing = growing.withColumn("rest", F.array_intersect("rest", "useful"))
+    return union_all(found)
+
+
+def _grow(growing: DataFrame) -> DataFrame:
+    """Add each item of `rest` but the last to `items` in turn, and merge the rows that agree."""
+    heads = F.slice("rest", 1, F.greatest(F.size("rest") - 1, F.lit(0)))
+    return (
+        growing.select("*", F.posexplode(heads).alias("at", "next"))
+        .selectExpr(_WITH_NEXT, "slice(rest, at + 2, size(rest)) AS rest", "baskets")
+        .groupBy("items", "rest")
+        .agg(F.sum("baskets").alias("baskets"))
     )
-
-
-def _merge_alike(growing: DataFrame) -> DataFrame:
-    extendable = growing.where(F.size("rest") > 0)
-    return extendable.groupBy("items", "rest").agg(F.sum("baskets").alias("baskets"))

@@ -107,8 +107,11 @@ def _copy_to_tiles(
     rows: DataFrame, grids: DataFrame, keys: Sequence[str], hashed_to: str, copied_to: str
 ) -> DataFrame:
     sized = join_null_safe(rows, grids, keys, "left").fillna(1, ["_bands", "_stripes"])
-    return (
+    copies = (
         sized.withColumn(hashed_to, F.pmod(F.xxhash64(*rows.columns), F.col(hashed_to)))
         .withColumn(copied_to, F.explode(F.sequence(F.lit(0), F.col(copied_to) - 1)))
         .select(*rows.columns, F.struct(*keys, "_bands", "_stripes").alias("_tile"))
     )
+    # If the sides' tiles differed even in nullability, the join would cast and shuffle them anew.
+    tile_type = copies.schema["_tile"].dataType.toNullable()
+    return copies.withColumn("_tile", F.col("_tile").cast(tile_type))

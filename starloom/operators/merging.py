@@ -30,7 +30,7 @@ def with_stored(changes: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     a small batch's keys, which it cannot do for the outer side of the join itself.
     """
     touched = stored.join(changes.select(key), key, "left_semi")
-    return changes.join(touched.select(key, F.struct(*stored.columns).alias("replaced")), key, "left")
+    return changes.join(touched.select(key, F.struct("*").alias("replaced")), key, "left")
 
 
 def newer_rows(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

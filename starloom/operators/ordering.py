@@ -78,4 +78,5 @@ def previous_value(
     opens_slice = F.row_number().over(in_slice) == 1
     previous = F.when(opens_slice, F.col(name)).otherwise(F.lag(value).over(in_slice))
     # There is one handover per slice, and the number of slices is bounded.
-    return sliced.rows.join(F.broadcast(handovers), SLICE, "left").withColumn(name, previous).drop(SLICE)
+    joined = sliced.rows.join(F.broadcast(handovers), SLICE, "left")
+    return joined.withColumn(name, previous).drop(SLICE)

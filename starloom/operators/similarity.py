@@ -43,7 +43,9 @@ def similar_pairs(rows: DataFrame, key: str, text: str, block: Sequence[str]) ->
 
     def signed(name: str, displacements: list[tuple[int, int]]) -> DataFrame:
         entry = F.struct(F.length("text").alias("length"), "id", "text").alias(name)
-        return entries.select(*block, entry, F.explode(_signatures(displacements)).alias("signature"))
+        signature = F.explode(_signatures(displacements)).alias("signature")
+        # Spark's size estimate ignores the explosion, so it must not choose to broadcast.
+        return entries.select(*block, entry, signature).hint("merge")
 
     met = join_many_to_many(
         signed("shorter", [(0, 0)]), signed("longer", _DISPLACEMENTS), [*block, "signature"]
@@ -61,7 +63,7 @@ def similar_pairs(rows: DataFrame, key: str, text: str, block: Sequence[str]) ->
 
 
 def _signatures(displacements: list[tuple[int, int]]) -> Column:
-    """Hash what remains of `text` without any two segments, as cut in a text that may be shorter."""
+    """Hash what remains of `text` without any two segments, as cut in the shorter text."""
     layouts = [
         {"first": first, "second": second, "longer_by": longer_by, "shift": shift}
         for first, second in itertools.combinations(range(SEGMENTS), 2)

@@ -31,9 +31,11 @@ def file_manifest(
     )
     is_ok = F.col("status") == "ok"
     counted = running_totals(listed, {"_read": is_ok.cast("int")}, ["file_path"], ["feed_prefix"])
-    return counted.withColumns(
-        {"row_count": F.when(is_ok, F.col("file_rows")), "read_order": F.when(is_ok, F.col("_read"))}
-    ).drop("file_rows", "_read")
+    return counted.select(
+        *listed.drop("file_rows").columns,
+        F.when(is_ok, F.col("file_rows")).alias("row_count"),
+        F.when(is_ok, F.col("_read")).alias("read_order"),
+    )
 
 
 def schema_drift(
@@ -78,3 +80,16 @@ def schema_drift(
         "number_cells",
         "missing_cells",
     )
+
+
+def repeated_files(delivery: Delivery, feeds: Collection[Feed]) -> DataFrame:
+    """List each file whose bytes equal those of an earlier file of its feed, and name that one.
+
+    Only digests are shuffled. Files so large that they are split among tasks are not compared.
+    """
+    digest = F.sha2("file_bytes", 256).alias("digest")
+    files = delivery.files().select(feed_prefix(feeds).alias("feed_prefix"), "file_path", digest)
+    files = materialize(files).dropna()
+    originals = files.groupBy("feed_prefix", "digest").agg(F.min("file_path").alias("copy_of"))
+    matched = lookup(files, originals, "feed_prefix", "digest")
+    return matched.where("file_path != copy_of").drop("digest")

@@ -76,9 +76,8 @@ def column_profile(feeds: FeedRows, feed_names: Sequence[str]) -> DataFrame:
 def overwrite_log(rows: DataFrame, key: str) -> DataFrame:
     """Log each attribute that a key's row changes against its previous row in source order."""
     attributes = [name for name in feed_columns(rows) if name != key]
-    versions = rows.dropna(subset=key).select(
-        key, *SOURCE_ORDER, F.array(*(F.col(name).cast("string") for name in attributes)).alias("new")
-    )
+    values = F.array(*(F.col(name).cast("string") for name in attributes))
+    versions = rows.dropna(subset=key).select(key, *SOURCE_ORDER, values.alias("new"))
     compared = previous_value(versions, "old", F.col("new"), SOURCE_ORDER, [key])
     changes = F.arrays_zip(
         F.lit(attributes).alias("column_name"),

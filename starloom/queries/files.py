@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.quality.files import file_manifest, schema_drift
+from starloom.quality.files import file_manifest, repeated_files, schema_drift
 from starloom.sources.archive import Archive
 from starloom.sources.cells import read_format
 from starloom.sources.feeds import FEEDS
@@ -51,3 +51,8 @@ def feed_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which headers each feed's files carry, and where a column is absent or changes type."""
     return schema_drift(Archive(spark, data_dir).delivery(), FEEDS.values(), allow_pickle=True)
+
+
+def repeated_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find files that are copies of another file of their feed, and whose rows thus count twice."""
+    return repeated_files(Archive(spark, data_dir).delivery(), FEEDS.values())

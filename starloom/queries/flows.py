@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans import build, load
-from starloom.queries.support import new_staging, new_warehouse, report_frame
+from starloom.queries.support import ArchivedFeeds, new_staging, new_warehouse, report_frame
 from starloom.runtime.concurrency import map_concurrently
 from starloom.sources.archive import Archive
-from starloom.sources.feeds import FEEDS
 from starloom.warehouse import schema, summary
 from starloom.warehouse.store import LoadReport, Warehouse
 
 # Merchants and staff come only as files; an archive has the rows for all other tables.
-_ROSTER_FEEDS = ("merchant_data", "staff_data")
 _ARCHIVED_TABLES = (schema.DIM_PRODUCT, schema.DIM_CUSTOMER, schema.DIM_CAMPAIGN, *schema.FACTS)
 _PARENT_DIMENSIONS = (schema.DIM_PRODUCT, schema.DIM_CAMPAIGN)
 
@@ -36,19 +34,8 @@ def _load_summary(warehouse: Warehouse, reports: list[LoadReport]) -> DataFrame:
 
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five dimensions, and count each one's input, rejected and stored rows."""
-    archive, staging, warehouse = Archive(spark, data_dir), new_staging(spark), new_warehouse(spark)
-    delivery = archive.delivery()
-
-    def rows_of(feed: str) -> DataFrame:
-        if feed not in _ROSTER_FEEDS:
-            return archive[feed]
-        staging.stage(FEEDS[feed], delivery)
-        return staging[feed]
-
-    names = ["product_list", "user_data", "user_credit_card", "user_job", "campaign_data"]
-    names += _ROSTER_FEEDS
-    feeds = dict(zip(names, map_concurrently(spark, rows_of, names), strict=True))
-    return _load_summary(warehouse, load.load_dimensions(warehouse, feeds))
+    warehouse = new_warehouse(spark)
+    return _load_summary(warehouse, load.load_dimensions(warehouse, ArchivedFeeds(spark, data_dir)))
 
 
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +85,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the warehouse from the archived rows, load the raw files on top, and show the changes."""
+    """Fill the warehouse from the archived rows, load the raw files on top and show changes."""
     archive, warehouse = Archive(spark, data_dir), new_warehouse(spark)
     load.load_tables(warehouse, archive, _ARCHIVED_TABLES)
     return report_frame(

@@ -3,71 +3,62 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.load import load_tables
-from starloom.queries.support import new_staging, new_warehouse
-from starloom.sources.archive import Archive
-from starloom.sources.feeds import FEEDS
+from starloom.queries.support import ArchivedFeeds, new_warehouse
 from starloom.warehouse import schema
 from starloom.warehouse.schema import TableSpec
 
 
-def _from_rows(spark: SparkSession, data_dir: str, spec: TableSpec, **options: bool) -> DataFrame:
+def _loaded(spark: SparkSession, data_dir: str, spec: TableSpec, **options: bool) -> DataFrame:
     warehouse = new_warehouse(spark, **options)
-    load_tables(warehouse, Archive(spark, data_dir), [*spec.parents, spec])
-    return warehouse.read(spec)
-
-
-def _from_files(spark: SparkSession, data_dir: str, spec: TableSpec, feed: str) -> DataFrame:
-    staging, warehouse = new_staging(spark), new_warehouse(spark)
-    staging.stage(FEEDS[feed], Archive(spark, data_dir).delivery())
-    load_tables(warehouse, staging, [spec])
+    load_tables(warehouse, ArchivedFeeds(spark, data_dir), [*spec.parents, spec])
     return warehouse.read(spec)
 
 
 def load_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the product dimension; the last valid row of each product wins."""
-    return _from_rows(spark, data_dir, schema.DIM_PRODUCT)
+    return _loaded(spark, data_dir, schema.DIM_PRODUCT)
 
 
 def load_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the customer dimension from accounts, cards and jobs."""
-    return _from_rows(spark, data_dir, schema.DIM_CUSTOMER)
+    return _loaded(spark, data_dir, schema.DIM_CUSTOMER)
 
 
 def load_dim_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the merchant roster and load its dimension."""
-    return _from_files(spark, data_dir, schema.DIM_MERCHANT, "merchant_data")
+    return _loaded(spark, data_dir, schema.DIM_MERCHANT)
 
 
 def load_dim_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the staff roster and load its dimension."""
-    return _from_files(spark, data_dir, schema.DIM_STAFF, "staff_data")
+    return _loaded(spark, data_dir, schema.DIM_STAFF)
 
 
 def load_dim_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the campaign dimension, reading its free-text discounts."""
-    return _from_rows(spark, data_dir, schema.DIM_CAMPAIGN)
+    return _loaded(spark, data_dir, schema.DIM_CAMPAIGN)
 
 
 def load_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order fact from merchant and staff assignments and delays."""
-    return _from_rows(spark, data_dir, schema.FACT_ORDERS)
+    return _loaded(spark, data_dir, schema.FACT_ORDERS)
 
 
 def load_fact_orders_dated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order fact with customer, order time and promised arrival filled in."""
-    return _from_rows(spark, data_dir, schema.FACT_ORDERS, dated_orders=True)
+    return _loaded(spark, data_dir, schema.FACT_ORDERS, dated_orders=True)
 
 
 def load_fact_campaign_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load orders and campaigns, then append the offers that name stored ones."""
-    return _from_rows(spark, data_dir, schema.FACT_CAMPAIGN_TRANSACTIONS)
+    return _loaded(spark, data_dir, schema.FACT_CAMPAIGN_TRANSACTIONS)
 
 
 def load_fact_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load orders and products, then append the join of the two line feeds by order."""
-    return _from_rows(spark, data_dir, schema.FACT_LINE_ITEMS)
+    return _loaded(spark, data_dir, schema.FACT_LINE_ITEMS)
 
 
 def load_fact_line_items_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the line item fact with each product matched only to its own price line."""
-    return _from_rows(spark, data_dir, schema.FACT_LINE_ITEMS, pair_lines=True)
+    return _loaded(spark, data_dir, schema.FACT_LINE_ITEMS, pair_lines=True)

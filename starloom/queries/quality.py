@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.dedupe import distinct_rows
-from starloom.quality import identities, integrity, reconciliation, values
+from starloom.quality import identities, integrity, reconciliation, repairs, values
 from starloom.runtime.scratch import scratch_path
 from starloom.sources.archive import Archive
 
 
 def distinct_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge order rows that were sent more than once, keeping the first and the number of copies."""
+    """Merge order rows that were sent again, keeping the first one and the number of copies."""
     return distinct_rows(Archive(spark, data_dir)["order_data"])
 
 
@@ -73,3 +73,18 @@ def duplicate_customer_candidates(spark: SparkSession, data_dir: str) -> DataFra
 def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that are connected through shared cards or devices."""
     return identities.linked_accounts(Archive(spark, data_dir))
+
+
+def near_miss_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the intended id for dangling ids that are only padded or in the wrong case."""
+    return repairs.near_miss_ids(Archive(spark, data_dir))
+
+
+def late_file_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the keys for which loading by delivery ends in other values than a full reload."""
+    return repairs.late_overwrites(Archive(spark, data_dir))
+
+
+def line_join_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by order size how far the default line item fact overstates rows and revenue."""
+    return repairs.line_join_inflation(Archive(spark, data_dir))

@@ -1,25 +1 @@
-WITH children (child_table, child_column, key_value) AS (
-    SELECT 'line_item_data_products', 'order_id', order_id FROM line_item_data_products
-    UNION ALL
-    SELECT 'line_item_data_products', 'product_id', product_id FROM line_item_data_products
-    UNION ALL
-    SELECT 'line_item_data_prices', 'order_id', order_id FROM line_item_data_prices
-    UNION ALL
-    SELECT 'transactional_campaign_data', 'order_id', order_id FROM transactional_campaign_data
-    UNION ALL
-    SELECT 'transactional_campaign_data', 'campaign_id', campaign_id
-    FROM transactional_campaign_data
-    UNION ALL
-    SELECT 'order_delays', 'order_id', order_id FROM order_delays
-    UNION ALL
-    SELECT 'order_data', 'user_id', user_id FROM order_data
-), parents (child_column, key_value) AS (
-    SELECT 'order_id', order_id FROM order_with_merchant_data
-    UNION SELECT 'product_id', product_id FROM product_list
-    UNION SELECT 'campaign_id', campaign_id FROM campaign_data
-    UNION SELECT 'user_id', user_id FROM user_data
-)
-SELECT child_table, child_column, key_value, count(*) AS row_count
-FROM children ANTI JOIN parents USING (child_column, key_value)
-WHERE key_value IS NOT NULL
-GROUP BY ALL
+SELECT child_table, child_column, key_value, row_count FROM dangling_ids

@@ -1,20 +1,5 @@
 SELECT table_name, key_value, if(key_value IS NULL, 'null', 'repeated') AS problem,
     count(*) AS row_count, count(DISTINCT version) AS versions
-FROM (
-    SELECT 'product_list' AS table_name, product_id AS key_value,
-        [product_name, product_type, if(isnan(price), 'nan', (price + 0.0)::VARCHAR)] AS version
-    FROM product_list
-    UNION ALL
-    SELECT 'user_data', user_id,
-        [name, creation_date, street, state, city, country, birthdate, gender, device_address,
-         user_type]
-    FROM user_data
-    UNION ALL
-    SELECT 'campaign_data', campaign_id, [campaign_name, campaign_description, discount]
-    FROM campaign_data
-    UNION ALL
-    SELECT 'order_with_merchant_data', order_id, [merchant_id, staff_id]
-    FROM order_with_merchant_data
-)
+FROM keyed_rows
 GROUP BY table_name, key_value
 HAVING key_value IS NULL OR count(*) > 1

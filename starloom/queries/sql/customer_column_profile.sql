@@ -12,5 +12,7 @@ SELECT table_name, column_name, count(*) - count(cell) AS null_count,
     count(*) FILTER (trim(cell, ' ') = '') AS blank_count,
     count(DISTINCT cell) AS distinct_count, max(length(cell))::INTEGER AS max_length,
     first(cell ORDER BY frequency DESC, cell) AS top_value, max(frequency) AS top_count
-FROM (SELECT *, count(cell) OVER (PARTITION BY table_name, column_name, cell) AS frequency FROM cells)
+FROM (
+    SELECT *, count(cell) OVER (PARTITION BY table_name, column_name, cell) AS frequency FROM cells
+)
 GROUP BY ALL

@@ -1,0 +1,9 @@
+SELECT table_name, key_value, max(source_file) AS newest_source_file,
+    last(source_file ORDER BY delivered_on, source_file, source_row) AS late_source_file,
+    last(source_row ORDER BY delivered_on, source_file, source_row) AS late_source_row,
+    max(delivered_on) AS late_delivered_on
+FROM keyed_rows
+WHERE key_value IS NOT NULL
+GROUP BY table_name, key_value
+HAVING last(version ORDER BY source_file, source_row)
+    IS DISTINCT FROM last(version ORDER BY delivered_on, source_file, source_row)

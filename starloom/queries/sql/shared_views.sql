@@ -128,6 +128,48 @@ line_pairs AS (
     FROM product_lines AS product
     JOIN price_lines AS priced ON product.order_id IS NOT DISTINCT FROM priced.order_id
 ),
+-- The rows of the four keyed feeds, with all their other feed columns as one `version`.
+keyed_rows (table_name, key_name, key_value, source_file, source_row, delivered_on, version) AS (
+    SELECT 'product_list', 'product_id', product_id, source_file, source_row, delivered_on,
+        [product_name, product_type, if(isnan(price), 'nan', (price + 0.0)::VARCHAR)]
+    FROM product_list
+    UNION ALL
+    SELECT 'user_data', 'user_id', user_id, source_file, source_row, delivered_on,
+        [name, creation_date, street, state, city, country, birthdate, gender, device_address,
+         user_type]
+    FROM user_data
+    UNION ALL
+    SELECT 'campaign_data', 'campaign_id', campaign_id, source_file, source_row, delivered_on,
+        [campaign_name, campaign_description, discount]
+    FROM campaign_data
+    UNION ALL
+    SELECT 'order_with_merchant_data', 'order_id', order_id, source_file, source_row, delivered_on,
+        [merchant_id, staff_id]
+    FROM order_with_merchant_data
+),
+known_ids AS (SELECT DISTINCT key_name AS child_column, key_value FROM keyed_rows),
+named_ids (child_table, child_column, key_value) AS (
+    SELECT 'line_item_data_products', 'order_id', order_id FROM line_item_data_products
+    UNION ALL
+    SELECT 'line_item_data_products', 'product_id', product_id FROM line_item_data_products
+    UNION ALL
+    SELECT 'line_item_data_prices', 'order_id', order_id FROM line_item_data_prices
+    UNION ALL
+    SELECT 'transactional_campaign_data', 'order_id', order_id FROM transactional_campaign_data
+    UNION ALL
+    SELECT 'transactional_campaign_data', 'campaign_id', campaign_id
+    FROM transactional_campaign_data
+    UNION ALL
+    SELECT 'order_delays', 'order_id', order_id FROM order_delays
+    UNION ALL
+    SELECT 'order_data', 'user_id', user_id FROM order_data
+),
+dangling_ids AS (
+    SELECT child_table, child_column, key_value, count(*) AS row_count
+    FROM named_ids ANTI JOIN known_ids USING (child_column, key_value)
+    WHERE key_value IS NOT NULL
+    GROUP BY ALL
+),
 baskets AS (
     SELECT DISTINCT order_id, product_id FROM line_item_data_products
     WHERE order_id IS NOT NULL AND product_id IS NOT NULL

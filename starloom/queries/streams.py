@@ -39,7 +39,7 @@ def stream_campaign_transactions(spark: SparkSession, data_dir: str) -> DataFram
     """Check campaign offers against the stored orders and campaigns, and append each one once."""
     archive, warehouse = Archive(spark, data_dir), new_warehouse(spark)
     load_tables(warehouse, archive, FACT_CAMPAIGN_TRANSACTIONS.parents)
-    parents = {spec.key: warehouse.read(spec) for spec in FACT_CAMPAIGN_TRANSACTIONS.parents}
+    parents = {spec.key: warehouse.table(spec) for spec in FACT_CAMPAIGN_TRANSACTIONS.parents}
     offers, table = archive.stream("transactional_campaign_data"), new_table(spark, "offers")
     ingest.append_offers(offers, parents, table).awaitTermination()
     return table.read()

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from starloom.runtime.scratch import scratch_path
 from starloom.sinks.table import Table
+from starloom.sources.archive import Archive
+from starloom.sources.feeds import FEEDS
 from starloom.staging.area import StagingArea, StagingOptions
 from starloom.warehouse.options import LoadOptions
 from starloom.warehouse.store import Warehouse
@@ -30,6 +32,21 @@ def new_warehouse(spark: SparkSession, **options: object) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse"), LoadOptions(**options))
 
 
+class ArchivedFeeds:
+    """All feeds of an archive. The rosters come only as raw files and are staged on demand."""
+
+    _ROSTERS = ("merchant_data", "staff_data")
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._archive, self._staging = Archive(spark, data_dir), new_staging(spark)
+
+    def __getitem__(self, feed_name: str) -> DataFrame:
+        if feed_name not in self._ROSTERS:
+            return self._archive[feed_name]
+        self._staging.stage(FEEDS[feed_name], self._archive.delivery())
+        return self._staging[feed_name]
+
+
 def report_frame(spark: SparkSession, entries: Iterable[object], schema: str) -> DataFrame:
     """Turn a flow's few report entries, dataclasses or mappings, into a table."""
     columns = StructType.fromDDL(schema)

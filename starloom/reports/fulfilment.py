@@ -52,7 +52,8 @@ def staff_workload(feeds: FeedRows, staff: DataFrame) -> DataFrame:
         )
     )
     members = staff.select("staff_id", "name", "job_level").join(workload, "staff_id", "left")
-    return rank_descending(materialize(members.fillna(0)), "level_rank", "order_count", ["job_level"])
+    members = materialize(members.fillna(0))
+    return rank_descending(members, "level_rank", "order_count", ["job_level"])
 
 
 def orders_in_transit(feeds: FeedRows) -> DataFrame:
@@ -65,7 +66,7 @@ def orders_in_transit(feeds: FeedRows) -> DataFrame:
     due_on = placed_on + F.col("promised_days")
     journeys = (
         views.orders(feeds, "order_date", "promised_days")
-        .where(F.col("promised_days") <= F.unix_date(F.lit(LAST_DAY)) - placed_on)
+        .where(F.col("promised_days") <= F.datediff(F.lit(LAST_DAY), "order_date"))
         .join(views.delays(feeds), "order_id", "left")
         .select(
             placed_on.alias("placed_on"),
@@ -87,5 +88,5 @@ def orders_in_transit(feeds: FeedRows) -> DataFrame:
     return (
         running_totals(materialize(daily), changes, ["day"])
         .where("placed > 0")
-        .select(F.date_from_unix_date(F.col("day").cast("int")).alias("report_date"), "placed", *changes)
+        .select(F.expr("date_from_unix_date(day) AS report_date"), "placed", *changes)
     )

@@ -32,7 +32,7 @@ def price_history(feeds: FeedRows) -> DataFrame:
 
 
 def charged_versus_list_price(feeds: FeedRows) -> DataFrame:
-    """Count each product's lines charged under, at and over the list price of their delivery day."""
+    """Count each product's lines charged under, at and over the list price when they arrived."""
     charges = (
         views.order_lines(feeds, "price", "delivered_on")
         .select("product_id", "delivered_on", to_cents(F.col("price")).alias("charged"))

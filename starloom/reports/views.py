@@ -32,7 +32,7 @@ def delays(feeds: FeedRows) -> DataFrame:
 
 
 def with_amount(price_lines: DataFrame) -> DataFrame:
-    """Add each price line's `units` and `amount`; both null unless price and quantity are usable."""
+    """Add each line's `units` and `amount`; both null unless price and quantity are usable."""
     price = to_cents(F.col("price"))
     units = F.when(price.isNotNull(), parse_count(F.col("quantity")).try_cast("int"))
     amount = (price * F.col("units")).cast(MONEY_TOTAL)

@@ -14,9 +14,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from starloom.errors import ConcurrentWriteError, MissingInputError
 from starloom.operators.columns import conform_columns
@@ -31,6 +31,9 @@ from starloom.runtime.storage import Folder, escape_glob
 FOLD_AT_SHARE = 0.1
 MAX_WAITING_PARTS = 8
 
+# The partition column that parts the rejected rows of a write from the stored ones.
+_SPLIT = "_rejected"
+
 
 class Part(NamedTuple):
     """A folder of data files, relative to its table, and the number of rows in it."""
@@ -231,18 +234,20 @@ class Transaction:
 
     def _write(self, rows: DataFrame) -> tuple[Part, Part]:
         """Write a new folder in one pass; return its stored and its rejected part."""
-        table, folder, counts = self.table, f"data/{uuid.uuid4().hex}", Observation()
-        split = REJECTION in rows.columns
-        is_rejected = F.col(REJECTION).isNotNull() if split else F.lit(False)
-        rows = rows.observe(counts, F.count("*").alias("all"), F.count_if(is_rejected).alias("bad"))
-        writer = rows.write
-        if split:
-            writer = rows.withColumn("_rejected", is_rejected).write.partitionBy("_rejected")
+        table, folder = self.table, f"data/{uuid.uuid4().hex}"
+        writer, parts = rows.write, [Part(folder, 0)]
+        if REJECTION in rows.columns:
+            writer = rows.withColumn(_SPLIT, F.isnotnull(REJECTION)).write.partitionBy(_SPLIT)
         writer.options(**table.file_options).save(f"{table.path}/{folder}", table.file_format)
-        total, rejected = counts.get["all"], counts.get["bad"]
+
+        # Counting Parquet rows reads only the files' footers.
+        written = table._scan(parts, StructType().add(_SPLIT, BooleanType()).jsonValue())
+        if REJECTION not in rows.columns:
+            return Part(folder, written.count()), Part(folder, 0)
+        counts = dict(written.groupBy(_SPLIT).count().collect())
         return (
-            Part(f"{folder}/_rejected=false" if split else folder, total - rejected),
-            Part(f"{folder}/_rejected=true", rejected),
+            Part(f"{folder}/{_SPLIT}=false", counts.get(False, 0)),
+            Part(f"{folder}/{_SPLIT}=true", counts.get(True, 0)),
         )
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import MissingInputError
 from starloom.runtime.storage import Folder, escape_glob
-from starloom.sources.delivery import FILE_SCHEMA, TableDelivery
+from starloom.sinks.table import Table
+from starloom.sources.delivery import BOUNDED_BATCHES, FILE_SCHEMA, TableDelivery
 from starloom.sources.feeds import FEEDS, Reading
 
 FILES_TABLE = "feed_files"
@@ -25,7 +26,8 @@ class Archive:
     """Holds `<feed name>.parquet`, a file or a folder, for each feed.
 
     Every row ends in `source_file`, `source_row` and `delivered_on`. Files that have not been
-    decoded yet may lie beside them in `feed_files.parquet`.
+    decoded yet may lie beside them in `feed_files.parquet`. A staging folder can be read as an
+    archive too, so every report also runs on the latest delivery.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -33,17 +35,21 @@ class Archive:
         self._folder = Folder(spark, path)
         self._opened: dict[str, DataFrame] = {}
 
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
+
+    def _open(self, name: str) -> DataFrame:
+        if name in FEEDS and not self._folder.contains(f"{name}.parquet"):
+            return Table(self._spark, f"{self._folder.uri}/{FEEDS[name].staged_table}").read()
+        return self._spark.read.parquet(f"{escape_glob(self._folder.uri)}/{self._file_name(name)}")
+
     def _file_name(self, name: str) -> str:
         if not self._folder.contains(f"{name}.parquet"):
             raise MissingInputError(f"{self._folder.uri} has no table {name}")
         return f"{name}.parquet"
 
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            path = f"{escape_glob(self._folder.uri)}/{self._file_name(name)}"
-            self._opened[name] = self._spark.read.parquet(path)
-        return self._opened[name]
-
     def delivery(self) -> TableDelivery:
         """Return the raw files."""
         return TableDelivery(self[FILES_TABLE])
@@ -52,4 +58,5 @@ class Archive:
         """Return a table as a stream of its files; `options` are those of Spark's file source."""
         # The file source takes a folder or a glob, and the braces make a single file a glob.
         glob = f"{escape_glob(self._folder.uri)}/{{{self._file_name(name)}}}"
-        return self._spark.readStream.schema(declared_schema(name)).options(**options).parquet(glob)
+        reader = self._spark.readStream.schema(declared_schema(name))
+        return reader.options(**options or BOUNDED_BATCHES).parquet(glob)

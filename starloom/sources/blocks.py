@@ -90,7 +90,8 @@ def _split_files(files: DataFrame, has_tabs: Column) -> Iterator[DataFrame]:
         outcomes = materialize(outcomes.withColumns({"problem": problem, "file_rows": file_rows}))
 
         rows = rows.withColumns({"block_rows": F.lit(1), "cells": F.col("cells").cast(_CELLS)})
-        yield lookup(rows, outcomes.where("file_rows > 0"), "location", how="inner").drop("location")
+        readable = outcomes.where("file_rows > 0")
+        yield lookup(rows, readable, "location", how="inner").drop("location")
         no_rows = {"first_row": F.lit(0), "block_rows": F.lit(0), "cells": F.array().cast(_CELLS)}
         yield outcomes.where("file_rows = 0").withColumns(no_rows).drop("location")
 

@@ -1,15 +1,22 @@
 """Read files of one format cell by cell, which needs no schema."""
 
+import logging
 from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.runtime.scratch import materialize
 from starloom.sources.blocks import block_columns, decode_files
 from starloom.sources.delivery import Delivery, format_of_file
 from starloom.sources.feeds import Feed
 
+logger = logging.getLogger(__name__)
+
+# Only the log is cut short; `FileContents.skipped` lists every file.
+MAX_WARNINGS = 20
+
 
 class FileContents(NamedTuple):
     """The cells of the usable files, and the other files with the reason for skipping them."""
@@ -21,10 +28,12 @@ class FileContents(NamedTuple):
 def read_format(
     delivery: Delivery, file_format: str, feeds: Iterable[Feed] = (), allow_pickle: bool = False
 ) -> FileContents:
-    """Read all of a delivery's files of one format, whatever their feed."""
+    """Read all of a delivery's files of one format, whatever their feed, decoding them once."""
     files = delivery.files().where(format_of_file() == file_format)
-    blocks = decode_files(files, feeds, allow_pickle)
+    blocks = materialize(decode_files(files, feeds, allow_pickle))
     skipped = blocks.where("status != 'ok'").select("file_path", "status", "problem")
+    for file in skipped.take(MAX_WARNINGS):
+        logger.warning("Skipped the %s file %s: %s", file.status, file.file_path, file.problem)
     return FileContents(read_cells(blocks), skipped)
 
 

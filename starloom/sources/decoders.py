@@ -144,58 +144,81 @@ def _decode_html(content: bytes) -> Decoded:
     return headers, _in_blocks(rows, len(headers))
 
 
-def _xlsx_text(element: ElementTree.Element) -> str:
-    runs = [*element.iterfind("{*}t"), *element.iterfind("{*}r/{*}t")]
-    return "".join(run.text or "" for run in runs)
-
-
-def _xlsx_value(cell: ElementTree.Element, shared: list[str]) -> object:
-    kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
-    if kind == "inlineStr":
-        return "".join(map(_xlsx_text, cell.iterfind("{*}is")))
-    if not stored or kind == "e":
-        return None
-    if kind == "s":
-        return shared[int(stored)]
-    return float(stored) if kind in ("n", "b") else stored
-
-
-def _xlsx_column(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
-
-
-def _xlsx_rows(sheet: io.IOBase, shared: list[str]) -> Iterator[list]:
-    """Yield a sheet's rows from its first one on, with omitted rows and cells filled in."""
-    previous = None
-    for _, row in ElementTree.iterparse(sheet):
-        if not row.tag.endswith("}row"):
-            continue
-        number = int(row.get("r", (previous or 0) + 1))
-        yield from [[]] * (number - previous - 1 if previous else 0)
-        previous, column, values = number, 0, {}
-        for cell in row.iterfind("{*}c"):
-            column = _xlsx_column(cell.get("r", "")) or column + 1
-            values[column] = _xlsx_value(cell, shared)
-        yield [values.get(position + 1) for position in range(max(values, default=0))]
-        row.clear()
+class _Workbook:
+    """The cell values of an Office Open XML workbook's first sheet."""
+
+    # The ids of the built-in number formats that show a date.
+    _DATE_FORMAT_IDS = ("14", "15", "16", "17", "22")
+
+    def __init__(self, content: bytes):
+        self._zip = zipfile.ZipFile(io.BytesIO(content))
+        self._book = self._part("workbook.xml")
+        self._shared = [self._text(item) for item in self._part("sharedStrings.xml")]
+        self._date_styles = set(self._styles_of_dates())
+        counts_from_1904 = any(entry.get("date1904") in ("1", "true") for entry in self._book)
+        self._day_zero = datetime.datetime(*(1904, 1, 1) if counts_from_1904 else (1899, 12, 30))
+
+    def rows(self) -> Iterator[list]:
+        """Yield the rows from the first one on, with omitted rows and cells filled in."""
+        previous = None
+        for _, row in ElementTree.iterparse(self._open_first_sheet()):
+            if not row.tag.endswith("}row"):
+                continue
+            number = int(row.get("r", (previous or 0) + 1))
+            yield from [[]] * (number - previous - 1 if previous else 0)
+            previous, column, values = number, 0, {}
+            for cell in row.iterfind("{*}c"):
+                column = self._column_number(cell.get("r", "")) or column + 1
+                values[column] = self._value(cell)
+            yield [values.get(position + 1) for position in range(max(values, default=0))]
+            row.clear()
+
+    def _part(self, name: str) -> ElementTree.Element:
+        present = f"xl/{name}" in self._zip.namelist()
+        return ElementTree.fromstring(self._zip.read(f"xl/{name}") if present else "<absent/>")
+
+    def _open_first_sheet(self) -> io.IOBase:
+        sheet = self._book.find("{*}sheets/{*}sheet")
+        if sheet is None:
+            raise ValueError("the workbook has no sheet")
+        link = next(value for name, value in sheet.items() if name.endswith("}id"))
+        targets = {to.get("Id"): to.get("Target") for to in self._part("_rels/workbook.xml.rels")}
+        return self._zip.open(posixpath.normpath(posixpath.join("/xl", targets[link]))[1:])
+
+    def _styles_of_dates(self) -> Iterator[str]:
+        styles = self._part("styles.xml")
+        codes = {f.get("numFmtId"): f.get("formatCode") for f in styles.iterfind("{*}numFmts/*")}
+        for number, style in enumerate(styles.iterfind("{*}cellXfs/*")):
+            format_id = style.get("numFmtId")
+            placeholders = re.sub(r'".*?"|\[.*?]|\\.', "", codes.get(format_id, "")).lower()
+            if format_id in self._DATE_FORMAT_IDS or "d" in placeholders or "y" in placeholders:
+                yield str(number)
+
+    def _value(self, cell: ElementTree.Element) -> object:
+        kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
+        if kind == "inlineStr":
+            return "".join(map(self._text, cell.iterfind("{*}is")))
+        if not stored or kind == "e":
+            return None
+        if kind == "s":
+            return self._shared[int(stored)]
+        if kind == "n" and cell.get("s") in self._date_styles:
+            return self._day_zero + datetime.timedelta(seconds=round(float(stored) * 86_400))
+        return float(stored) if kind in ("n", "b") else stored
+
+    @staticmethod
+    def _text(element: ElementTree.Element) -> str:
+        runs = [*element.iterfind("{*}t"), *element.iterfind("{*}r/{*}t")]
+        return "".join(run.text or "" for run in runs)
+
+    @staticmethod
+    def _column_number(address: str) -> int:
+        letters = reversed(address.rstrip("0123456789"))
+        return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(letters))
 
 
 def _decode_xlsx(content: bytes) -> Decoded:
-    book = zipfile.ZipFile(io.BytesIO(content))
-
-    def part(name: str) -> ElementTree.Element:
-        return ElementTree.fromstring(book.read(name) if name in book.namelist() else "<absent/>")
-
-    first_sheet = part("xl/workbook.xml").find("{*}sheets/{*}sheet")
-    if first_sheet is None:
-        raise ValueError("the workbook has no sheet")
-    link = next(value for name, value in first_sheet.items() if name.endswith("}id"))
-    targets = {each.get("Id"): each.get("Target") for each in part("xl/_rels/workbook.xml.rels")}
-    sheet = book.open(posixpath.normpath(posixpath.join("/xl", targets[link])).lstrip("/"))
-    rows = _xlsx_rows(sheet, [_xlsx_text(item) for item in part("xl/sharedStrings.xml")])
+    rows = _Workbook(content).rows()
     headers = next(rows, [])
     return headers, _in_blocks(rows, len(headers))
 

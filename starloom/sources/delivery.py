@@ -32,6 +32,9 @@ FORMAT_OF_EXTENSION = {
 SPLITTABLE_FORMATS = ("csv", "parquet")
 SPLIT_ABOVE_BYTES = 128 * 2**20
 
+# Unless told otherwise, a stream works off a backlog in steps, so a failure repeats only one.
+BOUNDED_BATCHES = {"maxBytesPerTrigger": 256 * 2**30}
+
 
 def format_of_file() -> Column:
     """The format that the extension of `file_path` stands for; null for any other extension."""
@@ -114,8 +117,8 @@ class FolderDelivery:
     def arriving_files(self, pattern: str = "*", **options: object) -> DataFrame:
         """Return the matching files, each whole, as a stream with Spark's file source `options`."""
         reader = self._spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        listed = reader.options(recursiveFileLookup=True, **options).load(self._glob(pattern))
-        return self._as_files(listed, pattern).drop("location")
+        reader = reader.options(recursiveFileLookup=True, **options or BOUNDED_BATCHES)
+        return self._as_files(reader.load(self._glob(pattern)), pattern).drop("location")
 
     def arranged_for(self, feeds: Iterable[Feed]) -> "FolderDelivery":
         """A folder needs no arranging: each feed opens only its own files."""

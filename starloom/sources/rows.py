@@ -52,7 +52,7 @@ def read_rows(blocks: DataFrame, columns: Sequence[FeedColumn]) -> DataFrame:
     rows = blocks.where("block_rows > 0 OR status != 'ok'").select(
         F.col("file_path").alias("source_file"),
         "delivered_on",
-        F.when(F.col("status") != "ok", F.struct("file_path", "status", "problem")).alias(REJECTION),
+        F.expr("if(status = 'ok', NULL, struct(file_path, status, problem))").alias(REJECTION),
         F.inline_outer(F.arrays_zip(positions.alias("source_row"), *cells)),
     )
     values = [

@@ -26,7 +26,7 @@ def maintain_daily_orders(
 ) -> StreamingQuery:
     """Keep the counts in `table` current; read them with `daily_orders`."""
     visit = F.struct(parse_date(F.col("transaction_date")).alias("order_date"), "user_id")
-    stream = orders.dropna(subset="order_id").select("order_id", visit.alias("visit"), *SOURCE_ORDER)
+    stream = orders.select("order_id", visit.alias("visit"), *SOURCE_ORDER).dropna()
     days = table.create(StructType.fromDDL(_DAYS), "order_date")
     visits = Table(table.spark, f"{table.path}/visits").create(StructType.fromDDL(_VISITS), "visit")
     latest = Table(table.spark, f"{table.path}/orders").create(stream.schema, "order_id")
@@ -51,9 +51,7 @@ def daily_orders(table: Table) -> DataFrame:
 
 
 def _visit_changes(new_orders: DataFrame) -> DataFrame:
-    moves = F.array(
-        F.struct("visit", F.lit(1).alias("step")), F.struct("replaced.visit", F.lit(-1).alias("step"))
-    )
+    moves = F.expr("array(struct(visit, 1 AS step), struct(replaced.visit, -1 AS step))")
     dated = new_orders.select(F.inline(moves)).where(F.col("visit.order_date").isNotNull())
     return dated.groupBy("visit").agg(F.sum("step").alias("order_count"))
 

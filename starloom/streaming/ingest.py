@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators.columns import SOURCE_ORDER
-from starloom.operators.validation import REJECTION, mark_rejections
+from starloom.operators.validation import mark_rejections
 from starloom.sinks.table import Table, Transaction
 from starloom.sources.blocks import decode_files
 from starloom.sources.feeds import Feed
@@ -38,7 +38,7 @@ def stage_arriving_files(
 
 def append_offers(
     offers: DataFrame,
-    parents: Mapping[str, DataFrame],
+    parents: Mapping[str, Table],
     table: Table,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
@@ -48,7 +48,8 @@ def append_offers(
     """
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        transaction.append(mark_rejections(check_offers(batch, parents)))
+        current = {key: parent.read() for key, parent in parents.items()}
+        transaction.append(mark_rejections(check_offers(batch, current)))
 
     spec = FACT_CAMPAIGN_TRANSACTIONS
     schema = offers.select(*SOURCE_ORDER).schema

@@ -63,7 +63,8 @@ def maintain_orders(
             F.col("delay.delay_minutes").alias("delay_in_days"),
         )
     )
-    return write_stream(orders, table.create(orders.schema, "order_id"), Transaction.upsert, trigger)
+    table.create(orders.schema, "order_id")
+    return write_stream(orders, table, Transaction.upsert, trigger)
 
 
 def maintain_order_totals(
@@ -71,4 +72,5 @@ def maintain_order_totals(
 ) -> StreamingQuery:
     """Keep each order's running numbers of lines and units, and its revenue."""
     totals = order_totals(price_lines).fillna(0)
-    return write_stream(totals, table.create(totals.schema, "order_id"), Transaction.upsert, trigger)
+    table.create(totals.schema, "order_id")
+    return write_stream(totals, table, Transaction.upsert, trigger)

@@ -19,7 +19,8 @@ from tests.support.exports import WRITERS
 def _ids(prefix: str, count: int) -> list[str | None]:
     """Ids of which one is drawn about a third of the time, with null, empty and padded ones."""
     odd = [None, None, "", f"{prefix}1 ", f"{prefix.lower()}1", f"{prefix}～", f"{prefix}😀"]
-    return [f"{prefix}{number}" for number in range(count)] + odd + [f"{prefix}0"] * (count // 2 + 3)
+    hot = [f"{prefix}0"] * (count // 2 + 3)
+    return [f"{prefix}{number}" for number in range(count)] + odd + hot
 
 
 _DATES = [
