@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from starloom.errors import MissingInputError
 from starloom.functions.casting import is_floating
@@ -39,13 +39,23 @@ def default_column(rows: DataFrame, name: str, value: object) -> DataFrame:
 
 
 def conform_columns(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Project onto the columns of `schema`, in its order, with nulls for absent ones."""
-    absent = {
-        field.name: F.lit(None).cast(field.dataType)
-        for field in schema
-        if field.name not in rows.columns
-    }
-    return rows.withColumns(absent).select(*map(exact_column, schema.names))
+    """Project onto the columns and types of `schema`, with nulls for absent columns.
+
+    A value that does not fit its type raises an error; `cast_to_schema` sorts those out first.
+    """
+    names = set(rows.columns)
+    projected = rows.select(
+        *(
+            exact_column(field.name) if field.name in names else _null_column(field)
+            for field in schema
+        )
+    )
+    types_agree = projected.schema.simpleString() == schema.simpleString()
+    return projected if types_agree else projected.to(schema)
+
+
+def _null_column(field: StructField) -> Column:
+    return F.lit(None).cast(field.dataType).alias(field.name)
 
 
 def normalize_nulls(rows: DataFrame) -> DataFrame:

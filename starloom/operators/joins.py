@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.runtime.session import shuffle_partitions
+
 # A many-to-many key is cut into tiles of about TILE_ROWS by TILE_ROWS pairs.
 TILE_ROWS = 500
 TILES_PER_TASK = 40
@@ -71,13 +73,17 @@ def rows_per_key(keys: Sequence[str], **tables: DataFrame) -> DataFrame:
     return union_all(tagged).groupBy(*keys).agg(*counts)
 
 
-def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], may_broadcast: bool = True
+) -> DataFrame:
     """Inner join, null matching null, for keys that may repeat on both sides.
 
     A key's output is the product of its row counts, so a small input can hold most of the
     work, and adaptive execution, which measures inputs, misses it. Crowded keys are therefore
     laid out as a grid: a left row is hashed to one band and copied across it, a right row to
     one stripe and copied down it, and every pair meets in exactly one tile.
+
+    Turn `may_broadcast` off for exploded inputs, whose size Spark underestimates.
     """
     grids = (
         rows_per_key(keys, _left=left, _right=right)
@@ -90,9 +96,9 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     )
     tiles = grids.agg(F.sum(F.col("_bands") * F.col("_stripes"))).first()[0]
     if not tiles:
-        return join_null_safe(left, right, keys)
+        return join_null_safe(left, right if may_broadcast else right.hint("merge"), keys)
 
-    usual_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    usual_tasks = shuffle_partitions(left.sparkSession)
     tasks = max(usual_tasks, min(MAX_TASKS, math.ceil(tiles / TILES_PER_TASK)))
     left_tiles = _copy_to_tiles(left, grids, keys, hashed_to="_bands", copied_to="_stripes")
     right_tiles = _copy_to_tiles(right, grids, keys, hashed_to="_stripes", copied_to="_bands")

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
-from starloom.operators.slicing import SLICE, Sliced, array_literal, slice_rows
+from starloom.functions.literals import array_literal
+from starloom.operators.slicing import SLICE, Sliced, slice_rows
 
 
 def running_totals(

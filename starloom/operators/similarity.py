@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.functions.literals import array_literal
 from starloom.operators.joins import join_many_to_many, lookup
-from starloom.operators.slicing import array_literal
 from starloom.runtime.scratch import materialize
+from starloom.runtime.session import shuffle_partitions
 
 MAX_EDITS = 2
 SEGMENTS = 8
@@ -38,51 +39,64 @@ def similar_pairs(rows: DataFrame, key: str, text: str, block: Sequence[str]) ->
     the greater `<key>_b` and their edit `distance`.
     """
     entries = rows.select(*block, F.col(key).alias("id"), F.col(text).alias("text")).dropna()
-    sizes = entries.groupBy(*block).agg(F.count("*").alias("block_size")).where("block_size > 1")
-    entries = materialize(lookup(entries, sizes, *block, how="inner"))
+    counts = entries.groupBy(*block).agg(F.count("*").alias("block_size"))
+    entries = materialize(lookup(entries, counts.where("block_size > 1"), *block, how="inner"))
+
+    # Each distinct text is compared once, however many rows have it.
+    texts = entries.groupBy(*block, "block_size", "text").agg(F.count("*").alias("copies"))
+    equal = texts.where("copies > 1").selectExpr(*block, "text", "text AS other", "0 AS distance")
+    matches = materialize(_similar_texts(texts, block).unionByName(equal))
+
+    paired = join_many_to_many(
+        lookup(entries, matches, *block, "text", how="inner"),
+        entries.selectExpr(*block, "text AS other", "id AS other_id"),
+        [*block, "other"],
+    )
+    return paired.where("distance > 0 OR id < other_id").select(
+        F.least("id", "other_id").alias(f"{key}_a"),
+        F.greatest("id", "other_id").alias(f"{key}_b"),
+        "distance",
+    )
 
-    def signed(name: str, displacements: list[tuple[int, int]]) -> DataFrame:
-        entry = F.struct(F.length("text").alias("length"), "id", "text").alias(name)
-        signature = F.explode(_signatures(displacements)).alias("signature")
-        # Spark's size estimate ignores the explosion, so it must not choose to broadcast.
-        return entries.select(*block, entry, signature).hint("merge")
 
-    met = join_many_to_many(
-        signed("shorter", [(0, 0)]), signed("longer", _DISPLACEMENTS), [*block, "signature"]
-    )
+def _similar_texts(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Return each `text` and different `other` text of a block that are close, in one order."""
+    # Adaptive execution would size the tasks by these few bytes and not by their many signatures.
+    texts = texts.repartition(shuffle_partitions(texts.sparkSession), *block, "text")
+    shorter = _signed(texts, block, [(0, 0)])
+    longer = _signed(texts, block, _DISPLACEMENTS).withColumnRenamed("text", "other")
+    in_order = F.struct(F.length("text"), "text") < F.struct(F.length("other"), "other")
     return (
-        met.where(F.col("shorter") < F.col("longer"))
-        .select(
-            F.least("shorter.id", "longer.id").alias(f"{key}_a"),
-            F.greatest("shorter.id", "longer.id").alias(f"{key}_b"),
-            F.levenshtein("shorter.text", "longer.text", MAX_EDITS).alias("distance"),
-        )
+        join_many_to_many(shorter, longer, ["signature", *block], may_broadcast=False)
+        .where(in_order)
+        .withColumn("distance", F.levenshtein("text", "other", MAX_EDITS))
         .where("distance >= 0")
+        .drop("signature")
         .distinct()
     )
 
 
-def _signatures(displacements: list[tuple[int, int]]) -> Column:
-    """Hash what remains of `text` without any two segments, as cut in the shorter text."""
+def _signed(texts: DataFrame, block: Sequence[str], displacements: list[tuple]) -> DataFrame:
+    """Repeat each text with the `signature` of what remains of it without any two segments.
+
+    The segments are cut as in the shorter text. All texts of a small block share one signature.
+    """
     layouts = [
         {"first": first, "second": second, "longer_by": longer_by, "shift": shift}
         for first, second in itertools.combinations(range(SEGMENTS), 2)
         for longer_by, shift in displacements
     ]
-
-    def signature(layout: Column) -> Column:
-        first, second = layout["first"], layout["second"]
-        length = F.length("text") - layout["longer_by"]
-
-        def segments(start: Column | int, end: Column | int, moved_by: Column | int) -> Column:
-            begin, stop = ((length * edge / SEGMENTS).cast("int") for edge in (start, end))
-            return F.substr("text", begin + moved_by + 1, stop - begin)
-
-        before = segments(0, first, 0)
-        between = segments(first + 1, second, layout["shift"])
-        after = segments(second + 1, SEGMENTS, layout["longer_by"])
-        return F.xxhash64(length, first, second, before, between, after)
-
-    hashes = F.transform(array_literal(layouts, StructType.fromDDL(_LAYOUT)), signature)
-    is_small = F.col("block_size") <= SMALL_BLOCK
-    return F.when(is_small, F.array(F.lit(0))).otherwise(F.array_distinct(hashes))
+    is_crowded = F.col("block_size") > SMALL_BLOCK
+    if_crowded = F.when(is_crowded, array_literal(layouts, StructType.fromDDL(_LAYOUT)))
+    first, second, length = F.col("first"), F.col("second"), F.expr("length - longer_by")
+
+    def segments(start: Column | int, end: Column | int, moved_by: Column | int) -> Column:
+        begin, stop = ((length * edge / SEGMENTS).cast("int") for edge in (start, end))
+        return F.substr("text", begin + moved_by + 1, stop - begin)
+
+    before = segments(0, first, 0)
+    between = segments(first + 1, second, F.col("shift"))
+    after = segments(second + 1, SEGMENTS, F.col("longer_by"))
+    signature = F.when(is_crowded, F.xxhash64(length, first, second, before, between, after))
+    laid_out = texts.withColumn("length", F.length("text")).select("*", F.inline_outer(if_crowded))
+    return laid_out.select(*block, "text", signature.alias("signature"))

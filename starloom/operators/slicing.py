@@ -17,7 +17,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+
+from starloom.functions.literals import array_literal
 
 ROWS_PER_SLICE = 2_000_000
 # A key counts as hot from about half of one core's share of the rows on.
@@ -42,11 +43,6 @@ class Sliced:
     continued: tuple[int, ...]
 
 
-def array_literal(values: list, element_type: DataType) -> Column:
-    """Put a list of JSON values into the plan as one constant array."""
-    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))
-
-
 def slice_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced | None:
     """Slice the keys that exceed a task's share of `rows`; None if there are no such keys.
 

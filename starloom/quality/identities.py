@@ -14,11 +14,14 @@ from starloom.sources.feeds import FeedRows
 
 def duplicate_candidates(feeds: FeedRows) -> DataFrame:
     """Pair the accounts of one birth day and city whose names are at most two edits apart."""
-    accounts = current_values(feeds["user_data"], "user_id", "name", "city", "birthdate")
-    comparable = accounts.withColumns(
-        {"name": F.lower(F.trim("name")), "birthdate": parse_date(F.col("birthdate"))}
+    comparable = feeds["user_data"].withColumns(
+        {
+            "name": F.nullif(F.lower(F.trim("name")), F.lit("")),
+            "birthdate": parse_date(F.col("birthdate")),
+        }
     )
-    pairs = similar_pairs(comparable.where("name != ''"), "user_id", "name", ["birthdate", "city"])
+    accounts = current_values(comparable, "user_id", "name", "city", "birthdate")
+    pairs = similar_pairs(accounts, "user_id", "name", ["birthdate", "city"])
     return pairs.withColumnRenamed("distance", "name_distance")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.cleaning import parse_count
 from starloom.functions.dates import parse_timestamp
+from starloom.functions.literals import constant_rows
 from starloom.operators.columns import SOURCE_ORDER, feed_columns
 from starloom.operators.joins import union_all
 from starloom.operators.ordering import previous_value
@@ -58,8 +59,12 @@ def column_profile(feeds: FeedRows, feed_names: Sequence[str]) -> DataFrame:
     columns = {feed: feed_columns(feeds[feed]) for feed in feed_names}
     counts = _value_counts(feeds, columns)
     # A null that occurs zero times keeps the columns of an empty feed in the profile.
-    placeholders = [(feed, column, None, 0) for feed in columns for column in columns[feed]]
-    counts = counts.union(counts.sparkSession.createDataFrame(placeholders, counts.schema))
+    placeholders = [
+        {"table_name": feed, "column_name": column, "row_count": 0}
+        for feed in columns
+        for column in columns[feed]
+    ]
+    counts = counts.union(constant_rows(counts.sparkSession, placeholders, counts.schema))
 
     value, rows = F.col("raw_value"), F.col("row_count")
     commonest_first = F.when(value.isNotNull(), F.struct((-rows).alias("rarity"), value))

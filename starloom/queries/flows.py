@@ -7,8 +7,9 @@ from concurrent.futures import CancelledError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.literals import constant_rows
 from starloom.plans import build, load
-from starloom.queries.support import ArchivedFeeds, new_staging, new_warehouse, report_frame
+from starloom.queries.support import ArchivedFeeds, new_staging, new_warehouse
 from starloom.runtime.concurrency import map_concurrently
 from starloom.sources.archive import Archive
 from starloom.warehouse import schema, summary
@@ -29,7 +30,7 @@ def _accounted(warehouse: Warehouse, reports: list[LoadReport]) -> list[dict]:
 
 def _load_summary(warehouse: Warehouse, reports: list[LoadReport]) -> DataFrame:
     columns = "table_name string, input_rows bigint, rejected_rows bigint, stored_rows bigint"
-    return report_frame(warehouse.spark, _accounted(warehouse, reports), columns)
+    return constant_rows(warehouse.spark, _accounted(warehouse, reports), columns)
 
 
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def resume_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return {"table_name": spec.name, "rows_at_stop": seen, **stored.asDict()}
 
     columns = "table_name string, rows_at_stop bigint, stored_rows bigint, last_id bigint"
-    return report_frame(spark, map_concurrently(spark, describe, schema.FACTS), columns)
+    return constant_rows(spark, map_concurrently(spark, describe, schema.FACTS), columns)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     built = build.build(Archive(spark, data_dir).delivery(), new_staging(spark), warehouse)
     nulls = summary.null_cells(warehouse)
     entries = _accounted(warehouse, built.loaded)
-    return report_frame(
+    return constant_rows(
         spark,
         [{**entry, "null_cells": nulls[entry["table_name"]]} for entry in entries],
         "table_name string, stored_rows bigint, rejected_rows bigint, null_cells bigint",
@@ -88,9 +89,10 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the warehouse from the archived rows, load the raw files on top and show changes."""
     archive, warehouse = Archive(spark, data_dir), new_warehouse(spark)
     load.load_tables(warehouse, archive, _ARCHIVED_TABLES)
-    return report_frame(
+    reports = build.refresh(archive.delivery(), new_staging(spark), warehouse)
+    return constant_rows(
         spark,
-        build.refresh(archive.delivery(), new_staging(spark), warehouse),
+        [vars(report) for report in reports],
         "table_name string, rows_before bigint, rows_after bigint, changed_rows bigint,"
         " rejected_rows bigint",
     )

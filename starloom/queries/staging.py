@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions.literals import constant_rows
 from starloom.plans.extract import extract
-from starloom.queries.support import new_staging, report_frame
+from starloom.queries.support import new_staging
 from starloom.sources.archive import Archive
 from starloom.sources.feeds import FEEDS, Feed
 from starloom.staging import order_products
@@ -100,9 +101,10 @@ def order_product_list_within_order(spark: SparkSession, data_dir: str) -> DataF
 
 def extract_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all feeds of the five departments, and count each table's files and rows."""
-    return report_frame(
+    reports = extract(new_staging(spark), Archive(spark, data_dir).delivery())
+    return constant_rows(
         spark,
-        extract(new_staging(spark), Archive(spark, data_dir).delivery()),
+        [vars(report) for report in reports],
         "table_name string, department string, files_read bigint, files_skipped bigint,"
         " row_count bigint",
     )

@@ -1,12 +1,6 @@
-"""Fresh tables and small report frames for the ready-made jobs."""
+"""Fresh tables and archived inputs for the ready-made jobs."""
 
-import dataclasses
-from collections.abc import Iterable, Mapping
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from starloom.runtime.scratch import scratch_path
 from starloom.sinks.table import Table
@@ -45,10 +39,3 @@ class ArchivedFeeds:
             return self._archive[feed_name]
         self._staging.stage(FEEDS[feed_name], self._archive.delivery())
         return self._staging[feed_name]
-
-
-def report_frame(spark: SparkSession, entries: Iterable[object], schema: str) -> DataFrame:
-    """Turn a flow's few report entries, dataclasses or mappings, into a table."""
-    columns = StructType.fromDDL(schema)
-    records = [e if isinstance(e, Mapping) else dataclasses.asdict(e) for e in entries]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

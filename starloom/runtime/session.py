@@ -39,3 +39,8 @@ def is_single_machine(spark: SparkSession) -> bool:
     """Tell whether all tasks run inside the session's own process."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of tasks that the session asks for after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from starloom.errors import ConcurrentWriteError, MissingInputError
+from starloom.functions.literals import constant_rows
 from starloom.operators.columns import conform_columns
 from starloom.operators.dedupe import last_per_key
 from starloom.operators.joins import union_all
@@ -91,19 +92,28 @@ class Table:
             return Commit()
         return Commit(**json.loads(self._folder.read_text(_commit_name(number))))
 
-    def read(self) -> DataFrame:
-        """Return the rows as they are now. Later commits do not change the result."""
-        return self._rows_of(self._existing_commit())
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        """Return the rows as of a commit, by default the last. Later ones do not change them."""
+        commit = commit or self._existing_commit()
+        if not commit.key or len(commit.parts) < 2:
+            return self._scan(commit.parts, commit.schema)
+        base, *waiting = (self._scan([part], commit.schema) for part in commit.parts)
+        batches = union_all([rows.withColumn("_batch", F.lit(n)) for n, rows in enumerate(waiting)])
+        changes = last_per_key(batches, [commit.key], ["_batch"]) if waiting[1:] else batches
+        return upsert(base, changes.drop("_batch"), commit.key)
 
-    def rejected(self) -> DataFrame:
-        """Return what the committed writes rejected, with the reasons."""
-        return self._rejections_of(self._existing_commit())
+    def rejected(self, commit: Commit | None = None) -> DataFrame:
+        """Return what the writes up to a commit rejected, with the reasons."""
+        commit = commit or self._existing_commit()
+        if commit.rejection_schema is None:
+            return self.spark.range(0).select()
+        return self._scan(commit.rejected_parts, commit.rejection_schema).select(f"{REJECTION}.*")
 
     def row_count(self) -> int:
         """Count the rows. They are read only if upserted batches are waiting to be folded in."""
         commit = self._existing_commit()
         if commit.key and len(commit.parts) > 1:
-            return self._rows_of(commit).count()
+            return self.read(commit).count()
         return _rows_in(commit.parts)
 
     def folders(self) -> list[str]:
@@ -137,6 +147,23 @@ class Table:
             with self.transaction() as transaction:
                 transaction.fold()
 
+    def write_folder(self, rows: DataFrame) -> tuple[Part, Part]:
+        """Write rows in one pass, without committing; return the stored and the rejected part."""
+        whole, writer = Part(f"data/{uuid.uuid4().hex}", 0), rows.write
+        if REJECTION in rows.columns:
+            writer = rows.withColumn(_SPLIT, F.isnotnull(REJECTION)).write.partitionBy(_SPLIT)
+        writer.options(**self.file_options).save(f"{self.path}/{whole.folder}", self.file_format)
+
+        # Counting Parquet rows reads only the files' footers.
+        written = self._scan([whole], StructType().add(_SPLIT, BooleanType()).jsonValue())
+        if REJECTION not in rows.columns:
+            return whole._replace(rows=written.count()), whole
+        counts = dict(written.groupBy(_SPLIT).count().collect())
+        return (
+            Part(f"{whole.folder}/{_SPLIT}=false", counts.get(False, 0)),
+            Part(f"{whole.folder}/{_SPLIT}=true", counts.get(True, 0)),
+        )
+
     def _has_commit(self, number: int) -> bool:
         return self._folder.contains(_commit_name(number))
 
@@ -151,23 +178,11 @@ class Table:
         return self._folder.publish_text(_commit_name(commit.number), text)
 
     def _scan(self, parts: list[Part], schema: dict) -> DataFrame:
+        columns = StructType.fromJson(schema)
+        if not parts:
+            return constant_rows(self.spark, [], columns)
         paths = [f"{escape_glob(self.path)}/{part.folder}" for part in parts]
-        reader = self.spark.read.schema(StructType.fromJson(schema)).options(**self.file_options)
-        return reader.load(paths, self.file_format)
-
-    def _rejections_of(self, commit: Commit) -> DataFrame:
-        if commit.rejection_schema is None:
-            return self.spark.range(0).select()
-        return self._scan(commit.rejected_parts, commit.rejection_schema).select(f"{REJECTION}.*")
-
-    def _rows_of(self, commit: Commit, first_part: int = 0) -> DataFrame:
-        parts = commit.parts[first_part:]
-        if not commit.key or len(parts) < 2:
-            return self._scan(parts, commit.schema)
-        base, *waiting = (self._scan([part], commit.schema) for part in parts)
-        batches = union_all([rows.withColumn("_batch", F.lit(n)) for n, rows in enumerate(waiting)])
-        changes = last_per_key(batches, [commit.key], ["_batch"]) if waiting[1:] else batches
-        return upsert(base, changes.drop("_batch"), commit.key)
+        return self.spark.read.options(**self.file_options).load(paths, self.file_format, columns)
 
 
 class Transaction:
@@ -185,11 +200,11 @@ class Transaction:
 
     def read(self) -> DataFrame:
         """Return the table as this transaction has it so far."""
-        return self.table._rows_of(self.commit)
+        return self.table.read(self.commit)
 
     def rejected(self) -> DataFrame:
         """Return the table's rejections as this transaction has them so far."""
-        return self.table._rejections_of(self.commit)
+        return self.table.rejected(self.commit)
 
     def appended_rows(self) -> int:
         """Count the rows of a table without a key, as this transaction has it so far."""
@@ -207,7 +222,7 @@ class Transaction:
         if REJECTION in rows.columns:
             schema.add(rows.schema[REJECTION])
             self.commit.rejection_schema = StructType([schema[REJECTION]]).jsonValue()
-        stored, rejected = self._write(conform_columns(rows, schema).to(schema))
+        stored, rejected = self.table.write_folder(conform_columns(rows, schema))
         self.stored_rows += stored.rows
         self.rejected_rows += rejected.rows
         # A plain write leaves a file even for no rows; that keeps an empty export readable.
@@ -229,27 +244,10 @@ class Transaction:
 
     def fold(self, first_part: int = 0) -> None:
         """Rewrite the parts from `first_part` on as one, which changes no row."""
-        folded, _ = self._write(self.table._rows_of(self.commit, first_part))
+        tail = dataclasses.replace(self.commit, parts=self.commit.parts[first_part:])
+        folded, _ = self.table.write_folder(self.table.read(tail))
         self.commit.parts[first_part:] = [folded]
 
-    def _write(self, rows: DataFrame) -> tuple[Part, Part]:
-        """Write a new folder in one pass; return its stored and its rejected part."""
-        table, folder = self.table, f"data/{uuid.uuid4().hex}"
-        writer, parts = rows.write, [Part(folder, 0)]
-        if REJECTION in rows.columns:
-            writer = rows.withColumn(_SPLIT, F.isnotnull(REJECTION)).write.partitionBy(_SPLIT)
-        writer.options(**table.file_options).save(f"{table.path}/{folder}", table.file_format)
-
-        # Counting Parquet rows reads only the files' footers.
-        written = table._scan(parts, StructType().add(_SPLIT, BooleanType()).jsonValue())
-        if REJECTION not in rows.columns:
-            return Part(folder, written.count()), Part(folder, 0)
-        counts = dict(written.groupBy(_SPLIT).count().collect())
-        return (
-            Part(f"{folder}/{_SPLIT}=false", counts.get(False, 0)),
-            Part(f"{folder}/{_SPLIT}=true", counts.get(True, 0)),
-        )
-
 
 def _commit_name(number: int) -> str:
     return f"commits/{number:010d}.json"

@@ -33,12 +33,6 @@ from starloom.sources.large_parquet import split_parquet
 # The decoders travel with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(decoders)
 
-_CELLS = "array<array<struct<value string, is_number boolean>>>"
-_DECODED_COLUMNS = (
-    "problem string, file_rows bigint, first_row bigint, block_rows bigint,"
-    f" headers array<string>, cells {_CELLS}"
-)
-
 
 def decode_files(
     files: DataFrame, feeds: Iterable[Feed] = (), allow_pickle: bool = False
@@ -65,7 +59,7 @@ def decode_files(
     content = F.col("file_bytes")
     repaired = F.replace(content.cast("string"), F.lit("\t"), F.lit(",")).cast("binary")
     usable = F.when(refusal.isNotNull(), None).when(has_tabs, repaired).otherwise(content)
-    schema = f"{files.drop('file_bytes').schema.toNullable().toDDL()}, {_DECODED_COLUMNS}"
+    schema = f"{files.drop('file_bytes').schema.toNullable().toDDL()}, {decoders.BLOCK_COLUMNS}"
     whole = spread(files.withColumn("file_bytes", usable)).mapInArrow(decoders.decode, schema)
     status = refusal.when(F.isnotnull("problem"), "unreadable").otherwise("ok")
     return union_all([whole, *split]).withColumn("status", status)
@@ -89,10 +83,10 @@ def _split_files(files: DataFrame, has_tabs: Column) -> Iterator[DataFrame]:
         outcomes = join_left_chain(members, [described, counts], "location")
         outcomes = materialize(outcomes.withColumns({"problem": problem, "file_rows": file_rows}))
 
-        rows = rows.withColumns({"block_rows": F.lit(1), "cells": F.col("cells").cast(_CELLS)})
+        rows = rows.withColumn("block_rows", F.lit(1))
         readable = outcomes.where("file_rows > 0")
         yield lookup(rows, readable, "location", how="inner").drop("location")
-        no_rows = {"first_row": F.lit(0), "block_rows": F.lit(0), "cells": F.array().cast(_CELLS)}
+        no_rows = {"first_row": F.lit(0), "block_rows": F.lit(0)}
         yield outcomes.where("file_rows = 0").withColumns(no_rows).drop("location")
 
 

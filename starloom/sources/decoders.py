@@ -24,6 +24,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 BLOCK_ROWS = 4096
+CELLS_TYPE = "array<array<struct<value string, is_number boolean>>>"
+BLOCK_COLUMNS = (
+    "problem string, file_rows bigint, first_row bigint, block_rows bigint,"
+    f" headers array<string>, cells {CELLS_TYPE}"
+)
 
 # Formats that have no null, and the texts that stand for a missing cell in them.
 FORMATS_WITHOUT_NULL = ("csv", "html", "xlsx")

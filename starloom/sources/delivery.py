@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import MissingInputError
+from starloom.functions.literals import constant_rows
 from starloom.runtime.scratch import materialize
 from starloom.runtime.storage import Folder, escape_glob
 from starloom.sources.feeds import Feed
@@ -98,7 +99,7 @@ class FolderDelivery:
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            listed = self._spark.createDataFrame([], _BINARY_FILE_SCHEMA)
+            listed = constant_rows(self._spark, [], _BINARY_FILE_SCHEMA)
         files = self._as_files(listed, pattern)
 
         # The scan reads a file whole before any filter but one on its size can drop it. Large

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.casting import convert
+from starloom.functions.literals import constant_rows
 from starloom.operators.columns import exact_column, normalize_nulls
 from starloom.operators.joins import union_all
 from starloom.runtime.concurrency import map_concurrently
 from starloom.runtime.storage import escape_glob, scanned_file
+from starloom.sources.decoders import CELLS_TYPE
 
 
 def split_parquet(spark: SparkSession, locations: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -24,14 +26,14 @@ def split_parquet(spark: SparkSession, locations: Sequence[str]) -> tuple[DataFr
     outcomes, by_schema = [], defaultdict(list)
     for location, schema in zip(locations, schemas, strict=True):
         if schema is None:
-            outcomes.append((location, [], "the file has no valid Parquet footer"))
+            outcomes.append({"location": location, "problem": "there is no valid Parquet footer"})
         else:
-            outcomes.append((location, schema.names, None))
+            outcomes.append({"location": location, "headers": schema.names})
             by_schema[schema].append(escape_glob(location))
     scans = [spark.read.schema(schema).parquet(*paths) for schema, paths in by_schema.items()]
-    no_rows = spark.createDataFrame([], "location string, first_row bigint, cells void")
+    no_rows = constant_rows(spark, [], f"location string, first_row bigint, cells {CELLS_TYPE}")
     return (
-        spark.createDataFrame(outcomes, "location string, headers array<string>, problem string"),
+        constant_rows(spark, outcomes, "location string, headers array<string>, problem string"),
         union_all([no_rows, *map(_as_cell_rows, scans)]),
     )
 

@@ -12,7 +12,7 @@ from starloom.operators.validation import cast_to_schema, flag, flag_orphans, is
 from starloom.runtime.scratch import cached
 from starloom.sources.feeds import FeedRows, select_feed
 from starloom.warehouse.schema import DIM_PRODUCT, FACT_LINE_ITEMS, FACT_ORDERS
-from starloom.warehouse.store import LoadReport, Warehouse
+from starloom.warehouse.store import SERIAL, LoadReport, Warehouse
 
 # A pair goes by its product line's source order; its price line's is kept under these names.
 _PRICE_SOURCE = {name: f"price_{name}" for name in SOURCE_ORDER}
@@ -86,4 +86,4 @@ def _load_joined_by_order(
             ["order_id"],
         )
         serial = F.col("_last_id") - F.col("_good_prices") + F.col("_nth_price")
-        return warehouse.append_numbered(FACT_LINE_ITEMS, pairs.withColumn("_serial", serial))
+        return warehouse.append_numbered(FACT_LINE_ITEMS, pairs.withColumn(SERIAL, serial))

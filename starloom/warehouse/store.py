@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.errors import RejectedRowsError
+from starloom.errors import ConcurrentWriteError, RejectedRowsError
 from starloom.operators.columns import SOURCE_ORDER
 from starloom.operators.dedupe import current_values
 from starloom.operators.joins import join_left_chain, union_all
@@ -23,13 +23,16 @@ from starloom.operators.validation import (
     may_reject,
     rejected_rows,
 )
-from starloom.runtime.scratch import cached
+from starloom.runtime.scratch import cached, materialize
 from starloom.sinks.table import Table, Transaction
 from starloom.warehouse.options import LoadOptions
 from starloom.warehouse.schema import TableSpec
 
 logger = logging.getLogger(__name__)
 
+# The number of an accepted row within its own load.
+SERIAL = "_serial"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -82,7 +85,8 @@ class Warehouse:
         """
         inputs = [flag_null_key(main, spec.key), *(d.dropna(subset=spec.key) for d in details)]
         rejected = union_all([rejected_rows(checked) for checked in inputs if may_reject(checked)])
-        self._refuse_if_strict(spec, rejected)
+        if self.options.strict:
+            _refuse_any(spec, rejected)
 
         latest, wanted = [], [name for name in spec.columns if name != spec.key]
         for checked in inputs:
@@ -100,37 +104,37 @@ class Warehouse:
     ) -> LoadReport:
         """Append the accepted rows, with serial ids in the given order."""
         identity, is_good = self.options.dedupe_on.get(spec.name), is_accepted(checked)
-        with self._loading(spec) as transaction:
+        with self._loading(spec) as transaction, cached(checked):
+            rows = checked
             if identity:
                 unseen = unseen_rows(transaction.read(), checked.where(is_good), identity, order)
-                checked = unseen.unionByName(checked.where(~is_good))
-            with cached(checked):
-                numbered = running_totals(checked, {"_serial": is_good.cast("int")}, order)
-                return self._append_to(spec, transaction, numbered)
+                rows = materialize(unseen.unionByName(checked.where(~is_good)))
+            numbered = running_totals(rows, {SERIAL: is_good.cast("int")}, order)
+            written = self._append_to(spec, transaction, numbered)
+            return self._record(spec, transaction, checked.count() if identity else written)
 
     def append_numbered(self, spec: TableSpec, checked: DataFrame) -> LoadReport:
-        """Append rows whose accepted ones the column `_serial` numbers from 1 without gaps."""
+        """Append rows whose accepted ones the column `SERIAL` numbers from 1 without gaps."""
         with self._loading(spec) as transaction:
-            return self._append_to(spec, transaction, checked)
+            return self._record(spec, transaction, self._append_to(spec, transaction, checked))
 
-    def _append_to(self, spec: TableSpec, transaction: Transaction, rows: DataFrame) -> LoadReport:
+    def _append_to(self, spec: TableSpec, transaction: Transaction, rows: DataFrame) -> int:
+        """Write the rows with ids after the greatest stored one, and return their number."""
         if self.options.strict:
-            self._refuse_if_strict(spec, rejected_rows(rows))
-        # Ids have no gaps and rows are never deleted, so the greatest id is the number of rows.
-        ids = F.col("_serial") + transaction.appended_rows()
-        transaction.append(mark_rejections(rows).withColumn(spec.serial, ids))
-        return self._record(spec, transaction, transaction.stored_rows + transaction.rejected_rows)
-
-    def _refuse_if_strict(self, spec: TableSpec, rejected: DataFrame) -> None:
-        if self.options.strict and (example := rejected.select(f"{REJECTION}.*").first()):
-            raise RejectedRowsError(
-                f"{spec.name} was not loaded: row {example.source_row} of {example.source_file}"
-                f" is rejected for {example.reasons}"
-            )
+            _refuse_any(spec, rejected_rows(rows))
+        last_id = _greatest_id(spec, transaction)
+        transaction.append(mark_rejections(rows).withColumn(spec.serial, F.col(SERIAL) + last_id))
+        transaction.commit.receipts[SERIAL] = {
+            "last_id": last_id + transaction.stored_rows,
+            "rows": transaction.appended_rows(),
+        }
+        return transaction.stored_rows + transaction.rejected_rows
 
     @contextmanager
     def _loading(self, spec: TableSpec) -> Iterator[Transaction]:
         with self.create(spec).transaction() as transaction:
+            if self.run_id in transaction.commit.receipts:
+                raise ConcurrentWriteError(f"the run {self.run_id} has already loaded {spec.name}")
             yield transaction
             if self.before_commit:
                 self.before_commit(spec.name)
@@ -146,3 +150,19 @@ class Warehouse:
         if self.run_id:
             transaction.commit.receipts[self.run_id] = asdict(report)
         return report
+
+
+def _greatest_id(spec: TableSpec, transaction: Transaction) -> int:
+    """Take the last load's word for it, unless someone else has added rows since."""
+    noted = transaction.commit.receipts.get(SERIAL, {"last_id": 0, "rows": 0})
+    if noted["rows"] == transaction.appended_rows():
+        return noted["last_id"]
+    return transaction.read().agg(F.max(spec.serial)).first()[0] or 0
+
+
+def _refuse_any(spec: TableSpec, rejected: DataFrame) -> None:
+    if example := rejected.select(f"{REJECTION}.*").first():
+        raise RejectedRowsError(
+            f"{spec.name} was not loaded: row {example.source_row} of {example.source_file}"
+            f" is rejected for {example.reasons}"
+        )

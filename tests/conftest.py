@@ -1,13 +1,17 @@
-"""One Spark session and the data folders for all tests."""
+"""One Spark session, the data folders and the ready-made jobs' results for all tests."""
 
 import os
+from collections import Counter
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from starloom.queries.catalog import jobs
 from starloom.runtime.session import build_session
+from tests.support.frames import bag
 from tests.support.messy_shop import write_messy_archive
 
 
@@ -45,3 +49,31 @@ def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("messy")
     write_messy_archive(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="module", params=["messy_dir", "sample_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
+    if marker := metafunc.definition.get_closest_marker("jobs"):
+        metafunc.parametrize("job", marker.args)
+
+
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, data_dir) -> Iterator[dict[str, Future]]:
+    """Start the jobs that a module's selected tests name; on so little data they mostly wait."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = [item.callspec.params["job"] for item in selected if item.get_closest_marker("jobs")]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            name: pool.submit(lambda job: bag(job(spark, data_dir)), jobs()[name])
+            for name in dict.fromkeys(names)
+        }
+
+
+@pytest.fixture
+def result(job: str, started_jobs: dict[str, Future]) -> Counter:
+    """The rows that a ready-made job named by the test's `jobs` mark returns for `data_dir`."""
+    return started_jobs[job].result()

@@ -6,19 +6,31 @@ from copy import deepcopy
 import pytest
 
 from starloom.plans.build import build
-from starloom.queries import files as file_jobs
-from starloom.queries import flows, loading, reports, staging, streams
+from starloom.queries import staging
 from starloom.queries.support import new_staging, new_warehouse
 from starloom.sources.archive import Archive
+from starloom.sources.decoders import DECODERS
 from starloom.sources.feeds import FEEDS
 from starloom.warehouse.schema import TABLES
 from tests.support.frames import bag
 from tests.support.row_by_row import PlainWarehouse, archived_rows, raw_files, staged_rows
 
-
-@pytest.fixture(scope="module", params=["messy_dir", "sample_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+FEED_OF_JOB = {
+    "stage_product_list": "product_list",
+    "stage_credit_card": "user_credit_card",
+    "stage_user_data": "user_data",
+    "stage_user_job": "user_job",
+    "stage_order_merchant_data": "order_with_merchant_data",
+    "stage_merchant_data": "merchant_data",
+    "stage_staff_data": "staff_data",
+    "stage_campaign_data": "campaign_data",
+    "stage_campaign_transactions": "transactional_campaign_data",
+    "stage_line_item_prices": "line_item_data_prices",
+    "stage_line_item_products": "line_item_data_products",
+    "stage_order_data": "order_data",
+    "stage_order_delays": "order_delays",
+    "stream_stage_order_files": "order_data",
+}
 
 
 @pytest.fixture(scope="module")
@@ -41,32 +53,14 @@ def values(rows):
     return bag(row.values() for row in rows)
 
 
-@pytest.mark.parametrize(
-    ("job", "feed"),
-    [
-        (staging.stage_product_list, "product_list"),
-        (staging.stage_credit_card, "user_credit_card"),
-        (staging.stage_user_data, "user_data"),
-        (staging.stage_user_job, "user_job"),
-        (staging.stage_order_merchant_data, "order_with_merchant_data"),
-        (staging.stage_merchant_data, "merchant_data"),
-        (staging.stage_staff_data, "staff_data"),
-        (staging.stage_campaign_data, "campaign_data"),
-        (staging.stage_campaign_transactions, "transactional_campaign_data"),
-        (staging.stage_line_item_prices, "line_item_data_prices"),
-        (staging.stage_line_item_products, "line_item_data_products"),
-        (staging.stage_order_data, "order_data"),
-        (staging.stage_order_delays, "order_delays"),
-        (streams.stream_stage_order_files, "order_data"),
-    ],
-)
-def test_staged_rows(spark, data_dir, staged, job, feed):
-    assert bag(job(spark, data_dir)) == values(staged[feed])
-
-
-@pytest.mark.parametrize("file_format", ["csv", "html", "json", "parquet", "pickle", "xlsx"])
-def test_cells_of_each_format(spark, data_dir, files, file_format):
-    result = getattr(file_jobs, f"read_{file_format}_files")(spark, data_dir)
+@pytest.mark.jobs(*FEED_OF_JOB)
+def test_staged_rows(job, result, staged):
+    assert result == values(staged[FEED_OF_JOB[job]])
+
+
+@pytest.mark.jobs(*(f"read_{file_format}_files" for file_format in DECODERS))
+def test_cells_of_each_format(job, result, files):
+    file_format = job.split("_")[1]
     expected = [
         (file.path, at, header, *((cell, None) if isinstance(cell, str) else (None, float(cell))))
         for file in files
@@ -74,10 +68,12 @@ def test_cells_of_each_format(spark, data_dir, files, file_format):
         for at, row in enumerate(file.rows)
         for header, cell in row.items()
     ]
-    assert bag(result) == bag(cell[: len(result.columns)] for cell in expected)
+    has_numbers = file_format not in ("csv", "html")
+    assert result == bag(cell if has_numbers else cell[:-1] for cell in expected)
 
 
-def test_manifest(spark, data_dir, files):
+@pytest.mark.jobs("feed_file_manifest")
+def test_manifest(result, files):
     expected, read = [], Counter()
     for file in files:
         status = file.status if file.feed else "unmatched"
@@ -85,10 +81,11 @@ def test_manifest(spark, data_dir, files):
         counts = (len(file.rows), read[file.feed]) if status == "ok" else (None, None)
         prefix = file.feed and file.feed.pattern[:-1]
         expected.append((file.path, prefix, file.format, status, len(file.content), *counts))
-    assert bag(file_jobs.feed_file_manifest(spark, data_dir)) == bag(expected)
+    assert result == bag(expected)
 
 
-def test_schema_drift(spark, data_dir, files):
+@pytest.mark.jobs("feed_schema_drift")
+def test_schema_drift(result, files):
     expected = []
     for feed in FEEDS.values():
         readable = [file for file in files if file.feed is feed and file.status == "ok"]
@@ -98,17 +95,18 @@ def test_schema_drift(spark, data_dir, files):
             cells = kinds[str], kinds[int] + kinds[float], kinds[type(None)]
             lacking = len(readable) - len(having)
             expected.append((feed.pattern[:-1], header, len(having), lacking, *cells))
-    assert bag(file_jobs.feed_schema_drift(spark, data_dir)) == bag(expected)
+    assert result == bag(expected)
 
 
-def test_repeated_files(spark, data_dir, files):
+@pytest.mark.jobs("repeated_feed_files")
+def test_repeated_files(result, files):
     originals, expected = {}, []
     for file in filter(lambda file: file.feed, files):
         original = originals.setdefault((file.feed, file.content), file.path)
         if original != file.path:
             expected.append((file.feed.pattern[:-1], file.path, original))
     assert expected
-    assert bag(file_jobs.repeated_feed_files(spark, data_dir)) == bag(expected)
+    assert result == bag(expected)
 
 
 def test_feed_without_schema_keeps_every_row(spark, data_dir, staged):
@@ -119,7 +117,8 @@ def test_feed_without_schema_keeps_every_row(spark, data_dir, staged):
     assert bag(result.select(columns)) == bag(expected)
 
 
-def test_extract_flow(spark, data_dir, files, staged):
+@pytest.mark.jobs("extract_departments")
+def test_extract_flow(result, files, staged):
     prices, products = (
         sorted(staged[name], key=lambda row: (row["order_id"] is None, row["order_id"] or ""))
         for name in ("line_item_data_prices", "line_item_data_products")
@@ -134,16 +133,16 @@ def test_extract_flow(spark, data_dir, files, staged):
         usable = Counter(file.status == "ok" for file in files if file.feed is feed)
         counts = usable[True], usable[False], len(staged[feed.name])
         expected.append((feed.staged_table, feed.department, *counts))
-    assert bag(staging.extract_departments(spark, data_dir)) == bag(expected)
+    assert result == bag(expected)
 
 
-@pytest.mark.parametrize("table", ["dim_merchant", "dim_staff"])
-def test_roster_dimensions(spark, data_dir, built, table):
-    result = getattr(loading, f"load_{table}")(spark, data_dir)
-    assert bag(result) == values(built[0][table].values())
+@pytest.mark.jobs("load_dim_merchant", "load_dim_staff")
+def test_roster_dimensions(job, result, built):
+    assert result == values(built[0][job.removeprefix("load_")].values())
 
 
-def test_dimension_flow(spark, data_dir, staged):
+@pytest.mark.jobs("load_dimensions")
+def test_dimension_flow(result, data_dir, staged):
     feeds = archived_rows(data_dir) | {n: staged[n] for n in ("merchant_data", "staff_data")}
     plain = PlainWarehouse()
     rejected = plain.load(feeds)
@@ -154,7 +153,7 @@ def test_dimension_flow(spark, data_dir, staged):
         "dim_staff": "staff_data",
         "dim_campaign": "campaign_data",
     }
-    assert bag(flows.load_dimensions(spark, data_dir)) == bag(
+    assert result == bag(
         (table, len(feeds[feed]), rejected[table], len(plain.tables[table]))
         for table, feed in main_feeds.items()
     )
@@ -167,16 +166,18 @@ def test_built_tables(spark, data_dir, built):
         assert bag(warehouse.read(spec)) == values(built[0][spec.name].values()), spec.name
 
 
-def test_build_summary(spark, data_dir, built):
+@pytest.mark.jobs("build_warehouse")
+def test_build_summary(result, built):
     tables, rejected = built
     expected = []
     for name, rows in tables.items():
         nulls = sum(value is None for row in rows.values() for value in row.values())
         expected.append((name, len(rows), rejected[name], nulls))
-    assert bag(flows.build_warehouse(spark, data_dir)) == bag(expected)
+    assert result == bag(expected)
 
 
-def test_refresh_summary(spark, data_dir, staged):
+@pytest.mark.jobs("refresh_warehouse")
+def test_refresh_summary(result, data_dir, staged):
     plain = PlainWarehouse()
     plain.load(archived_rows(data_dir))
     before = deepcopy(plain.tables)
@@ -185,10 +186,11 @@ def test_refresh_summary(spark, data_dir, staged):
     for name, rows in plain.tables.items():
         changed = sum(rows[key] != old for key, old in before[name].items())
         expected.append((name, len(before[name]), len(rows), changed, rejected[name]))
-    assert bag(flows.refresh_warehouse(spark, data_dir)) == bag(expected)
+    assert result == bag(expected)
 
 
-def test_staff_workload(spark, data_dir, built):
+@pytest.mark.jobs("staff_workload")
+def test_staff_workload(result, data_dir, built):
     orders = {row["order_id"]: row for row in archived_rows(data_dir)["order_with_merchant_data"]}
     orders.pop(None, None)
     handled = defaultdict(list)
@@ -200,4 +202,4 @@ def test_staff_workload(spark, data_dir, built):
         rank = 1 + sum(len(handled[peer]) > len(handled[staff_id]) for peer in peers)
         counts = len(handled[staff_id]), len(set(handled[staff_id]) - {None})
         expected.append((staff_id, member["name"], member["job_level"], *counts, rank))
-    assert bag(reports.staff_workload(spark, data_dir)) == bag(expected)
+    assert result == bag(expected)

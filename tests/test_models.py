@@ -16,11 +16,6 @@ from tests.support.frames import bag
 from tests.support.sql import select
 
 
-@pytest.fixture(params=["messy_dir", "sample_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def messy_feeds(spark, messy_dir):
     archive = Archive(spark, messy_dir)

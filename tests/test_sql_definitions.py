@@ -2,7 +2,6 @@
 
 import pytest
 
-from starloom.queries.catalog import jobs
 from starloom.queries.definitions import sql_definitions
 from tests.support.frames import bag
 from tests.support.sql import run_sql
@@ -10,10 +9,8 @@ from tests.support.sql import run_sql
 DEFINITIONS = sql_definitions()
 
 
-@pytest.mark.parametrize("archive", ["messy_dir", "sample_dir"])
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_definition(spark, request, name, archive):
-    data_dir = request.getfixturevalue(archive)
-    expected = bag(run_sql(data_dir, DEFINITIONS[name]))
+@pytest.mark.jobs(*DEFINITIONS)
+def test_job_matches_its_definition(job, data_dir, result):
+    expected = bag(run_sql(data_dir, DEFINITIONS[job]))
     assert expected, "the archive gives this job nothing to show"
-    assert bag(jobs()[name](spark, data_dir)) == expected
+    assert result == expected

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.errors import MissingInputError, RejectedRowsError
+from starloom.errors import ConcurrentWriteError, MissingInputError, RejectedRowsError
 from starloom.plans.batches import upsert_faultless_files
 from starloom.plans.load import load_tables
 from starloom.quality.integrity import quarantine_feeds
@@ -158,6 +158,21 @@ def test_a_second_load_continues_the_ids_unless_it_dedupes(warehouse, feeds, spe
     assert bag(warehouse.read(spec).select(spec.serial)) == bag([[1], [2], [3], [4]])
 
 
+def test_ids_continue_after_rows_taken_over_from_elsewhere(spark, warehouse, feeds):
+    with warehouse.create(FACT_LINE_ITEMS).transaction() as transaction:
+        transaction.append(feed(spark, "line_item_id int", [[7], [40]]))
+    load_tables(warehouse, feeds, [*PARENTS, FACT_LINE_ITEMS])
+    ids = warehouse.read(FACT_LINE_ITEMS).select("line_item_id")
+    assert bag(ids) == bag([[7], [40], [41], [42]])
+
+
+def test_a_run_cannot_commit_to_a_table_twice(warehouse, feeds):
+    run = dataclasses.replace(warehouse, run_id="night")
+    dimensions.load_products(run, feeds)
+    with pytest.raises(ConcurrentWriteError):
+        dimensions.load_products(run, feeds)
+
+
 def test_a_rejected_pair_has_the_faults_of_both_its_lines(warehouse, feeds):
     *_, report = load_tables(warehouse, feeds, [*PARENTS, FACT_LINE_ITEMS])
     assert report == LoadReport("fact_line_items", 6, 4)
