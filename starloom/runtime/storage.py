@@ -2,9 +2,9 @@
 
 import re
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def escape_glob(path: str) -> str:
@@ -12,9 +12,9 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def scanned_file() -> Column:
-    """The path, without URI escapes, of the file that a row of a file scan comes from."""
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+def glob_of_uri(uri: str) -> str:
+    """Turn the URI that a file scan reports for a file into a path that reads just that file."""
+    return escape_glob(unquote(uri))
 
 
 class Folder:

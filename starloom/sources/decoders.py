@@ -254,11 +254,17 @@ def _as_cell(value: object) -> tuple[str | None, bool]:
 
 
 def _as_cells(column: Sequence) -> tuple[pa.Array, pa.Array]:
-    """Like `_as_cell` for a column. Pure text and Arrow integers need no look at each value."""
+    """Like `_as_cell` for a column. Text and most Arrow numbers need no look at each value."""
     if isinstance(column, pa.Array):
-        is_integer = pa.types.is_integer(column.type)
-        if is_integer or pa.types.is_string(column.type):
-            return column.cast(pa.string()), pa.repeat(is_integer, len(column))
+        is_number = pa.types.is_integer(column.type) or pa.types.is_float64(column.type)
+        if pa.types.is_float64(column.type):
+            # Adding zero removes the sign of a negative zero.
+            column = pc.if_else(pc.is_nan(column), None, pc.add(column, 0.0))
+        if is_number or pa.types.is_string(column.type):
+            text = column.cast(pa.string())
+            has_exponent = is_number and pc.any(pc.match_substring(text, "e")).as_py()
+            if not has_exponent:
+                return text, pa.repeat(is_number, len(column))
         column = column.to_pylist()
     if set(map(type, column)) <= {str, type(None)}:
         return pa.array(column, pa.string()), pa.repeat(False, len(column))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.errors import MissingInputError
 from starloom.functions.literals import constant_rows
 from starloom.runtime.scratch import materialize
-from starloom.runtime.storage import Folder, escape_glob
+from starloom.runtime.storage import Folder, escape_glob, glob_of_uri
 from starloom.sources.feeds import Feed
 
 FILE_SCHEMA = "file_path string, delivered_on date, file_bytes binary"
@@ -99,7 +99,7 @@ class FolderDelivery:
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            listed = constant_rows(self._spark, [], _BINARY_FILE_SCHEMA)
+            return TableDelivery(constant_rows(self._spark, [], FILE_SCHEMA)).files()
         files = self._as_files(listed, pattern)
 
         # The scan reads a file whole before any filter but one on its size can drop it. Large
@@ -111,7 +111,7 @@ class FolderDelivery:
             return small.drop("location")
         whole = [path for path, name in formats.items() if name not in (*SPLITTABLE_FORMATS, None)]
         if whole:
-            small = small.union(self._as_files(reader.load(list(map(escape_glob, whole))), pattern))
+            small = small.union(self._as_files(reader.load(list(map(glob_of_uri, whole))), pattern))
         unread = large.where(format_of_file().isNull() | format_of_file().isin(*SPLITTABLE_FORMATS))
         return small.drop("location").unionByName(unread, allowMissingColumns=True)
 
@@ -135,7 +135,7 @@ class FolderDelivery:
             F.to_date("modificationTime").alias("delivered_on"),
             F.col("content").alias("file_bytes"),
             F.col("length").alias("size_bytes"),
-            F.col("path").alias("location"),
+            F.col("_metadata.file_path").alias("location"),
         ).where(matches(pattern))
 
 

@@ -2,24 +2,28 @@
 
 Spark's CSV reader either splits a file or allows line breaks inside quotes, not both. Here the
 files are read as lines, which always split, and running totals put broken records together.
+The one difference is that every kind of line break inside quotes is read as a line feed.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.ordering import row_ordinal, running_totals
+from starloom.operators.joins import lookup
+from starloom.operators.ordering import running_totals
 from starloom.runtime.scratch import materialize
-from starloom.runtime.storage import escape_glob, scanned_file
+from starloom.runtime.storage import glob_of_uri
 from starloom.sources.decoders import MISSING_TOKENS
 
+MAX_RECORD_BYTES = 128 * 2**20
+
 _OPEN_QUOTE = '"(?:[^"]++|"")*+'
-_FIELD = f'({_OPEN_QUOTE}"|[^",][^,]*+|),'
-_WHOLE_RECORD = rf"^(?:{_FIELD})*+\z"
-_ENDS_INSIDE_QUOTES = rf"^(?:{_FIELD})*+{_OPEN_QUOTE}\z"
+_FIELD_AND_COMMA = f'({_OPEN_QUOTE}"|[^",][^,]*+|),'
+_WHOLE_FIELDS = f"^(?:{_FIELD_AND_COMMA})*+"
 
 _FILE = ["location"]
+_SPLIT = ["location", "split_start"]
 _LINE_ORDER = ["split_start", "line_id"]
 
 
@@ -28,53 +32,85 @@ def split_csv(
 ) -> tuple[DataFrame, DataFrame]:
     """Return each file's `headers` or `problem`, and each row's `first_row` and `cells`."""
     text = F.replace("value", F.lit("\t"), F.lit(",")) if tabs_are_commas else F.col("value")
-    # Line ids rise within a split. Materializing fixes them before anything depends on them.
-    lines = materialize(
-        spark.read.text(list(map(escape_glob, locations))).select(
-            scanned_file().alias("location"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("line_id"),
-            text.alias("text"),
-            text.rlike(_ENDS_INSIDE_QUOTES).alias("opens"),
-        )
+    lines = spark.read.text(list(map(glob_of_uri, locations))).select(
+        F.col("_metadata.file_path").alias("location"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        text.alias("text"),
     )
-    records = lines if lines.where("opens").isEmpty() else materialize(_join_broken_lines(lines))
-    records = records.where("text != ''").withColumn("text", F.concat("text", F.lit(",")))
-    rows = row_ordinal(records, "first_row", _LINE_ORDER, _FILE, start=-1).where("first_row >= 0")
-    cells = F.transform(_fields(F.col("text")), lambda value: F.array(_as_cell(value)))
-    return _describe_files(records), rows.select("location", "first_row", cells.alias("cells"))
+    if lines.where(_ends_inside_quotes(F.col("text"))).isEmpty():
+        records = _number_whole_lines(lines)
+    else:
+        records = materialize(_join_broken_lines(lines))
+
+    records = records.withColumn("fields", _fields(F.col("text")))
+    cells = F.transform("fields", lambda value: F.array(_as_cell(value))).alias("cells")
+    first_row = (F.col("record") - 1).alias("first_row")
+    return _describe_files(records), records.where("record > 0").select(*_FILE, first_row, cells)
+
+
+def _with_line_ids(lines: DataFrame) -> DataFrame:
+    """Add ids that are consecutive within a split, and fix them before anything uses them."""
+    return materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
+
+
+def _number_whole_lines(lines: DataFrame) -> DataFrame:
+    """Number each file's non-empty lines from 0 as `record`, shuffling only a row per split."""
+    lines = _with_line_ids(lines.where("text != ''"))
+    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.max("line_id").alias("last"))
+    last_record = F.sum("size").over(Window.partitionBy(*_FILE).orderBy("split_start")) - 1
+    shifts = splits.select(*_SPLIT, (last_record - F.col("last")).alias("shift"))
+    shifted = lookup(lines, materialize(shifts), *_SPLIT)
+    return shifted.withColumn("record", F.col("line_id") + F.col("shift"))
 
 
 def _join_broken_lines(lines: DataFrame) -> DataFrame:
-    """Merge the lines of each record that has line breaks inside quotes.
+    """Merge the lines of each record, and number each file's records from 0.
 
     A line keeps or flips the state of being inside quotes, or sets it whatever it was. So the
-    state after a line is the parity of `opens` since the last line that set it.
+    state after a line is the parity of the opening lines since the last one that set it.
     """
-    stays_open = F.concat(F.lit('"'), "text").rlike(_ENDS_INSIDE_QUOTES)
-    sets_state = {"stretch": (F.col("opens") == stays_open).cast("int")}
-    lines = materialize(running_totals(lines, sets_state, _LINE_ORDER, _FILE))
-    flips = {"flips": F.col("opens").cast("int")}
-    lines = materialize(running_totals(lines, flips, _LINE_ORDER, [*_FILE, "stretch"]))
+    text = F.col("text")
+    opens, stays_open = _ends_inside_quotes(text), _ends_inside_quotes(F.concat(F.lit('"'), text))
+    lines = _with_line_ids(lines.withColumns({"opens": opens, "sets": opens == stays_open}))
+    lines = materialize(running_totals(lines, {"stretch": F.expr("int(sets)")}, _LINE_ORDER, _FILE))
+    lines = running_totals(lines, {"flips": F.expr("int(opens)")}, _LINE_ORDER, [*_FILE, "stretch"])
 
     ends_record = 1 - F.col("flips") % 2
-    in_order = F.sort_array(F.collect_list(F.struct(*_LINE_ORDER, "text")))
+    lines = materialize(lines.where((text != "") | (ends_record == 0)))
+    counted = running_totals(lines, {"ended": ends_record}, _LINE_ORDER, _FILE)
+    lines = materialize(counted.withColumn("record", F.col("ended") - ends_record))
+
+    # A stray quote can swallow the rest of a file. Such a record is not gathered but made invalid.
+    record = [*_FILE, "record"]
+    sizes = lines.groupBy(*record).agg(F.sum(F.octet_length(text) + 1).alias("size"))
+    runaway = sizes.where(F.col("size") > MAX_RECORD_BYTES).select(*record)
+    in_order = F.sort_array(F.collect_list(F.struct(*_LINE_ORDER, text)))
     return (
-        running_totals(lines, {"ended": ends_record}, _LINE_ORDER, _FILE)
-        .groupBy(*_FILE, F.col("ended") - ends_record)
-        .agg(in_order[0].alias("first"), F.array_join(in_order["text"], "\n").alias("text"))
-        .select(*_FILE, *(f"first.{name}" for name in _LINE_ORDER), "text")
+        lookup(lines, runaway, *record, how="left_anti")
+        .groupBy(*record)
+        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+        .union(runaway.withColumn("text", F.lit('"')))
     )
 
 
+def _ends_inside_quotes(line: Column) -> Column:
+    return line.contains('"') & line.rlike(rf"{_WHOLE_FIELDS}{_OPEN_QUOTE}\z")
+
+
 def _fields(record: Column) -> Column:
-    """Split a record, in which a comma ends every field, and remove the quoting."""
+    """Split a record and remove its quoting; null if it is not valid."""
 
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(record, F.lit(_FIELD)), unquote)
+    closed = F.concat(record, F.lit(","))
+    quoted = F.transform(F.regexp_extract_all(closed, F.lit(_FIELD_AND_COMMA)), unquote)
+    return (
+        F.when(~F.is_valid_utf8(record), None)
+        .when(~record.contains('"'), F.split(record, ","))
+        .when(closed.rlike(rf"{_WHOLE_FIELDS}\z"), quoted)
+    )
 
 
 def _as_cell(value: Column) -> Column:
@@ -83,13 +119,12 @@ def _as_cell(value: Column) -> Column:
 
 
 def _describe_files(records: DataFrame) -> DataFrame:
-    text = F.col("text")
     files = records.groupBy(*_FILE).agg(
-        _fields(F.min_by(text, F.struct(*_LINE_ORDER))).alias("headers"),
-        F.max(F.regexp_count(text, F.lit(_FIELD))).alias("most_fields"),
-        F.bool_and(F.is_valid_utf8(text) & text.rlike(_WHOLE_RECORD)).alias("is_valid"),
+        F.max(F.array_size("fields")).alias("most_fields"),
+        F.bool_or(F.isnull("fields")).alias("is_invalid"),
     )
-    problem = F.when(~F.col("is_valid"), "a record is badly quoted or not UTF-8").when(
+    headers = records.where("record = 0").select(*_FILE, F.col("fields").alias("headers"))
+    problem = F.when(F.col("is_invalid"), "a record is badly quoted or not UTF-8").when(
         F.col("most_fields") > F.size("headers"), "a record is longer than the header"
     )
-    return files.select(*_FILE, "headers", problem.alias("problem"))
+    return files.join(headers, _FILE).select(*_FILE, "headers", problem.alias("problem"))

@@ -13,7 +13,7 @@ from starloom.functions.literals import constant_rows
 from starloom.operators.columns import exact_column, normalize_nulls
 from starloom.operators.joins import union_all
 from starloom.runtime.concurrency import map_concurrently
-from starloom.runtime.storage import escape_glob, scanned_file
+from starloom.runtime.storage import glob_of_uri
 from starloom.sources.decoders import CELLS_TYPE
 
 
@@ -29,7 +29,7 @@ def split_parquet(spark: SparkSession, locations: Sequence[str]) -> tuple[DataFr
             outcomes.append({"location": location, "problem": "there is no valid Parquet footer"})
         else:
             outcomes.append({"location": location, "headers": schema.names})
-            by_schema[schema].append(escape_glob(location))
+            by_schema[schema].append(glob_of_uri(location))
     scans = [spark.read.schema(schema).parquet(*paths) for schema, paths in by_schema.items()]
     no_rows = constant_rows(spark, [], f"location string, first_row bigint, cells {CELLS_TYPE}")
     return (
@@ -40,7 +40,7 @@ def split_parquet(spark: SparkSession, locations: Sequence[str]) -> tuple[DataFr
 
 def _schema_of(spark: SparkSession, location: str) -> T.StructType | None:
     try:
-        return spark.read.parquet(escape_glob(location)).schema
+        return spark.read.parquet(glob_of_uri(location)).schema
     except Py4JJavaError as error:
         if "CANNOT_READ_FILE_FOOTER" not in str(error):
             raise
@@ -49,7 +49,7 @@ def _schema_of(spark: SparkSession, location: str) -> T.StructType | None:
 
 def _as_cell_rows(scan: DataFrame) -> DataFrame:
     return normalize_nulls(scan).select(
-        scanned_file().alias("location"),
+        F.col("_metadata.file_path").alias("location"),
         F.col("_metadata.row_index").alias("first_row"),
         F.array(*(F.array(_as_cell(field)) for field in scan.schema)).alias("cells"),
     )

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pandas as pd
 import pytest
 
+from starloom.sources import large_csv
 from starloom.sources.archive import Archive
 from starloom.sources.blocks import decode_files
 from starloom.sources.cells import read_cells, read_format
@@ -189,6 +190,13 @@ def test_files_split_among_tasks_read_like_whole_ones(spark, tmp_path):
     assert split == read(FolderDelivery(spark, folder)) == read(table_delivery(spark, files))
 
 
+def test_a_runaway_record_makes_a_split_file_unreadable(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_csv, "MAX_RECORD_BYTES", 1000)
+    folder = write_files(tmp_path, {"x.csv": b'a\n"stray\n' + b"row\n" * 500 + b'12"\n'})
+    blocks = decode_files(FolderDelivery(spark, folder, split_above_bytes=0).files())
+    assert bag(blocks.select("status", "file_rows")) == bag([("unreadable", 0)])
+
+
 def test_a_feed_filter_reaches_the_scan_of_the_files(spark, sample_dir):
     files = Archive(spark, sample_dir).delivery().files("business/product_list*")
     assert "StringStartsWith(file_path" in final_plan(decode_files(files).select("status"))
