@@ -31,27 +31,52 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     large = sizes.where(F.col("size") > LARGE_BASKET)
-    members = lookup(members, item_counts(members, min_baskets), "item", how="left_semi")
+    members = _of_frequent_items(members, min_baskets)
     if large.isEmpty():
-        return _count_pairs(members).where(F.col("baskets") >= min_baskets)
+        meetings = _meetings_in_small(members)
+    else:
+        in_large = materialize(lookup(members, large, "basket", how="inner"))
+        spared = materialize(_largest_baskets(in_large, min_baskets - 1))
+        listed = _meetings_in_small(lookup(members, large, "basket", how="left_anti")).union(
+            _meetings_in_large(in_large.join(spared, ["basket", "item"], "left_anti"))
+        )
+        listed = materialize(_sum_meetings(listed))
+        meetings = listed.union(_spared_meetings(listed, spared, in_large))
+    return _sum_meetings(meetings).where(F.col("baskets") >= min_baskets)
+
+
+def _of_frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
+    return lookup(members, item_counts(members, min_baskets), "item", how="left_semi")
+
+
+def _distinct_baskets(members: DataFrame) -> DataFrame:
+    """Gather baskets of bounded size into sorted `items`, with the number of such `baskets`."""
+    gathered = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return gathered.where(F.size("items") > 1).groupBy("items").agg(F.count("*").alias("baskets"))
+
 
-    in_large = materialize(lookup(members, large, "basket", how="inner"))
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    spared = in_large.withColumn("nth", F.row_number().over(largest_first))
-    spared = materialize(spared.where(F.col("nth") < min_baskets).select("basket", "item"))
-    listed = materialize(_count_pairs(members.join(spared, ["basket", "item"], "left_anti")))
+def _largest_baskets(members: DataFrame, count: int) -> DataFrame:
+    """Keep each item's largest baskets. Spark applies the limit before the shuffle too."""
+    nth = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+    return members.withColumn("nth", nth).where(F.col("nth") <= count).select("basket", "item")
+
+
+def _meetings_in_small(members: DataFrame) -> DataFrame:
     return (
-        listed.unionByName(_spared_meetings(listed, spared, in_large))
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("baskets").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
+        _distinct_baskets(members)
+        .select("*", F.posexplode("items").alias("at", "item_a"))
+        .selectExpr("item_a", "explode(slice(items, at + 2, size(items))) AS item_b", "baskets")
     )
 
 
-def _count_pairs(members: DataFrame) -> DataFrame:
-    first, second = (members.withColumnRenamed("item", name) for name in ("item_a", "item_b"))
+def _meetings_in_large(members: DataFrame) -> DataFrame:
+    first, second = (members.selectExpr("basket", f"item AS item_{side}") for side in "ab")
     pairs = join_many_to_many(first, second, ["basket"]).where("item_a < item_b")
-    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
+    return pairs.select("item_a", "item_b", F.lit(1).alias("baskets"))
+
+
+def _sum_meetings(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
 
 
 def _spared_meetings(pairs: DataFrame, spared: DataFrame, members: DataFrame) -> DataFrame:
@@ -76,11 +101,8 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     mean basket size of items are frequent, which bounds every array here however large a basket is.
     """
     # A row stands for `baskets` baskets that hold `items` and could add any item of `rest` to them.
-    growing = (
-        lookup(members, item_counts(members, min_baskets), "item", how="left_semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .select(F.slice("rest", 1, 0).alias("items"), "rest", F.lit(1).alias("baskets"))
+    growing = _distinct_baskets(_of_frequent_items(members, min_baskets)).selectExpr(
+        "slice(items, 1, 0) AS items", "items AS rest", "baskets"
     )
     found = []
     while not found or not found[-1].isEmpty():

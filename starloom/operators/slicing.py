@@ -74,14 +74,14 @@ def _evenly_spaced(rows: DataFrame, columns: Sequence[str], min_slices: int) ->
         return []
     slices = min(MAX_SLICES, max(min_slices, math.ceil(total / ROWS_PER_SLICE)))
     share = min(1.0, max(MIN_SAMPLES, slices * SAMPLES_PER_SLICE) / total)
-    picks = f"transform(sequence(1L, {slices - 1}), n -> get(sample, int(n * size div {slices})))"
-    cuts = (
-        rows.sample(share, seed=0)
-        .agg(F.sort_array(F.collect_list(F.struct(*columns))), F.count("*"))
-        .toDF("sample", "size")
-        .select(F.to_json(F.array_distinct(F.expr(picks))))
-    )
-    return json.loads(cuts.first()[0], parse_float=str)
+    in_order = F.sort_array(F.collect_list(F.struct(*columns))).alias("in_order")
+    sample = rows.sample(share, seed=0).agg(in_order, F.count("*").alias("size"))
+
+    def opens_slice(_: Column, index: Column) -> Column:
+        return (index > 0) & (index.cast("bigint") * slices % F.col("size") < slices)
+
+    cuts = sample.select(F.to_json(F.filter("in_order", opens_slice))).first()[0]
+    return json.loads(cuts, parse_float=str)
 
 
 def _within_hot_keys(cuts: list[dict], keys: Sequence[str]) -> list[dict]:

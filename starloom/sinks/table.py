@@ -7,6 +7,7 @@ dies midway thus leaves the table as it was, and nothing a reader may be using i
 
 import bisect
 import dataclasses
+import itertools
 import json
 import uuid
 from collections.abc import Iterator
@@ -31,6 +32,9 @@ from starloom.runtime.storage import Folder, escape_glob
 # does not rewrite a large table. They are folded in when they reach this share of the base.
 FOLD_AT_SHARE = 0.1
 MAX_WAITING_PARTS = 8
+# A stream appends many small batches. A run of them is merged, so that a table keeps few folders.
+SMALL_PART_ROWS = 1_000_000
+MAX_SMALL_PARTS = 32
 
 # The partition column that parts the rejected rows of a write from the stored ones.
 _SPLIT = "_rejected"
@@ -230,6 +234,7 @@ class Transaction:
             self.commit.parts.append(stored)
         if rejected.rows:
             self.commit.rejected_parts.append(rejected)
+        self._merge_small_parts()
 
     def upsert(self, rows: DataFrame) -> None:
         """Overwrite whole rows by key and add new keys. `rows` has each non-null key once."""
@@ -248,6 +253,20 @@ class Transaction:
         folded, _ = self.table.write_folder(self.table.read(tail))
         self.commit.parts[first_part:] = [folded]
 
+    def _merge_small_parts(self) -> None:
+        if small := _long_run_of_small(self.commit.parts):
+            self.fold(first_part=-len(small))
+        if small := _long_run_of_small(self.commit.rejected_parts):
+            rejected = self.table.rejected(dataclasses.replace(self.commit, rejected_parts=small))
+            _, merged = self.table.write_folder(rejected.select(F.struct("*").alias(REJECTION)))
+            self.commit.rejected_parts[-len(small) :] = [merged]
+
+
+def _long_run_of_small(parts: list[Part]) -> list[Part]:
+    """Return the small parts at the end of the list if they are too many, and otherwise none."""
+    small = list(itertools.takewhile(lambda part: part.rows < SMALL_PART_ROWS, reversed(parts)))
+    return small if len(small) > MAX_SMALL_PARTS else []
+
 
 def _commit_name(number: int) -> str:
     return f"commits/{number:010d}.json"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.operators.ordering import previous_value, row_ordinal, running_totals
 from starloom.operators.pairing import pair_by_position, pair_within_key
 from starloom.operators.ranking import rank_descending
-from starloom.operators.slicing import SLICE, slice_rows
+from starloom.operators.slicing import MAX_SLICES, SLICE, slice_rows
 from tests.support.frames import bag, feed, final_plan, frame
 
 SCHEMA = "key string, step bigint, amount bigint"
@@ -75,6 +75,13 @@ def test_a_hot_key_is_spread_over_slices(spark):
     assert largest < 6000 / spark.sparkContext.defaultParallelism
 
 
+def test_a_key_cut_into_the_most_slices_is_numbered_right(spark, monkeypatch):
+    monkeypatch.setattr("starloom.operators.slicing.ROWS_PER_SLICE", 1)
+    rows = spark.range(MAX_SLICES * 10).select((F.col("id") % 2).alias("key"), "id")
+    numbered = row_ordinal(rows, "n", ["id"], ["key"])
+    assert numbered.where("n = id div 2").count() == MAX_SLICES * 10
+
+
 def test_rare_keys_are_not_sliced(spark):
     rows = spark.range(20_000).select((F.col("id") % 5000).alias("key"), "id")
     assert slice_rows(rows, ["key"], ["id"]) is None

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.errors import ConcurrentWriteError, MissingInputError
+from starloom.operators.validation import flag_null_key, mark_rejections
 from starloom.runtime.storage import escape_glob
 from starloom.sinks.table import MAX_WAITING_PARTS, Table
-from tests.support.frames import bag, frame
+from tests.support.frames import bag, feed, frame
 
 SCHEMA = "key string, value int"
 
@@ -96,6 +97,20 @@ def test_small_upserts_leave_a_large_base_alone_until_compaction(spark, table):
     assert base in table.unused_folders()
 
 
+def test_many_small_appends_end_up_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starloom.sinks.table.MAX_SMALL_PARTS", 2)
+    table = Table(spark, str(tmp_path)).create(StructType.fromDDL(SCHEMA))
+    for step in range(4):
+        batch = feed(spark, SCHEMA, [("a", step), (None, step)], file=f"{step}.csv")
+        with table.transaction() as transaction:
+            transaction.append(mark_rejections(flag_null_key(batch, "key")))
+
+    commit = table.last_commit()
+    assert len(commit.parts) == len(commit.rejected_parts) == 2
+    assert bag(table.read()) == bag(("a", step) for step in range(4))
+    assert bag(table.rejected().select("source_file")) == bag([f"{step}.csv"] for step in range(4))
+
+
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(
     batches=st.lists(
