@@ -23,7 +23,7 @@ from starloom.sources.cells import read_format
 from starloom.sources.decoders import DECODERS
 from starloom.sources.delivery import FolderDelivery
 from starloom.staging.area import StagingArea
-from starloom.warehouse.schema import TABLES
+from starloom.warehouse.schema import TABLES_BY_NAME
 from starloom.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -31,7 +31,6 @@ logger = logging.getLogger(__name__)
 # Read from the environment so that it shows in no process list.
 PASSWORD_VARIABLE = "STARLOOM_DB_PASSWORD"
 
-_SPECS = {spec.name: spec for spec in TABLES}
 _FILE_REPORTS = {"manifest": file_manifest, "drift": schema_drift}
 _FOLDER_HELP = {
     "source": "folder of raw files, with one subfolder per department",
@@ -69,7 +68,7 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load warehouse tables from the staged ones."""
-    tables = [_SPECS[name] for name in args.tables]
+    tables = [TABLES_BY_NAME[name] for name in args.tables]
     _print(load_tables(_warehouse(spark, args), _staging(spark, args), tables))
 
 
@@ -91,7 +90,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     given = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     properties = {name: value for name, value in given.items() if value}
     database = Database(args.url, {**properties, **dict(args.property)})
-    for spec in map(_SPECS.get, args.tables):
+    for spec in map(TABLES_BY_NAME.get, args.tables):
         rows = Warehouse(spark, args.warehouse).read(spec)
         DatabaseTable(spark, database, spec.name, spec.key or spec.serial).publish(rows)
 
@@ -134,7 +133,8 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--run-id", help="repeat a stopped run's id to resume it")
         return added
 
-    some_tables = {"nargs": "+", "choices": _SPECS, "default": list(_SPECS), "metavar": "TABLE"}
+    names = list(TABLES_BY_NAME)
+    some_tables = {"nargs": "+", "choices": names, "default": names, "metavar": "TABLE"}
     command("extract", _extract, "source", "staging")
     command("load", _load, "staging", "warehouse").add_argument("--tables", **some_tables)
     command("build", _build, "source", "staging", "warehouse")

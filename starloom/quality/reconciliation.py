@@ -1,12 +1,13 @@
 """Compare the feeds with each other: what their joins multiply, lose and misalign."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.cleaning import nan_to_null
-from starloom.operators.columns import feed_columns
+from starloom.operators.columns import PROVENANCE
 from starloom.operators.joins import join_left_chain, rows_per_key, union_all
 from starloom.operators.ordering import running_totals
 from starloom.operators.pairing import pair_by_position
@@ -15,14 +16,25 @@ from starloom.sources.feeds import FeedRows
 
 logger = logging.getLogger(__name__)
 
-# Per warehouse table: the join key, the kind of join, the main feed and the feeds joined to it.
+
+class _Input(NamedTuple):
+    """A table's main feed, and the feeds that are joined to it on `key`."""
+
+    main: str
+    key: str | None = None
+    others: tuple[str, ...] = ()
+    keeps_unmatched: bool = True
+
+
 _LOADER_INPUTS = {
-    "dim_product": (None, None, "product_list"),
-    "dim_customer": ("user_id", "left", "user_data", "user_credit_card", "user_job"),
-    "dim_campaign": (None, None, "campaign_data"),
-    "fact_orders": ("order_id", "left", "order_with_merchant_data", "order_delays"),
-    "fact_campaign_transactions": (None, None, "transactional_campaign_data"),
-    "fact_line_items": ("order_id", "inner", "line_item_data_products", "line_item_data_prices"),
+    "dim_product": _Input("product_list"),
+    "dim_customer": _Input("user_data", "user_id", ("user_credit_card", "user_job")),
+    "dim_campaign": _Input("campaign_data"),
+    "fact_orders": _Input("order_with_merchant_data", "order_id", ("order_delays",)),
+    "fact_campaign_transactions": _Input("transactional_campaign_data"),
+    "fact_line_items": _Input(
+        "line_item_data_products", "order_id", ("line_item_data_prices",), keeps_unmatched=False
+    ),
 }
 
 # The feeds that carry order ids, by the name of their flag in the coverage report.
@@ -41,26 +53,23 @@ def load_audit(feeds: FeedRows) -> DataFrame:
 
     The joins are never run: a join's size is the sum over keys of a product of row counts.
     """
-    return union_all(
-        [
-            _audit_join(feeds, *inputs).select(F.lit(table).alias("table_name"), "*")
-            for table, inputs in _LOADER_INPUTS.items()
-        ]
-    )
+    return union_all([_audit(feeds, table, source) for table, source in _LOADER_INPUTS.items()])
 
 
-def _audit_join(feeds: FeedRows, key: str, how: str, main: str, *others: str) -> DataFrame:
-    inputs = {name: feeds[name].select(feed_columns(feeds[name])) for name in (main, *others)}
-    joined = join_left_chain(inputs[main], [inputs[name] for name in others], key)
-    logger.info("The input from %s has the columns %s", " and ".join(inputs), joined.columns)
+def _audit(feeds: FeedRows, table_name: str, source: _Input) -> DataFrame:
+    inputs = {name: feeds[name].drop(*PROVENANCE) for name in (source.main, *source.others)}
+    main, *others = inputs.values()
+    columns = join_left_chain(main, others, source.key).columns
+    logger.info("The joined input of %s has the columns %s", table_name, ", ".join(columns))
     if others:
-        matches = F.col(main)
-        for name in others:
-            matches *= F.greatest(name, F.lit(1 if how == "left" else 0))
-        sizes = rows_per_key([key], **inputs).agg(F.sum(main), F.sum(matches))
+        joined = F.col(source.main)
+        for name in source.others:
+            joined *= F.greatest(name, F.lit(int(source.keeps_unmatched)))
+        sizes = rows_per_key([source.key], **inputs).agg(F.sum(source.main), F.sum(joined))
     else:
-        sizes = inputs[main].agg(F.count("*"), F.count("*"))
-    return sizes.toDF("feed_rows", "joined_rows").fillna(0)
+        sizes = main.agg(F.count("*"), F.count("*"))
+    counts = sizes.toDF("feed_rows", "joined_rows").fillna(0)
+    return counts.select(F.lit(table_name).alias("table_name"), "*")
 
 
 def order_feed_coverage(feeds: FeedRows) -> DataFrame:

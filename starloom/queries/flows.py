@@ -10,41 +10,28 @@ from pyspark.sql import functions as F
 from starloom.functions.literals import constant_rows
 from starloom.plans import build, load
 from starloom.queries.support import ArchivedFeeds, new_staging, new_warehouse
-from starloom.runtime.concurrency import map_concurrently
 from starloom.sources.archive import Archive
-from starloom.warehouse import schema, summary
-from starloom.warehouse.store import LoadReport, Warehouse
+from starloom.warehouse import schema
+from starloom.warehouse.summary import load_summary
 
 # Merchants and staff come only as files; an archive has the rows for all other tables.
 _ARCHIVED_TABLES = (schema.DIM_PRODUCT, schema.DIM_CUSTOMER, schema.DIM_CAMPAIGN, *schema.FACTS)
-_PARENT_DIMENSIONS = (schema.DIM_PRODUCT, schema.DIM_CAMPAIGN)
-
-
-def _accounted(warehouse: Warehouse, reports: list[LoadReport]) -> list[dict]:
-    specs = {spec.name: spec for spec in schema.TABLES}
-    return [
-        {**vars(report), "stored_rows": warehouse.table(specs[report.table_name]).row_count()}
-        for report in reports
-    ]
-
-
-def _load_summary(warehouse: Warehouse, reports: list[LoadReport]) -> DataFrame:
-    columns = "table_name string, input_rows bigint, rejected_rows bigint, stored_rows bigint"
-    return constant_rows(warehouse.spark, _accounted(warehouse, reports), columns)
+_FACTS_AND_PARENTS = (schema.DIM_PRODUCT, schema.DIM_CAMPAIGN, *schema.FACTS)
+_ROW_COUNTS = ("table_name", "input_rows", "rejected_rows", "stored_rows")
 
 
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five dimensions, and count each one's input, rejected and stored rows."""
     warehouse = new_warehouse(spark)
-    return _load_summary(warehouse, load.load_dimensions(warehouse, ArchivedFeeds(spark, data_dir)))
+    reports = load.load_dimensions(warehouse, ArchivedFeeds(spark, data_dir))
+    return load_summary(warehouse, reports).select(*_ROW_COUNTS)
 
 
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three facts, and count each one's input, rejected and stored rows."""
     warehouse = new_warehouse(spark)
-    tables = [*_PARENT_DIMENSIONS, *schema.FACTS]
-    reports = load.load_tables(warehouse, Archive(spark, data_dir), tables)
-    return _load_summary(warehouse, reports[len(_PARENT_DIMENSIONS) :])
+    reports = load.load_tables(warehouse, Archive(spark, data_dir), _FACTS_AND_PARENTS)
+    return load_summary(warehouse, reports[-len(schema.FACTS) :]).select(*_ROW_COUNTS)
 
 
 def resume_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,31 +45,23 @@ def resume_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with contextlib.suppress(CancelledError):
         cancelled = dataclasses.replace(warehouse, before_commit=cancel_line_items)
-        load.load_tables(cancelled, archive, [*_PARENT_DIMENSIONS, *schema.FACTS])
-    at_stop = {spec.name: warehouse.read(spec) for spec in schema.FACTS}
-    load.load_facts(warehouse, archive)
-
-    def describe(spec: schema.TableSpec) -> dict:
-        last_id = F.max(spec.serial or F.lit(None)).alias("last_id")
-        stored = warehouse.read(spec).agg(F.count("*").alias("stored_rows"), last_id).first()
-        seen = at_stop[spec.name].count()
-        return {"table_name": spec.name, "rows_at_stop": seen, **stored.asDict()}
+        load.load_tables(cancelled, archive, _FACTS_AND_PARENTS)
+    seen = [
+        F.when(F.col("table_name") == spec.name, warehouse.read(spec).count())
+        for spec in schema.FACTS
+    ]
+    rows_at_stop = F.coalesce(*seen).cast("bigint").alias("rows_at_stop")
 
-    columns = "table_name string, rows_at_stop bigint, stored_rows bigint, last_id bigint"
-    return constant_rows(spark, map_concurrently(spark, describe, schema.FACTS), columns)
+    resumed = load_summary(warehouse, load.load_facts(warehouse, archive))
+    return resumed.select("table_name", rows_at_stop, "stored_rows", "last_id")
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema from the raw files; count each table's rows, rejections and nulls."""
     warehouse = new_warehouse(spark)
     built = build.build(Archive(spark, data_dir).delivery(), new_staging(spark), warehouse)
-    nulls = summary.null_cells(warehouse)
-    entries = _accounted(warehouse, built.loaded)
-    return constant_rows(
-        spark,
-        [{**entry, "null_cells": nulls[entry["table_name"]]} for entry in entries],
-        "table_name string, stored_rows bigint, rejected_rows bigint, null_cells bigint",
-    )
+    summary = load_summary(warehouse, built.loaded)
+    return summary.select("table_name", "stored_rows", "rejected_rows", "null_cells")
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

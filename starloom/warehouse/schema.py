@@ -137,3 +137,4 @@ FACT_LINE_ITEMS = TableSpec(
 DIMENSIONS = (DIM_PRODUCT, DIM_CUSTOMER, DIM_MERCHANT, DIM_STAFF, DIM_CAMPAIGN)
 FACTS = (FACT_ORDERS, FACT_CAMPAIGN_TRANSACTIONS, FACT_LINE_ITEMS)
 TABLES = (*DIMENSIONS, *FACTS)
+TABLES_BY_NAME = {spec.name: spec for spec in TABLES}

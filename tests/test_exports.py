@@ -50,6 +50,13 @@ def test_publishing_upserts_by_exact_key(spark, database):
     assert bag(table.read()) == bag((first | second).items())
 
 
+def test_rows_that_a_repeated_task_writes_again_are_stored_once(spark, database):
+    table = DatabaseTable(spark, database, "orders", "id")
+    rows = frame(spark, "id string, note string", [("a", "x"), ("a ", None)])
+    table.publish(rows.union(rows).union(rows))
+    assert bag(table.read()) == bag(rows)
+
+
 def test_a_failed_publication_changes_nothing(spark, database):
     table = DatabaseTable(spark, database, "orders", "id")
     table.publish(frame(spark, "id string, delay int", [("a", 1)]))
