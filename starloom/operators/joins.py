@@ -74,7 +74,11 @@ def rows_per_key(keys: Sequence[str], **tables: DataFrame) -> DataFrame:
 
 
 def join_many_to_many(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], may_broadcast: bool = True
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    sizes: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Inner join, null matching null, for keys that may repeat on both sides.
 
@@ -83,17 +87,16 @@ def join_many_to_many(
     laid out as a grid: a left row is hashed to one band and copied across it, a right row to
     one stripe and copied down it, and every pair meets in exactly one tile.
 
+    Pass each key's `left_rows` and `right_rows` as `sizes` if cheaper tables can tell them.
     Turn `may_broadcast` off for exploded inputs, whose size Spark underestimates.
     """
-    grids = (
-        rows_per_key(keys, _left=left, _right=right)
-        .select(
-            *keys,
-            F.ceil(F.col("_left") / TILE_ROWS).alias("_bands"),
-            F.ceil(F.col("_right") / TILE_ROWS).alias("_stripes"),
-        )
-        .where(F.col("_bands") * F.col("_stripes") > 1)
-    )
+    if sizes is None:
+        sizes = rows_per_key(keys, left_rows=left, right_rows=right)
+    grids = sizes.select(
+        *keys,
+        F.ceil(F.col("left_rows") / TILE_ROWS).alias("_bands"),
+        F.ceil(F.col("right_rows") / TILE_ROWS).alias("_stripes"),
+    ).where(F.col("_bands") * F.col("_stripes") > 1)
     tiles = grids.agg(F.sum(F.col("_bands") * F.col("_stripes"))).first()[0]
     if not tiles:
         return join_null_safe(left, right if may_broadcast else right.hint("merge"), keys)

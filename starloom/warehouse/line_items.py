@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.cleaning import parse_count
 from starloom.operators.columns import SOURCE_ORDER
-from starloom.operators.joins import join_many_to_many, join_null_safe
+from starloom.operators.joins import join_many_to_many, join_null_safe, rows_per_key
 from starloom.operators.ordering import running_totals
 from starloom.operators.pairing import pair_within_key
 from starloom.operators.validation import cast_to_schema, flag, flag_orphans, is_accepted
@@ -84,6 +84,7 @@ def _load_joined_by_order(
             running_totals(products, reserved, SOURCE_ORDER),
             running_totals(prices, numbered, price_order, ["order_id"]),
             ["order_id"],
+            sizes=rows_per_key(["order_id"], left_rows=products, right_rows=prices),
         )
         serial = F.col("_last_id") - F.col("_good_prices") + F.col("_nth_price")
         return warehouse.append_numbered(FACT_LINE_ITEMS, pairs.withColumn(SERIAL, serial))
