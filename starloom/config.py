@@ -44,7 +44,17 @@ def _parse(
     feeds: Mapping[str, dict] | None = None, staging: dict | None = None, load: dict | None = None
 ) -> Config:
     changed = {name: _parse_feed(name, settings) for name, settings in (feeds or {}).items()}
-    return Config({**FEEDS, **changed}, StagingOptions(**staging or {}), LoadOptions(**load or {}))
+    config = Config(FEEDS | changed, StagingOptions(**staging or {}), LoadOptions(**load or {}))
+    for section in (config.staging, config.load, *changed.values()):
+        _check_switches(section)
+    return config
+
+
+def _check_switches(section: object) -> None:
+    """Refuse a switch such as "false" in quotes, which Python would take for true."""
+    for setting in dataclasses.fields(section):
+        if setting.type is bool and not isinstance(getattr(section, setting.name), bool):
+            raise TypeError(f"{setting.name} must be true or false")
 
 
 def _parse_feed(name: str, settings: dict) -> Feed:

@@ -30,13 +30,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @functools.cache
-def _session_folder(spark: SparkSession) -> str:
-    return Folder(spark, shared_folder(spark)).make_temporary("starloom")
+def _session_folder(spark: SparkSession, shared: str) -> str:
+    return Folder(spark, shared).make_temporary("starloom")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Return an unused path in the shared folder that lasts until the application ends."""
-    return f"{_session_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

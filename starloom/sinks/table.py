@@ -146,8 +146,9 @@ class Table:
             transaction.replace(rows)
 
     def compact(self) -> None:
-        """Rewrite the table as a single folder."""
-        if len(self._existing_commit().parts) > 1:
+        """Rewrite the table as a single folder whose files have just the table's columns."""
+        parts = self._existing_commit().parts
+        if len(parts) != 1 or _SPLIT in parts[0].folder:
             with self.transaction() as transaction:
                 transaction.fold()
 

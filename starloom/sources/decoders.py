@@ -164,13 +164,13 @@ class _Workbook:
         self._day_zero = datetime.datetime(*(1904, 1, 1) if counts_from_1904 else (1899, 12, 30))
 
     def rows(self) -> Iterator[list]:
-        """Yield the rows from the first one on, with omitted rows and cells filled in."""
-        previous = None
+        """Yield the rows, with omitted rows and cells filled in."""
+        previous = 0
         for _, row in ElementTree.iterparse(self._open_first_sheet()):
             if not row.tag.endswith("}row"):
                 continue
-            number = int(row.get("r", (previous or 0) + 1))
-            yield from [[]] * (number - previous - 1 if previous else 0)
+            number = int(row.get("r", previous + 1))
+            yield from [[]] * (number - previous - 1)
             previous, column, values = number, 0, {}
             for cell in row.iterfind("{*}c"):
                 column = self._column_number(cell.get("r", "")) or column + 1

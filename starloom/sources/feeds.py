@@ -10,7 +10,15 @@ from starloom.operators.columns import SOURCE_ORDER, require_columns
 
 
 class Reading(StrEnum):
-    """How a cell, which may be text or a number, becomes the value of a staged column."""
+    """How a cell, which may be text or a number, becomes the value of a staged column.
+
+    Attributes:
+        TEXT: Text as it is; a whole number without decimals or exponent.
+        NUMBER: A double, from a number or from decimal notation.
+        INTEGER: Like `NUMBER`, but null unless it is whole and fits an int.
+        DIGITS: Like `TEXT`, but text keeps only its ASCII digits.
+        COUNT: Those digits, or a whole number with its sign, as a bigint.
+    """
 
     TEXT = "text"
     NUMBER = "number"

@@ -58,7 +58,10 @@ def test_a_configuration_changes_only_what_it_names(config):
     assert settings.load.pair_lines and not settings.load.strict
 
 
-@pytest.mark.parametrize("text", ["[load]\nstrct = true", "[lod]", "[feeds.new]", "not toml"])
+@pytest.mark.parametrize(
+    "text",
+    ["[load]\nstrct = true", "[lod]", "[feeds.new]", "not toml", '[staging]\nallow_pickle = "no"'],
+)
 def test_a_mistaken_configuration_is_refused(config, text):
     config.write_text(text)
     with pytest.raises(ConfigurationError):
@@ -79,7 +82,8 @@ def test_build_resume_compact_and_publish(spark, run, config, sample_dir, tmp_pa
     assert not warehouse.read(FACT_ORDERS).dropna().isEmpty()
 
     assert run("load", staging, root, *options) == reports[-8:]
-    assert len(run("compact", root / FACT_LINE_ITEMS.name)[0]["folders"]) == 1
+    (folder,) = run("compact", root / FACT_LINE_ITEMS.name)[0]["folders"]
+    assert bag(spark.read.parquet(folder)) == bag(warehouse.read(FACT_LINE_ITEMS))
 
     run("run", staging, "monthly_revenue_rollup", "--output", tmp_path / "revenue")
     assert not spark.read.parquet(str(tmp_path / "revenue")).dropna().isEmpty()
