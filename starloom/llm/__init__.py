@@ -6,3 +6,13 @@ with the name of a result column is replaced by it. An empty table gives an empt
 
 Several operators read their input more than once, so store an input that is costly or random.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+from starloom import errors
+
+# This code travels with each task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)

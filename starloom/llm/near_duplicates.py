@@ -45,7 +45,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     loners = docs.join(in_groups, _digest() == F.col(name), "left_anti")
     keyed = docs.withColumn(name, F.struct("doc_id", _digest().alias("digest")))
     kept = keyed.join(keepers, name, "left_semi").dropDuplicates([name]).drop(name)
-    return loners.union(kept)
+    return loners.unionByName(kept)
 
 
 def _digest() -> Column:

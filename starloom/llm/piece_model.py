@@ -57,7 +57,6 @@ class PieceModel:
         return cls.parse(Path(path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_MODEL}").read_bytes())
 
     @classmethod
-    @functools.lru_cache(maxsize=2)
     def parse(cls, serialized: bytes) -> "PieceModel":
         """Read the bytes of a model file, and refuse a model whose ids would come out wrong."""
         model = _fields(serialized)
@@ -122,7 +121,8 @@ class PieceModel:
             ranks = {text: rank_of_cost[cost] for text, cost in costs.items()}
             costs = {text: _merges(text, ranks) for text in normal}
         columns = {"piece": list(normal), "id": pa.array(normal.values(), pa.int32())}
-        return pa.table({**columns, "cost": list(costs.values())}).drop_null()
+        cost_type = pa.list_(pa.int64()) if self.is_bpe else pa.float64()
+        return pa.table({**columns, "cost": pa.array(costs.values(), cost_type)}).drop_null()
 
 
 def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:

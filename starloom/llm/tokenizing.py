@@ -17,6 +17,7 @@ import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.llm.arrays import (
     binary_cells,
@@ -32,6 +33,7 @@ from starloom.llm.arrays import (
 from starloom.llm.columns import text_bytes
 from starloom.llm.lattice import segment_words
 from starloom.llm.piece_model import SPACE_MARK, PieceModel
+from starloom.operators.columns import exact_column
 
 BLOCK_BYTES = 16 << 20
 # Folding a lattice takes time quadratic in the word, so longer words go to the native encoder.
@@ -52,15 +54,17 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     U+2581, which SentencePiece reads as a space. Null text gives null ids, empty text no ids, and
     both round-trip. Each row is encoded by itself, whatever its id.
     """
-    docs = docs.drop("token_ids", "round_trips")
+    added = StructType.fromDDL("token_ids array<int>, round_trips boolean")
+    carried = docs.drop("text", *added.names).columns
+    # Sorting makes a repeated task pack the same blocks, and Arrow functions need plain names.
+    plainly_named = (exact_column(name).alias(f"c{at}") for at, name in enumerate(carried))
+    rows = docs.sortWithinPartitions("doc_id", "text").select(*plainly_named, "text")
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = min(MAX_TASKS, max(2 * cores, math.ceil(text_bytes(docs) / _TEXT_BYTES_PER_TASK)))
     codec = _Codec(model, tasks * _BUCKETS_PER_TASK)
 
-    # Sorting makes a repeated task pack the same blocks.
     blocks = (
-        docs.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(functools.partial(_pack_blocks, size=BLOCK_BYTES), "block long, rows binary")
+        rows.mapInArrow(functools.partial(_pack_blocks, size=BLOCK_BYTES), "block long, rows binary")
         .repartition(tasks, "block")
         .groupBy("block")
     )
@@ -75,12 +79,11 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
         lambda asked, known: codec.answer(asked, known),
         "block long, bucket long, ids binary, lengths binary",
     )
-    schema = docs.drop("text").withColumns(
-        {"token_ids": F.lit(None).cast("array<int>"), "round_trips": F.lit(None).cast("boolean")}
-    )
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, answered: codec.assemble(block, answered), schema.schema
+    encoded = blocks.cogroup(answers.groupBy("block")).applyInArrow(
+        lambda block, answered: codec.assemble(block, answered),
+        StructType([*rows.drop("text").schema, *added]),
     )
+    return encoded.toDF(*carried, *added.names)
 
 
 def decode(token_ids: Column, model: PieceModel) -> Column:
@@ -114,7 +117,8 @@ def _distinct_words(requests: pa.Table) -> pa.Table:
 class _Codec:
     """The steps around the lattice, with the little of the model that tasks need for them."""
 
-    def __init__(self, model: PieceModel, buckets: int = 1):
+    # The quotes keep the model's class out of what is sent to the tasks.
+    def __init__(self, model: "PieceModel", buckets: int = 1):
         self._buckets, self._adds_space = buckets, model.adds_space
         self._surfaces, self._unknown_id = pa.array(model.surfaces()), model.unknown_id()
         self._id_type = np.min_scalar_type(len(model.pieces))

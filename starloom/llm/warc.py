@@ -23,10 +23,8 @@ import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +35,7 @@ from starloom.llm.columns import broadcast_if_few, with_findings
 from starloom.llm.warc_records import MalformedRecordError, Record, page_record, read_records
 from starloom.runtime.scratch import materialize
 from starloom.runtime.storage import Folder, escape_glob
+from starloom.runtime.task_files import locate
 
 MIN_REVISIT_BYTES = 1000
 INDEX_SUFFIX = ".index.jsonl"
@@ -105,8 +104,7 @@ def write_archives(
 
 def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
     """List the `path` of each file in a folder, or of each that matches a glob."""
-    uri = F.replace(F.col("path"), F.lit("+"), F.lit("%2B"))
-    return spark.read.format("binaryFile").load(pattern).select(F.url_decode(uri).alias("path"))
+    return spark.read.format("binaryFile").load(pattern).select("path")
 
 
 def normalise_archives(archives: DataFrame, folder: str, level: int = 1) -> DataFrame:
@@ -159,17 +157,10 @@ def _unused_folder(spark: SparkSession, path: str) -> str:
     return folder.uri
 
 
-def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Find the file that Spark means by a path, whose special characters are not escaped."""
-    scheme, host, rest = re.fullmatch(r"(?:(\w+):(?://([^/]*))?)?(.*)", path, re.S).groups("")
-    scheme = {"": "file", "s3a": "s3"}.get(scheme, scheme)
-    return pyarrow.fs.FileSystem.from_uri(f"{scheme}://{host}{quote(rest)}")
-
-
 @contextmanager
 def _publishing(folder: str, name: str) -> Iterator[BinaryIO]:
     """Write under a hidden name, and give the file its real one once it is whole."""
-    files, root = _locate(folder)
+    files, root = locate(folder)
     files.create_dir(root)
     draft = f"{root}/.{uuid.uuid4().hex}.draft"
     with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
@@ -220,7 +211,7 @@ def _rewrite(path: str, folder: str, level: int) -> dict:
 
 
 def _inflate(path: str) -> Iterator[Record]:
-    files, inner_path = _locate(path)
+    files, inner_path = locate(path)
     with files.open_input_stream(inner_path, compression=None) as raw:
         stream = io.BufferedReader(raw, _BUFFER_BYTES)
         is_compressed = stream.peek(2).startswith(_GZIP_MAGIC)
@@ -239,7 +230,7 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ):
         nearby = list(group)
         start, stop = nearby[0]["offset"], nearby[-1]["offset"] + nearby[-1]["length"]
-        files, path = _locate(archive)
+        files, path = locate(archive)
         with files.open_input_file(path) as file:
             data = memoryview(file.read_at(stop - start, start))
         rows, size = [], 0
