@@ -79,7 +79,7 @@ def _group_texts(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     keepers = labels.join(texts, "digest").groupBy("component").agg(F.min(itself).alias("keeper"))
     has_copies = (F.col("copies") > 1) & (F.col("size") > 0)
     return (
-        texts.join(sets.drop("shared"), "digest")
+        texts.join(sets.select("digest", "size"), "digest")
         .join(lookup(labels, keepers, "component"), "digest", "left")
         .select(
             "digest",

@@ -2,7 +2,8 @@
 
 With tokens ordered from the rarest, two similar sets share a token within a short prefix of each.
 Sets with the same size and prefix form a *group*. Groups are paired on prefix tokens and filtered
-by size and position, and only the pairs that pass are expanded into members and verified.
+by size, position and bit sketch (Sandes, Teodoro and Melo, Information Systems 2020), and only the
+pairs that pass are expanded into members and verified.
 
 A family of a million near copies has half a trillion links, but a million of them connect it.
 So each pass lets only some *hubs* of a crowded token meet the rest, and later passes skip pairs
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from starloom.functions.literals import constant_rows
 from starloom.llm.columns import broadcast_if_few, uniform
 from starloom.llm.components import label_components
+from starloom.llm.shingles import SKETCH_LONGS
 from starloom.operators.joins import join_null_safe, lookup, union_all
 from starloom.runtime.scratch import materialize
 
@@ -38,7 +40,7 @@ def connect_similar(sets: DataFrame, threshold: Fraction) -> DataFrame:
         known = labels.select(F.col("node").alias("digest"), F.xxhash64("component").alias("family"))
         placed = members.join(known, "digest", "left")
         postings = materialize(_open_postings(groups, placed, hubs, threshold))
-        pairs = materialize(_expand(_group_pairs(postings, threshold), placed))
+        pairs = materialize(_expand(_group_pairs(postings, threshold), placed, threshold))
         found = _verify(pairs, sets, threshold)
         if found is None:
             # Nothing was connected, so small steps would save no later work.
@@ -61,6 +63,14 @@ def _suffices(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
     return overlap.cast("long") * threshold.denominator >= (sizes - overlap) * threshold.numerator
 
 
+def _sketches_allow(threshold: Fraction) -> Column:
+    """Rule out a link if `sketch` and `hub_sketch` differ in too many bits. Null allows any."""
+    ours, theirs = F.col("sketch"), F.col("hub_sketch")
+    unlike = sum(F.bit_count(ours.bits[n].bitwiseXOR(theirs.bits[n])) for n in range(SKETCH_LONGS))
+    most_shared = F.shiftright(ours["shared"] + theirs["shared"] - unlike, 1)
+    return F.coalesce(_suffices(most_shared, ours["size"] + theirs["size"], threshold), F.lit(True))
+
+
 def _collapse(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     """Give each set its group, and each group its prefix: tokens with the `rest` from them on."""
     scaled = F.col("size") * threshold.numerator - 1
@@ -69,10 +79,11 @@ def _collapse(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFram
         F.slice("shared", 1, (F.size("shared") - too_few).cast("int")),
         lambda token, index: F.struct(token.alias("token"), (F.size("shared") - index).alias("rest")),
     )
-    prefixed = sets.select("digest", "size", prefix.alias("prefix"))
+    sketch = F.struct("size", F.size("shared").alias("shared"), F.col("sketch").alias("bits"))
+    prefixed = sets.select("digest", "size", prefix.alias("prefix"), sketch.alias("sketch"))
     grouped = materialize(prefixed.withColumn("group", F.xxhash64("size", "prefix")))
-    members = grouped.select("digest", "group", uniform("digest").alias("lot"))
-    return members, grouped.drop("digest").distinct()
+    members = grouped.select("digest", "group", "sketch", uniform("digest").alias("lot"))
+    return members, grouped.drop("digest", "sketch").distinct()
 
 
 def _open_postings(
@@ -86,7 +97,9 @@ def _open_postings(
     Hubs are drawn by lot from whichever kind is rarer; `hub_share` is the share that is drawn.
     """
     cells = members.groupBy("group", "family").agg(
-        F.count("*").alias("members"), F.min("lot").alias("lot")
+        F.count("*").alias("members"),
+        F.min("lot").alias("lot"),
+        F.when(F.count("*") == 1, F.first("sketch")).alias("sketch"),
     )
     postings = cells.join(groups, "group").select(*cells.columns, "size", F.inline("prefix"))
     is_central = _suffices(F.col("rest"), 2 * F.col("size"), threshold)
@@ -108,8 +121,10 @@ def _open_postings(
     is_eligible = F.when(F.col("central") < F.col("outside"), is_central).otherwise(is_outside)
     hub_share = F.least(float(hubs) / F.least("central", "outside"), F.lit(1.0))
     is_hub = (is_eligible & (F.col("lot") < hub_share)).alias("is_hub")
+    # On a token with few sets, storing the sketches would cost more than their pairs.
+    sketch = F.when(F.col("total") > FIRST_HUBS, F.col("sketch")).alias("sketch")
     return lookup(postings, tokens, "token", how="inner").select(
-        "token", "group", "family", "size", "rest", hub_share.alias("hub_share"), is_hub
+        "token", "group", "family", "size", "rest", sketch, hub_share.alias("hub_share"), is_hub
     )
 
 
@@ -118,31 +133,31 @@ def _as_hub(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def _group_pairs(postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair each hub with the groups on its tokens whose size and position allow a link."""
-    hubs = _as_hub(postings.where("is_hub").drop("is_hub"), "group", "family", "size", "rest")
+    """Pair each hub with the groups on its tokens whose size, position and sketch allow a link."""
+    hubs = _as_hub(postings.where("is_hub"), "group", "family", "size", "rest", "sketch")
     are_apart = F.coalesce(F.col("family") != F.col("hub_family"), F.lit(True))
     may_link = _suffices(F.least("rest", "hub_rest"), F.col("size") + F.col("hub_size"), threshold)
     return (
         postings.drop("is_hub", "hub_share")
         .join(hubs, "token")
-        .where(are_apart & may_link)
+        .where(are_apart & may_link & _sketches_allow(threshold))
         .groupBy("hub_group", "hub_family", "group", "family")
         .agg(F.max("hub_share").alias("hub_share"))
     )
 
 
-def _expand(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
+def _expand(group_pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """Pair the drawn members of each hub group with all members of its partner groups."""
     drawn = join_null_safe(
         group_pairs,
-        _as_hub(members, "digest", "group", "family"),
+        _as_hub(members, "digest", "group", "family", "sketch"),
         ["hub_group", "hub_family"],
         where=F.col("lot") < F.col("hub_share"),
     )
     ends = "digest", "hub_digest"
     return (
         join_null_safe(members.drop("lot"), drawn, ["group", "family"])
-        .where("digest != hub_digest")
+        .where((F.col("digest") != F.col("hub_digest")) & _sketches_allow(threshold))
         .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .distinct()
     )
@@ -153,7 +168,7 @@ def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
     count = pairs.count()
     if not count:
         return None
-    first, second = (sets.toDF(end, f"size_{end}", f"shared_{end}") for end in "ab")
+    first, second = (sets.drop("sketch").toDF(end, f"size_{end}", f"shared_{end}") for end in "ab")
     first = first.join(broadcast_if_few(pairs, count), "a")
     second = second.join(broadcast_if_few(pairs.select("b"), count), "b", "left_semi")
     overlap = F.size(F.array_intersect("shared_a", "shared_b"))

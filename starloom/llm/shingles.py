@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from starloom.llm.arrays import flatten, hash_spans, list_cells, mix, offsets_of, ranges, text_blocks
 from starloom.llm.tally import Hashed, Recurring, tally
 
+SKETCH_LONGS = 8
+
 _BYTES_PER_WORD = 6
 # Hashing is fastest while its arrays stay in the processor's cache.
 _CACHED_BYTES = 256 << 10
@@ -23,13 +25,15 @@ def shingle_sets(texts: DataFrame, width: int, threshold: Fraction, total_bytes:
 
     Shared shingles are those that another text has too, rarest first by exact counts. The others
     can be in no intersection, so their number is all that is kept. The list is empty if it would
-    be less than `threshold` of the set, because such a text is similar to none.
+    be less than `threshold` of the set, because such a text is similar to none. Each listed shingle
+    flips one bit of the `sketch`, so two lists differ in at least as many shingles as their
+    sketches do in bits.
     """
     return tally(
         texts.select("digest", "text"),
         functools.partial(_extract, width=width),
         functools.partial(_report, threshold=threshold),
-        "digest binary, size long, shared array<long>",
+        "digest binary, size long, shared array<long>, sketch array<long>",
         total_bytes // _BYTES_PER_WORD,
     )
 
@@ -74,4 +78,8 @@ def _report(recurring: Recurring, threshold: Fraction) -> pa.Table:
     may_link = counts * threshold.denominator >= notes["size"].to_numpy() * threshold.numerator
     keys, totals, texts = (column[may_link[texts]] for column in (keys, totals, texts))
     rarest_first = keys[np.lexsort((keys, totals, texts))].view(np.int64)
-    return notes.append_column("shared", list_cells(rarest_first, offsets_of(counts * may_link)))
+    sketches = np.zeros((len(notes), SKETCH_LONGS), np.uint64)
+    np.bitwise_xor.at(sketches, (texts, (keys >> 6) % SKETCH_LONGS), np.uint64(1) << keys % 64)
+    sketch = list_cells(sketches[may_link].view(np.int64).ravel(), offsets_of(may_link * SKETCH_LONGS))
+    shared = list_cells(rarest_first, offsets_of(counts * may_link))
+    return notes.append_column("shared", shared).append_column("sketch", sketch)
