@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from starloom.functions.literals import array_literal
-from starloom.llm.columns import broadcast_if_few
+from starloom.llm.columns import bind, broadcast_if_few
 from starloom.llm.piece_model import MERGE_END_UNIT, PieceModel
 
 # Ends every list of merges, so that one more merge makes a list smaller, not greater.
@@ -36,42 +36,57 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .join(pieces, "piece", "left")
         .where(F.col("id").isNotNull() | (stop - start == 1))
     )
-    lattice = F.sort_array(F.collect_list(F.struct("stop", "start", "id", "cost")))
-    lattices = edges.groupBy(*words.columns).agg(lattice.alias("edges"))
-    return lattices.select(*words.columns, _cheapest_path(F.col("edges"), model).alias("ids"))
+    lattice = F.collect_list(F.struct("start", "stop", "id", "cost"))
+    ids = bind(lattice, lambda gathered: _cheapest_path(gathered, model))
+    return edges.groupBy(*words.columns).agg(ids.alias("ids"))
 
 
 def _cheapest_path(edges: Column, model: PieceModel) -> Column:
-    """Fold edges, ordered by where they stop, into the best path to each position in turn."""
+    """Find the best edge into each position in turn, then follow those back from the word's end."""
 
-    def relax(best: Column, edge: Column) -> Column:
-        before = best[edge["start"]]
-        ids = F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(_as_bytes(edge, model))
-        path = _path(_add_cost(before["cost"], edge, model), F.concat(before["ids"], ids))
-        winner = F.least(F.get(best, edge["stop"]), path)
-        return F.array_append(F.slice(best, 1, edge["stop"]), winner)
+    def advance(best: Column, stop: Column) -> Column:
+        def arrive_by(edge: Column) -> Column:
+            cost = _add_cost(best[edge["start"]]["cost"], edge, model)
+            return F.struct(cost.alias("cost"), edge["start"].alias("start"), edge["id"].alias("id"))
 
+        arrivals = F.transform(F.filter(edges, lambda edge: edge["stop"] == stop), arrive_by)
+        return _joined(best, F.array(F.array_min(arrivals)))
+
+    def trace_back(best: Column) -> Column:
+        def step(path: Column, stop: Column) -> Column:
+            id_ = best[stop]["id"]
+            ids = F.when(id_.isNotNull(), F.array(id_)).otherwise(_as_bytes(stop, model))
+            longer = _path(best[stop]["start"], _joined(ids, path["ids"]))
+            return F.when(path["start"] == stop, longer).otherwise(path)
+
+        at_end = _path(F.length("word"), F.array().cast("array<int>"))
+        return F.aggregate(F.reverse(stops), at_end, step)["ids"]
+
+    stops = F.sequence(F.lit(1), F.length("word"))
     nothing = F.array(F.lit(_NO_MORE_MERGES)) if model.is_bpe else F.lit(0.0)
-    cost_type = "array<long>" if model.is_bpe else "double"
-    initial = F.array(_path(nothing, F.array()))
-    initial = initial.cast(f"array<struct<cost: {cost_type}, ids: array<int>>>")
-    return F.aggregate(edges, initial, relax, lambda best: F.element_at(best, -1)["ids"])
+    origin = F.struct(nothing.alias("cost"), F.lit(0).alias("start"), F.lit(0).alias("id"))
+    return F.aggregate(stops, F.array(origin), advance, trace_back)
+
+
+def _path(start: Column, ids: Column) -> Column:
+    return F.struct(start.alias("start"), ids.alias("ids"))
 
 
-def _path(cost: Column, ids: Column) -> Column:
-    return F.struct(cost.alias("cost"), ids.alias("ids"))
+def _joined(first: Column, second: Column) -> Column:
+    """Join two arrays. Inside a higher-order function this is much faster than `concat`."""
+    return F.flatten(F.array(first, second))
 
 
 def _add_cost(cost: Column, edge: Column, model: PieceModel) -> Column:
     if not model.is_bpe:
         return cost + F.coalesce(edge["cost"], F.lit(model.unknown_cost()))
     merges = F.transform(edge["cost"], lambda merge: merge + edge["start"] * MERGE_END_UNIT)
-    return F.when(F.size(edge["cost"]) > 0, F.sort_array(F.concat(merges, cost))).otherwise(cost)
+    return F.when(F.size(edge["cost"]) > 0, F.sort_array(_joined(merges, cost))).otherwise(cost)
 
 
-def _as_bytes(edge: Column, model: PieceModel) -> Column:
-    """Spell the one character of an edge that has no piece with the pieces for its bytes."""
-    digits = F.hex(F.substring("word", edge["stop"], 1))
+def _as_bytes(position: Column, model: PieceModel) -> Column:
+    """Spell a character that has no piece with the pieces for its bytes."""
+    digits = F.hex(F.substring("word", position, 1))
     byte_ids = array_literal(model.byte_ids(), IntegerType())
     return F.transform(
         F.regexp_extract_all(digits, F.lit(".."), 0),
