@@ -9,6 +9,7 @@ import xxhash
 
 # Every row counts as this much more than its text, which bounds a block of empty texts too.
 _ROW_BYTES = 32
+_ZSTD_LEVEL = 5
 _LONGEST_VECTORISED_SPAN = 256
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 # The multipliers of the SplitMix64 finaliser.
@@ -66,7 +67,7 @@ def list_cells(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 def pack(table: pa.Table) -> bytes:
     """Compress a table into one cell."""
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", _ZSTD_LEVEL), use_threads=False)
     with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
         writer.write_table(table)
     return sink.getvalue().to_pybytes()
