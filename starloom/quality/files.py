@@ -9,8 +9,9 @@ from starloom.operators.joins import lookup
 from starloom.operators.ordering import running_totals
 from starloom.runtime.scratch import materialize
 from starloom.sources.blocks import block_columns, decode_files
-from starloom.sources.delivery import Delivery, feed_prefix
+from starloom.sources.delivery import Delivery, feed_prefix, format_of_file
 from starloom.sources.feeds import Feed
+from starloom.sources.large_files import digest_large_files
 
 
 def file_manifest(
@@ -82,14 +83,29 @@ def schema_drift(
     )
 
 
-def repeated_files(delivery: Delivery, feeds: Collection[Feed]) -> DataFrame:
-    """List each file whose bytes equal those of an earlier file of its feed, and name that one.
+def repeated_files(
+    delivery: Delivery, feeds: Collection[Feed], allow_pickle: bool = False
+) -> DataFrame:
+    """List each staged file that is a `copy_of` an earlier one of its feed, with its `row_count`.
 
-    Only digests are shuffled. Files so large that they are split among tasks are not compared.
+    Files that staging skips are left out. Only digests are shuffled, and of each set of copies
+    only one is decoded.
     """
-    digest = F.sha2("file_bytes", 256).alias("digest")
-    files = delivery.files().select(feed_prefix(feeds).alias("feed_prefix"), "file_path", digest)
-    files = materialize(files).dropna()
-    originals = files.groupBy("feed_prefix", "digest").agg(F.min("file_path").alias("copy_of"))
-    matched = lookup(files, originals, "feed_prefix", "digest")
-    return matched.where("file_path != copy_of").drop("digest")
+    files = delivery.files().where(feed_prefix(feeds).isNotNull() & format_of_file().isNotNull())
+    digests = files.select("file_path", F.sha2("file_bytes", 256).alias("digest"))
+    if "location" in files.columns:
+        digests = digests.union(digest_large_files(files.dropna(subset="location")))
+    content = F.struct(feed_prefix(feeds).alias("feed_prefix"), format_of_file(), "digest")
+    digests = materialize(digests).dropna().select("file_path", content.alias("content"))
+
+    groups = digests.groupBy("content").agg(
+        F.min("file_path").alias("file_path"), F.count("*").alias("copies")
+    )
+    originals = materialize(groups.where("copies > 1").drop("copies"))
+    staged = (
+        decode_files(files.join(originals, "file_path"), feeds, allow_pickle)
+        .where("first_row = 0 AND status = 'ok'")
+        .selectExpr("content", "file_path AS copy_of", "file_rows AS row_count")
+    )
+    copies = lookup(digests, staged, "content", how="inner").where("file_path != copy_of")
+    return copies.select("content.feed_prefix", "file_path", "copy_of", "row_count")

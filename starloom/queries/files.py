@@ -54,5 +54,5 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find files that are copies of another file of their feed, and whose rows thus count twice."""
-    return repeated_files(Archive(spark, data_dir).delivery(), FEEDS.values())
+    """Find staged files that are copies of another of their feed, so that rows count twice."""
+    return repeated_files(Archive(spark, data_dir).delivery(), FEEDS.values(), allow_pickle=True)

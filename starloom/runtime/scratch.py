@@ -39,11 +39,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and return them without their lineage."""
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

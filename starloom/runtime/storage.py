@@ -2,21 +2,17 @@
 
 import re
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+from starloom.errors import ConcurrentWriteError
+
 
 def escape_glob(path: str) -> str:
     """Protect the characters of a path that Spark's readers would take for wildcards."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def glob_of_uri(uri: str) -> str:
-    """Turn the URI that a file scan reports for a file into a path that reads just that file."""
-    return escape_glob(unquote(uri))
-
-
 class Folder:
     """A folder on a local disk, HDFS or an object store, reached with the session's settings."""
 
@@ -58,6 +54,11 @@ class Folder:
             stream.close()
         return not self.contains(name) and self._files.rename(draft, self._path(name))
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Move a file or folder to a relative name that is not taken."""
+        if self.contains(new_name) or not self._files.rename(self._path(name), self._path(new_name)):
+            raise ConcurrentWriteError(f"cannot move {name} to {new_name} in {self.uri}")
+
     def make_temporary(self, prefix: str) -> str:
         """Create a subfolder with a new name that is removed when the application ends."""
         path = self._path(f"{prefix}-{uuid.uuid4().hex}")

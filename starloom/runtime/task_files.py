@@ -29,6 +29,9 @@ class StoredFile(io.RawIOBase):
         files, inner_path = locate(path)
         self._file = files.open_input_file(inner_path)
 
+    def readable(self) -> bool:
+        return True
+
     def read(self, size: int | None = None) -> bytes:
         try:
             return self._file.read(size)

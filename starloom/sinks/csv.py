@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.columns import exact_column, feed_columns, normalize_nulls
-from starloom.sinks.table import Table
+from starloom.sinks.plain import PlainTable
 
 
-class CsvExport(Table):
-    """A table of UTF-8 CSV files with a header and doubled quotes; `folders` tells where."""
+class CsvExport(PlainTable):
+    """A folder that holds only the latest export: UTF-8 CSV with a header and doubled quotes."""
 
     file_format = "csv"
     # Spark's defaults would trim values, escape quotes with backslashes and split quoted lines.

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from starloom.errors import ConcurrentWriteError, MissingInputError
 from starloom.functions.literals import constant_rows
@@ -26,6 +26,7 @@ from starloom.operators.dedupe import last_per_key
 from starloom.operators.joins import union_all
 from starloom.operators.merging import upsert
 from starloom.operators.validation import REJECTION
+from starloom.runtime.metrics import with_totals
 from starloom.runtime.storage import Folder, escape_glob
 
 # Upserted batches wait beside a table's base and are merged on reading, so that a small batch
@@ -122,7 +123,7 @@ class Table:
 
     def folders(self) -> list[str]:
         """List the folders that hold the rows, for other tools. `compact` the table first."""
-        return [f"{self.path}/{part.folder}" for part in self._existing_commit().parts]
+        return [self._location(part) for part in self._existing_commit().parts]
 
     def unused_folders(self) -> list[str]:
         """List the folders of replaced and abandoned writes, for a retention policy to clear."""
@@ -154,20 +155,20 @@ class Table:
 
     def write_folder(self, rows: DataFrame) -> tuple[Part, Part]:
         """Write rows in one pass, without committing; return the stored and the rejected part."""
-        whole, writer = Part(f"data/{uuid.uuid4().hex}", 0), rows.write
-        if REJECTION in rows.columns:
-            writer = rows.withColumn(_SPLIT, F.isnotnull(REJECTION)).write.partitionBy(_SPLIT)
-        writer.options(**self.file_options).save(f"{self.path}/{whole.folder}", self.file_format)
-
-        # Counting Parquet rows reads only the files' footers.
-        written = self._scan([whole], StructType().add(_SPLIT, BooleanType()).jsonValue())
-        if REJECTION not in rows.columns:
-            return whole._replace(rows=written.count()), whole
-        counts = dict(written.groupBy(_SPLIT).count().collect())
-        return (
-            Part(f"{whole.folder}/{_SPLIT}=false", counts.get(False, 0)),
-            Part(f"{whole.folder}/{_SPLIT}=true", counts.get(True, 0)),
-        )
+        folder, is_split = f"data/{uuid.uuid4().hex}", REJECTION in rows.columns
+        is_rejected = F.isnotnull(REJECTION) if is_split else F.lit(False)
+        rows, totals = with_totals(rows, stored=~is_rejected, rejected=is_rejected)
+        writer = rows.write
+        if is_split:
+            writer = rows.withColumn(_SPLIT, is_rejected).write.partitionBy(_SPLIT)
+        writer.options(**self.file_options).save(f"{self.path}/{folder}", self.file_format)
+
+        counts = totals()
+        stored = Part(f"{folder}/{_SPLIT}=false" if is_split else folder, counts["stored"])
+        return stored, Part(f"{folder}/{_SPLIT}=true", counts["rejected"])
+
+    def _location(self, part: Part) -> str:
+        return f"{self.path}/{part.folder}"
 
     def _has_commit(self, number: int) -> bool:
         return self._folder.contains(_commit_name(number))
@@ -186,7 +187,7 @@ class Table:
         columns = StructType.fromJson(schema)
         if not parts:
             return constant_rows(self.spark, [], columns)
-        paths = [f"{escape_glob(self.path)}/{part.folder}" for part in parts]
+        paths = [escape_glob(self._location(part)) for part in parts]
         return self.spark.read.options(**self.file_options).load(paths, self.file_format, columns)
 
 
@@ -211,6 +212,12 @@ class Transaction:
         """Return the table's rejections as this transaction has them so far."""
         return self.table.rejected(self.commit)
 
+    def take_rejections(self) -> DataFrame:
+        """Empty the table's rejections and return them, as the one column `REJECTION`."""
+        taken = self.rejected().select(F.struct("*").alias(REJECTION))
+        self.commit.rejected_parts = []
+        return taken
+
     def appended_rows(self) -> int:
         """Count the rows of a table without a key, as this transaction has it so far."""
         return _rows_in(self.commit.parts)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import MissingInputError
 from starloom.runtime.storage import Folder, escape_glob
-from starloom.sinks.table import Table
-from starloom.sources.delivery import BOUNDED_BATCHES, FILE_SCHEMA, TableDelivery
+from starloom.sinks.plain import open_table
+from starloom.sources.delivery import FILE_SCHEMA, TableDelivery, stream_options
 from starloom.sources.feeds import FEEDS, Reading
 
 FILES_TABLE = "feed_files"
@@ -42,7 +42,7 @@ class Archive:
 
     def _open(self, name: str) -> DataFrame:
         if name in FEEDS and not self._folder.contains(f"{name}.parquet"):
-            return Table(self._spark, f"{self._folder.uri}/{FEEDS[name].staged_table}").read()
+            return open_table(self._spark, f"{self._folder.uri}/{FEEDS[name].staged_table}").read()
         return self._spark.read.parquet(f"{escape_glob(self._folder.uri)}/{self._file_name(name)}")
 
     def _file_name(self, name: str) -> str:
@@ -59,4 +59,4 @@ class Archive:
         # The file source takes a folder or a glob, and the braces make a single file a glob.
         glob = f"{escape_glob(self._folder.uri)}/{{{self._file_name(name)}}}"
         reader = self._spark.readStream.schema(declared_schema(name))
-        return reader.options(**options or BOUNDED_BATCHES).parquet(glob)
+        return reader.options(**stream_options(options)).parquet(glob)

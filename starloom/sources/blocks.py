@@ -14,21 +14,18 @@ looked at once per block and not once per row. Besides the file's own columns it
                  is written as text that loses nothing, and a missing cell has a null value
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import join_left_chain, lookup, union_all
+from starloom.operators.joins import union_all
 from starloom.runtime.concurrency import spread
-from starloom.runtime.scratch import materialize
 from starloom.sources import decoders
 from starloom.sources.delivery import format_of_file, matches
 from starloom.sources.feeds import Feed
-from starloom.sources.large_csv import split_csv
-from starloom.sources.large_parquet import split_parquet
+from starloom.sources.large_files import decode_large_files
 
 # The decoders travel with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(decoders)
@@ -53,7 +50,8 @@ def decode_files(
     files, split = files.withColumn("file_format", format_of_file()), []
     if "location" in files.columns:
         is_split = F.isnotnull("location") & kind.isNotNull()
-        split = list(_split_files(files.where(is_split).drop("file_bytes"), has_tabs))
+        large = files.where(is_split).drop("file_bytes").withColumn("has_tabs", has_tabs)
+        split = [decode_large_files(large)]
         files = files.where(~is_split).drop("location")
 
     content = F.col("file_bytes")
@@ -65,31 +63,6 @@ def decode_files(
     return union_all([whole, *split]).withColumn("status", status)
 
 
-def _split_files(files: DataFrame, has_tabs: Column) -> Iterator[DataFrame]:
-    """Read large files inside the JVM, as blocks of one row. Only their paths are collected."""
-    spark, groups = files.sparkSession, defaultdict(list)
-    for file_format, tabs, location in files.select("file_format", has_tabs, "location").collect():
-        groups[file_format, tabs].append(location)
-
-    for (file_format, tabs), locations in groups.items():
-        if file_format == "csv":
-            described, rows = split_csv(spark, locations, tabs)
-        else:
-            described, rows = split_parquet(spark, locations)
-        counts = rows.groupBy("location").agg(F.count("*").alias("file_rows"))
-        members = files.where((F.col("file_format") == file_format) & (has_tabs == tabs))
-        problem = F.coalesce("problem", F.when(F.isnull("headers"), "there is no header"))
-        file_rows = F.zeroifnull(F.when(problem.isNull(), F.col("file_rows")))
-        outcomes = join_left_chain(members, [described, counts], "location")
-        outcomes = materialize(outcomes.withColumns({"problem": problem, "file_rows": file_rows}))
-
-        rows = rows.withColumn("block_rows", F.lit(1))
-        readable = outcomes.where("file_rows > 0")
-        yield lookup(rows, readable, "location", how="inner").drop("location")
-        no_rows = {"first_row": F.lit(0), "block_rows": F.lit(0)}
-        yield outcomes.where("file_rows = 0").withColumns(no_rows).drop("location")
-
-
 def is_named(header: Column) -> Column:
     """False for an exported row index, whose header is empty or starts with `Unnamed`."""
     return (header != "") & ~header.startswith("Unnamed")

@@ -14,9 +14,6 @@ from starloom.sources.feeds import Feed
 
 logger = logging.getLogger(__name__)
 
-# Only the log is cut short; `FileContents.skipped` lists every file.
-MAX_WARNINGS = 20
-
 
 class FileContents(NamedTuple):
     """The cells of the usable files, and the other files with the reason for skipping them."""
@@ -28,12 +25,17 @@ class FileContents(NamedTuple):
 def read_format(
     delivery: Delivery, file_format: str, feeds: Iterable[Feed] = (), allow_pickle: bool = False
 ) -> FileContents:
-    """Read all of a delivery's files of one format, whatever their feed, decoding them once."""
+    """Read all of a delivery's files of one format, whatever their feed, decoding them once.
+
+    Every file that cannot be used is listed in the result and named in the log.
+    """
     files = delivery.files().where(format_of_file() == file_format)
     blocks = materialize(decode_files(files, feeds, allow_pickle))
     skipped = blocks.where("status != 'ok'").select("file_path", "status", "problem")
-    for file in skipped.take(MAX_WARNINGS):
-        logger.warning("Skipped the %s file %s: %s", file.status, file.file_path, file.problem)
+    if count := skipped.count():
+        logger.warning("Skipped %d %s files", count, file_format)
+        for file in skipped.toLocalIterator():
+            logger.warning("Skipped the %s file %s: %s", file.status, file.file_path, file.problem)
     return FileContents(read_cells(blocks), skipped)
 
 

@@ -7,13 +7,15 @@ it, and Spark expressions do the rest.
 import csv
 import datetime
 import decimal
+import functools
 import io
 import itertools
 import json
+import math
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from html.parser import HTMLParser
 from xml.etree import ElementTree
 
@@ -66,18 +68,39 @@ def _decode_csv(content: bytes) -> Decoded:
     return headers, _in_blocks(map(checked, records), len(headers))
 
 
-def _decode_parquet(content: bytes) -> Decoded:
-    file = pq.ParquetFile(pa.BufferReader(content))
-    batches = file.iter_batches(BLOCK_ROWS, use_threads=False)
+def _column_blocks(columns: Sequence[Sequence], rows: int) -> Iterator[Block]:
+    """Cut whole columns into blocks."""
+    for start in range(0, rows, BLOCK_ROWS):
+        stop = min(rows, start + BLOCK_ROWS)
+        yield stop - start, [column[start:stop] for column in columns]
+
+
+def decode_row_groups(source: io.IOBase | pa.NativeFile, groups: range | None = None) -> Decoded:
+    """Decode some row groups of a Parquet file, by default all."""
+    file = pq.ParquetFile(source)
+    batches = file.iter_batches(BLOCK_ROWS, groups, use_threads=False)
     return file.schema_arrow.names, ((batch.num_rows, batch.columns) for batch in batches)
 
 
+def _decode_parquet(content: bytes) -> Decoded:
+    return decode_row_groups(pa.BufferReader(content))
+
+
 def _decode_pickle(content: bytes) -> Decoded:
     frame = pd.read_pickle(io.BytesIO(content))
     if not isinstance(frame, pd.DataFrame):
         raise ValueError("the pickled object is not a data frame")
-    rows = (row[1:] for row in frame.itertuples(name=None))
-    return list(frame.columns), _in_blocks(rows, frame.shape[1])
+    columns = [
+        pa.array(column.to_numpy()) if _has_plain_type(column) else column.tolist()
+        for _, column in frame.items()
+    ]
+    return list(frame.columns), _column_blocks(columns, len(frame))
+
+
+def _has_plain_type(column: pd.Series) -> bool:
+    """True for flags, numbers and zoneless timestamps that numpy holds in up to eight bytes."""
+    kind = column.dtype
+    return isinstance(kind, np.dtype) and kind.kind in "biufM" and kind.itemsize <= 8
 
 
 def _first_of_each_name(members: list[tuple[str, object]]) -> dict:
@@ -94,23 +117,31 @@ def _decode_json(content: bytes) -> Decoded:
         raise ValueError("the document holds neither records nor columns")
     inner_names = list(dict.fromkeys(itertools.chain.from_iterable(members)))
     if isinstance(document, dict):
-        headers = list(document)
-        rows = ([column.get(label) for column in members] for label in inner_names)
-    else:
-        headers = inner_names
-        rows = ([record.get(header) for header in headers] for record in members)
-    return headers, _in_blocks(rows, len(headers))
+        columns = [list(map(column.get, inner_names)) for column in members]
+        return list(document), _column_blocks(columns, len(inner_names))
+    columns = [[record.get(header) for record in members] for header in inner_names]
+    return inner_names, _column_blocks(columns, len(members))
 
 
 class _FirstTable(HTMLParser):
-    """Gathers the text of each cell of a document's first table. End tags may be left out."""
+    """Gathers the cells of a document's first table. End tags may be left out.
+
+    A row maps column numbers to cells, and a cell is a list of pieces of text. One that spans
+    several rows or columns stands at every position that it covers.
+    """
+
+    # The HTML standard reads a wider span as this one.
+    _MAX_COLSPAN = 1000
+    _ROW_GROUPS = ("thead", "tbody", "tfoot")
 
     def __init__(self):
         super().__init__()
-        self.rows: list[list[str]] = []
+        self.rows: list[dict[int, list[str]]] = []
         self.found = False
         self._depth = 0
-        self._in_cell = False
+        self._cell: list[str] | None = None
+        self._column = 0
+        self._spanned_until: dict[int, float] = {}
 
     def handle_starttag(self, tag, attrs):
         if tag == "table" and (self._depth or not self.found):
@@ -118,23 +149,47 @@ class _FirstTable(HTMLParser):
             self._depth += 1
         elif tag == "br":
             self.handle_data(" ")
+        elif self._depth == 1 and tag in self._ROW_GROUPS:
+            self._spanned_until = {}
         elif self._depth == 1 and tag == "tr":
-            self.rows.append([])
-            self._in_cell = False
+            self._start_row()
         elif self._depth == 1 and tag in ("td", "th"):
-            self.rows = self.rows or [[]]
-            self.rows[-1].append("")
-            self._in_cell = True
+            self._start_cell(dict(attrs))
 
     def handle_endtag(self, tag):
         if self._depth == 1 and tag in ("td", "th", "tr", "table"):
-            self._in_cell = False
+            self._cell = None
+        elif self._depth == 1 and tag in self._ROW_GROUPS:
+            self._spanned_until = {}
         if self._depth and tag == "table":
             self._depth -= 1
 
     def handle_data(self, data):
-        if self._in_cell:
-            self.rows[-1][-1] += data
+        if self._cell is not None:
+            self._cell.append(data)
+
+    def _start_row(self) -> None:
+        spans = self._spanned_until.items()
+        self._spanned_until = {column: end for column, end in spans if end > len(self.rows)}
+        self.rows.append({column: self.rows[-1][column] for column in self._spanned_until})
+        self._cell, self._column = None, 0
+
+    def _start_cell(self, attributes: dict[str, str | None]) -> None:
+        if not self.rows:
+            self._start_row()
+        row, self._cell = self.rows[-1], []
+        while self._column in row:
+            self._column += 1
+        height = self._span(attributes.get("rowspan")) or math.inf
+        width = min(self._span(attributes.get("colspan")) or 1, self._MAX_COLSPAN)
+        for column in range(self._column, self._column + width):
+            if row.setdefault(column, self._cell) is self._cell and height > 1:
+                self._spanned_until[column] = len(self.rows) - 1 + height
+
+    @staticmethod
+    def _span(attribute: str | None) -> int:
+        number = attribute and re.match(r"\s*\+?([0-9]{1,18})", attribute)
+        return int(number[1]) if number else 1
 
 
 def _decode_html(content: bytes) -> Decoded:
@@ -144,7 +199,8 @@ def _decode_html(content: bytes) -> Decoded:
     if not table.found:
         raise ValueError("the document has no table")
     spaces = re.compile(r"\s+", re.ASCII)
-    rows = ([spaces.sub(" ", cell).strip(" ") for cell in row] for row in table.rows)
+    cells = ([row.get(at, ()) for at in range(max(row, default=-1) + 1)] for row in table.rows)
+    rows = ([spaces.sub(" ", "".join(cell)).strip(" ") for cell in row] for row in cells)
     headers = next(rows, [])
     return headers, _in_blocks(rows, len(headers))
 
@@ -254,22 +310,43 @@ def _as_cell(value: object) -> tuple[str | None, bool]:
 
 
 def _as_cells(column: Sequence) -> tuple[pa.Array, pa.Array]:
-    """Like `_as_cell` for a column. Text and most Arrow numbers need no look at each value."""
-    if isinstance(column, pa.Array):
-        is_number = pa.types.is_integer(column.type) or pa.types.is_float64(column.type)
-        if pa.types.is_float64(column.type):
-            # Adding zero removes the sign of a negative zero.
-            column = pc.if_else(pc.is_nan(column), None, pc.add(column, 0.0))
-        if is_number or pa.types.is_string(column.type):
-            text = column.cast(pa.string())
-            has_exponent = is_number and pc.any(pc.match_substring(text, "e")).as_py()
-            if not has_exponent:
-                return text, pa.repeat(is_number, len(column))
-        column = column.to_pylist()
-    if set(map(type, column)) <= {str, type(None)}:
-        return pa.array(column, pa.string()), pa.repeat(False, len(column))
-    values, is_number = zip(*map(_as_cell, column), strict=True)
-    return pa.array(values, pa.string()), pa.array(is_number)
+    """Like `_as_cell` for a column. Only mixed and rare types need a look at each value."""
+    typed = column if isinstance(column, pa.Array) else _as_arrow(column)
+    kind = pa.null() if typed is None else typed.type
+    if pa.types.is_string(kind) or pa.types.is_large_string(kind):
+        return typed.cast(pa.string()), pa.repeat(False, len(typed))
+    if pa.types.is_timestamp(kind) and kind.tz is None:
+        seconds = pc.floor_temporal(typed, unit="second").cast(pa.timestamp("s"))
+        return seconds.cast(pa.string()), pa.repeat(False, len(typed))
+    if pa.types.is_boolean(kind) or pa.types.is_integer(kind):
+        whole = typed.cast(pa.int8()) if pa.types.is_boolean(kind) else typed
+        return whole.cast(pa.string()), pa.repeat(True, len(typed))
+    if pa.types.is_floating(kind):
+        return _floats_as_text(typed.cast(pa.float64())), pa.repeat(True, len(typed))
+    cells = [_as_cell(value) for value in (column if typed is None else typed.to_pylist())]
+    return tuple(pa.array(cells, pa.struct({"value": pa.string(), "is_number": pa.bool_()})).flatten())
+
+
+def _as_arrow(values: Sequence) -> pa.Array | None:
+    """Convert values that are all text or all numbers; None if that would change any."""
+    kinds = set(map(type, values)) - {type(None)}
+    for allowed, kind in (({str}, pa.string()), ({int}, pa.int64()), ({int, float}, pa.float64())):
+        if kinds <= allowed:
+            try:
+                return pa.array(values, kind)
+            except (OverflowError, pa.ArrowInvalid):
+                break
+    return None
+
+
+def _floats_as_text(numbers: pa.Array) -> pa.Array:
+    # Adding zero removes the sign of a negative zero.
+    numbers = pc.if_else(pc.is_nan(numbers), None, pc.add(numbers, 0.0))
+    text = numbers.cast(pa.string())
+    # Arrow and `_as_cell` differ in when they write an exponent.
+    is_extreme = pc.match_substring_regex(text, r"e|^-?0\.0000").fill_null(False)
+    spelled = [_as_cell(number)[0] for number in numbers.filter(is_extreme).to_pylist()]
+    return pc.replace_with_mask(text, is_extreme, pa.array(spelled)) if spelled else text
 
 
 def _pack(columns: Sequence[Sequence], file_format: str) -> pa.ListArray:
@@ -282,15 +359,15 @@ def _pack(columns: Sequence[Sequence], file_format: str) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(columns)], pa.ListArray.from_arrays(offsets, cells))
 
 
-def _decode_file(file_format: str, content: bytes | None) -> Iterator[dict[str, pa.Array]]:
+def blocks_of(file_format: str, read: Callable[[], Decoded] | None) -> Iterator[dict[str, pa.Array]]:
     """Yield at least one block. A file is decoded to its end first, so a bad one gives no rows."""
     headers, blocks, problem = [], [], None
-    if content is not None:
+    if read is not None:
         try:
-            names, decoded = DECODERS[file_format](content)
+            names, decoded = read()
             blocks = [(size, _pack(columns, file_format)) for size, columns in decoded if size]
             headers = pa.array([_as_cell(name)[0] or "" for name in names], pa.string())
-        except MemoryError:
+        except (MemoryError, ConnectionError):
             raise
         except Exception as error:
             # Damaged bytes surface as almost any kind of exception, depending on the format.
@@ -314,5 +391,7 @@ def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = batch.drop_columns("file_bytes")
         for index, file_format in enumerate(batch["file_format"].to_pylist()):
             file = dict(zip(kept.column_names, kept.slice(index, 1).columns, strict=True))
-            for block in _decode_file(file_format, batch["file_bytes"][index].as_py()):
+            content = batch["file_bytes"][index].as_py()
+            read = None if content is None else functools.partial(DECODERS[file_format], content)
+            for block in blocks_of(file_format, read):
                 yield pa.record_batch({**file, **block})

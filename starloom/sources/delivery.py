@@ -1,7 +1,7 @@
 """A delivery is a set of raw export files, kept in a folder or as the rows of a table."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.errors import MissingInputError
 from starloom.functions.literals import constant_rows
-from starloom.runtime.scratch import materialize
-from starloom.runtime.storage import Folder, escape_glob, glob_of_uri
+from starloom.runtime.storage import Folder, escape_glob
 from starloom.sources.feeds import Feed
 
 FILE_SCHEMA = "file_path string, delivered_on date, file_bytes binary"
@@ -32,9 +31,22 @@ FORMAT_OF_EXTENSION = {
 # Files of these formats are shared among many tasks if they are larger than this.
 SPLITTABLE_FORMATS = ("csv", "parquet")
 SPLIT_ABOVE_BYTES = 128 * 2**20
+PIECE_BYTES = 16 * 2**20
+MAX_RECORD_BYTES = 128 * 2**20
 
-# Unless told otherwise, a stream works off a backlog in steps, so a failure repeats only one.
-BOUNDED_BATCHES = {"maxBytesPerTrigger": 256 * 2**30}
+MAX_BATCH_BYTES = 256 * 2**30
+
+
+def stream_options(given: Mapping[str, object]) -> dict[str, object]:
+    """Complete the options of a stream of files.
+
+    By default Spark would silently skip files a week older than the newest that it has seen, such
+    as late ones moved in with their time stamps. A backlog is worked off in bounded steps, so
+    that a failure repeats only one.
+    """
+    has_bound = any(name.lower().endswith("pertrigger") for name in given)
+    bound = {} if has_bound else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    return {"maxFileAge": "3650000d", **bound, **given}
 
 
 def format_of_file() -> Column:
@@ -72,73 +84,99 @@ class Delivery(Protocol):
         A file that is to be split among tasks has a `location` instead of its bytes.
         """
 
-    def arranged_for(self, feeds: Iterable[Feed]) -> "Delivery":
-        """Return the feeds' files in a form in which reading one feed skips the others' bytes."""
-
 
 class FolderDelivery:
     """Files under a folder, which is only ever read.
 
-    A file counts as delivered on the day it last changed. Spark's listing ignores files of no
-    bytes and those whose names start with a dot or an underscore.
+    A file counts as delivered on the day it last changed. Spark's listing ignores files whose
+    names start with a dot or an underscore.
+
+    Args:
+        split_above_bytes: Larger CSV and Parquet files are shared among tasks, which read them
+            through PyArrow. This changes no value.
+        piece_bytes: About how much of such a file one task decodes.
+        max_record_bytes: A CSV record that runs on for more than this beyond its piece, as after
+            a stray quote, makes the file unreadable instead of exhausting a task's memory.
     """
 
-    def __init__(self, spark: SparkSession, path: str, split_above_bytes: int = SPLIT_ABOVE_BYTES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        split_above_bytes: int = SPLIT_ABOVE_BYTES,
+        piece_bytes: int = PIECE_BYTES,
+        max_record_bytes: int = MAX_RECORD_BYTES,
+    ):
         folder = Folder(spark, path)
         if not folder.contains("."):
             raise MissingInputError(f"the source folder {path} does not exist")
         self._spark = spark
         self._root = folder.uri.rstrip("/") + "/"
         self._split_above_bytes = split_above_bytes
+        self._limits = {"piece_bytes": piece_bytes, "max_record_bytes": max_record_bytes}
 
     def files(self, pattern: str = "*") -> DataFrame:
         """Return the matching files."""
-        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
         try:
-            listed = reader.load(self._glob(pattern))
+            listed = self._scan(pattern)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return TableDelivery(constant_rows(self._spark, [], FILE_SCHEMA)).files()
-        files = self._as_files(listed, pattern)
 
         # The scan reads a file whole before any filter but one on its size can drop it. Large
         # files are therefore sorted out by name first, and only the unsplittable ones loaded.
-        is_large = F.col("size_bytes") > self._split_above_bytes
-        small, large = files.where(~is_large), files.where(is_large).drop("file_bytes")
-        formats = dict(large.select("location", format_of_file()).collect())
-        if not formats:
-            return small.drop("location")
-        whole = [path for path, name in formats.items() if name not in (*SPLITTABLE_FORMATS, None)]
-        if whole:
-            small = small.union(self._as_files(reader.load(list(map(glob_of_uri, whole))), pattern))
-        unread = large.where(format_of_file().isNull() | format_of_file().isin(*SPLITTABLE_FORMATS))
-        return small.drop("location").unionByName(unread, allowMissingColumns=True)
+        is_large = F.col("length") > self._split_above_bytes
+        scanned, large = listed.agg(F.count("*"), F.count_if(is_large)).first()
+        whole = listed.where(~is_large)
+        if scanned < len(listed._jdf.inputFiles()):
+            whole = whole.unionByName(_empty_files(listed), allowMissingColumns=True)
+        if not large:
+            return self._as_files(whole, pattern).drop("location")
+
+        suffixes = [key for key, name in FORMAT_OF_EXTENSION.items() if name not in SPLITTABLE_FORMATS]
+        unsplittable = self._scan(pattern, pathGlobFilter=f"*.{{{','.join(suffixes)}}}")
+        loaded = self._as_files(whole.unionByName(unsplittable.where(is_large)), pattern)
+        unread = self._as_files(listed.where(is_large), pattern).drop("file_bytes")
+        unread = unread.where(format_of_file().isNull() | format_of_file().isin(*SPLITTABLE_FORMATS))
+        return loaded.drop("location").unionByName(unread, allowMissingColumns=True)
 
     def arriving_files(self, pattern: str = "*", **options: object) -> DataFrame:
         """Return the matching files, each whole, as a stream with Spark's file source `options`."""
         reader = self._spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        reader = reader.options(recursiveFileLookup=True, **options or BOUNDED_BATCHES)
+        reader = reader.options(recursiveFileLookup=True, **stream_options(options))
         return self._as_files(reader.load(self._glob(pattern)), pattern).drop("location")
 
-    def arranged_for(self, feeds: Iterable[Feed]) -> "FolderDelivery":
-        """A folder needs no arranging: each feed opens only its own files."""
-        return self
+    def _scan(self, pattern: str, **options: str) -> DataFrame:
+        reader = self._spark.read.format("binaryFile").options(recursiveFileLookup=True, **options)
+        return reader.load(self._glob(pattern))
 
     def _glob(self, pattern: str) -> str:
         """A glob that finds at least the pattern's files, without listing other feeds' files."""
         return escape_glob(self._root + literal_prefix(pattern)) + "*"
 
     def _as_files(self, listed: DataFrame, pattern: str) -> DataFrame:
+        limits = (F.lit(size).cast("long").alias(name) for name, size in self._limits.items())
         return listed.select(
             F.substr("path", F.lit(len(self._root) + 1)).alias("file_path"),
             F.to_date("modificationTime").alias("delivered_on"),
             F.col("content").alias("file_bytes"),
             F.col("length").alias("size_bytes"),
-            F.col("_metadata.file_path").alias("location"),
+            F.struct("path", *limits).alias("location"),
         ).where(matches(pattern))
 
 
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """Give the files of no bytes, which Spark lists but leaves out of the scan."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    unescaped = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(unescaped, r"^(\w+):///", "$1:/").alias("path")
+    unscanned = DataFrame(listing.toDF(), spark).select(path).subtract(scan.select("path"))
+    return unscanned.withColumns({"length": F.lit(0), "content": F.lit(b"")})
+
+
 @dataclass(frozen=True)
 class TableDelivery:
     """Files held as rows with the columns of `FILE_SCHEMA`."""
@@ -150,14 +188,3 @@ class TableDelivery:
         size = F.length("file_bytes").cast("bigint").alias("size_bytes")
         matching = self.table.where(matches(pattern))
         return matching.select("file_path", "delivered_on", "file_bytes", size)
-
-    def arranged_for(self, feeds: Iterable[Feed]) -> "TableDelivery":
-        """Copy the files apart by feed in one scan, instead of scanning them all once per feed."""
-        patterns = [F.when(matches(pattern), pattern) for pattern in {f.pattern for f in feeds}]
-        tagged = self.table.withColumn("pattern", F.explode(F.array_compact(F.array(*patterns))))
-        return _PartitionedDelivery(materialize(tagged, partition_by="pattern"))
-
-
-class _PartitionedDelivery(TableDelivery):
-    def files(self, pattern: str = "*") -> DataFrame:
-        return TableDelivery(self.table.where(F.col("pattern") == pattern)).files()

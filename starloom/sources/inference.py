@@ -34,7 +34,7 @@ def _narrowest_type(value: Column, is_number: Column) -> Column:
     )
 
 
-def infer_types(blocks: DataFrame) -> dict[str, str]:
+def infer_types(blocks: DataFrame, max_columns: int = MAX_COLUMNS) -> dict[str, str]:
     """Map each named header, in order of first appearance, to a type that holds all its cells."""
     cells = block_columns(blocks).select("*", F.explode_outer("cells").alias("cell"))
     width = _narrowest_type(F.col("cell.value"), F.col("cell.is_number"))
@@ -46,21 +46,21 @@ def infer_types(blocks: DataFrame) -> dict[str, str]:
         )
         .fillna(WIDENING_TYPES.index("string"), "width")
         .orderBy("first_seen")
-        .take(MAX_COLUMNS + 1)
+        .take(max_columns + 1)
     )
-    if len(headers) > MAX_COLUMNS:
-        raise ConfigurationError(f"the files have over {MAX_COLUMNS} headers; declare the columns")
+    if len(headers) > max_columns:
+        raise ConfigurationError(f"the files have over {max_columns} headers; declare the columns")
     return {row.header: WIDENING_TYPES[row.width] for row in headers}
 
 
-def read_inferred_rows(blocks: DataFrame) -> DataFrame:
+def read_inferred_rows(blocks: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """Like `read_rows`, with every named column that any file has. Reads `blocks` twice.
 
     Spark ignores the case of column names, so a header that would clash gets underscores added.
     """
     taken = {*PROVENANCE, REJECTION}
     columns, typed = [], {}
-    for header, data_type in infer_types(blocks).items():
+    for header, data_type in infer_types(blocks, max_columns).items():
         name = header
         while name.lower() in taken:
             name += "_"

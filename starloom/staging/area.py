@@ -5,14 +5,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.errors import MissingInputError, SkippedFilesError
+from starloom.runtime.metrics import with_totals
 from starloom.runtime.scratch import materialize
-from starloom.sinks.table import Table
+from starloom.sinks.plain import PlainTable
 from starloom.sources.blocks import decode_files
 from starloom.sources.delivery import Delivery
 from starloom.sources.feeds import FEEDS, Feed
-from starloom.sources.inference import read_inferred_rows
+from starloom.sources.inference import MAX_COLUMNS, read_inferred_rows
 from starloom.sources.rows import read_rows
 
 logger = logging.getLogger(__name__)
@@ -27,11 +29,13 @@ class StagingOptions:
         allow_pickle: Read pickled files. They can run code, so allow only trusted sources.
         pair_within_order: Build the order product list by pairing lines inside each order,
             instead of by their position in the whole feeds.
+        max_inferred_columns: Fail if a feed without declared columns has more headers than this.
     """
 
     strict: bool = False
     allow_pickle: bool = False
     pair_within_order: bool = False
+    max_inferred_columns: int = MAX_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -47,16 +51,19 @@ class StagingReport:
 
 @dataclass(frozen=True)
 class StagingArea:
-    """The staged tables under `root`. Indexing it by a feed's name gives that feed's rows."""
+    """The staged tables under `root`. Indexing it by a feed's name gives that feed's rows.
+
+    Any Parquet reader finds a table's current rows at `<root>/<table name>`.
+    """
 
     spark: SparkSession
     root: str
     options: StagingOptions = field(default_factory=StagingOptions)
     feeds: Mapping[str, Feed] = field(default_factory=FEEDS.copy)
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str) -> PlainTable:
         """Return a staged table. Its rejections list the files that were skipped."""
-        return Table(self.spark, f"{self.root}/{name}")
+        return PlainTable(self.spark, f"{self.root}/{name}")
 
     def __getitem__(self, feed_name: str) -> DataFrame:
         return self.table(self.feeds[feed_name].staged_table).read()
@@ -66,19 +73,17 @@ class StagingArea:
 
         A feed that declares no columns gets all that its files have, with inferred types.
         """
-        files = delivery.files(feed.pattern)
-        file_count = files.count()
-        if file_count == 0:
-            raise MissingInputError(f"the feed {feed.name} has no file matching {feed.pattern}")
-
-        blocks = decode_files(files, [feed], self.options.allow_pickle)
+        blocks = decode_files(delivery.files(feed.pattern), [feed], self.options.allow_pickle)
+        blocks, totals = with_totals(blocks, files=F.col("first_row") == 0)
         if feed.columns:
             rows = read_rows(blocks, feed.columns)
         else:
-            rows = read_inferred_rows(materialize(blocks))
+            rows = read_inferred_rows(materialize(blocks), self.options.max_inferred_columns)
         with self.table(feed.staged_table).transaction() as transaction:
             transaction.replace(rows)
-            skipped = transaction.rejected_rows
+            file_count, skipped = totals()["files"], transaction.rejected_rows
+            if file_count == 0:
+                raise MissingInputError(f"the feed {feed.name} has no file matching {feed.pattern}")
             if skipped and self.options.strict:
                 first = transaction.rejected().orderBy("file_path").first()
                 raise SkippedFilesError(

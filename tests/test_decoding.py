@@ -1,19 +1,24 @@
 """Corners of the six file formats. The damaged files are made up for the tests."""
 
 import datetime
+import io
 import math
 import pickle
 import random
 from decimal import Decimal
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from starloom.sources import large_csv
+from starloom.quality.files import repeated_files
 from starloom.sources.archive import Archive
-from starloom.sources.blocks import decode_files
+from starloom.sources.blocks import block_columns, decode_files
 from starloom.sources.cells import read_cells, read_format
-from starloom.sources.decoders import BLOCK_ROWS
+from starloom.sources.decoders import BLOCK_ROWS, blocks_of
 from starloom.sources.delivery import FolderDelivery
 from starloom.sources.feeds import FEEDS
 from tests.support.exports import (
@@ -24,7 +29,7 @@ from tests.support.exports import (
     workbook,
     write_files,
 )
-from tests.support.frames import bag, final_plan, settings
+from tests.support.frames import bag, final_plan
 
 
 def decode(spark, name, content):
@@ -61,6 +66,25 @@ def test_html_takes_the_first_table_and_tidies_its_text(spark):
     assert decode(spark, "x.html", content.encode()) == (expected, ("ok", 2))
 
 
+def test_a_spanning_html_cell_stands_wherever_it_covers(spark):
+    content = b"""<table><thead><tr><th rowspan=9>a<th>b<th>c</thead>
+        <tr><td rowspan="3">A<td colspan=x>1<td rowspan=0>end
+        <tr><td>2<tr><tr><td colspan=2 rowspan=2>wide<tr><tbody><tr><td>new</table>"""
+    rows = [("A", "1", "end"), ("A", "2", "end"), ("A", None, "end")]
+    rows += [("wide", "wide", "end")] * 2 + [("new", None, None)]
+    cells = {(at, h): text for at, row in enumerate(rows) for h, text in zip("abc", row) if text}
+    assert decode(spark, "x.html", content) == (cells, ("ok", 6))
+
+
+@given(st.lists(st.floats(), min_size=1) | st.lists(st.integers() | st.none(), min_size=1))
+def test_a_number_is_spelled_the_same_whatever_shares_its_column(numbers):
+    def spelled(column):
+        (block,) = blocks_of("json", lambda: (["a"], [(len(column), [column])]))
+        return [cell["value"] for cell in block["cells"][0][0].as_py()]
+
+    assert spelled(numbers) == spelled([*numbers, 0.5])[:-1] == spelled([*numbers, "text"])[:-1]
+
+
 def test_both_json_layouts_give_the_same_cells(spark):
     records = b'[{"a": "007", "a": "again"}, {"a": null, "b": 1.5}, {"b": "NA"}]'
     columns = b'{"a": {"9": "007", "10": null}, "b": {"1": "NA", "10": 1.5}, "a": {"9": "again"}}'
@@ -154,8 +178,41 @@ def test_a_pickle_is_not_loaded_unless_allowed(spark, tmp_path):
 def awkward_csv(seed):
     chance = random.Random(seed)
     texts = ["plain", "", "NA", "a,b", '"', '"\n', '\n"', "\n\n", 'x\n"y",\nz', ',"\n,', "é\t😀"]
+    texts += ["a\r\nb", "lone\rreturn", "\r\n"]
     rows = [chance.choices(texts, k=chance.randint(2, 3)) for _ in range(400)]
-    return as_csv(["a", "b\nb", "c"], rows).replace(b"plain", b'12" pan').replace(b"\r\n", b"\n\n")
+    records = (as_csv(row, [])[:-2] for row in [["a", "b\r\nb", "c"], *rows])
+    content = b"".join(record + chance.choice([b"\r\n", b"\n\n", b"\r"]) for record in records)
+    return content.replace(b"plain", b'12" pan')
+
+
+def awkward_parquet(damaged=False):
+    moments = pa.array(range(10**18, 10**18 + 400), pa.timestamp("ns"))
+    columns = {
+        "decimal": [Decimal(n) / Decimal("4.00") * Decimal("1.00") for n in range(400)],
+        "float32": pa.array([19.99] * 400, pa.float32()),
+        "nanoseconds": moments,
+        "zoned": moments.cast(pa.timestamp("ns", "Asia/Tokyo")),
+    }
+    sink = io.BytesIO()
+    pq.write_table(pa.table(columns), sink, row_group_size=50)
+    if damaged:
+        sink.seek(pq.read_metadata(sink).row_group(6).column(0).data_page_offset)
+        sink.write(b"\xff" * 20)
+    return sink.getvalue()
+
+
+def outcomes_and_cells(delivery):
+    blocks = decode_files(delivery.files(), FEEDS.values())
+    outcomes = blocks.where("first_row = 0").select("file_path", "status", "file_rows")
+    columns = block_columns(blocks).selectExpr("*", "posexplode(cells) AS (offset, cell)")
+    cells = columns.selectExpr("file_path", "first_row + offset", "header", "cell.*")
+    return bag(outcomes), bag(cells.dropna())
+
+
+def test_a_csv_file_can_be_cut_at_any_byte(spark, tmp_path):
+    files = {"x.csv": '\ufeff\n"a",b\r\n"""\r\n",é""\r"",",\n"'.encode()}
+    split = FolderDelivery(spark, write_files(tmp_path, files), split_above_bytes=0, piece_bytes=1)
+    assert outcomes_and_cells(split) == outcomes_and_cells(table_delivery(spark, files))
 
 
 def test_files_split_among_tasks_read_like_whole_ones(spark, tmp_path):
@@ -175,25 +232,39 @@ def test_files_split_among_tasks_read_like_whole_ones(spark, tmp_path):
         "plain/typed 1+.parquet": as_parquet(["a", "b.b", "c", "d", "e"], numbers),
         "plain/swapped.parquet": as_parquet(["b.b", "a", "Unnamed: 0", "e", "d"], numbers),
         "plain/cut.parquet": as_parquet("abcde", numbers)[:-9],
+        "plain/awkward.parquet": awkward_parquet(),
+        "plain/damaged_page.parquet": awkward_parquet(damaged=True),
+        "plain/no bytes+%20é.csv": b"",
         "plain/whole.json": b'[{"a": 1}]',
         "plain/notes.txt": b"Nothing to read.",
     }
     folder = write_files(tmp_path, files)
+    split = outcomes_and_cells(FolderDelivery(spark, folder, split_above_bytes=0, piece_bytes=4000))
+    assert ("plain/damaged_page.parquet", "unreadable", 0) in split[0]
+    assert ("plain/awkward.parquet", 12, "decimal", "3", True) in split[1]
+    assert split == outcomes_and_cells(FolderDelivery(spark, folder))
+    assert split == outcomes_and_cells(table_delivery(spark, files))
+
+
+@pytest.mark.parametrize("split_above_bytes", [0, 10**6])
+def test_only_staged_copies_count_as_repeated_at_any_size(spark, tmp_path, split_above_bytes):
+    rows, stem = b"a\n" + b"row\n" * 300, "business/product_list"
+    files = {f"{stem}{name}": rows for name in ("1.csv", "2.csv", "0.bak", "3.CSV", "4.json", "5.json")}
+    folder = write_files(tmp_path, files | {f"{stem}6.csv": rows[:-1] + b"!"})
+    found = repeated_files(FolderDelivery(spark, folder, split_above_bytes, 500), FEEDS.values())
+    assert bag(found) == bag([(stem, f"{stem}2.csv", f"{stem}1.csv", 300)])
 
-    def read(delivery):
-        blocks = decode_files(delivery.files(), FEEDS.values())
-        outcomes = blocks.where("first_row = 0").select("file_path", "status", "file_rows")
-        return bag(outcomes), bag(read_cells(blocks))
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        split = read(FolderDelivery(spark, folder, split_above_bytes=0))
-    assert split == read(FolderDelivery(spark, folder)) == read(table_delivery(spark, files))
+def test_every_unreadable_file_is_reported(spark, caplog):
+    damaged = {f"{number}.json": b"[{" for number in range(25)}
+    assert read_format(table_delivery(spark, damaged), "json").skipped.count() == 25
+    assert all(f"unreadable file {name}" in caplog.text for name in damaged)
 
 
-def test_a_runaway_record_makes_a_split_file_unreadable(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(large_csv, "MAX_RECORD_BYTES", 1000)
+def test_a_runaway_record_makes_a_split_file_unreadable(spark, tmp_path):
     folder = write_files(tmp_path, {"x.csv": b'a\n"stray\n' + b"row\n" * 500 + b'12"\n'})
-    blocks = decode_files(FolderDelivery(spark, folder, split_above_bytes=0).files())
+    limits = {"split_above_bytes": 0, "piece_bytes": 500, "max_record_bytes": 1000}
+    blocks = decode_files(FolderDelivery(spark, folder, **limits).files())
     assert bag(blocks.select("status", "file_rows")) == bag([("unreadable", 0)])
 
 

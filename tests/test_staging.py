@@ -3,6 +3,7 @@
 import dataclasses
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from starloom.errors import MissingInputError, SkippedFilesError
@@ -93,12 +94,21 @@ def test_skipped_files_are_reported_or_fail_a_strict_run(staging, deliver):
     assert table.last_commit() == before
 
 
+def test_a_file_of_no_bytes_is_unreadable_and_fails_a_strict_run(staging, deliver):
+    delivery = deliver({f"{STEM}2.parquet": b""})
+    assert staging.stage(PRICES, delivery).files_skipped == 1
+    assert pq.read_table(f"{staging.root}/{PRICES.staged_table}", columns=HEADERS).num_rows == 0
+    with pytest.raises(SkippedFilesError, match="2.parquet is unreadable"):
+        dataclasses.replace(staging, options=StagingOptions(strict=True)).stage(PRICES, delivery)
+
+
 def test_staging_again_replaces_the_table_and_leaves_the_files(staging, deliver, tmp_path):
     name, content = "marketing/campaign_data.csv", b"campaign_id\tdiscount\nC1\t5%\n"
     delivery = deliver({name: content})
     for _ in range(2):
         staging.stage(FEEDS["campaign_data"], delivery)
     assert bag(staging["campaign_data"].select("campaign_id", "discount")) == bag([("C1", "5%")])
+    assert pq.read_table(f"{staging.root}/campaign_data")["campaign_id"].to_pylist() == ["C1"]
     assert Path(tmp_path, "source", name).read_bytes() == content
 
 
