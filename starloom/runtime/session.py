@@ -4,6 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Streams keep a row per key for ever, which does not fit the default store's heap.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # None of these changes a result; every job also runs on a session that the caller built.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,11 +27,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Write accepted and rejected rows side by side instead of sorting them apart.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Streams keep a row per key for ever, which does not fit the default store's heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_STORE_SETTINGS,
     # Recording a Python call site for every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

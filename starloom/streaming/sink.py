@@ -1,10 +1,13 @@
 """Write a stream to a table so that every micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.runtime.session import STATE_STORE_SETTINGS
 from starloom.sinks.table import Table, Transaction
 
 BatchWriter = Callable[[Transaction, DataFrame], None]
@@ -14,6 +17,7 @@ Trigger = Mapping[str, object]
 # Process what has arrived and stop; a later start resumes from there.
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 _RECEIPT = "stream"
+_STARTING = threading.Lock()
 
 
 def commit_once(table: Table, batch: DataFrame, batch_id: int, write: BatchWriter) -> bool:
@@ -34,13 +38,28 @@ def start_batches(
     stream: DataFrame, table: Table, handle: Callable[[DataFrame, int], None], trigger: Trigger
 ) -> StreamingQuery:
     """Start a stream whose progress and state are kept beside the table that it feeds."""
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.path}/stream")
-        .foreachBatch(handle)
-        .trigger(**trigger)
-        .start()
-    )
+    with _state_on_disk(stream.sparkSession):
+        return (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{table.path}/stream")
+            .foreachBatch(handle)
+            .trigger(**trigger)
+            .start()
+        )
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Select RocksDB, unless the caller chose a store, while a stream copies the settings."""
+    with _STARTING:
+        unset = [name for name in STATE_STORE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_STORE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def write_stream(

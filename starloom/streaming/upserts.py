@@ -1,7 +1,7 @@
 """Streams that keep one row per key current.
 
 The last row is the last in source order, not the last to arrive, and no row is too late. There
-is thus no watermark, and state grows with the number of keys: use the RocksDB state store.
+is thus no watermark, and state grows with the number of keys, so it is kept in RocksDB.
 """
 
 from pyspark.sql import DataFrame
