@@ -4,7 +4,6 @@ import csv
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
@@ -29,7 +28,7 @@ def test_a_csv_export_survives_other_readers_and_replaces_the_last(spark, tmp_pa
 
     assert Counter(map(tuple, export.read().collect())) == Counter([*rows, (None, None)])
     names = []
-    for file in Path(export.folders()[0].removeprefix("file:")).glob("*.csv"):
+    for file in tmp_path.rglob("*.csv"):
         with file.open(encoding="utf-8", newline="") as lines:
             names += [record["name"] for record in csv.DictReader(lines)]
     assert sorted(names) == sorted([*AWKWARD_TEXTS, ""])
@@ -44,12 +43,27 @@ def test_publishing_upserts_by_exact_key(spark, database):
     table, schema = DatabaseTable(spark, database, "orders", "id"), "id string, note string"
     first = {f"order-{number}": "old" for number in range(100)} | {"a": "old", "a ": "old"}
     second = dict.fromkeys(AWKWARD_TEXTS, " é ") | {"a": None, "A": "", "": "it's"}
-    for rows in (first, second, second):
-        table.publish(frame(spark, schema, rows.items()))
+    sent = [table.publish(frame(spark, schema, rows.items())) for rows in (first, second, second)]
+    assert sent == [len(first), len(second), 0]
     assert table.read().rdd.getNumPartitions() > 1
     assert bag(table.read()) == bag((first | second).items())
 
 
+def test_the_database_enforces_exact_keys_and_parents_are_updated_in_place(spark, database):
+    orders = DatabaseTable(spark, database, "orders", "id")
+    lines = DatabaseTable(spark, database, "lines", "line", parents={"id": "orders"})
+    orders.publish(frame(spark, "id string, note string", [("a", "old"), ("a ", "old")]))
+    lines.publish(frame(spark, "line bigint, id string", [(1, "a"), (2, "a "), (3, None)]))
+
+    assert orders.publish(frame(spark, "id string, note string", [("a", "new" * 20_000)])) == 1
+    assert bag(orders.read()) == bag([("a", "new" * 20_000), ("a ", "old")])
+    assert orders.declared_keys() == ({"id"}, {})
+    assert lines.declared_keys() == ({"line"}, {"id": "orders"})
+    with pytest.raises(Exception, match="foreign key"):
+        lines.publish(frame(spark, "line bigint, id string", [(4, "a"), (5, "a  ")]))
+    assert lines.read().count() == 3
+
+
 def test_rows_that_a_repeated_task_writes_again_are_stored_once(spark, database):
     table = DatabaseTable(spark, database, "orders", "id")
     rows = frame(spark, "id string, note string", [("a", "x"), ("a ", None)])
