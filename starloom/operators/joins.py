@@ -4,10 +4,13 @@ import functools
 import math
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.runtime.metrics import with_totals
+from starloom.runtime.scratch import materialize
 from starloom.runtime.session import shuffle_partitions
 
 # A many-to-many key is cut into tiles of about TILE_ROWS by TILE_ROWS pairs.
@@ -46,16 +49,16 @@ def lookup(
     return join_null_safe(rows, table.dropna(subset=list(keys)), keys, how, where)
 
 
-def join_left_chain(base: DataFrame, others: Sequence[DataFrame], key: str) -> DataFrame:
+def join_left_chain(base: DataFrame, others: Sequence[DataFrame], *keys: str) -> DataFrame:
     """Left-join tables that each have one row per key, sharing one partitioning among them.
 
     Where names clash, the earliest table keeps the plain name and the column of the n-th other
     table gets the suffix `_n`.
     """
     for number, other in enumerate(others, 1):
-        clashes = [name for name in other.columns if name != key and name in base.columns]
+        clashes = [name for name in other.columns if name not in keys and name in base.columns]
         renamed = other.withColumnsRenamed({name: f"{name}_{number}" for name in clashes})
-        base = base.join(renamed, key, "left")
+        base = base.join(renamed, list(keys), "left")
     return base
 
 
@@ -82,45 +85,74 @@ def join_many_to_many(
 ) -> DataFrame:
     """Inner join, null matching null, for keys that may repeat on both sides.
 
-    A key's output is the product of its row counts, so a small input can hold most of the
-    work, and adaptive execution, which measures inputs, misses it. Crowded keys are therefore
-    laid out as a grid: a left row is hashed to one band and copied across it, a right row to
-    one stripe and copied down it, and every pair meets in exactly one tile.
-
-    Pass each key's `left_rows` and `right_rows` as `sizes` if cheaper tables can tell them.
-    Turn `may_broadcast` off for exploded inputs, whose size Spark underestimates.
+    Crowded keys are joined by `Tiling`, and all others plainly. Pass each key's `left_rows` and
+    `right_rows` as `sizes` if cheaper tables can tell them. Turn `may_broadcast` off for exploded
+    inputs, whose size Spark underestimates.
     """
     if sizes is None:
         sizes = rows_per_key(keys, left_rows=left, right_rows=right)
-    grids = sizes.select(
-        *keys,
-        F.ceil(F.col("left_rows") / TILE_ROWS).alias("_bands"),
-        F.ceil(F.col("right_rows") / TILE_ROWS).alias("_stripes"),
-    ).where(F.col("_bands") * F.col("_stripes") > 1)
-    tiles = grids.agg(F.sum(F.col("_bands") * F.col("_stripes"))).first()[0]
-    if not tiles:
-        return join_null_safe(left, right if may_broadcast else right.hint("merge"), keys)
-
-    usual_tasks = shuffle_partitions(left.sparkSession)
-    tasks = max(usual_tasks, min(MAX_TASKS, math.ceil(tiles / TILES_PER_TASK)))
-    left_tiles = _copy_to_tiles(left, grids, keys, hashed_to="_bands", copied_to="_stripes")
-    right_tiles = _copy_to_tiles(right, grids, keys, hashed_to="_stripes", copied_to="_bands")
-    return (
-        left_tiles.repartition(tasks, "_tile")
-        .join(right_tiles.drop(*keys).repartition(tasks, "_tile").hint("merge"), "_tile")
-        .drop("_tile")
-    )
-
+    tiled = []
+    if tiling := Tiling.plan(sizes, keys):
+        tiled = [tiling.join(tiling.crowded(left), tiling.crowded(right))]
+        left, right = tiling.uncrowded(left), tiling.uncrowded(right)
+    plain = join_null_safe(left, right if may_broadcast else right.hint("merge"), keys)
+    return union_all([plain, *tiled])
+
+
+@dataclass(frozen=True)
+class Tiling:
+    """The crowded keys of a many-to-many join, each laid out as a grid of tiles.
+
+    A key's output is the product of its row counts, so a small input can hold most of the work,
+    and adaptive execution, which measures inputs, misses it. Here a left row is hashed to one band
+    and copied across it, a right row to one stripe and copied down it, and every pair meets in
+    exactly one tile.
+    """
 
-def _copy_to_tiles(
-    rows: DataFrame, grids: DataFrame, keys: Sequence[str], hashed_to: str, copied_to: str
-) -> DataFrame:
-    sized = join_null_safe(rows, grids, keys, "left").fillna(1, ["_bands", "_stripes"])
-    copies = (
-        sized.withColumn(hashed_to, F.pmod(F.xxhash64(*rows.columns), F.col(hashed_to)))
-        .withColumn(copied_to, F.explode(F.sequence(F.lit(0), F.col(copied_to) - 1)))
-        .select(*rows.columns, F.struct(*keys, "_bands", "_stripes").alias("_tile"))
-    )
-    # If the sides' tiles differed even in nullability, the join would cast and shuffle them anew.
-    tile_type = copies.schema["_tile"].dataType.toNullable()
-    return copies.withColumn("_tile", F.col("_tile").cast(tile_type))
+    keys: Sequence[str]
+    grids: DataFrame
+    tiles: int
+
+    @classmethod
+    def plan(cls, sizes: DataFrame, keys: Sequence[str]) -> "Tiling | None":
+        """Lay out the keys whose `left_rows` or `right_rows` exceed a tile; None without any."""
+        tiles = F.col("_bands") * F.col("_stripes")
+        grids = sizes.select(
+            *keys,
+            F.ceil(F.col("left_rows") / TILE_ROWS).alias("_bands"),
+            F.ceil(F.col("right_rows") / TILE_ROWS).alias("_stripes"),
+        )
+        grids, totals = with_totals(grids.where(tiles > 1), tiles=tiles)
+        tiling = cls(keys, materialize(grids), totals()["tiles"])
+        return tiling if tiling.tiles else None
+
+    def crowded(self, rows: DataFrame) -> DataFrame:
+        """Return the rows of the crowded keys, ready for `join`."""
+        return join_null_safe(rows, self.grids, self.keys)
+
+    def uncrowded(self, rows: DataFrame) -> DataFrame:
+        """Return the rows of all other keys."""
+        return join_null_safe(rows, self.grids, self.keys, "left_anti")
+
+    def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Join rows that came from `crowded`."""
+        usual_tasks = shuffle_partitions(left.sparkSession)
+        tasks = max(usual_tasks, min(MAX_TASKS, math.ceil(self.tiles / TILES_PER_TASK)))
+        left_tiles = self._copy_to_tiles(left, hashed_to="_bands", copied_to="_stripes")
+        right_tiles = self._copy_to_tiles(right, hashed_to="_stripes", copied_to="_bands")
+        return (
+            left_tiles.repartition(tasks, "_tile")
+            .join(right_tiles.drop(*self.keys).repartition(tasks, "_tile").hint("merge"), "_tile")
+            .drop("_tile")
+        )
+
+    def _copy_to_tiles(self, rows: DataFrame, hashed_to: str, copied_to: str) -> DataFrame:
+        copies = (
+            rows.withColumn(hashed_to, F.pmod(F.xxhash64(*rows.columns), F.col(hashed_to)))
+            .withColumn(copied_to, F.explode(F.sequence(F.lit(0), F.col(copied_to) - 1)))
+            .withColumn("_tile", F.struct(*self.keys, "_bands", "_stripes"))
+            .drop("_bands", "_stripes")
+        )
+        # If the sides' tiles differed even in nullability, the join would cast and shuffle them.
+        tile_type = copies.schema["_tile"].dataType.toNullable()
+        return copies.withColumn("_tile", F.col("_tile").cast(tile_type))

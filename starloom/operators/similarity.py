@@ -2,7 +2,8 @@
 
 Cut a text into segments: two edits touch at most two of them, so the other segments reappear in
 the similar text, shifted by little (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). Only texts
-that share such a remainder are compared, and no pair is missed.
+that share such a remainder are compared, and no pair is missed. Where many texts share one,
+such as a long common start, it is stripped and the two segments that are left are cut up in turn.
 """
 
 import itertools
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.literals import array_literal
-from starloom.operators.joins import join_many_to_many, lookup
+from starloom.operators.joins import join_many_to_many, lookup, rows_per_key, union_all
 from starloom.runtime.scratch import materialize
 from starloom.runtime.session import shuffle_partitions
 
@@ -45,7 +46,9 @@ def similar_pairs(rows: DataFrame, key: str, text: str, block: Sequence[str]) ->
     # Each distinct text is compared once, however many rows have it.
     texts = entries.groupBy(*block, "block_size", "text").agg(F.count("*").alias("copies"))
     equal = texts.where("copies > 1").selectExpr(*block, "text", "text AS other", "0 AS distance")
-    matches = materialize(_similar_texts(texts, block).unionByName(equal))
+    distance = F.levenshtein("text", "other", MAX_EDITS)
+    close = candidate_pairs(texts, block).withColumn("distance", distance).where("distance >= 0")
+    matches = materialize(close.distinct().unionByName(equal))
 
     paired = join_many_to_many(
         lookup(entries, matches, *block, "text", how="inner"),
@@ -59,44 +62,70 @@ def similar_pairs(rows: DataFrame, key: str, text: str, block: Sequence[str]) ->
     )
 
 
-def _similar_texts(texts: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Return each `text` and different `other` text of a block that are close, in one order."""
-    # Adaptive execution would size the tasks by these few bytes and not by their many signatures.
-    texts = texts.repartition(shuffle_partitions(texts.sparkSession), *block, "text")
-    shorter = _signed(texts, block, [(0, 0)])
-    longer = _signed(texts, block, _DISPLACEMENTS).withColumnRenamed("text", "other")
+def candidate_pairs(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Pair each distinct `text` with the `other` texts of its block that may be close to it.
+
+    A pair comes in one order only, but perhaps several times. `texts` has each `block_size`.
+    """
+    unsigned = {"rest": F.col("text"), "signature": F.lit(0).cast("long")}
+    shorter = longer = texts.select(*block, "block_size", "text").withColumns(unsigned)
+    is_small = F.col("block_size") <= SMALL_BLOCK
+    pairs = [_pair_up(shorter.where(is_small), longer.where(is_small), block)]
+    shorter, longer = shorter.where(~is_small), longer.where(~is_small)
+    while not shorter.isEmpty():
+        shorter, longer = _signed(shorter, block, [(0, 0)]), _signed(longer, block, _DISPLACEMENTS)
+        keys = [*block, "signature"]
+        sizes = rows_per_key([*keys, "rest_length"], left_rows=shorter, right_rows=longer)
+        sizes = materialize(sizes.where("left_rows > 0 AND right_rows > 1"))
+        # Texts that differ in no more characters than they may edit are all close anyway.
+        is_large = F.least("left_rows", "right_rows") > SMALL_BLOCK
+        crowded = sizes.where(is_large & (F.col("rest_length") > MAX_EDITS)).select(*keys)
+        settled = (lookup(side, crowded, *keys, how="left_anti") for side in (shorter, longer))
+        pairs.append(_pair_up(*settled, block, sizes))
+        shorter, longer = (
+            materialize(lookup(side, crowded, *keys, how="left_semi")) for side in (shorter, longer)
+        )
+    return union_all(pairs)
+
+
+def _pair_up(
+    shorter: DataFrame, longer: DataFrame, block: Sequence[str], sizes: DataFrame | None = None
+) -> DataFrame:
+    """Pair the texts that share a signature. Without `sizes`, few texts share any one."""
+    keys = [*block, "signature"]
+    left, right = shorter.select(*keys, "text"), longer.select(*keys, F.col("text").alias("other"))
+    if sizes is None:
+        pairs = left.join(right, keys)
+    else:
+        pairs = join_many_to_many(left, right, keys, sizes, may_broadcast=False)
     in_order = F.struct(F.length("text"), "text") < F.struct(F.length("other"), "other")
-    return (
-        join_many_to_many(shorter, longer, ["signature", *block], may_broadcast=False)
-        .where(in_order)
-        .withColumn("distance", F.levenshtein("text", "other", MAX_EDITS))
-        .where("distance >= 0")
-        .drop("signature")
-        .distinct()
-    )
+    return pairs.where(in_order).drop("signature")
 
 
 def _signed(texts: DataFrame, block: Sequence[str], displacements: list[tuple]) -> DataFrame:
-    """Repeat each text with the `signature` of what remains of it without any two segments.
+    """Repeat each text once for any two segments of its `rest`, which become its new `rest`.
 
-    The segments are cut as in the shorter text. All texts of a small block share one signature.
+    The other segments go into its `signature`. They are cut as in the shorter text of a pair.
     """
     layouts = [
         {"first": first, "second": second, "longer_by": longer_by, "shift": shift}
         for first, second in itertools.combinations(range(SEGMENTS), 2)
         for longer_by, shift in displacements
     ]
-    is_crowded = F.col("block_size") > SMALL_BLOCK
-    if_crowded = F.when(is_crowded, array_literal(layouts, StructType.fromDDL(_LAYOUT)))
-    first, second, length = F.col("first"), F.col("second"), F.expr("length - longer_by")
-
-    def segments(start: Column | int, end: Column | int, moved_by: Column | int) -> Column:
-        begin, stop = ((length * edge / SEGMENTS).cast("int") for edge in (start, end))
-        return F.substr("text", begin + moved_by + 1, stop - begin)
-
-    before = segments(0, first, 0)
-    between = segments(first + 1, second, F.col("shift"))
-    after = segments(second + 1, SEGMENTS, F.col("longer_by"))
-    signature = F.when(is_crowded, F.xxhash64(length, first, second, before, between, after))
-    laid_out = texts.withColumn("length", F.length("text")).select("*", F.inline_outer(if_crowded))
-    return laid_out.select(*block, "text", signature.alias("signature"))
+    first, second, shift, longer_by = map(F.col, ("first", "second", "shift", "longer_by"))
+    length = F.length("rest") - longer_by
+    edges = [(length * n / SEGMENTS).cast("int") for n in (first, first + 1, second, second + 1)]
+    moved = [edge + by for edge, by in zip(edges, (0, shift, shift, longer_by), strict=True)]
+    before, one, between, another, after = (
+        F.substr("rest", start + 1, stop - start)
+        for start, stop in itertools.pairwise([F.lit(0), *moved, F.length("rest")])
+    )
+    # Adaptive execution would size the tasks by these few bytes and not by their many signatures.
+    texts = texts.repartition(shuffle_partitions(texts.sparkSession), *block, "text")
+    return texts.select("*", F.inline(array_literal(layouts, StructType.fromDDL(_LAYOUT)))).select(
+        *block,
+        "text",
+        F.xxhash64("signature", length, first, second, before, between, after).alias("signature"),
+        F.concat(one, another).alias("rest"),
+        (edges[1] - edges[0] + edges[3] - edges[2]).alias("rest_length"),
+    )

@@ -1,15 +1,17 @@
 """Load the line item fact from the two feeds that each hold half of an order line."""
 
-from pyspark.sql import DataFrame
+from contextlib import nullcontext
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.cleaning import parse_count
 from starloom.operators.columns import SOURCE_ORDER
-from starloom.operators.joins import join_many_to_many, join_null_safe, rows_per_key
+from starloom.operators.joins import Tiling, join_many_to_many, join_null_safe, union_all
 from starloom.operators.ordering import running_totals
 from starloom.operators.pairing import pair_within_key
 from starloom.operators.validation import cast_to_schema, flag, flag_orphans, is_accepted
-from starloom.runtime.scratch import cached
+from starloom.runtime.scratch import cached, materialize
 from starloom.sources.feeds import FeedRows, select_feed
 from starloom.warehouse.schema import DIM_PRODUCT, FACT_LINE_ITEMS, FACT_ORDERS
 from starloom.warehouse.store import SERIAL, LoadReport, Warehouse
@@ -62,29 +64,51 @@ def _load_joined_by_order(
     order. A pair's id is then a sum of two numbers that its lines bring along.
     """
     stored_orders = warehouse.read(FACT_ORDERS).select("order_id", F.lit(True).alias("_stored"))
-    per_order = (
-        prices.groupBy("order_id")
-        .agg(F.count_if(is_accepted(prices)).alias("_good_prices"))
-        .join(stored_orders, "order_id", "left")
-    )
+    prices = prices.withColumnsRenamed(_PRICE_SOURCE)
+    sizes = materialize(_lines_per_order(products, prices).join(stored_orders, "order_id", "left"))
     products = flag_orphans(products, warehouse.read(DIM_PRODUCT), "product_id")
+    priced_orders = sizes.where("right_rows > 0").drop("left_rows", "right_rows")
     products = flag(
-        join_null_safe(products, per_order, ["order_id"]),
+        join_null_safe(products, priced_orders, ["order_id"]),
         unknown_order_id=F.isnotnull("order_id") & F.isnull("_stored"),
     )
-    prices, price_order = prices.withColumnsRenamed(_PRICE_SOURCE), list(_PRICE_SOURCE.values())
-    with cached(products):
-        if FACT_LINE_ITEMS.name in warehouse.options.dedupe_on:
-            pairs = join_many_to_many(products, prices, ["order_id"])
-            return warehouse.append(FACT_LINE_ITEMS, pairs, [*SOURCE_ORDER, *price_order])
+    if FACT_LINE_ITEMS.name in warehouse.options.dedupe_on:
+        pairs = join_many_to_many(products, prices, ["order_id"], sizes)
+        return warehouse.append(FACT_LINE_ITEMS, pairs, [*SOURCE_ORDER, *_PRICE_SOURCE.values()])
 
+    # An order without product lines has no pairs, but can still be too large for one window.
+    tiling = Tiling.plan(sizes.withColumn("left_rows", F.greatest("left_rows", F.lit(1))), ["order_id"])
+    with cached(products), cached(prices) if tiling else nullcontext():
         reserved = {"_last_id": is_accepted(products).cast("int") * F.col("_good_prices")}
-        numbered = {"_nth_price": is_accepted(prices).cast("int")}
-        pairs = join_many_to_many(
-            running_totals(products, reserved, SOURCE_ORDER),
-            running_totals(prices, numbered, price_order, ["order_id"]),
-            ["order_id"],
-            sizes=rows_per_key(["order_id"], left_rows=products, right_rows=prices),
-        )
+        pairs = _number_and_pair(running_totals(products, reserved, SOURCE_ORDER), prices, tiling)
         serial = F.col("_last_id") - F.col("_good_prices") + F.col("_nth_price")
         return warehouse.append_numbered(FACT_LINE_ITEMS, pairs.withColumn(SERIAL, serial))
+
+
+def _lines_per_order(products: DataFrame, prices: DataFrame) -> DataFrame:
+    """Count each order's product lines, price lines and accepted price lines with one shuffle."""
+    verdicts = prices.select("order_id", is_accepted(prices).alias("_is_good"))
+    by_order = union_all([products.select("order_id"), verdicts]).groupBy("order_id")
+    return by_order.agg(
+        F.count_if(F.isnull("_is_good")).alias("left_rows"),
+        F.count("_is_good").alias("right_rows"),
+        F.count_if("_is_good").alias("_good_prices"),
+    )
+
+
+def _number_and_pair(products: DataFrame, prices: DataFrame, tiling: Tiling | None) -> DataFrame:
+    """Count each order's accepted prices as `_nth_price`, and join them to its products."""
+    is_good, in_order = is_accepted(prices).cast("int"), list(_PRICE_SOURCE.values())
+    tiled = []
+    if tiling:
+        counted = running_totals(tiling.crowded(prices), {"_nth_price": is_good}, in_order, ["order_id"])
+        tiled = [tiling.join(tiling.crowded(products), counted)]
+        products, prices = tiling.uncrowded(products), tiling.uncrowded(prices)
+
+    # Numbering and joining by one key that is never null lets both share a shuffle.
+    key = F.coalesce(F.concat("order_id", F.lit("=")), F.lit(""))
+    so_far = Window.partitionBy("_order").orderBy(*in_order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = prices.withColumn("_order", key).withColumn("_nth_price", F.sum(is_good).over(so_far))
+    plain = products.withColumn("_order", key).join(counted.drop("order_id"), "_order")
+    return union_all([plain.drop("_order"), *tiled])

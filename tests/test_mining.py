@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import itemsets
 from starloom.operators.components import connected_components
-from starloom.operators.similarity import similar_pairs
+from starloom.operators.similarity import candidate_pairs, similar_pairs
 from tests.support.frames import bag, frame
 
 
@@ -66,6 +66,19 @@ def test_similar_texts_in_a_crowded_and_a_small_block(spark):
     assert bag(similar_pairs(table, "key", "name", ["block"])) == bag(expected)
 
 
+def test_a_long_common_part_does_not_make_all_texts_candidates(spark):
+    chance = random.Random(5)
+    endings = {"".join(chance.choices("abcdefghijklmnop", k=6)) for _ in range(1000)}
+    names = frame(spark, "text string", [[f"the same long part{ending}"] for ending in endings])
+    texts = names.selectExpr("1 AS block", "1000 AS block_size", "text")
+    candidates = candidate_pairs(texts, ["block"]).drop("block")
+    assert candidates.count() < len(endings) ** 2 / 50
+
+    is_close = F.levenshtein("text", "other") <= 2
+    every_pair = names.crossJoin(names.toDF("other")).where("text < other")
+    assert bag(candidates.where(is_close).distinct()) == bag(every_pair.where(is_close))
+
+
 def members(spark, baskets):
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     return frame(spark, "basket int, item int", rows)
