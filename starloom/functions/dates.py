@@ -1,21 +1,54 @@
 """Dates as the feeds write them. Nothing here depends on the session's time zone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starloom.errors import ConfigurationError
+
 FIRST_DAY = "0001-01-01"
 LAST_DAY = "9999-12-31"
 
-# The accepted notations: yyyy-MM-dd and MM/dd/yyyy, each with an optional HH:mm:ss.
+# The default notations: yyyy-MM-dd and MM/dd/yyyy, each with an optional HH:mm:ss.
 _YEAR = "(?!0000)[0-9]{4}"
 _TIME = "([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
 _YEAR_FIRST = rf"^{_YEAR}-[0-9]{{2}}-[0-9]{{2}}{_TIME}\z"
 _MONTH_FIRST = rf"^[0-9]{{2}}/[0-9]{{2}}/{_YEAR}{_TIME}\z"
 
+# The notations that a caller can choose instead: a pattern, and how to put its parts in ISO order.
+_LOOSE_TIME = r"((?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)?)\z"
+_DASHED = rf"^({_YEAR})-([0-9]{{1,2}})-([0-9]{{1,2}}){_LOOSE_TIME}"
+_SLASHED = rf"^([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR}){_LOOSE_TIME}"
+NOTATIONS = {
+    "year_first": (_DASHED, "$1-$2-$3$4"),
+    "month_first": (_SLASHED, "$3-$1-$2$4"),
+    "day_first": (_SLASHED, "$3-$2-$1$4"),
+}
+
+
+def read_notation(value: Column, notation: str) -> Column:
+    """Read text in one of `NOTATIONS`: `2021-3-4`, `3/4/2021` or `31/12/2021`.
+
+    A space or T and a time may follow: HH:mm, or HH:mm:ss with up to nine decimals, which are cut
+    to microseconds. Other text and impossible dates give null.
+    """
+    if notation not in NOTATIONS:
+        raise ConfigurationError(f"{notation!r} is none of the date notations {', '.join(NOTATIONS)}")
+    text, (pattern, in_iso_order) = F.trim(value.cast("string")), NOTATIONS[notation]
+    reordered = F.when(text.rlike(pattern), F.regexp_replace(text, pattern, in_iso_order))
+    return reordered.try_cast("timestamp_ntz")
+
+
+def parse_timestamp(value: Column, notations: Sequence[str] = ()) -> Column:
+    """Read date text as a timestamp without zone; null for other text and impossible dates.
 
-def parse_timestamp(value: Column) -> Column:
-    """Read date text as a timestamp without zone; null for other text and impossible dates."""
+    `notations` replace the default ones, and the first that reads the text counts.
+    """
     text = F.trim(value.cast("string"))
+    if notations:
+        typed = F.when(F.typeof(value).rlike("^(timestamp|date)"), text.try_cast("timestamp_ntz"))
+        return F.coalesce(typed, *(read_notation(value, name) for name in notations))
     reordered = F.regexp_replace(text, "^(..)/(..)/(....)", "$3-$1-$2")
     return (
         F.when(F.typeof(value).startswith("timestamp") | text.rlike(_YEAR_FIRST), text)
@@ -24,9 +57,9 @@ def parse_timestamp(value: Column) -> Column:
     )
 
 
-def parse_date(value: Column) -> Column:
+def parse_date(value: Column, notations: Sequence[str] = ()) -> Column:
     """Read date text as a day, dropping its time."""
-    return parse_timestamp(value).cast("date")
+    return parse_timestamp(value, notations).cast("date")
 
 
 def add_days(moment: Column, days: Column) -> Column:

@@ -87,18 +87,25 @@ def _working_columns(checked: DataFrame) -> list[str]:
 
 
 def mark_rejections(checked: DataFrame) -> DataFrame:
-    """Finish checking: describe each faulty row in the column `REJECTION`."""
-    names = [name for name in feed_columns(checked) if not name.startswith("_")]
-    raw_values = []
-    for name in names:
-        raw = _RAW_PREFIX + name if _RAW_PREFIX + name in checked.columns else name
-        raw_values += [F.lit(name), exact_column(raw).cast("string")]
-    reasons = [F.when(found, name) for name, found in _faults(checked).items()]
-    rejection = F.struct(
-        *SOURCE_ORDER,
-        F.concat_ws(",", *reasons).alias("reasons"),
-        F.create_map(*raw_values).alias("raw_values"),
-    )
+    """Finish checking: describe each faulty row in the column `REJECTION`.
+
+    Rows that come from a quarantine have that column already, and only their reasons change.
+    """
+    reasons = F.concat_ws(",", *(F.when(found, name) for name, found in _faults(checked).items()))
+    if REJECTION in checked.columns:
+        rejection = F.col(REJECTION).withField("reasons", reasons)
+    else:
+        raw_values, raw_types = [], []
+        for name in (name for name in feed_columns(checked) if not name.startswith("_")):
+            raw = exact_column(_RAW_PREFIX + name if _RAW_PREFIX + name in checked.columns else name)
+            raw_values += [F.lit(name), raw.cast("string")]
+            raw_types += [F.lit(name), F.typeof(raw)]
+        rejection = F.struct(
+            *SOURCE_ORDER,
+            reasons.alias("reasons"),
+            F.create_map(*raw_values).alias("raw_values"),
+            F.create_map(*raw_types).alias("raw_types"),
+        )
     marked = checked.withColumn(REJECTION, F.when(~is_accepted(checked), rejection))
     return marked.drop(*_working_columns(checked))
 

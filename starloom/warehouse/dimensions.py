@@ -1,6 +1,7 @@
 """Load the five dimensions. The last accepted row of each id wins, and no history is kept."""
 
 import dataclasses
+import functools
 
 from pyspark.sql import DataFrame
 
@@ -8,6 +9,7 @@ from starloom.functions.cleaning import discount_number
 from starloom.functions.dates import parse_date, parse_timestamp
 from starloom.operators.validation import cast_to_schema
 from starloom.sources.feeds import FeedRows, require_feed
+from starloom.warehouse.options import LoadOptions
 from starloom.warehouse.schema import (
     DIM_CAMPAIGN,
     DIM_CUSTOMER,
@@ -39,14 +41,21 @@ def load_staff(warehouse: Warehouse, feeds: FeedRows) -> LoadReport:
     return _load_plain(warehouse, DIM_STAFF, feeds, "staff_data")
 
 
-def load_customers(warehouse: Warehouse, feeds: FeedRows) -> LoadReport:
-    """Load each account with its last card and job. Bad dates become null and reject nothing."""
-    cleaners = {"creation_date": parse_timestamp, "birthdate": parse_date}
-    inputs = [
+def check_customers(feeds: FeedRows, options: LoadOptions) -> list[DataFrame]:
+    """Type the accounts, cards and jobs. Bad dates become null and reject nothing."""
+    cleaners = {
+        "creation_date": functools.partial(parse_timestamp, notations=options.date_notations),
+        "birthdate": functools.partial(parse_date, notations=options.date_notations),
+    }
+    return [
         cast_to_schema(require_feed(feeds, name, "user_id"), DIM_CUSTOMER.schema, cleaners)
         for name in ("user_data", "user_credit_card", "user_job")
     ]
-    return warehouse.upsert(DIM_CUSTOMER, *inputs)
+
+
+def load_customers(warehouse: Warehouse, feeds: FeedRows) -> LoadReport:
+    """Load each account with its last card and job."""
+    return warehouse.upsert(DIM_CUSTOMER, *check_customers(feeds, warehouse.options))
 
 
 def check_campaigns(campaigns: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Load the order fact and the campaign offers made on orders."""
 
+import functools
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.cleaning import parse_count, to_boolean
 from starloom.functions.dates import add_days, parse_timestamp
-from starloom.operators.columns import default_column
-from starloom.operators.validation import cast_to_schema, flag_orphans
+from starloom.operators.columns import SOURCE_ORDER, default_column
+from starloom.operators.validation import REJECTION, cast_to_schema, flag_orphans
 from starloom.sources.feeds import FeedRows, require_feed
+from starloom.warehouse.options import LoadOptions
 from starloom.warehouse.schema import FACT_CAMPAIGN_TRANSACTIONS, FACT_ORDERS
 from starloom.warehouse.store import LoadReport, Warehouse
 
@@ -20,15 +22,19 @@ def load_orders(warehouse: Warehouse, feeds: FeedRows) -> LoadReport:
     Neither of those feeds usually carries the customer or the dates; the option `dated_orders`
     takes them from the order feed.
     """
-    aliases = dict(warehouse.options.order_aliases)
+    return warehouse.upsert(FACT_ORDERS, *check_orders(feeds, warehouse.options))
+
+
+def check_orders(feeds: FeedRows, options: LoadOptions) -> list[DataFrame]:
+    """Type the assignments, the delays and, if the options ask for it, the order feed."""
+    aliases = dict(options.order_aliases)
     inputs = [
         _with_aliases(require_feed(feeds, name, "order_id"), aliases)
         for name in ("order_with_merchant_data", "order_delays")
     ]
-    if warehouse.options.dated_orders:
+    if options.dated_orders:
         inputs.append(_dated_orders(feeds))
-    checked = [cast_to_schema(rows, FACT_ORDERS.schema) for rows in inputs]
-    return warehouse.upsert(FACT_ORDERS, *checked)
+    return [cast_to_schema(rows, FACT_ORDERS.schema) for rows in inputs]
 
 
 def _with_aliases(rows: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
@@ -48,14 +54,15 @@ def _dated_orders(feeds: FeedRows) -> DataFrame:
 
 
 def check_offers(
-    offers: DataFrame, parents: Mapping[str, DataFrame], spelled_flags: bool = False
+    offers: DataFrame, parents: Mapping[str, DataFrame], options: LoadOptions = LoadOptions()
 ) -> DataFrame:
     """Type campaign offers and check each foreign key against its table in `parents`.
 
     Bad dates become null. A feed without an `availed` column lists only offers that were taken.
     """
-    cleaners = {"transaction_date": parse_timestamp, "estimated_arrival": parse_timestamp}
-    if not spelled_flags:
+    parse = functools.partial(parse_timestamp, notations=options.date_notations)
+    cleaners = {"transaction_date": parse, "estimated_arrival": parse}
+    if not options.spelled_flags:
         cleaners["availed"] = to_boolean
     offers = default_column(offers, "availed", True)
     checked = cast_to_schema(offers, FACT_CAMPAIGN_TRANSACTIONS.schema, cleaners)
@@ -67,7 +74,36 @@ def check_offers(
 
 def load_campaign_transactions(warehouse: Warehouse, feeds: FeedRows) -> LoadReport:
     """Append the offers whose order and campaign are stored, numbering them in source order."""
-    spec = FACT_CAMPAIGN_TRANSACTIONS
     offers = require_feed(feeds, "transactional_campaign_data")
-    parents = {parent.key: warehouse.read(parent) for parent in spec.parents}
-    return warehouse.append(spec, check_offers(offers, parents, warehouse.options.spelled_flags))
+    return warehouse.append(FACT_CAMPAIGN_TRANSACTIONS, _check_against_stored(warehouse, offers))
+
+
+def retry_campaign_transactions(warehouse: Warehouse) -> LoadReport:
+    """Append the quarantined offers whose order and campaign have been stored since."""
+
+    def check(quarantined: DataFrame) -> DataFrame:
+        return _check_against_stored(warehouse, _offers_as_delivered(quarantined, warehouse.options))
+
+    return warehouse.retry(FACT_CAMPAIGN_TRANSACTIONS, check)
+
+
+def _check_against_stored(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
+    parents = {parent.key: warehouse.read(parent) for parent in FACT_CAMPAIGN_TRANSACTIONS.parents}
+    return check_offers(offers, parents, warehouse.options)
+
+
+def _offers_as_delivered(quarantined: DataFrame, options: LoadOptions) -> DataFrame:
+    """Rebuild offers from the text that the quarantine keeps of them.
+
+    A flag that came as a number or a boolean is respelled, so that as text it reads the same.
+    """
+    rejection = F.col(REJECTION)
+    raw = {name: rejection["raw_values"][name] for name in FACT_CAMPAIGN_TRANSACTIONS.columns}
+    flag, kind = raw["availed"], rejection["raw_types"]["availed"]
+    was_true = F.when(kind == "boolean", to_boolean(flag.try_cast("boolean")))
+    was_true = was_true.otherwise(to_boolean(flag.try_cast("double")))
+    respelled = F.when(was_true, "true").otherwise("false" if options.spelled_flags else "")
+    raw["availed"] = F.when(kind == "string", flag).otherwise(respelled)
+    if options.spelled_flags:
+        raw["availed"] = F.when(flag.isNotNull(), raw["availed"])
+    return quarantined.withColumns(raw | {name: rejection[name] for name in SOURCE_ORDER})

@@ -19,6 +19,9 @@ class LoadOptions:
             every product line meets every price line of its order, which inflates totals.
         spelled_flags: Read `availed` as `true`, `no`, `1` and the like and reject other text,
             instead of reading it by its truthiness.
+        date_notations: Read the dates of customers and campaign offers by the first of these
+            that fits: `year_first`, `month_first` or `day_first`. They allow one-digit months and
+            days, and times without seconds or with decimals.
         order_aliases: Feed columns to rename before loading orders.
         dedupe_on: Per appended table, columns that identify a row. Only the first row of each
             combination that is not stored yet is appended.
@@ -28,5 +31,6 @@ class LoadOptions:
     dated_orders: bool = False
     pair_lines: bool = False
     spelled_flags: bool = False
+    date_notations: Sequence[str] = ()
     order_aliases: Mapping[str, str] = field(default_factory=ORDER_COLUMN_ALIASES.copy)
     dedupe_on: Mapping[str, Sequence[str]] = field(default_factory=dict)

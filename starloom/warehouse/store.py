@@ -3,14 +3,14 @@
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import ConcurrentWriteError, RejectedRowsError
 from starloom.operators.columns import SOURCE_ORDER
-from starloom.operators.dedupe import current_values
+from starloom.operators.dedupe import last_per_key
 from starloom.operators.joins import join_left_chain, union_all
 from starloom.operators.merging import unseen_rows
 from starloom.operators.ordering import running_totals
@@ -23,6 +23,7 @@ from starloom.operators.validation import (
     may_reject,
     rejected_rows,
 )
+from starloom.runtime.metrics import with_totals
 from starloom.runtime.scratch import cached, materialize
 from starloom.sinks.table import Table, Transaction
 from starloom.warehouse.options import LoadOptions
@@ -32,15 +33,21 @@ logger = logging.getLogger(__name__)
 
 # The number of an accepted row within its own load.
 SERIAL = "_serial"
+# The number of rows of the main input that a written row accounts for.
+_STANDS_FOR = "_stands_for"
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many rows a load was handed, and how many of them it quarantined."""
+    """How many rows a load was handed, how many it quarantined and how many it wrote.
+
+    The rest were overwritten by later rows of the same load, or skipped as already stored.
+    """
 
     table_name: str
     input_rows: int
     rejected_rows: int
+    written_rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -84,28 +91,48 @@ class Warehouse:
         so repeated rows never multiply. A column comes from the first input that has it.
         """
         inputs = [flag_null_key(main, spec.key), *(d.dropna(subset=spec.key) for d in details)]
-        rejected = union_all([rejected_rows(checked) for checked in inputs if may_reject(checked)])
+        of_main, *of_details = (rejected_rows(rows) for rows in inputs if may_reject(rows))
+        rejected = union_all([of_main.withColumn(_STANDS_FOR, F.lit(1)), *of_details])
         if self.options.strict:
             _refuse_any(spec, rejected)
 
-        latest, wanted = [], [name for name in spec.columns if name != spec.key]
-        for checked in inputs:
-            supplied = [name for name in wanted if name in checked.columns]
-            wanted = [name for name in wanted if name not in supplied]
-            latest.append(current_values(accepted_rows(checked), spec.key, *supplied))
-        rows = join_left_chain(latest[0], latest[1:], spec.key)
-
+        rows, totals = with_totals(
+            union_all([winning_rows(spec, inputs), rejected]), input_rows=F.col(_STANDS_FOR)
+        )
         with self._loading(spec) as transaction:
-            transaction.upsert(union_all([rows, rejected]))
-            return self._record(spec, transaction, main.count())
+            transaction.upsert(rows)
+            return self._record(spec, transaction, totals()["input_rows"])
 
     def append(
         self, spec: TableSpec, checked: DataFrame, order: Sequence[str] = SOURCE_ORDER
     ) -> LoadReport:
         """Append the accepted rows, with serial ids in the given order."""
+        with self._loading(spec) as transaction:
+            return self._number_and_append(spec, transaction, checked, order)
+
+    def retry(self, spec: TableSpec, check: Callable[[DataFrame], DataFrame]) -> LoadReport:
+        """Check an appended table's quarantine again, and append in source order what now passes.
+
+        Rows enter the table and leave the quarantine in one commit, so a retry can be stopped and
+        repeated at will. Those that still fail stay, with their current reasons.
+        """
+        if not self.table(spec).last_commit().rejected_parts:
+            return LoadReport(spec.name, 0, 0, 0)
+        lenient = replace(self, options=replace(self.options, strict=False), run_id=None)
+        with lenient._loading(spec) as transaction:
+            checked = check(transaction.take_rejections())
+            return lenient._number_and_append(spec, transaction, checked, SOURCE_ORDER)
+
+    def append_numbered(self, spec: TableSpec, checked: DataFrame) -> LoadReport:
+        """Append rows whose accepted ones the column `SERIAL` numbers from 1 without gaps."""
+        with self._loading(spec) as transaction:
+            return self._record(spec, transaction, self._append_to(spec, transaction, checked))
+
+    def _number_and_append(
+        self, spec: TableSpec, transaction: Transaction, checked: DataFrame, order: Sequence[str]
+    ) -> LoadReport:
         identity, is_good = self.options.dedupe_on.get(spec.name), is_accepted(checked)
-        with self._loading(spec) as transaction, cached(checked):
-            rows = checked
+        with cached(checked) as rows:
             if identity:
                 unseen = unseen_rows(transaction.read(), checked.where(is_good), identity, order)
                 rows = materialize(unseen.unionByName(checked.where(~is_good)))
@@ -113,11 +140,6 @@ class Warehouse:
             written = self._append_to(spec, transaction, numbered)
             return self._record(spec, transaction, checked.count() if identity else written)
 
-    def append_numbered(self, spec: TableSpec, checked: DataFrame) -> LoadReport:
-        """Append rows whose accepted ones the column `SERIAL` numbers from 1 without gaps."""
-        with self._loading(spec) as transaction:
-            return self._record(spec, transaction, self._append_to(spec, transaction, checked))
-
     def _append_to(self, spec: TableSpec, transaction: Transaction, rows: DataFrame) -> int:
         """Write the rows with ids after the greatest stored one, and return their number."""
         if self.options.strict:
@@ -146,12 +168,29 @@ class Warehouse:
         )
 
     def _record(self, spec: TableSpec, transaction: Transaction, input_rows: int) -> LoadReport:
-        report = LoadReport(spec.name, input_rows, transaction.rejected_rows)
+        report = LoadReport(spec.name, input_rows, transaction.rejected_rows, transaction.stored_rows)
         if self.run_id:
             transaction.commit.receipts[self.run_id] = asdict(report)
         return report
 
 
+def winning_rows(spec: TableSpec, inputs: Sequence[DataFrame], per: Sequence[str] = ()) -> DataFrame:
+    """Give the rows that an upsert of checked inputs stores, with the main input's source order.
+
+    With `per`, rows that differ in those columns are treated as separate loads.
+    """
+    keys, wanted = [spec.key, *per], [name for name in spec.columns if name != spec.key]
+    main, *details = (accepted_rows(checked).dropna(subset=spec.key) for checked in inputs)
+    last = F.max(F.struct(*SOURCE_ORDER, *(name for name in wanted if name in main.columns)))
+    rows = main.groupBy(*keys).agg(last.alias("_last"), F.count("*").alias(_STANDS_FOR))
+    latest = [rows.select(*keys, "_last.*", _STANDS_FOR)]
+    for detail in details:
+        wanted = [name for name in wanted if name not in latest[-1].columns]
+        supplied = detail.select(*keys, *SOURCE_ORDER, *(n for n in wanted if n in detail.columns))
+        latest.append(last_per_key(supplied, keys).drop(*SOURCE_ORDER))
+    return join_left_chain(latest[0], latest[1:], *keys)
+
+
 def _greatest_id(spec: TableSpec, transaction: Transaction) -> int:
     """Take the last load's word for it, unless someone else has added rows since."""
     noted = transaction.commit.receipts.get(SERIAL, {"last_id": 0, "rows": 0})

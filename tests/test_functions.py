@@ -72,6 +72,19 @@ def test_date_text_has_two_notations(check):
     check(dates.parse_timestamp, "string", valid + [(text, None) for text in invalid])
 
 
+def test_the_first_chosen_notation_that_fits_counts(check):
+    valid = [
+        (" 2021-3-4T05:06 ", datetime(2021, 3, 4, 5, 6)),
+        ("3/4/2021", datetime(2021, 3, 4)),
+        ("31/12/2021 23:59:59.999999999", datetime(2021, 12, 31, 23, 59, 59, 999999)),
+        ("1/1/0001 00:00:00.5", datetime(1, 1, 1, microsecond=500000)),
+    ]
+    invalid = ["2022-2-30", "0000-1-1", "3/4/21", "2021-3-4 24:00", "2021-3-4 05:06:60", "", None]
+    invalid += ["2021-3-4 5:06", "2021-3-4 05:06Z", "2021-3-4 05:06:07.", "２021-3-4", "2021-3-4\n"]
+    cases = valid + [(text, None) for text in invalid]
+    check(lambda value: dates.parse_timestamp(value, list(dates.NOTATIONS)), "string", cases)
+
+
 def test_typed_dates_pass_through(check):
     moment = datetime(2021, 3, 4, 5, 6, 7, 890000)
     check(dates.parse_timestamp, "timestamp_ntz", [(moment, moment)])

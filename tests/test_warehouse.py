@@ -78,7 +78,7 @@ def test_a_later_load_overwrites_whole_rows_and_deletes_nothing(spark, warehouse
 
 
 def test_a_rejected_row_keeps_its_place_reason_and_raw_values(warehouse, feeds):
-    assert dimensions.load_products(warehouse, feeds) == LoadReport("dim_product", 2, 1)
+    assert dimensions.load_products(warehouse, feeds) == LoadReport("dim_product", 2, 1, 1)
     (rejected,) = warehouse.table(DIM_PRODUCT).rejected().collect()
     assert rejected[:3] == ("a.csv", 1, "price_range")
     assert rejected.raw_values["product_id"] == "Q"
@@ -158,6 +158,57 @@ def test_a_second_load_continues_the_ids_unless_it_dedupes(warehouse, feeds, spe
     assert bag(warehouse.read(spec).select(spec.serial)) == bag([[1], [2], [3], [4]])
 
 
+def test_dates_can_be_read_in_other_notations(spark, warehouse, feeds):
+    dates = [["4/3/2021 05:06"], ["2021-03-04"]]
+    dated = {name: feed(spark, "user_id string", []) for name in ("user_credit_card", "user_job")}
+    dated["user_data"] = feed(spark, "user_id string, creation_date string", [d * 2 for d in dates])
+    dated["transactional_campaign_data"] = feed(spark, "transaction_date string", dates)
+    tables = {"creation_date": DIM_CUSTOMER, "transaction_date": FACT_CAMPAIGN_TRANSACTIONS}
+    day_first = with_options(warehouse, date_notations=["day_first"])
+    load_tables(day_first, feeds | dated, [*PARENTS, *tables.values()])
+    for column, spec in tables.items():
+        assert bag(warehouse.read(spec).select(column)) == bag([[datetime(2021, 3, 4, 5, 6)], [None]])
+
+
+def test_a_stopped_retry_loses_and_repeats_no_offer(spark, warehouse, feeds):
+    def stop(table_name):
+        raise ConnectionError
+
+    spec = FACT_CAMPAIGN_TRANSACTIONS
+    load_tables(warehouse, feeds, [*spec.parents, spec])
+    for kind, flags in {"boolean": [False, None], "int": [0, None], "string": ["0", ""]}.items():
+        offers = feed(spark, f"order_id string, availed {kind}", [("B", f) for f in flags], kind)
+        facts.load_campaign_transactions(warehouse, {"transactional_campaign_data": offers})
+    late_order = {"order_with_merchant_data": feed(spark, "order_id string", [["B"]])}
+    facts.load_orders(warehouse, feeds | late_order)
+
+    with pytest.raises(ConnectionError):
+        facts.retry_campaign_transactions(dataclasses.replace(warehouse, before_commit=stop))
+    reports = [facts.retry_campaign_transactions(warehouse) for _ in range(2)]
+
+    assert reports == [LoadReport(spec.name, 7, 1, 6), LoadReport(spec.name, 1, 1, 0)]
+    recovered = warehouse.read(spec).where("order_id = 'B'").select(spec.serial, "availed")
+    assert bag(recovered) == bag(enumerate([False, False, False, True, True, False], 3))
+    (left,) = warehouse.table(spec).rejected().collect()
+    assert (left.reasons, left.raw_values["availed"]) == ("unknown_campaign_id", "yes")
+
+
+def test_a_huge_order_among_small_ones_keeps_the_ids_in_order(spark, warehouse, feeds):
+    orders = [["A", None, "B"][line % 3] if line < 9 else "A" for line in range(5006)]
+    prices = [(order, 1e9 if at % 7 == 0 else 1.0, str(at)) for at, order in enumerate(orders)]
+    lines = {
+        "order_with_merchant_data": feed(spark, "order_id string", [["A"], ["B"]]),
+        "line_item_data_prices": feed(spark, "order_id string, price double, quantity string", prices),
+        "line_item_data_products": feed(
+            spark, "order_id string, product_id string", [(order, "P") for order in orders[:11]]
+        ),
+    }
+    load_tables(warehouse, feeds | lines, [*FACT_LINE_ITEMS.parents, FACT_LINE_ITEMS])
+    pairs = [(o, int(at)) for o in orders[:11] for own, price, at in prices if (own, price) == (o, 1)]
+    stored = warehouse.read(FACT_LINE_ITEMS).select("line_item_id", "order_id", "quantity")
+    assert bag(stored) == bag((serial, *pair) for serial, pair in enumerate(pairs, 1))
+
+
 def test_ids_continue_after_rows_taken_over_from_elsewhere(spark, warehouse, feeds):
     with warehouse.create(FACT_LINE_ITEMS).transaction() as transaction:
         transaction.append(feed(spark, "line_item_id int", [[7], [40]]))
@@ -175,7 +226,7 @@ def test_a_run_cannot_commit_to_a_table_twice(warehouse, feeds):
 
 def test_a_rejected_pair_has_the_faults_of_both_its_lines(warehouse, feeds):
     *_, report = load_tables(warehouse, feeds, [*PARENTS, FACT_LINE_ITEMS])
-    assert report == LoadReport("fact_line_items", 6, 4)
+    assert report == LoadReport("fact_line_items", 6, 4, 2)
     rejected = warehouse.table(FACT_LINE_ITEMS).rejected()
     (both,) = rejected.where(F.col("reasons") == "quantity_range,unknown_product_id").collect()
     assert (both.source_row, both.raw_values["price_source_row"]) == (1, "1")
@@ -215,7 +266,7 @@ def test_a_refused_file_is_reported_once(spark, warehouse):
     bad = feed(spark, PRODUCT, [("P", "", "", 2.0), ("Q", "", "", 1e9), (None, "", "", 1)], "2.csv")
     assert upsert_faultless_files(warehouse, DIM_PRODUCT, good.union(bad)) == 1
     assert bag(warehouse.read(DIM_PRODUCT)) == bag([("P", "pen", None, 1)])
-    refused = warehouse.table(DIM_PRODUCT).rejected().drop("raw_values")
+    refused = warehouse.table(DIM_PRODUCT).rejected().drop("raw_values", "raw_types")
     assert bag(refused) == bag([("2.csv", 1, "price_range")])
 
 
