@@ -14,15 +14,17 @@ from starloom.errors import StarloomError
 from starloom.plans.build import build, refresh
 from starloom.plans.extract import extract
 from starloom.plans.load import load_tables
-from starloom.quality.files import file_manifest, schema_drift
+from starloom.plans.publish import publish_tables
+from starloom.quality.files import file_manifest, repeated_files, schema_drift
 from starloom.queries.catalog import jobs
 from starloom.runtime.session import build_session
-from starloom.sinks.jdbc import Database, DatabaseTable
-from starloom.sinks.table import Table
+from starloom.sinks.jdbc import Database
+from starloom.sinks.plain import open_table
 from starloom.sources.cells import read_format
 from starloom.sources.decoders import DECODERS
 from starloom.sources.delivery import FolderDelivery
 from starloom.staging.area import StagingArea
+from starloom.warehouse.facts import retry_campaign_transactions
 from starloom.warehouse.schema import TABLES_BY_NAME
 from starloom.warehouse.store import Warehouse
 
@@ -31,7 +33,7 @@ logger = logging.getLogger(__name__)
 # Read from the environment so that it shows in no process list.
 PASSWORD_VARIABLE = "STARLOOM_DB_PASSWORD"
 
-_FILE_REPORTS = {"manifest": file_manifest, "drift": schema_drift}
+_FILE_REPORTS = {"manifest": file_manifest, "drift": schema_drift, "repeated": repeated_files}
 _FOLDER_HELP = {
     "source": "folder of raw files, with one subfolder per department",
     "staging": "folder of the staged tables",
@@ -85,19 +87,23 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(refresh(delivery, _staging(spark, args), _warehouse(spark, args)))
 
 
+def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the quarantined campaign offers whose order and campaign have arrived since."""
+    _print([retry_campaign_transactions(Warehouse(spark, args.warehouse, args.config.load))])
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy warehouse tables to a relational database, each in one transaction."""
+    """Copy warehouse tables and their parents to a relational database, with their keys."""
     given = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     properties = {name: value for name, value in given.items() if value}
     database = Database(args.url, {**properties, **dict(args.property)})
-    for spec in map(TABLES_BY_NAME.get, args.tables):
-        rows = Warehouse(spark, args.warehouse).read(spec)
-        DatabaseTable(spark, database, spec.name, spec.key or spec.serial).publish(rows)
+    tables = [TABLES_BY_NAME[name] for name in args.tables]
+    publish_tables(Warehouse(spark, args.warehouse), database, tables)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a table as one Parquet folder, and list the folders that it no longer uses."""
-    table = Table(spark, args.table)
+    table = open_table(spark, args.table)
     table.compact()
     print(json.dumps({"folders": table.folders(), "unused": table.unused_folders()}))
 
@@ -109,7 +115,9 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.report in _FILE_REPORTS:
         result = _FILE_REPORTS[args.report](delivery, feeds, allow_pickle)
     else:
-        result = read_format(delivery, args.report, feeds, allow_pickle).cells
+        result, skipped = read_format(delivery, args.report, feeds, allow_pickle)
+        if args.skipped:
+            skipped.write.parquet(args.skipped)
     _show_or_store(result, args.output)
 
 
@@ -127,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         for folder in folders:
             added.add_argument(folder, help=_FOLDER_HELP[folder])
-        if {"source", "staging"} & set(folders):
+        if {"source", "staging"} & set(folders) or run is _retry:
             added.add_argument("--config", type=read_config, default=Config(), help="TOML file")
         if {"staging", "warehouse"} <= set(folders):
             added.add_argument("--run-id", help="repeat a stopped run's id to resume it")
@@ -139,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, "staging", "warehouse").add_argument("--tables", **some_tables)
     command("build", _build, "source", "staging", "warehouse")
     command("refresh", _refresh, "source", "staging", "warehouse")
+    command("retry", _retry, "warehouse")
     command("compact", _compact, "table")
 
     publish = command("publish", _publish, "warehouse")
@@ -151,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job", help="one of: %(choices)s")
     inspect = command("inspect", _inspect, "source")
     inspect.add_argument("report", choices=[*_FILE_REPORTS, *DECODERS])
+    inspect.add_argument("--skipped", help="new folder for the list of a format's unusable files")
     for showing in (run, inspect):
         showing.add_argument("--output", help="new folder for the whole result, as Parquet")
     return parser

@@ -11,7 +11,8 @@ from starloom.sinks.table import Table
 from starloom.sources.feeds import FeedRows
 from starloom.warehouse.dimensions import check_campaigns
 from starloom.warehouse.line_items import check_lines
-from starloom.warehouse.schema import DIM_PRODUCT
+from starloom.warehouse.schema import DIM_CUSTOMER, DIM_MERCHANT, DIM_PRODUCT, DIM_STAFF, FACT_ORDERS
+from starloom.warehouse.store import Warehouse
 
 # The feeds that load into keyed tables, and their keys.
 PRIMARY_KEYS = {
@@ -56,6 +57,24 @@ def foreign_key_violations(feeds: FeedRows) -> DataFrame:
     )
 
 
+def missing_order_dimensions(warehouse: Warehouse) -> DataFrame:
+    """List the merchants, staff and customers that stored orders name but their dimensions lack.
+
+    The order fact does not enforce these references, so such orders drop out of joined reports.
+    """
+    orders = warehouse.read(FACT_ORDERS)
+    return union_all(
+        [
+            check_foreign_key(orders, warehouse.read(spec), spec.key).select(
+                F.lit(spec.name).alias("dimension_table"),
+                "key_value",
+                F.col("row_count").alias("order_count"),
+            )
+            for spec in (DIM_MERCHANT, DIM_STAFF, DIM_CUSTOMER)
+        ]
+    )
+
+
 def quarantine_feeds(spark: SparkSession, feeds: FeedRows, root: str) -> DataFrame:
     """Screen the feeds without loading them, and return the rows that don't fit, with reasons.
 

@@ -48,19 +48,31 @@ _ORDER_FEEDS = {
 }
 
 
+def joined_columns(feeds: FeedRows) -> dict[str, list[str]]:
+    """Name the columns that each table's raw feeds have once they are joined."""
+    columns = {}
+    for table_name, source in _LOADER_INPUTS.items():
+        main, *others = (feeds[name].drop(*PROVENANCE) for name in (source.main, *source.others))
+        columns[table_name] = join_left_chain(main, others, source.key).columns
+    return columns
+
+
 def load_audit(feeds: FeedRows) -> DataFrame:
-    """Give each table's input rows before and after joining its raw feeds; log the columns.
+    """Give each table's input rows before and after joining its raw feeds.
 
-    The joins are never run: a join's size is the sum over keys of a product of row counts.
+    The joins are never run: a join's size is the sum over keys of a product of row counts. The
+    `joined_columns` are logged, and stay with the result as the metadata of `table_name`.
     """
-    return union_all([_audit(feeds, table, source) for table, source in _LOADER_INPUTS.items()])
+    columns = joined_columns(feeds)
+    for table_name, names in columns.items():
+        logger.info("The joined input of %s has the columns %s", table_name, ", ".join(names))
+    audits = [_audit(feeds, table_name, source) for table_name, source in _LOADER_INPUTS.items()]
+    return union_all(audits).withMetadata("table_name", {"joined_columns": columns})
 
 
 def _audit(feeds: FeedRows, table_name: str, source: _Input) -> DataFrame:
-    inputs = {name: feeds[name].drop(*PROVENANCE) for name in (source.main, *source.others)}
+    inputs = {name: feeds[name] for name in (source.main, *source.others)}
     main, *others = inputs.values()
-    columns = join_left_chain(main, others, source.key).columns
-    logger.info("The joined input of %s has the columns %s", table_name, ", ".join(columns))
     if others:
         joined = F.col(source.main)
         for name in source.others:

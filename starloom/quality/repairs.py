@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.cleaning import MONEY_TOTAL
-from starloom.operators.columns import PROVENANCE, SOURCE_ORDER, feed_columns
-from starloom.operators.joins import lookup, union_all
+from starloom.operators.columns import PROVENANCE
+from starloom.operators.dedupe import last_per_key
+from starloom.operators.joins import join_null_safe, lookup, union_all
+from starloom.operators.validation import cast_to_schema
 from starloom.quality.integrity import PRIMARY_KEYS, foreign_key_violations
-from starloom.reports.views import order_totals
+from starloom.reports.views import with_amount
 from starloom.sources.feeds import FeedRows
+from starloom.warehouse.dimensions import check_campaigns, check_customers
+from starloom.warehouse.facts import check_orders
+from starloom.warehouse.options import LoadOptions
+from starloom.warehouse.schema import DIM_CAMPAIGN, DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS, TableSpec
+from starloom.warehouse.store import winning_rows
 
 
 def near_miss_ids(feeds: FeedRows) -> DataFrame:
@@ -30,45 +37,54 @@ def near_miss_ids(feeds: FeedRows) -> DataFrame:
     return suggested.drop("folded", "rival")
 
 
-def late_overwrites(feeds: FeedRows) -> DataFrame:
-    """Find the keys that a late file overwrites with outdated values.
+def late_overwrites(feeds: FeedRows, options: LoadOptions = LoadOptions()) -> DataFrame:
+    """Find the keys for which one load per day of delivery ends unlike one load of everything.
 
-    Loading delivery by delivery keeps the row that arrived last, and a full reload the one that
-    is last in source order. These are the keys for which the two differ.
+    That happens when a file that is earlier in source order arrives later, and when an account or
+    order arrives on another day than its card, job or delay. Rows are compared as the loaders
+    would store them. The result names the `differing_columns` and both winning main rows.
     """
 
-    def conflicts(name: str, key: str) -> DataFrame:
-        values = F.struct(*feed_columns(feeds[name])).alias("values")
-        return (
-            feeds[name]
-            .dropna(subset=key)
-            .groupBy(F.lit(name).alias("table_name"), F.col(key).alias("key_value"))
-            .agg(
-                F.max(F.struct(*SOURCE_ORDER, values)).alias("newest"),
-                F.max(F.struct("delivered_on", *SOURCE_ORDER, values)).alias("late"),
-            )
-            .where("newest.values != late.values")
-            .select(
-                "table_name",
-                "key_value",
-                F.col("newest.source_file").alias("newest_source_file"),
-                *(F.col(f"late.{column}").alias(f"late_{column}") for column in PROVENANCE),
-            )
+    def conflicts(spec: TableSpec, inputs: list[DataFrame]) -> DataFrame:
+        reloaded = winning_rows(spec, inputs)
+        by_day = winning_rows(spec, inputs, per=["delivered_on"])
+        late = last_per_key(by_day, [spec.key], ["delivered_on"])
+        differences = (
+            F.when(~F.col(f"late.{name}").eqNullSafe(F.col(f"reloaded.{name}")), name)
+            for name in spec.columns
+            if name in reloaded.columns
         )
+        compared = reloaded.alias("reloaded").join(late.alias("late"), spec.key)
+        return compared.select(
+            F.lit(spec.name).alias("table_name"),
+            F.col(spec.key).alias("key_value"),
+            F.concat_ws(",", *differences).alias("differing_columns"),
+            F.col("reloaded.source_file").alias("newest_source_file"),
+            *(F.col(f"late.{column}").alias(f"late_{column}") for column in PROVENANCE),
+        ).where("differing_columns != ''")
 
-    return union_all([conflicts(name, key) for name, key in PRIMARY_KEYS.items()])
+    return union_all(
+        [
+            conflicts(DIM_PRODUCT, [cast_to_schema(feeds["product_list"], DIM_PRODUCT.schema)]),
+            conflicts(DIM_CUSTOMER, check_customers(feeds, options)),
+            conflicts(DIM_CAMPAIGN, [check_campaigns(feeds["campaign_data"])]),
+            conflicts(FACT_ORDERS, check_orders(feeds, options)),
+        ]
+    )
 
 
 def line_join_inflation(feeds: FeedRows) -> DataFrame:
     """Show, by order size, how much joining the line feeds by order alone overstates revenue.
 
     That join repeats each price line once per product line; the option `pair_lines` avoids it.
+    Lines without an order id count as one order, as they do in the load.
     """
     sizes = feeds["line_item_data_products"].groupBy("order_id").count()
+    by_order = with_amount(feeds["line_item_data_prices"]).groupBy("order_id")
+    totals = by_order.agg(F.count("*").alias("line_count"), F.sum("amount").alias("revenue"))
     size, revenue = F.col("product_lines"), F.zeroifnull("revenue")
     return (
-        order_totals(feeds["line_item_data_prices"])
-        .join(sizes.withColumnRenamed("count", "product_lines"), "order_id")
+        join_null_safe(totals, sizes.withColumnRenamed("count", "product_lines"), ["order_id"])
         .groupBy(size)
         .agg(
             F.count("*").alias("order_count"),

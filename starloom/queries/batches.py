@@ -1,5 +1,6 @@
 """Load a feed in two batches, split by the day of delivery, or file by file."""
 
+import dataclasses
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,11 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType
 from starloom.functions.cleaning import to_boolean
 from starloom.operators.validation import cast_to_schema
 from starloom.plans.batches import insert_unseen, upsert_faultless_files, upsert_with_outcomes
+from starloom.plans.load import load_tables
 from starloom.queries.support import new_warehouse
 from starloom.sources.archive import Archive
-from starloom.warehouse.schema import TEXT, TableSpec
+from starloom.warehouse.facts import retry_campaign_transactions
+from starloom.warehouse.schema import FACT_CAMPAIGN_TRANSACTIONS, TEXT, TableSpec
 
 SECOND_BATCH_FROM = datetime.date(2023, 7, 1)
 
@@ -63,6 +66,23 @@ def insert_unseen_campaign_offers(spark: SparkSession, data_dir: str) -> DataFra
     return warehouse.read(spec)
 
 
+def retry_quarantined_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load offers in two deliveries, then recover those whose order or campaign came after them."""
+    archive, warehouse = Archive(spark, data_dir), new_warehouse(spark)
+    fact = FACT_CAMPAIGN_TRANSACTIONS
+    table = warehouse.create(dataclasses.replace(fact, columns={**fact.columns, **_SOURCE}))
+    names = "campaign_data", "order_with_merchant_data", "order_delays", "transactional_campaign_data"
+    for delivery in zip(*(_two_batches(archive[name]) for name in names), strict=True):
+        load_tables(warehouse, dict(zip(names, delivery, strict=True)), [*fact.parents, fact])
+    is_recovered = F.col(fact.serial) > table.row_count()
+    retry_campaign_transactions(warehouse)
+
+    outcome = F.when(is_recovered, "recovered").otherwise("loaded").alias("outcome")
+    stored = table.read().select(*_SOURCE, "order_id", "campaign_id", outcome, fact.serial)
+    raw_ids = "raw_values.order_id", "raw_values.campaign_id"
+    return stored.union(table.rejected().select(*_SOURCE, *raw_ids, F.lit("quarantined"), F.lit(None)))
+
+
 def strict_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the order assignment files in name order, refusing whole any that has a bad row."""
     spec = TableSpec("order_assignments", {**_ASSIGNMENT, "source_file": TEXT}, key="order_id")

@@ -62,3 +62,16 @@ def load_fact_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_fact_line_items_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the line item fact with each product matched only to its own price line."""
     return _loaded(spark, data_dir, schema.FACT_LINE_ITEMS, pair_lines=True)
+
+
+def load_fact_line_items_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the line item fact twice, skipping stored rows, so that the second load adds nothing.
+
+    Both loads' reports stay with the result, as the metadata of `line_item_id`.
+    """
+    spec, feeds = schema.FACT_LINE_ITEMS, ArchivedFeeds(spark, data_dir)
+    identity = [name for name in spec.columns if name != spec.serial]
+    warehouse = new_warehouse(spark, dedupe_on={spec.name: identity})
+    load_tables(warehouse, feeds, spec.parents)
+    reports = load_tables(warehouse, feeds, [spec]) + load_tables(warehouse, feeds, [spec])
+    return warehouse.read(spec).withMetadata(spec.serial, {"loads": list(map(vars, reports))})

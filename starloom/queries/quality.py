@@ -1,11 +1,18 @@
 """Check the archived feeds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions.dates import NOTATIONS
 from starloom.operators.dedupe import distinct_rows
+from starloom.plans.load import load_tables
 from starloom.quality import identities, integrity, reconciliation, repairs, values
+from starloom.quality.notations import parsed_dates
+from starloom.queries.support import ArchivedFeeds, new_warehouse
 from starloom.runtime.scratch import scratch_path
 from starloom.sources.archive import Archive
+from starloom.warehouse.schema import DIM_CUSTOMER, DIM_MERCHANT, DIM_STAFF, FACT_ORDERS
 
 
 def distinct_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,10 +30,26 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.foreign_key_violations(Archive(spark, data_dir))
 
 
+def check_order_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the merchants, staff and customers that stored orders name but the dimensions lack."""
+    warehouse = new_warehouse(spark, dated_orders=True)
+    tables = [FACT_ORDERS, DIM_MERCHANT, DIM_STAFF, DIM_CUSTOMER]
+    load_tables(warehouse, ArchivedFeeds(spark, data_dir), tables)
+    return integrity.missing_order_dimensions(warehouse)
+
+
+def parse_feed_dates(
+    spark: SparkSession, data_dir: str, notations: Sequence[str] = tuple(NOTATIONS)
+) -> DataFrame:
+    """Read the feeds' date text by the first notation that fits, and tell which one that was."""
+    return parsed_dates(Archive(spark, data_dir), notations)
+
+
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows that fit the warehouse apart from those that don't, and list the latter."""
     root = scratch_path(spark, "screened")
-    return integrity.quarantine_feeds(spark, Archive(spark, data_dir), root).drop("raw_values")
+    rejected = integrity.quarantine_feeds(spark, Archive(spark, data_dir), root)
+    return rejected.drop("raw_values", "raw_types")
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup, union_all
 from starloom.reports import views
+from starloom.runtime.scratch import materialize
 from starloom.sources.feeds import FeedRows
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%; a small sketch stays sparse.
@@ -37,19 +38,26 @@ def buyers_per_product(feeds: FeedRows) -> DataFrame:
 
 
 def order_value_quantiles(feeds: FeedRows) -> DataFrame:
-    """Count each month's valued orders and estimate the median and upper quantiles of value."""
+    """Count each month's valued orders and estimate the median and upper quantiles of value.
+
+    The sketch holds doubles, so each estimate is then replaced by the order value it stands for.
+    """
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.percentile_approx("revenue", list(quantiles.values()), QUANTILE_ACCURACY)
-    return (
+    valued = materialize(
         views.orders(feeds, "order_date")
         .join(views.order_totals(feeds["line_item_data_prices"]), "order_id")
-        .dropna(subset=["order_date", "revenue"])
-        .groupBy(F.trunc("order_date", "month").alias("order_month"))
-        .agg(
-            F.count("*").alias("order_count"),
-            *(estimates[position].alias(name) for position, name in enumerate(quantiles)),
-        )
+        .select(F.trunc("order_date", "month").alias("order_month"), "revenue")
+        .dropna()
+    )
+    rounded = F.col("revenue").cast("double")
+    sketch = F.percentile_approx(rounded, list(quantiles.values()), QUANTILE_ACCURACY)
+    estimates = valued.groupBy("order_month").agg(sketch.alias("estimates"))
+    exact_values = (
+        F.min(F.when(rounded == F.col("estimates")[position], F.col("revenue"))).alias(name)
+        for position, name in enumerate(quantiles)
     )
+    by_month = lookup(valued, materialize(estimates), "order_month").groupBy("order_month")
+    return by_month.agg(F.count("*").alias("order_count"), *exact_values)
 
 
 def dominant_ids(feeds: FeedRows) -> DataFrame:

@@ -94,7 +94,7 @@ def _raw_files(feed: Feed, chance: random.Random) -> dict[str, bytes]:
         kept = chance.sample(range(len(headers)), len(headers) - (chance.random() < 0.3))
         shuffled = [[row[at] for at in kept] for row in [headers, *rows]]
         files[f"{stem}{number}.{extension}"] = write(shuffled[0], shuffled[1:])
-    files[f"{stem}_empty.csv"] = WRITERS["csv"](headers, [])
+    files[f"{stem}_empty.csv"] = files[f"{stem}_empty_copy.csv"] = WRITERS["csv"](headers, [])
     files[f"{stem}_old.CSV"] = files[f"{stem}1.csv"]
     files[f"{stem}_cut.xlsx"] = files[f"{stem}3.xlsx"][:200]
     return files

@@ -1,10 +1,13 @@
 """Estimates stay within their error bounds of the exact figures."""
 
 import bisect
+from decimal import Decimal
 
 import pytest
 
 from starloom.queries import reports
+from starloom.reports.estimates import order_value_quantiles
+from tests.support.frames import feed
 from tests.support.sql import select
 
 
@@ -44,6 +47,15 @@ def test_order_value_quantiles(spark, data_dir):
             assert misses and min(misses) <= 0.001 * len(values) + 1
 
 
+def test_a_quantile_is_an_exact_order_value_however_large(spark):
+    line = "order_id string, price double, quantity string"
+    feeds = {
+        "order_data": feed(spark, "order_id string, transaction_date string", [("A", "2023-01-05")]),
+        "line_item_data_prices": feed(spark, line, [("A", 99999999.99, "2000000001")]),
+    }
+    assert order_value_quantiles(feeds).first()[2:] == (Decimal("200000000079999999.99"),) * 3
+
+
 @pytest.mark.parametrize(
     ("table", "column"),
     [

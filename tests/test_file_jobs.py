@@ -101,10 +101,10 @@ def test_schema_drift(result, files):
 @pytest.mark.jobs("repeated_feed_files")
 def test_repeated_files(result, files):
     originals, expected = {}, []
-    for file in filter(lambda file: file.feed, files):
+    for file in filter(lambda file: file.feed and file.status == "ok", files):
         original = originals.setdefault((file.feed, file.content), file.path)
         if original != file.path:
-            expected.append((file.feed.pattern[:-1], file.path, original))
+            expected.append((file.feed.pattern[:-1], file.path, original, len(file.rows)))
     assert expected
     assert result == bag(expected)
 
@@ -176,6 +176,49 @@ def test_build_summary(result, built):
     assert result == bag(expected)
 
 
+@pytest.mark.jobs("publish_warehouse_to_database")
+def test_published_warehouse(result, built):
+    expected = []
+    for spec in TABLES:
+        rows, parents = built[0][spec.name].values(), {p.key: p.name for p in spec.parents}
+        for position, name in enumerate(spec.columns):
+            present = [row[name] for row in rows if row[name] is not None]
+            counts = len(rows), len(rows) - len(present), len(set(present))
+            expected.append((spec.name, name, position == 0, parents.get(name), *counts))
+    assert result == bag(expected)
+
+
+@pytest.mark.jobs("share_staged_tables")
+def test_shared_tables(result, staged):
+    types = {"price": "double", "quantity": "bigint", "availed": "int", "delay_minutes": "int"}
+    expected = []
+    for feed in FEEDS.values():
+        for name in (column.name for column in feed.columns):
+            cells = [row[name] for row in staged[feed.name]]
+            counts = len(cells), cells.count(None)
+            expected.append((feed.staged_table, name, types.get(name, "string"), *counts))
+    derived = {row[1]: row[2] for row in result if row[0] == "order_product_list"}
+    assert bag(row for row in result.elements() if row[0] != "order_product_list") == bag(expected)
+    names = "order_id", "product_id", "product_name", "price", "quantity"
+    assert derived == {name: types.get(name, "string") for name in names}
+
+
+@pytest.mark.jobs("check_order_dimensions")
+def test_missing_order_dimensions(result, data_dir, staged):
+    plain = PlainWarehouse()
+    plain.load(archived_rows(data_dir) | {n: staged[n] for n in ("merchant_data", "staff_data")})
+    keys = {"dim_merchant": "merchant_id", "dim_staff": "staff_id", "dim_customer": "user_id"}
+    buyers = {row["order_id"]: row["user_id"] for row in archived_rows(data_dir)["order_data"]}
+    orders = [row | {"user_id": buyers.get(i)} for i, row in plain.tables["fact_orders"].items()]
+    lacking = Counter(
+        (table, order[key])
+        for order in orders
+        for table, key in keys.items()
+        if order[key] is not None and order[key] not in plain.tables[table]
+    )
+    assert result == bag((*reference, count) for reference, count in lacking.items())
+
+
 @pytest.mark.jobs("refresh_warehouse")
 def test_refresh_summary(result, data_dir, staged):
     plain = PlainWarehouse()
