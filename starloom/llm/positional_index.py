@@ -11,9 +11,11 @@ from starloom.operators.joins import lookup
 from starloom.runtime.scratch import materialize, scratch_path
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
-_WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 # A term counts as one more narrow row for each so many bytes when a broadcast is sized.
 _TERM_BYTES_PER_ROW = 16
+# The document key is stored as plain columns, which scan much faster than a struct.
+_DOCUMENT = ("doc_id", "text_hash")
 _PLACE = ("document", "phrase", "start", "length")
 
 
@@ -24,7 +26,7 @@ def terms(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """Stored `postings` (document, position, term) and their `lexicon` (term, frequency).
+    """Stored `postings` (document key, position, term) and their `lexicon` (term, frequency).
 
     The postings stay partitioned like the documents, so building them shuffles nothing and the
     list of the commonest word is spread over all files.
@@ -40,8 +42,8 @@ class PositionalIndex:
         path = path or scratch_path(spark, "index")
         words = F.posexplode(F.regexp_extract_all("text", F.lit(_WORD), 0))
         (
-            docs.select(document_key().alias("document"), "text")
-            .select("document", words.alias("position", "term"))
+            docs.select(*(document_key()[name].alias(name) for name in _DOCUMENT), "text")
+            .select(*_DOCUMENT, words.alias("position", "term"))
             .withColumn("term", ascii_lower(F.col("term")))
             .write.parquet(f"{path}/postings", compression="zstd")
         )
@@ -57,7 +59,7 @@ class PositionalIndex:
     def word_counts(self) -> DataFrame:
         """Give `n_words` for each `document` that has words."""
         n_words = (F.max("position") + 1).cast("long").alias("n_words")
-        return self.postings.groupBy("document").agg(n_words)
+        return _keyed(self.postings.groupBy(*_DOCUMENT).agg(n_words))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Find all places of `phrases`, a table with a unique `phrase` id and an array of `terms`.
@@ -74,19 +76,19 @@ class PositionalIndex:
         ranked = materialize(self._rank_terms(phrases))
         weight = F.sum(1 + F.floor(F.octet_length("term") / _TERM_BYTES_PER_ROW))
         size = ranked.agg(weight).first()[0] or 0
-        rank = F.col("rank")
+        rank, postings = F.col("rank"), _keyed(self.postings)
 
         start = (F.col("position") - F.col("offset")).alias("start")
-        places = self.postings.join(broadcast_if_few(ranked.where(rank == 1), size), "term").select(
+        places = postings.join(broadcast_if_few(ranked.where(rank == 1), size), "term").select(
             "document", "phrase", start, "length", F.lit(0).alias("distance")
         )
         # A phrase too short for a step meets its last term again, so that it passes.
         is_last = rank == F.col("length")
         second, others = ranked.where(rank == F.least("length", F.lit(2))), (rank > 2) | is_last
-        places = materialize(_intersect(places, self.postings, second, size, slop))
+        places = materialize(_intersect(places, postings, second, size, slop))
 
-        suspects = broadcast_if_few(materialize(places.select("document").distinct()))
-        nearby = self.postings.join(suspects, "document", "left_semi")
+        suspects = broadcast_if_few(materialize(places.select("document.text_hash").distinct()))
+        nearby = _keyed(self.postings.join(suspects, "text_hash", "left_semi"))
         return _intersect(places, nearby, ranked.where(others), size, slop)
 
     def _rank_terms(self, phrases: DataFrame) -> DataFrame:
@@ -103,6 +105,10 @@ class PositionalIndex:
         )
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.select(F.struct(*_DOCUMENT).alias("document"), *rows.drop(*_DOCUMENT).columns)
+
+
 def _intersect(
     places: DataFrame, postings: DataFrame, wanted: DataFrame, wanted_size: int, slop: int
 ) -> DataFrame:
