@@ -3,8 +3,9 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,9 @@ from starloom.runtime.storage import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that `materialize` has written within the innermost call of `keep_only`.
+_steps: ContextVar[list[str]] = ContextVar("steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the cluster shares for intermediate results.
@@ -39,14 +43,29 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and return them without their lineage."""
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
+    _steps.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def keep_only(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize the result of a call, then free the steps that the call itself materialized."""
+    steps: list[str] = []
+    outer = _steps.set(steps)
+    try:
+        rows = compute(*arguments)
+    finally:
+        _steps.reset(outer)
+    result = materialize(rows)
+    for step in steps:
+        Folder(rows.sparkSession, step).remove()
+    return result
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a block of actions. Lost partitions are recomputed."""

@@ -59,6 +59,10 @@ class Folder:
         if self.contains(new_name) or not self._files.rename(self._path(name), self._path(new_name)):
             raise ConcurrentWriteError(f"cannot move {name} to {new_name} in {self.uri}")
 
+    def remove(self) -> None:
+        """Delete the folder. Only for one that this run made itself, under a name of its own."""
+        self._files.delete(self._new_path(self.uri), True)
+
     def make_temporary(self, prefix: str) -> str:
         """Create a subfolder with a new name that is removed when the application ends."""
         path = self._path(f"{prefix}-{uuid.uuid4().hex}")
