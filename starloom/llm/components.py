@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starloom.operators.components import connected_components
-from starloom.runtime.scratch import materialize
+from starloom.runtime.scratch import keep_only, materialize
 
 LINKS_PER_TASK = 1_000_000
 
@@ -18,7 +18,7 @@ def label_components(links: DataFrame) -> DataFrame:
     Contraction takes several shuffles per pass, which links that fit one task are spared.
     """
     if links.count() > LINKS_PER_TASK:
-        return materialize(connected_components(links))
+        return keep_only(connected_components, links)
     labels = links.toDF("node", "component").schema
     return materialize(links.coalesce(1).mapInArrow(_hook_and_jump, labels))
 

@@ -12,7 +12,7 @@ from starloom.errors import ConfigurationError
 from starloom.llm.columns import broadcast_if_few, document_key, unused_name, with_findings
 from starloom.llm.positional_index import PositionalIndex, terms
 from starloom.operators.joins import lookup
-from starloom.runtime.scratch import materialize
+from starloom.runtime.scratch import keep_only
 
 WINDOW_WORDS = 10
 
@@ -39,7 +39,7 @@ def find_contamination(
     up to `slop` positions out of place. Rows with null or repeated ids are judged each by its text.
     """
     index, windows = PositionalIndex.build(docs), item_windows(items, width)
-    matches = materialize(index.search(windows.select("phrase", "terms").distinct(), slop))
+    matches = keep_only(index.search, windows.select("phrase", "terms").distinct(), slop)
     is_exact = F.col("distance") == 0
 
     covered = F.when(is_exact, F.sequence("start", F.col("start") + F.col("length") - 1))
@@ -69,7 +69,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """Keep the documents in which no window occurs, not even within `slop`. Null texts stay."""
     phrases = item_windows(items, width).select("phrase", "terms").distinct()
-    matches = PositionalIndex.build(docs).search(phrases, slop)
     name = unused_name(docs, "document")
-    leaked = materialize(matches.select(F.col("document").alias(name)).distinct())
+    leaked = keep_only(
+        lambda: PositionalIndex.build(docs).search(phrases, slop).select("document").distinct()
+    ).toDF(name)
     return docs.join(broadcast_if_few(leaked), document_key() == F.col(name), "left_anti")

@@ -17,7 +17,7 @@ from starloom.llm.columns import broadcast_if_few, unused_name, with_findings
 from starloom.llm.prefix_join import connect_similar
 from starloom.llm.shingles import shingle_sets
 from starloom.operators.joins import lookup
-from starloom.runtime.scratch import materialize
+from starloom.runtime.scratch import keep_only, materialize
 
 
 def group_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -36,7 +36,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep exactly one row of each group: that with the least id, null ids coming last."""
-    grouped = materialize(_group_texts(docs, width, threshold).where("has_company"))
+    grouped = keep_only(lambda: _group_texts(docs, width, threshold).where("has_company"))
     count, name = grouped.count(), unused_name(docs, "digest")
     in_groups = broadcast_if_few(grouped.select(F.col("digest").alias(name)), count)
     keepers = grouped.where("digest = keeper.digest").select("keeper.doc_id", "digest")

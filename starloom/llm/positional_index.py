@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.errors import ConfigurationError
 from starloom.llm.columns import ascii_lower, broadcast_if_few, document_key
 from starloom.operators.joins import lookup
-from starloom.runtime.scratch import materialize, scratch_path
+from starloom.runtime.scratch import materialize
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 _WORD = r"[\p{Alnum}\P{ASCII}]+"
@@ -38,18 +38,19 @@ class PositionalIndex:
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None) -> "PositionalIndex":
         """Index every word of every text, in a new folder or else for this application only."""
-        spark = docs.sparkSession
-        path = path or scratch_path(spark, "index")
+
+        def store(rows: DataFrame, name: str) -> DataFrame:
+            if path is None:
+                return materialize(rows, compression="zstd")
+            rows.write.parquet(f"{path}/{name}", compression="zstd")
+            return rows.sparkSession.read.parquet(f"{path}/{name}")
+
         words = F.posexplode(F.regexp_extract_all("text", F.lit(_WORD), 0))
-        (
-            docs.select(*(document_key()[name].alias(name) for name in _DOCUMENT), "text")
-            .select(*_DOCUMENT, words.alias("position", "term"))
-            .withColumn("term", ascii_lower(F.col("term")))
-            .write.parquet(f"{path}/postings", compression="zstd")
-        )
-        by_term = spark.read.parquet(f"{path}/postings").groupBy("term")
-        by_term.agg(F.count("*").alias("frequency")).write.parquet(f"{path}/lexicon")
-        return cls.open(spark, path)
+        keyed = docs.select(*(document_key()[name].alias(name) for name in _DOCUMENT), "text")
+        postings = keyed.select(*_DOCUMENT, words.alias("position", "term"))
+        postings = store(postings.withColumn("term", ascii_lower(F.col("term"))), "postings")
+        lexicon = postings.groupBy("term").agg(F.count("*").alias("frequency"))
+        return cls(postings, store(lexicon, "lexicon"))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "PositionalIndex":

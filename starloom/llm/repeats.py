@@ -32,7 +32,7 @@ from starloom.llm.arrays import (
 )
 from starloom.llm.columns import bind, broadcast_if_few, document_key, unused_name, with_findings
 from starloom.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
-from starloom.runtime.scratch import materialize
+from starloom.runtime.scratch import keep_only, materialize
 
 REPEAT_BYTES = 200
 SHARD_BYTES = 512 << 10
@@ -76,6 +76,11 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
 
 
 def _spans_by_document(docs: DataFrame, length: int) -> DataFrame:
+    spans = keep_only(_maximal_spans, docs, length)
+    return broadcast_if_few(spans, spans.agg(F.sum(F.size("spans"))).first()[0] or 0)
+
+
+def _maximal_spans(docs: DataFrame, length: int) -> DataFrame:
     """Give each `document` that has repeats its maximal `spans`, in order."""
     if not 8 <= length <= PIECE_WINDOWS:
         raise ConfigurationError(f"the repeat length must be from 8 to {PIECE_WINDOWS} bytes")
@@ -103,8 +108,7 @@ def _spans_by_document(docs: DataFrame, length: int) -> DataFrame:
     stops = F.filter("stops", lambda at, n: F.coalesce(F.get("starts", n + 1) > at, F.lit(True)))
     maximal = F.zip_with(starts, stops, lambda a, b: F.struct(a.alias("start"), b.alias("stop")))
     by_document = within.union(across).groupBy("document").agg(*sorted_ends)
-    spans = materialize(by_document.select("document", maximal.alias("spans")))
-    return broadcast_if_few(spans, spans.agg(F.sum(F.size("spans"))).first()[0] or 0)
+    return by_document.select("document", maximal.alias("spans"))
 
 
 def _search_shards(
