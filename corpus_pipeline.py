@@ -19,7 +19,7 @@ from starloom.llm.piece_model import PieceModel
 from starloom.llm.queries import read_table
 from starloom.llm.repeats import remove_repeats
 from starloom.llm.tokenizing import encode
-from starloom.runtime.scratch import materialize
+from starloom.runtime.scratch import keep_only
 from starloom.runtime.session import build_session
 
 
@@ -64,7 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the documents of a corpus folder through all stages."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = keep_only(stage, spark, docs, sf_dir)
     return docs
 
 
