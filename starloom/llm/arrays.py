@@ -56,7 +56,9 @@ def flatten(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndar
 def binary_cells(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Cut an array into binary cells at `offsets`; the inverse of `flatten`."""
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)]
+    )
 
 
 def list_cells(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:

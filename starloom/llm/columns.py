@@ -79,4 +79,5 @@ def with_findings(
 
 def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Ask for a broadcast if `count`, by default that of the rows, is small; else joins shuffle."""
-    return F.broadcast(rows) if (rows.count() if count is None else count) <= BROADCAST_ROWS else rows
+    count = rows.count() if count is None else count
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows

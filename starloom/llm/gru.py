@@ -71,7 +71,8 @@ class Network(NamedTuple):
             d_state = self._blank_state(lanes)
             d_gates = np.empty((3, steps, *d_state.shape), d_state.dtype)
             backwards = self.recurrent[direction].transpose(0, 2, 1).copy()
-            for time, before, (update, reset, candidate), recalled, state in history[direction][::-1]:
+            for time, before, gates, recalled, state in reversed(history[direction]):
+                update, reset, candidate = gates
                 gradient.output[direction] += errors[time] @ state
                 d_state += errors[time].T @ self.output[direction]
                 d_taken = d_state * update

@@ -92,7 +92,9 @@ class LanguageModel:
             for totals in (mass, votes)
         )
         names = pa.array([UNDETERMINED, *self.languages]).take(best)
-        return pa.StructArray.from_arrays([names, score, share], ["lang_pred", "score", "lang_share"])
+        return pa.StructArray.from_arrays(
+            [names, score, share], ["lang_pred", "score", "lang_share"]
+        )
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -130,7 +132,7 @@ def _prediction(model: LanguageModel) -> Column:
 
 
 def _windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut each text into windows of even size; give their texts, starts and sizes, longest first."""
+    """Cut texts into windows of even size; give their texts, starts and sizes, longest first."""
     lengths = np.diff(offsets)
     counts = -(-lengths // WINDOW_BYTES)
     owners = np.repeat(np.arange(len(counts)), counts)

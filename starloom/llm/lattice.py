@@ -47,7 +47,9 @@ def _cheapest_path(edges: Column, model: PieceModel) -> Column:
     def advance(best: Column, stop: Column) -> Column:
         def arrive_by(edge: Column) -> Column:
             cost = _add_cost(best[edge["start"]]["cost"], edge, model)
-            return F.struct(cost.alias("cost"), edge["start"].alias("start"), edge["id"].alias("id"))
+            return F.struct(
+                cost.alias("cost"), edge["start"].alias("start"), edge["id"].alias("id")
+            )
 
         arrivals = F.transform(F.filter(edges, lambda edge: edge["stop"] == stop), arrive_by)
         return _joined(best, F.array(F.array_min(arrivals)))

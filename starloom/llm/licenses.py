@@ -38,7 +38,9 @@ PRIORITIES = {
 _SHORTHANDS = {
     "<license>": "licen[sc]e",
     "<v>": "(?:version |ver |v ?)?",
-    "<under>": "(?:licen[sc]ed|released|distributed|available) under(?: the terms of)?(?: the| an?)?",
+    "<under>": (
+        "(?:licen[sc]ed|released|distributed|available) under(?: the terms of)?(?: the| an?)?"
+    ),
     "<gap>": r"(?: \S+){0,12}?",
     "<later>": "or (?:at your option )?(?:any )?(?:later|newer)(?: version)?",
     "<cc>": "(?:cc|creative commons) (?:by|attribution)",

@@ -54,7 +54,8 @@ class PieceModel:
         """Read a model file; by default the standard one in the folder `TOKENIZER_DIR` names."""
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ConfigurationError("pass the path of a model or set TOKENIZER_DIR")
-        return cls.parse(Path(path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_MODEL}").read_bytes())
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+        return cls.parse(file.read_bytes())
 
     @classmethod
     def parse(cls, serialized: bytes) -> "PieceModel":

@@ -37,7 +37,9 @@ def connect_similar(sets: DataFrame, threshold: Fraction) -> DataFrame:
     labels = constant_rows(sets.sparkSession, [], "node binary, component binary")
     links, hubs = [], FIRST_HUBS
     while True:
-        known = labels.select(F.col("node").alias("digest"), F.xxhash64("component").alias("family"))
+        known = labels.select(
+            F.col("node").alias("digest"), F.xxhash64("component").alias("family")
+        )
         placed = members.join(known, "digest", "left")
         postings = materialize(_open_postings(groups, placed, hubs, threshold))
         pairs = materialize(_expand(_group_pairs(postings, threshold), placed, threshold))
@@ -77,7 +79,9 @@ def _collapse(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFram
     too_few = F.call_function("div", scaled, F.lit(threshold.denominator))
     prefix = F.transform(
         F.slice("shared", 1, (F.size("shared") - too_few).cast("int")),
-        lambda token, index: F.struct(token.alias("token"), (F.size("shared") - index).alias("rest")),
+        lambda token, index: F.struct(
+            token.alias("token"), (F.size("shared") - index).alias("rest")
+        ),
     )
     sketch = F.struct("size", F.size("shared").alias("shared"), F.col("sketch").alias("bits"))
     prefixed = sets.select("digest", "size", prefix.alias("prefix"), sketch.alias("sketch"))

@@ -214,9 +214,8 @@ def _spans(
     firsts, lasts = windows[bounds[:-1]], windows[bounds[1:] - 1]
     rows = np.searchsorted(offsets, firsts, "right") - 1
     shifts = origins.to_numpy()[rows] - offsets[rows]
-    return pa.table(
-        {"document": documents.take(rows), "start": firsts + shifts, "stop": lasts + shifts + length}
-    )
+    starts, stops = firsts + shifts, lasts + shifts + length
+    return pa.table({"document": documents.take(rows), "start": starts, "stop": stops})
 
 
 def _without(spans: Column, whole_characters: bool = False) -> Column:

@@ -60,17 +60,18 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.01) -> Data
 
     ends, shard_of_part, first_slot = _join_into_parts(ranges, shards)
     in_part = Window.partitionBy(part).orderBy(position, "doc_id", "text")
+    slot = F.get(_longs(first_slot), F.col(part)) + F.row_number().over(in_part) - 1
     return (
         placed.withColumn(part, count_below(_longs(ends), F.col(position)))
         .repartitionById(max(1, len(ends)), part)
         .withColumn("shard", F.get(_longs(shard_of_part), F.col(part)).cast("int"))
-        .withColumn("slot", F.get(_longs(first_slot - 1), F.col(part)) + F.row_number().over(in_part))
+        .withColumn("slot", slot)
         .drop(position, part)
     )
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, tolerance: float = 0.01) -> DataFrame:
-    """Write `assign_shards` to a new folder with a subfolder per shard, and return what it holds."""
+    """Write `assign_shards` to a new folder, with a subfolder per shard, and read it back."""
     assigned = assign_shards(docs, shards, tolerance)
     assigned.sortWithinPartitions("shard", "slot").write.parquet(
         path, partitionBy="shard", compression="zstd"
@@ -137,5 +138,6 @@ def _join_into_parts(ranges: _Ranges, shards: int) -> tuple[np.ndarray, np.ndarr
     shard = (middles * shards // max(1, ranges.sizes.sum())).astype(np.int64)
     rows_before = np.cumsum(ranges.records) - ranges.records
     slot = rows_before - rows_before[np.searchsorted(shard, shard)]
-    _, first, count = np.unique(shard + middles // TASK_BYTES, return_index=True, return_counts=True)
+    part = shard + middles // TASK_BYTES
+    _, first, count = np.unique(part, return_index=True, return_counts=True)
     return ranges.last[first + count - 1], shard[first], slot[first]

@@ -8,7 +8,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from starloom.llm.arrays import flatten, hash_spans, list_cells, mix, offsets_of, ranges, text_blocks
+from starloom.llm.arrays import (
+    flatten,
+    hash_spans,
+    list_cells,
+    mix,
+    offsets_of,
+    ranges,
+    text_blocks,
+)
 from starloom.llm.tally import Hashed, Recurring, tally
 
 SKETCH_LONGS = 8
@@ -80,6 +88,8 @@ def _report(recurring: Recurring, threshold: Fraction) -> pa.Table:
     rarest_first = keys[np.lexsort((keys, totals, texts))].view(np.int64)
     sketches = np.zeros((len(notes), SKETCH_LONGS), np.uint64)
     np.bitwise_xor.at(sketches, (texts, (keys >> 6) % SKETCH_LONGS), np.uint64(1) << keys % 64)
-    sketch = list_cells(sketches[may_link].view(np.int64).ravel(), offsets_of(may_link * SKETCH_LONGS))
+    sketch = list_cells(
+        sketches[may_link].view(np.int64).ravel(), offsets_of(may_link * SKETCH_LONGS)
+    )
     shared = list_cells(rarest_first, offsets_of(counts * may_link))
     return notes.append_column("shared", shared).append_column("sketch", sketch)

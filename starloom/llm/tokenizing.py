@@ -63,8 +63,9 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     tasks = min(MAX_TASKS, max(2 * cores, math.ceil(text_bytes(docs) / _TEXT_BYTES_PER_TASK)))
     codec = _Codec(model, tasks * _BUCKETS_PER_TASK)
 
+    pack_blocks = functools.partial(_pack_blocks, size=BLOCK_BYTES)
     blocks = (
-        rows.mapInArrow(functools.partial(_pack_blocks, size=BLOCK_BYTES), "block long, rows binary")
+        rows.mapInArrow(pack_blocks, "block long, rows binary")
         .repartition(tasks, "block")
         .groupBy("block")
     )
@@ -193,7 +194,9 @@ class _Codec:
         texts = binary_cells(data, offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
         if not self._adds_space:
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        return pc.if_else(
+            pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts
+        )
 
     def _split(self, texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
         """Cut texts into words; return all words, and where each text's words start and end."""
@@ -210,6 +213,7 @@ class _Codec:
     def _by_bucket(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Order words by bucket; return that order and the buckets in it."""
         data, offsets = flatten(words)
-        buckets = (hash_spans(data, offsets[:-1], np.diff(offsets)) % self._buckets).astype(np.int64)
+        hashes = hash_spans(data, offsets[:-1], np.diff(offsets))
+        buckets = (hashes % self._buckets).astype(np.int64)
         order = np.argsort(buckets, kind="stable")
         return order, buckets[order]

@@ -59,7 +59,9 @@ def page_record(
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": _record_id(page_id, digest),
         "WARC-Date": date,
-        "WARC-Target-URI": _UNSAFE_IN_ADDRESS.sub(lambda unsafe: quote(unsafe[0]), url or NO_ADDRESS),
+        "WARC-Target-URI": _UNSAFE_IN_ADDRESS.sub(
+            lambda unsafe: quote(unsafe[0]), url or NO_ADDRESS
+        ),
         "WARC-Payload-Digest": f"sha1:{base64.b32encode(digest).decode()}",
         "WARC-Refers-To": _record_id(original_id, digest) if is_revisit else None,
         "WARC-Profile": IDENTICAL_PAYLOAD if is_revisit else None,
@@ -72,7 +74,7 @@ def page_record(
 
 
 def read_records(stream: BinaryIO) -> Iterator[Record]:
-    """Read records one at a time. Only `Content-Length` frames them, so blocks may hold anything."""
+    """Read records one by one. Only `Content-Length` frames them, so blocks may hold anything."""
     while version := stream.readline(_MAX_HEADER_BYTES):
         if version in _BLANK_LINES:
             continue

@@ -56,7 +56,7 @@ def test_no_turns(spark):
 
 def test_the_job_trains_on_every_sample_turn_once(spark, sample_dir):
     found = [
-        (row.conv_id, row.speaker, row.text[span["start"] : span["stop"]].removesuffix("<|im_end|>"))
+        (row.conv_id, row.speaker, row.text[span["start"] : span["stop"] - len("<|im_end|>")])
         for row in queries.chat_perspectives(spark, sample_dir).collect()
         for span in json.loads(row.loss_spans)
     ]

@@ -59,13 +59,17 @@ def test_a_lane_sees_both_ways_but_not_its_neighbours_or_padding(network):
 
 
 def test_the_order_of_the_rows_does_not_change_the_model(spark, training_rows, model):
-    again = LanguageModel.fit(frame(spark, LABELLED, training_rows[::-1]), max_documents=40, steps=60)
+    again = LanguageModel.fit(
+        frame(spark, LABELLED, training_rows[::-1]), max_documents=40, steps=60
+    )
     assert again.languages == model.languages == ("down", "up")
     assert all(map(np.array_equal, again.network, model.network))
 
 
 def test_the_whole_of_a_long_mixed_text_is_pooled(model):
-    (found,) = model.predict(pa.array([f"{speech('up', 90_000)} {speech('down', 210_000)}"])).tolist()
+    (found,) = model.predict(
+        pa.array([f"{speech('up', 90_000)} {speech('down', 210_000)}"])
+    ).tolist()
     assert found["lang_pred"] == "down"
     assert found["lang_share"] == pytest.approx(0.7, abs=0.03)
     assert found["score"] == pytest.approx(0.7, abs=0.05)
@@ -73,7 +77,9 @@ def test_the_whole_of_a_long_mixed_text_is_pooled(model):
 
 def test_texts_without_letters_are_undetermined(spark, model):
     rows = [*ODD_ROWS, (1, "42 + 😀 = ?")]
-    found = identify_language(with_clashes(documents(spark, rows), "score", "lang"), model).collect()
+    found = identify_language(
+        with_clashes(documents(spark, rows), "score", "lang"), model
+    ).collect()
     assert bag(row[:2] for row in found) == bag(rows)
     for row in found:
         has_letter = any(map(str.isalpha, row.text or ""))
@@ -90,7 +96,9 @@ def test_rejection_by_score_and_language(spark, model):
 
 
 def test_nothing_to_learn_from(spark, model):
-    blank, docs = LanguageModel.fit(frame(spark, LABELLED, [])), documents(spark, [(1, "a"), (2, "")])
+    blank, docs = LanguageModel.fit(frame(spark, LABELLED, [])), documents(
+        spark, [(1, "a"), (2, "")]
+    )
     assert bag(identify_language(docs, blank).select("lang_pred")) == bag([["und"]] * 2)
     assert bag(keep_identified(docs, blank)) == bag([(1, "a")])
     assert identify_language(documents(spark, []), model).collect() == []

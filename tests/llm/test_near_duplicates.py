@@ -106,7 +106,9 @@ def test_both_ways_to_label_components_agree(spark, monkeypatch, links_per_task)
     monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     links = [(bytes([a]), bytes([b])) for a, b in [b"da", b"bd", b"cb", b"xy", b"yx"]]
     labels = dict(components.label_components(frame(spark, "a binary, b binary", links)).collect())
-    groups = {b"".join(sorted(n for n in labels if labels[n] == label)) for label in labels.values()}
+    groups = {
+        b"".join(sorted(n for n in labels if labels[n] == label)) for label in labels.values()
+    }
     assert groups == {b"abcd", b"xy"}
 
 

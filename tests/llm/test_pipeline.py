@@ -14,7 +14,9 @@ CLASHES = "score", "digest", "document", "block"
 
 
 def run_on(spark, folder, rows, questions):
-    with_clashes(frame(spark, DOCUMENTS, rows), *CLASHES).write.parquet(f"{folder}/documents.parquet")
+    with_clashes(frame(spark, DOCUMENTS, rows), *CLASHES).write.parquet(
+        f"{folder}/documents.parquet"
+    )
     benchmark = frame(spark, "item_id long, text string", enumerate(questions))
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return corpus_pipeline.run(spark, str(folder)).collect()

@@ -25,7 +25,8 @@ from tests.llm.corpus import (
 )
 from tests.support.frames import bag
 
-repetitive_bytes = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9, b"a" * 30])).map(b"".join)
+fragments = st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9, b"a" * 30])
+repetitive_bytes = st.lists(fragments).map(b"".join)
 
 
 def by_counting(texts, length):
@@ -78,7 +79,9 @@ def tangled_rows(length):
     for _ in range(60):
         start = chance.randrange(len(source))
         quote = source[start : start + chance.randint(length // 2, 3 * length)]
-        texts.append(prose(chance.randint(0, 50)) + quote + prose(20) + footer * chance.randint(0, 1))
+        texts.append(
+            prose(chance.randint(0, 50)) + quote + prose(20) + footer * chance.randint(0, 1)
+        )
     return [*enumerate(texts), *ODD_ROWS, *[(None, prose(length))] * 2, (0, prose(length))]
 
 
@@ -106,7 +109,9 @@ def test_removal_leaves_whole_characters_and_clean_documents(spark):
     kept = remove_repeats(with_clashes(documents(spark, rows), "_touched0"), 10).collect()
     cut_by_a_repeated_row = {(None, "has no id at all")}
     untouched = {row for row in ODD_ROWS if not (row[1] or "").startswith("a row")}
-    assert bag(row[:2] for row in kept) == bag({(1, "ab"), (2, "cd")} | cut_by_a_repeated_row | untouched)
+    assert bag(row[:2] for row in kept) == bag(
+        {(1, "ab"), (2, "cd")} | cut_by_a_repeated_row | untouched
+    )
     assert_passed_through(kept, "_touched0")
 
 

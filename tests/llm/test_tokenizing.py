@@ -84,7 +84,9 @@ def test_decoding(spark, model):
     cases += [(ids, library.decode(ids)) for ids in ([1, 415, 2], [415, 0], [415, lone_byte])]
     cases.append(([415, None, -1, 10**6], "The ⁇  ⁇  ⁇ "))
     rows = frame(spark, "ids array<int>, text string", cases)
-    assert [tuple(row) for row in rows.select("ids", decode(F.col("ids"), model)).collect()] == cases
+    assert [
+        tuple(row) for row in rows.select("ids", decode(F.col("ids"), model)).collect()
+    ] == cases
 
 
 def test_models_whose_ids_would_be_wrong_are_refused():

@@ -51,7 +51,8 @@ def test_pages_come_back_and_copies_revisit_the_largest_id(
     assert report.dropna().isEmpty()
     responses += [(9, "about:blank", ""), (10, "a%0D%0Ab:%20c", "")]
     assert bag((r.record_type, r.page_id, r.url, r.payload.decode()) for r in records) == bag(
-        [("response", *page) for page in responses] + [("revisit", *page[:2], "") for page in revisits]
+        [("response", *page) for page in responses]
+        + [("revisit", *page[:2], "") for page in revisits]
     )
     by_id = {record.record_id: record for record in records}
     for record in records:
@@ -78,7 +79,9 @@ def test_any_framing_becomes_one_indexed_member_per_record(spark, tmp_path):
     entries = sorted(index.collect())
     for row in report:
         data = local(row.archive).read_bytes()
-        members = [data[e.offset : e.offset + e.length] for e in entries if e.archive == row.archive]
+        members = [
+            data[e.offset : e.offset + e.length] for e in entries if e.archive == row.archive
+        ]
         assert list(map(gzip.decompress, members)) == records and b"".join(members) == data
     some = fetch_records(index.where("record_id IN ('<urn:x:2>', '<urn:x:29>')"))
     assert bag(some.selectExpr("length(payload)")) == bag([[12_000], [174_000]] * 3)
