@@ -34,7 +34,9 @@ def read_notation(value: Column, notation: str) -> Column:
     to microseconds. Other text and impossible dates give null.
     """
     if notation not in NOTATIONS:
-        raise ConfigurationError(f"{notation!r} is none of the date notations {', '.join(NOTATIONS)}")
+        raise ConfigurationError(
+            f"{notation!r} is none of the date notations {', '.join(NOTATIONS)}"
+        )
     text, (pattern, in_iso_order) = F.trim(value.cast("string")), NOTATIONS[notation]
     reordered = F.when(text.rlike(pattern), F.regexp_replace(text, pattern, in_iso_order))
     return reordered.try_cast("timestamp_ntz")

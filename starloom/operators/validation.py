@@ -97,7 +97,9 @@ def mark_rejections(checked: DataFrame) -> DataFrame:
     else:
         raw_values, raw_types = [], []
         for name in (name for name in feed_columns(checked) if not name.startswith("_")):
-            raw = exact_column(_RAW_PREFIX + name if _RAW_PREFIX + name in checked.columns else name)
+            raw = exact_column(
+                _RAW_PREFIX + name if _RAW_PREFIX + name in checked.columns else name
+            )
             raw_values += [F.lit(name), raw.cast("string")]
             raw_types += [F.lit(name), F.typeof(raw)]
         rejection = F.struct(

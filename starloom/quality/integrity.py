@@ -11,7 +11,13 @@ from starloom.sinks.table import Table
 from starloom.sources.feeds import FeedRows
 from starloom.warehouse.dimensions import check_campaigns
 from starloom.warehouse.line_items import check_lines
-from starloom.warehouse.schema import DIM_CUSTOMER, DIM_MERCHANT, DIM_PRODUCT, DIM_STAFF, FACT_ORDERS
+from starloom.warehouse.schema import (
+    DIM_CUSTOMER,
+    DIM_MERCHANT,
+    DIM_PRODUCT,
+    DIM_STAFF,
+    FACT_ORDERS,
+)
 from starloom.warehouse.store import Warehouse
 
 # The feeds that load into keyed tables, and their keys.

@@ -24,7 +24,9 @@ def parsed_dates(feeds: FeedRows, notations: Sequence[str]) -> DataFrame:
         raise ConfigurationError("name at least one date notation")
     place = ["table_name", *SOURCE_ORDER]
     cells = [
-        feeds[name].withColumn("table_name", F.lit(name)).unpivot(place, columns, "column_name", "text")
+        feeds[name]
+        .withColumn("table_name", F.lit(name))
+        .unpivot(place, columns, "column_name", "text")
         for name, columns in _DATE_COLUMNS.items()
     ]
     readings = {name: read_notation(F.col("text"), name) for name in notations}

@@ -14,7 +14,13 @@ from starloom.sources.feeds import FeedRows
 from starloom.warehouse.dimensions import check_campaigns, check_customers
 from starloom.warehouse.facts import check_orders
 from starloom.warehouse.options import LoadOptions
-from starloom.warehouse.schema import DIM_CAMPAIGN, DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS, TableSpec
+from starloom.warehouse.schema import (
+    DIM_CAMPAIGN,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    FACT_ORDERS,
+    TableSpec,
+)
 from starloom.warehouse.store import winning_rows
 
 

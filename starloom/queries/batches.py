@@ -71,7 +71,8 @@ def retry_quarantined_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, warehouse = Archive(spark, data_dir), new_warehouse(spark)
     fact = FACT_CAMPAIGN_TRANSACTIONS
     table = warehouse.create(dataclasses.replace(fact, columns={**fact.columns, **_SOURCE}))
-    names = "campaign_data", "order_with_merchant_data", "order_delays", "transactional_campaign_data"
+    parent_feeds = "campaign_data", "order_with_merchant_data", "order_delays"
+    names = *parent_feeds, "transactional_campaign_data"
     for delivery in zip(*(_two_batches(archive[name]) for name in names), strict=True):
         load_tables(warehouse, dict(zip(names, delivery, strict=True)), [*fact.parents, fact])
     is_recovered = F.col(fact.serial) > table.row_count()
@@ -80,7 +81,9 @@ def retry_quarantined_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     outcome = F.when(is_recovered, "recovered").otherwise("loaded").alias("outcome")
     stored = table.read().select(*_SOURCE, "order_id", "campaign_id", outcome, fact.serial)
     raw_ids = "raw_values.order_id", "raw_values.campaign_id"
-    return stored.union(table.rejected().select(*_SOURCE, *raw_ids, F.lit("quarantined"), F.lit(None)))
+    return stored.union(
+        table.rejected().select(*_SOURCE, *raw_ids, F.lit("quarantined"), F.lit(None))
+    )
 
 
 def strict_order_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Move a file or folder to a relative name that is not taken."""
-        if self.contains(new_name) or not self._files.rename(self._path(name), self._path(new_name)):
+        source, target = self._path(name), self._path(new_name)
+        if self._files.exists(target) or not self._files.rename(source, target):
             raise ConcurrentWriteError(f"cannot move {name} to {new_name} in {self.uri}")
 
     def remove(self) -> None:

@@ -324,7 +324,8 @@ def _as_cells(column: Sequence) -> tuple[pa.Array, pa.Array]:
     if pa.types.is_floating(kind):
         return _floats_as_text(typed.cast(pa.float64())), pa.repeat(True, len(typed))
     cells = [_as_cell(value) for value in (column if typed is None else typed.to_pylist())]
-    return tuple(pa.array(cells, pa.struct({"value": pa.string(), "is_number": pa.bool_()})).flatten())
+    texts, flags = zip(*cells, strict=True) if cells else ((), ())
+    return pa.array(texts, pa.string()), pa.array(flags, pa.bool_())
 
 
 def _as_arrow(values: Sequence) -> pa.Array | None:
@@ -359,7 +360,9 @@ def _pack(columns: Sequence[Sequence], file_format: str) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(columns)], pa.ListArray.from_arrays(offsets, cells))
 
 
-def blocks_of(file_format: str, read: Callable[[], Decoded] | None) -> Iterator[dict[str, pa.Array]]:
+def blocks_of(
+    file_format: str, read: Callable[[], Decoded] | None
+) -> Iterator[dict[str, pa.Array]]:
     """Yield at least one block. A file is decoded to its end first, so a bad one gives no rows."""
     headers, blocks, problem = [], [], None
     if read is not None:

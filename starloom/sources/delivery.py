@@ -134,11 +134,15 @@ class FolderDelivery:
         if not large:
             return self._as_files(whole, pattern).drop("location")
 
-        suffixes = [key for key, name in FORMAT_OF_EXTENSION.items() if name not in SPLITTABLE_FORMATS]
+        suffixes = [
+            key for key, name in FORMAT_OF_EXTENSION.items() if name not in SPLITTABLE_FORMATS
+        ]
         unsplittable = self._scan(pattern, pathGlobFilter=f"*.{{{','.join(suffixes)}}}")
         loaded = self._as_files(whole.unionByName(unsplittable.where(is_large)), pattern)
         unread = self._as_files(listed.where(is_large), pattern).drop("file_bytes")
-        unread = unread.where(format_of_file().isNull() | format_of_file().isin(*SPLITTABLE_FORMATS))
+        unread = unread.where(
+            format_of_file().isNull() | format_of_file().isin(*SPLITTABLE_FORMATS)
+        )
         return loaded.drop("location").unionByName(unread, allowMissingColumns=True)
 
     def arriving_files(self, pattern: str = "*", **options: object) -> DataFrame:

@@ -31,12 +31,13 @@ def decode_large_files(files: DataFrame) -> DataFrame:
 
     whole_file = Window.partitionBy("file_path")
     so_far = F.sum("file_rows").over(whole_file.orderBy("start"))
+    all_rows = F.sum("file_rows").over(whole_file)
     problem = F.min("problem").over(whole_file)
     outcomes = decoded.where("first_row = 0").select(
         "file_path",
         "start",
         problem.alias("problem"),
-        F.when(problem.isNull(), F.sum("file_rows").over(whole_file)).otherwise(0).alias("file_rows"),
+        F.when(problem.isNull(), all_rows).otherwise(0).alias("file_rows"),
         (so_far - F.col("file_rows")).alias("rows_before"),
         (F.col("start") == F.min("start").over(whole_file)).alias("opens_file"),
     )
@@ -65,7 +66,9 @@ def digest_large_files(files: DataFrame) -> DataFrame:
     ranges = files.select("file_path", "location", F.explode(starts).alias("start"))
     digested = _for_each_row(ranges.withColumn("digest", F.lit("")), pieces.digest)
     in_order = F.sort_array(F.collect_list(F.struct("start", "digest")))["digest"]
-    return digested.groupBy("file_path").agg(F.sha2(F.array_join(in_order, ""), 256).alias("digest"))
+    return digested.groupBy("file_path").agg(
+        F.sha2(F.array_join(in_order, ""), 256).alias("digest")
+    )
 
 
 def _plan_pieces(files: DataFrame) -> DataFrame:

@@ -114,7 +114,8 @@ def _ends_in_quotes(text: bytes) -> bool:
 
 def _header_end(file: dict) -> int:
     """Find where the first record ends; at the file's end if it does not, or is too long."""
-    for length in (_FIRST_READ_BYTES, min(file["size_bytes"], file["location"]["max_record_bytes"])):
+    longest = min(file["size_bytes"], file["location"]["max_record_bytes"])
+    for length in (_FIRST_READ_BYTES, longest):
         head = _csv_bytes(file, 0, length)
         start = _BEFORE_HEADER.match(head).end()
         if header := _REST_OF_RECORD.match(head[start:]):

@@ -82,7 +82,9 @@ def retry_campaign_transactions(warehouse: Warehouse) -> LoadReport:
     """Append the quarantined offers whose order and campaign have been stored since."""
 
     def check(quarantined: DataFrame) -> DataFrame:
-        return _check_against_stored(warehouse, _offers_as_delivered(quarantined, warehouse.options))
+        return _check_against_stored(
+            warehouse, _offers_as_delivered(quarantined, warehouse.options)
+        )
 
     return warehouse.retry(FACT_CAMPAIGN_TRANSACTIONS, check)
 

@@ -77,7 +77,9 @@ def _load_joined_by_order(
         return warehouse.append(FACT_LINE_ITEMS, pairs, [*SOURCE_ORDER, *_PRICE_SOURCE.values()])
 
     # An order without product lines has no pairs, but can still be too large for one window.
-    tiling = Tiling.plan(sizes.withColumn("left_rows", F.greatest("left_rows", F.lit(1))), ["order_id"])
+    tiling = Tiling.plan(
+        sizes.withColumn("left_rows", F.greatest("left_rows", F.lit(1))), ["order_id"]
+    )
     with cached(products), cached(prices) if tiling else nullcontext():
         reserved = {"_last_id": is_accepted(products).cast("int") * F.col("_good_prices")}
         pairs = _number_and_pair(running_totals(products, reserved, SOURCE_ORDER), prices, tiling)
@@ -101,7 +103,9 @@ def _number_and_pair(products: DataFrame, prices: DataFrame, tiling: Tiling | No
     is_good, in_order = is_accepted(prices).cast("int"), list(_PRICE_SOURCE.values())
     tiled = []
     if tiling:
-        counted = running_totals(tiling.crowded(prices), {"_nth_price": is_good}, in_order, ["order_id"])
+        counted = running_totals(
+            tiling.crowded(prices), {"_nth_price": is_good}, in_order, ["order_id"]
+        )
         tiled = [tiling.join(tiling.crowded(products), counted)]
         products, prices = tiling.uncrowded(products), tiling.uncrowded(prices)
 

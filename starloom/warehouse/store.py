@@ -168,13 +168,17 @@ class Warehouse:
         )
 
     def _record(self, spec: TableSpec, transaction: Transaction, input_rows: int) -> LoadReport:
-        report = LoadReport(spec.name, input_rows, transaction.rejected_rows, transaction.stored_rows)
+        report = LoadReport(
+            spec.name, input_rows, transaction.rejected_rows, transaction.stored_rows
+        )
         if self.run_id:
             transaction.commit.receipts[self.run_id] = asdict(report)
         return report
 
 
-def winning_rows(spec: TableSpec, inputs: Sequence[DataFrame], per: Sequence[str] = ()) -> DataFrame:
+def winning_rows(
+    spec: TableSpec, inputs: Sequence[DataFrame], per: Sequence[str] = ()
+) -> DataFrame:
     """Give the rows that an upsert of checked inputs stores, with the main input's source order.
 
     With `per`, rows that differ in those columns are treated as separate loads.

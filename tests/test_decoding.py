@@ -249,7 +249,9 @@ def test_files_split_among_tasks_read_like_whole_ones(spark, tmp_path):
 @pytest.mark.parametrize("split_above_bytes", [0, 10**6])
 def test_only_staged_copies_count_as_repeated_at_any_size(spark, tmp_path, split_above_bytes):
     rows, stem = b"a\n" + b"row\n" * 300, "business/product_list"
-    files = {f"{stem}{name}": rows for name in ("1.csv", "2.csv", "0.bak", "3.CSV", "4.json", "5.json")}
+    files = {
+        f"{stem}{name}": rows for name in ("1.csv", "2.csv", "0.bak", "3.CSV", "4.json", "5.json")
+    }
     folder = write_files(tmp_path, files | {f"{stem}6.csv": rows[:-1] + b"!"})
     found = repeated_files(FolderDelivery(spark, folder, split_above_bytes, 500), FEEDS.values())
     assert bag(found) == bag([(stem, f"{stem}2.csv", f"{stem}1.csv", 300)])

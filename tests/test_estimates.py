@@ -50,7 +50,9 @@ def test_order_value_quantiles(spark, data_dir):
 def test_a_quantile_is_an_exact_order_value_however_large(spark):
     line = "order_id string, price double, quantity string"
     feeds = {
-        "order_data": feed(spark, "order_id string, transaction_date string", [("A", "2023-01-05")]),
+        "order_data": feed(
+            spark, "order_id string, transaction_date string", [("A", "2023-01-05")]
+        ),
         "line_item_data_prices": feed(spark, line, [("A", 99999999.99, "2000000001")]),
     }
     assert order_value_quantiles(feeds).first()[2:] == (Decimal("200000000079999999.99"),) * 3

@@ -19,12 +19,16 @@ def audit(spark, messy_dir):
 
 
 def test_late_overwrites_are_the_difference_between_two_real_loads(spark, messy_dir):
-    archive, tables = Archive(spark, messy_dir), [DIM_PRODUCT, DIM_CUSTOMER, DIM_CAMPAIGN, FACT_ORDERS]
+    archive, tables = Archive(spark, messy_dir), [
+        DIM_PRODUCT, DIM_CUSTOMER, DIM_CAMPAIGN, FACT_ORDERS
+    ]
     whole, daily = new_warehouse(spark), new_warehouse(spark)
     load_tables(whole, archive, tables)
     days = {row["delivered_on"] for rows in archived_rows(messy_dir).values() for row in rows}
     for day in sorted(days):
-        load_tables(daily, {n: archive[n].where(F.col("delivered_on") == day) for n in FEEDS}, tables)
+        load_tables(
+            daily, {n: archive[n].where(F.col("delivered_on") == day) for n in FEEDS}, tables
+        )
 
     expected = []
     for spec in tables:
@@ -33,7 +37,9 @@ def test_late_overwrites_are_the_difference_between_two_real_loads(spark, messy_
             if differing := [name for name in spec.columns if ours[name] != theirs[name]]:
                 expected.append((spec.name, ours[spec.key], ",".join(differing)))
     assert {name for name, *_ in expected} == {spec.name for spec in tables}
-    assert bag(row[:3] for row in quality.late_file_overwrites(spark, messy_dir).collect()) == bag(expected)
+    assert bag(
+        row[:3] for row in quality.late_file_overwrites(spark, messy_dir).collect()
+    ) == bag(expected)
 
 
 def test_join_inflation_adds_up_to_the_audit(spark, messy_dir, audit):

@@ -167,7 +167,9 @@ def test_dates_can_be_read_in_other_notations(spark, warehouse, feeds):
     day_first = with_options(warehouse, date_notations=["day_first"])
     load_tables(day_first, feeds | dated, [*PARENTS, *tables.values()])
     for column, spec in tables.items():
-        assert bag(warehouse.read(spec).select(column)) == bag([[datetime(2021, 3, 4, 5, 6)], [None]])
+        assert bag(warehouse.read(spec).select(column)) == bag(
+            [[datetime(2021, 3, 4, 5, 6)], [None]]
+        )
 
 
 def test_a_stopped_retry_loses_and_repeats_no_offer(spark, warehouse, feeds):
@@ -198,13 +200,17 @@ def test_a_huge_order_among_small_ones_keeps_the_ids_in_order(spark, warehouse,
     prices = [(order, 1e9 if at % 7 == 0 else 1.0, str(at)) for at, order in enumerate(orders)]
     lines = {
         "order_with_merchant_data": feed(spark, "order_id string", [["A"], ["B"]]),
-        "line_item_data_prices": feed(spark, "order_id string, price double, quantity string", prices),
+        "line_item_data_prices": feed(
+            spark, "order_id string, price double, quantity string", prices
+        ),
         "line_item_data_products": feed(
             spark, "order_id string, product_id string", [(order, "P") for order in orders[:11]]
         ),
     }
     load_tables(warehouse, feeds | lines, [*FACT_LINE_ITEMS.parents, FACT_LINE_ITEMS])
-    pairs = [(o, int(at)) for o in orders[:11] for own, price, at in prices if (own, price) == (o, 1)]
+    pairs = [
+        (o, int(at)) for o in orders[:11] for own, price, at in prices if (own, price) == (o, 1)
+    ]
     stored = warehouse.read(FACT_LINE_ITEMS).select("line_item_id", "order_id", "quantity")
     assert bag(stored) == bag((serial, *pair) for serial, pair in enumerate(pairs, 1))
 
