@@ -16,23 +16,18 @@ _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def text_blocks(
-    batches: Iterable[pa.RecordBatch], max_bytes: int, together: str | None = None
-) -> Iterator[pa.Table]:
+def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
     """Regroup rows into blocks with at most `max_bytes` of `text`, however they were batched.
 
-    A block is larger only to hold one long text, or to end where the sorted column `together`
-    changes its value.
+    A longer text is a block of its own.
     """
     rest: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         rows = pa.Table.from_batches([*rest, batch])
         offsets = offsets_of(pc.binary_length(rows["text"]).fill_null(0).to_numpy() + _ROW_BYTES)
-        groups = rows[together].to_numpy() if together else np.arange(len(rows))
         start = 0
         while True:
-            last = max(start, np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 2)
-            stop = np.searchsorted(groups, groups[last], "right")
+            stop = max(start + 1, np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1)
             if stop == len(rows):
                 break
             yield rows[start:stop]

@@ -177,5 +177,6 @@ def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
     second = second.join(broadcast_if_few(pairs.select("b"), count), "b", "left_semi")
     overlap = F.size(F.array_intersect("shared_a", "shared_b"))
     is_similar = _suffices(overlap, F.col("size_a") + F.col("size_b"), threshold)
-    found = materialize(first.join(second.hint("merge"), "b").where(is_similar).select("a", "b"))
+    similar = lookup(first, second.hint("merge"), "b", how="inner", where=is_similar)
+    found = materialize(similar.select("a", "b"))
     return None if found.isEmpty() else found

@@ -186,19 +186,38 @@ def _excerpts(
 def _merge_shards(
     batches: Iterator[pa.RecordBatch], length: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Yield the spans of the windows that several shards sent."""
-    for excerpts in text_blocks(batches, block_bytes, together="route"):
+    """Yield the spans of the windows that several shards sent.
+
+    A route that fills several blocks is merged block by block. Only its distinct windows are
+    carried along, as one more sorted run, so memory does not grow with the number of shards.
+    """
+    carried = []
+    for block in text_blocks(batches, block_bytes):
+        excerpts = pa.concat_tables([*carried, block])
         data, offsets = flatten(excerpts["text"])
         ranks, slots = flatten(excerpts["ranks"], np.int32)
         _, shards = np.unique(excerpts["shard"].to_numpy(), return_inverse=True)
-        sent = np.flatnonzero(ranks != _ABSENT)
+        sent, positions = np.flatnonzero(ranks != _ABSENT), ranges(offsets[:-1], np.diff(slots))
         shards = np.repeat(shards, np.diff(slots))[sent]
         order = np.argsort(shards << 32 | ranks[sent])
-        windows = ranges(offsets[:-1], np.diff(slots))[sent[order]]
-        repeated = merge_runs(data, np.split(windows, run_offsets(shards[order])[1:-1]), length)
+        runs = np.split(positions[sent[order]], run_offsets(shards[order])[1:-1])
+        merged, repeated = merge_runs(data, runs, length)
         spans = _spans(excerpts["document"], excerpts["start"], offsets, repeated, length)
         yield from spans.to_batches()
 
+        merged_ranks = np.full(len(data), _ABSENT, np.int32)
+        merged_ranks[merged] = np.arange(len(merged))
+        carried = [_last_route_as_one_run(excerpts, merged_ranks[positions], slots)]
+
+
+def _last_route_as_one_run(excerpts: pa.Table, ranks: np.ndarray, slots: np.ndarray) -> pa.Table:
+    """Give the last route's excerpts new ranks, and drop those that are left without a window."""
+    columns = dict(zip(excerpts.column_names, excerpts.columns, strict=True))
+    columns |= {"shard": pa.repeat(_ABSENT, len(excerpts)), "ranks": binary_cells(ranks, slots)}
+    routes = excerpts["route"].to_numpy()
+    has_window = np.maximum.reduceat(ranks, slots[:-1]) != _ABSENT
+    return pa.table(columns, excerpts.schema).filter(has_window & (routes == routes[-1]))
+
 
 def _spans(
     documents: pa.ChunkedArray,

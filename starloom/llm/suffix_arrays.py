@@ -83,8 +83,10 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     return shared[order]
 
 
-def merge_runs(data: np.ndarray, runs: Iterable[np.ndarray], depth: int) -> np.ndarray:
-    """Merge sorted runs of suffixes; give the positions whose `depth` bytes are in two runs.
+def merge_runs(
+    data: np.ndarray, runs: Iterable[np.ndarray], depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Merge sorted runs of suffixes into one, and list those whose `depth` bytes are in two runs.
 
     No run may be empty or hold the same bytes twice. Runs merge in pairs: each suffix of one finds
     its place in the other by binary search on the bytes themselves.
@@ -100,4 +102,4 @@ def merge_runs(data: np.ndarray, runs: Iterable[np.ndarray], depth: int) -> np.n
         is_found = strings[nearest] == wanted
         is_repeated[short[is_found]] = is_repeated[nearest[is_found]] = True
         waiting.append(np.insert(long, places[~is_found], short[~is_found]))
-    return np.flatnonzero(is_repeated)
+    return waiting[0], np.flatnonzero(is_repeated)

@@ -63,7 +63,8 @@ def test_merging_finds_the_strings_that_two_runs_have(shards):
     counts = Counter(string for run in runs for string, _ in run)
     expected = sorted(at for run in runs for string, at in run if counts[string] > 1)
     positions = [np.array([at for _, at in run]) for run in runs]
-    assert merge_runs(np.frombuffer(text, np.uint8), positions, 4).tolist() == expected
+    merged, repeated = merge_runs(np.frombuffer(text, np.uint8), positions, 4)
+    assert [text[at : at + 4] for at in merged] == sorted(counts) and repeated.tolist() == expected
 
 
 def tangled_rows(length):

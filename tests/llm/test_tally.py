@@ -25,12 +25,6 @@ def test_blocks_do_not_depend_on_batches(texts, batch_rows):
     assert all(len(block) == 1 or len("".join(filter(None, block))) <= 100 for block in whole)
 
 
-def test_a_block_does_not_part_a_group():
-    table = pa.table({"text": ["x" * 60] * 6, "group": [1, 1, 1, 2, 3, 3]})
-    blocks = text_blocks(table.to_batches(2), 100, together="group")
-    assert [block["group"].to_pylist() for block in blocks] == [[1, 1, 1], [2], [3, 3]]
-
-
 def test_spans_hash_alike_only_if_they_are_equal():
     spans = [byte * length for byte in (b"a", b"\0") for length in (1, 7, 8, 9, 16, 256, 257)] * 2
     data, offsets = flatten(pa.array(spans))
