@@ -19,33 +19,52 @@ def running_totals(
     rows: DataFrame, amounts: Mapping[str, Column], order: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Add, under each name, the sum of a non-null whole amount up to and including each row."""
-
-    def so_far(*partition: str) -> dict[str, Column]:
-        frame = Window.partitionBy(*partition).orderBy(*order)
-        frame = frame.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return {name: F.sum(amount).over(frame) for name, amount in amounts.items()}
-
     sliced = slice_rows(rows, keys, order)
     if sliced is None:
-        return rows.withColumns(so_far(*keys))
+        return rows.withColumns(_sums_so_far(amounts, order, keys))
+    return _totals_by_slice(sliced, amounts, order, keys)[0].drop(SLICE)
+
+
+def ordinal_in_slices(
+    rows: DataFrame, name: str, order: Sequence[str]
+) -> tuple[DataFrame, list[int]]:
+    """Number all rows from 0, leave them partitioned by `SLICE`, and list each slice's start."""
+    sliced = slice_rows(rows, (), order) or Sliced(rows.withColumn(SLICE, F.lit(0)), 1, ())
+    counted, carried = _totals_by_slice(sliced, {name: F.lit(1)}, order, ())
+    return counted.withColumn(name, F.col(name) - 1), carried[name]
+
+
+def _sums_so_far(
+    amounts: Mapping[str, Column], order: Sequence[str], partition: Sequence[str]
+) -> dict[str, Column]:
+    frame = Window.partitionBy(*partition).orderBy(*order)
+    frame = frame.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {name: F.sum(amount).over(frame) for name, amount in amounts.items()}
+
+
+def _totals_by_slice(
+    sliced: Sliced, amounts: Mapping[str, Column], order: Sequence[str], keys: Sequence[str]
+) -> tuple[DataFrame, dict[str, list[int]]]:
+    """Add the running totals to sliced rows, and return what was carried into each slice."""
     carried = _carried_totals(sliced, amounts)
-    totals = {name: carried[name] + total for name, total in so_far(*keys, SLICE).items()}
+    totals = {
+        name: F.get(array_literal(carried[name], LongType()), F.col(SLICE)) + own
+        for name, own in _sums_so_far(amounts, order, [*keys, SLICE]).items()
+    }
     # The slices of a whole table are few and large; hashing them would load the tasks unevenly.
     placed = sliced.rows if keys else sliced.rows.repartitionById(sliced.count, SLICE)
-    return placed.withColumns(totals).drop(SLICE)
+    return placed.withColumns(totals), carried
 
 
-def _carried_totals(sliced: Sliced, amounts: Mapping[str, Column]) -> dict[str, Column]:
-    """Give each row what its key summed to in earlier slices. Collects one row per slice."""
+def _carried_totals(sliced: Sliced, amounts: Mapping[str, Column]) -> dict[str, list[int]]:
+    """Tell for each slice what its key summed to in earlier ones. Collects one row per slice."""
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
     by_slice = {row[SLICE]: row for row in sliced.rows.groupBy(SLICE).agg(*sums).collect()}
-    carried = {}
-    for name in amounts:
-        before = [0] * sliced.count
+    carried = {name: [0] * sliced.count for name in amounts}
+    for name, before in carried.items():
         for number in sliced.continued:
             previous = by_slice.get(number - 1)
             before[number] = before[number - 1] + (previous[name] if previous else 0)
-        carried[name] = F.get(array_literal(before, LongType()), F.col(SLICE))
     return carried
 
 

@@ -1,12 +1,11 @@
 """Join two tables that share no row identifier by the positions of their rows."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.columns import SOURCE_ORDER
-from starloom.operators.ordering import row_ordinal
+from starloom.operators.ordering import ordinal_in_slices, row_ordinal
+from starloom.operators.slicing import SLICE, count_cuts_passed
 from starloom.runtime.concurrency import map_concurrently
 
 
@@ -17,11 +16,16 @@ def pair_by_position(left: DataFrame, right: DataFrame, key: str, how: str = "in
     the pairs from 0, and right columns whose names clash, such as the key, end in `_other`.
     """
 
-    def number(rows: DataFrame) -> DataFrame:
+    def number(rows: DataFrame) -> tuple[DataFrame, list[int]]:
         flagged = rows.withColumn("_no_key", F.isnull(key))
-        return row_ordinal(flagged, "ordinal", ["_no_key", key, *SOURCE_ORDER]).drop("_no_key")
+        numbered, starts = ordinal_in_slices(flagged, "ordinal", ["_no_key", key, *SOURCE_ORDER])
+        return numbered.drop("_no_key"), starts
 
-    return _join_numbered(left, right, number, ["ordinal"], how)
+    (left, starts), (right, _) = map_concurrently(left.sparkSession, number, [left, right])
+    # Each right row goes to the slice that holds its partner, so the left rows stay in place.
+    right = count_cuts_passed(right.withColumn(SLICE, F.lit(0)), F.col("ordinal"), starts[1:])
+    right = right.repartitionById(len(starts), SLICE)
+    return _join_numbered(left, right, ["ordinal", SLICE], how).drop(SLICE)
 
 
 def pair_within_key(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -36,17 +40,11 @@ def pair_within_key(left: DataFrame, right: DataFrame, key: str, how: str = "inn
         keyed = rows.withColumn("_no_key", F.isnull(key)).fillna("", key)
         return row_ordinal(keyed, "_nth", SOURCE_ORDER, exact_key)
 
-    paired = _join_numbered(left, right, number, [*exact_key, "_nth"], how)
+    left, right = map_concurrently(left.sparkSession, number, [left, right])
+    paired = _join_numbered(left, right, [*exact_key, "_nth"], how)
     return paired.withColumn(key, F.when(~F.col("_no_key"), F.col(key))).drop("_no_key", "_nth")
 
 
-def _join_numbered(
-    left: DataFrame,
-    right: DataFrame,
-    number: Callable[[DataFrame], DataFrame],
-    on: list[str],
-    how: str,
-) -> DataFrame:
-    left, right = map_concurrently(left.sparkSession, number, [left, right])
+def _join_numbered(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
     clashes = [name for name in right.columns if name in left.columns and name not in on]
     return left.join(right.withColumnsRenamed({name: f"{name}_other" for name in clashes}), on, how)

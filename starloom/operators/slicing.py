@@ -61,7 +61,7 @@ def slice_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sl
         return None
     is_inside = [cut.get(_PLACE, _INSIDE_KEY) == _INSIDE_KEY for cut in cuts]
     return Sliced(
-        rows=_count_cuts_passed(rows, position, cuts),
+        rows=count_cuts_passed(rows, position, cuts),
         count=len(cuts) + 1,
         continued=tuple(itertools.compress(itertools.count(1), is_inside)),
     )
@@ -102,7 +102,7 @@ def _telling_columns(cuts: list[dict], order: Sequence[str]) -> Sequence[str]:
     return order
 
 
-def _count_cuts_passed(rows: DataFrame, position: Column, cuts: list[dict]) -> DataFrame:
+def count_cuts_passed(rows: DataFrame, position: Column, cuts: list) -> DataFrame:
     """Set `SLICE` to the number of cuts at or before each row's position.
 
     This is a binary search with one projection per bit of the answer, which Spark compiles; a

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from starloom.operators.pairing import pair_within_key
+from starloom.operators.pairing import pair_by_position, pair_within_key
 from starloom.operators.validation import flag_null_key, rejected_rows
 from starloom.reports import customers, estimates, fulfilment, pricing, sales, views
 from starloom.sources.archive import Archive
@@ -70,5 +70,10 @@ def test_numbering_and_pairing_lines_takes_one_shuffle_each(archive, plan_of):
     assert shuffles(plan_of(pair_within_key(*lines, "order_id"))) == 2
 
 
+def test_pairing_by_position_leaves_the_numbered_prices_in_place(archive, plan_of):
+    lines = archive["line_item_data_prices"], archive["line_item_data_products"]
+    assert shuffles(plan_of(pair_by_position(*lines, "order_id"))) == 3
+
+
 def test_top_products_are_cut_down_before_their_shuffle(archive, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(sales.top_products(archive)))

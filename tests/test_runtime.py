@@ -1,6 +1,7 @@
 """The shared folder, and jobs that run side by side."""
 
 import threading
+from pathlib import Path
 
 import pytest
 
@@ -36,6 +37,18 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert all(scratch.shared_folder(spark) in file for file in rows.inputFiles())
 
 
+def test_only_the_steps_of_a_stored_result_are_freed(spark):
+    given, steps = scratch.materialize(spark.range(5)), []
+
+    def compute(rows):
+        steps.append(scratch.materialize(rows.where("id > 1")))
+        return steps[0]
+
+    result = scratch.keep_only(compute, given)
+    assert (given.count(), result.count()) == (5, 3)
+    assert not any(Path(file.removeprefix("file://")).exists() for file in steps[0].inputFiles())
+
+
 def test_a_failure_does_not_interrupt_the_other_jobs(spark):
     all_started, finished = threading.Barrier(3, timeout=30), []
 
