@@ -16,11 +16,21 @@ _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A worker outlives its tasks, and the allocators of Arrow and numpy would each keep their peak.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
     """Regroup rows into blocks with at most `max_bytes` of `text`, however they were batched.
 
     A longer text is a block of its own.
     """
+    release_memory()
     rest: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         rows = pa.Table.from_batches([*rest, batch])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.errors import ConfigurationError
 from starloom.llm import gru
-from starloom.llm.arrays import flatten, ranges
+from starloom.llm.arrays import flatten, ranges, text_blocks
 from starloom.llm.columns import uniform, unused_name, with_fields
 
 UNDETERMINED = "und"
@@ -18,6 +18,7 @@ MAX_LANGUAGES = 256
 WINDOW_BYTES = 256
 LANES = 1024
 
+_BLOCK_BYTES = 8 << 20
 _LETTER = r"\p{L}"
 _PREDICTION = "lang_pred string, score double, lang_share double"
 
@@ -71,7 +72,7 @@ class LanguageModel:
         texts = ["\n".join([*parts, ""]).encode() for parts in excerpts.values()]
         return cls(tuple(excerpts), gru.train(texts, units, steps) if texts else None)
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
+    def predict(self, texts: pa.Array | pa.ChunkedArray) -> pa.StructArray:
         """Pool the probabilities of all bytes of each text. Null and empty texts are `und`."""
         data, offsets = flatten(texts)
         lengths = np.diff(offsets)
@@ -124,7 +125,8 @@ def keep_identified(
 
 def _prediction(model: LanguageModel) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
-        return model.predict(texts)
+        blocks = text_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES)
+        return pa.concat_arrays([model.predict(block["text"]) for block in blocks])
 
     # Catalyst would otherwise run the network again for every filter on its result.
     once = F.arrow_udf(predict, _PREDICTION).asNondeterministic()

@@ -26,6 +26,7 @@ from starloom.llm.arrays import (
     list_cells,
     offsets_of,
     pack,
+    release_memory,
     run_offsets,
     text_blocks,
     unpack,
@@ -133,7 +134,7 @@ class _Codec:
     def ask(self, block: pa.Table) -> pa.Table:
         """List a block's distinct words for each bucket."""
         parts = text_blocks(unpack(block["rows"][0]).to_batches(), _BATCH_BYTES)
-        words = pa.chunked_array([self._split(part["text"])[0] for part in parts]).unique()
+        words = pa.chunked_array([self._split(part["text"])[0].unique() for part in parts]).unique()
         order, buckets = self._by_bucket(words)
         bounds = run_offsets(buckets)
         return pa.table(
@@ -165,19 +166,22 @@ class _Codec:
     def assemble(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """Put the ids of a block's documents together, and check that they decode."""
         parts = list(text_blocks(unpack(block["rows"][0]).to_batches(), _BATCH_BYTES))
-        words, first_words = zip(*(self._split(part["text"]) for part in parts), strict=True)
-        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        answer_of_word = np.argsort(self._by_bucket(words.dictionary)[0])
+        # Each part numbers its own words first, so the block's words are never all spelled out.
+        splits = (self._split(part["text"]) for part in parts)
+        numbered = [(words.dictionary_encode(), bounds) for words, bounds in splits]
+        distinct = pa.concat_arrays([words.dictionary for words, _ in numbered]).dictionary_encode()
+        places = np.argsort(self._by_bucket(distinct.dictionary)[0])[distinct.indices.to_numpy()]
         answers = answers.sort_by("bucket")
         encodings = list_cells(
             flatten(answers["ids"], self._id_type)[0].astype(np.int32),
             offsets_of(flatten(answers["lengths"], np.int32)[0]),
         )
 
-        encoded, remaining = [], words.indices.to_numpy()
-        for part, bounds in zip(parts, first_words, strict=True):
-            own, remaining = np.split(remaining, [bounds[-1]])
-            by_word = encodings.take(answer_of_word[own])
+        encoded = []
+        for part, (words, bounds) in zip(parts, numbered, strict=True):
+            release_memory()
+            own, places = np.split(places, [len(words.dictionary)])
+            by_word = encodings.take(own).take(words.indices)
             ids = list_cells(by_word.flatten(), by_word.offsets.to_numpy()[bounds])
             round_trips = pc.equal(self.decode(ids), part["text"].fill_null("").cast(pa.binary()))
             if part["text"].null_count:
