@@ -4,6 +4,7 @@ This is the only Python that sees rows. It knows nothing of feeds or column type
 it, and Spark expressions do the rest.
 """
 
+import codecs
 import csv
 import datetime
 import decimal
@@ -23,6 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.csv as arrow_csv
 import pyarrow.parquet as pq
 
 BLOCK_ROWS = 4096
@@ -39,6 +41,11 @@ MISSING_TOKENS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+# Every quote that opens a CSV field is closed at the field's end.
+_WELL_QUOTED = re.compile(
+    rb'(?:[^"]++|(?<![^,\r\n])"(?:[^"]++|"")*+"(?![^,\r\n])|(?<=[^,\r\n])")*+'
+)
+
 # Some consecutive rows of a file: their number, and their cells column by column.
 Block = tuple[int, Sequence[Sequence]]
 Decoded = tuple[Sequence, Iterable[Block]]
@@ -59,6 +66,8 @@ def _decode_csv(content: bytes) -> Decoded:
     headers = next(records, None)
     if headers is None:
         raise ValueError("there is no header")
+    if columns := _regular_csv_columns(content, len(headers)):
+        return headers, _column_blocks(columns, len(columns[0]))
 
     def checked(record: list[str]) -> list[str]:
         if len(record) > len(headers):
@@ -68,6 +77,24 @@ def _decode_csv(content: bytes) -> Decoded:
     return headers, _in_blocks(map(checked, records), len(headers))
 
 
+def _regular_csv_columns(content: bytes, width: int) -> list[pa.Array] | None:
+    """Parse with Arrow, which is far faster, unless a record is badly quoted or of other width."""
+    if not _WELL_QUOTED.fullmatch(content.removeprefix(codecs.BOM_UTF8)):
+        return None
+    as_text = dict.fromkeys(map(str, range(width)), pa.string())
+    one_block = min(len(content) + 1, 2**31 - 1)
+    try:
+        table = arrow_csv.read_csv(
+            pa.BufferReader(content),
+            arrow_csv.ReadOptions(use_threads=False, block_size=one_block, column_names=[*as_text]),
+            arrow_csv.ParseOptions(newlines_in_values=True),
+            arrow_csv.ConvertOptions(column_types=as_text),
+        )
+    except pa.ArrowInvalid:
+        return None
+    return [column.combine_chunks()[1:] for column in table.columns]
+
+
 def _column_blocks(columns: Sequence[Sequence], rows: int) -> Iterator[Block]:
     """Cut whole columns into blocks."""
     for start in range(0, rows, BLOCK_ROWS):

@@ -89,8 +89,8 @@ def _load_joined_by_order(
 
 def _lines_per_order(products: DataFrame, prices: DataFrame) -> DataFrame:
     """Count each order's product lines, price lines and accepted price lines with one shuffle."""
-    verdicts = prices.select("order_id", is_accepted(prices).alias("_is_good"))
-    by_order = union_all([products.select("order_id"), verdicts]).groupBy("order_id")
+    judged = prices.select("order_id", is_accepted(prices).alias("_is_good"))
+    by_order = union_all([products.select("order_id"), judged]).groupBy("order_id")
     return by_order.agg(
         F.count_if(F.isnull("_is_good")).alias("left_rows"),
         F.count("_is_good").alias("right_rows"),

@@ -6,19 +6,20 @@ import math
 import pickle
 import random
 from decimal import Decimal
+from unittest import mock
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starloom.quality.files import repeated_files
 from starloom.sources.archive import Archive
 from starloom.sources.blocks import block_columns, decode_files
 from starloom.sources.cells import read_cells, read_format
-from starloom.sources.decoders import BLOCK_ROWS, blocks_of
+from starloom.sources.decoders import BLOCK_ROWS, DECODERS, blocks_of
 from starloom.sources.delivery import FolderDelivery
 from starloom.sources.feeds import FEEDS
 from tests.support.exports import (
@@ -51,6 +52,18 @@ def test_csv_quoting_tokens_and_short_records(spark):
     )
 
 
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.sampled_from([*'a,"\r\n \0\\é\ufeff', '""', '"\r\n"', "a,b\n"]), max_size=12))
+def test_the_fast_csv_parser_agrees_with_the_strict_one(parts):
+    def decoded():
+        blocks = blocks_of("csv", lambda: DECODERS["csv"]("".join(parts).encode()))
+        return [{name: value.to_pylist() for name, value in block.items()} for block in blocks]
+
+    with mock.patch("starloom.sources.decoders._regular_csv_columns", return_value=None):
+        strictly = decoded()
+    assert decoded() == strictly
+
+
 def test_only_campaign_files_have_their_tabs_repaired(spark):
     content = b'a\tb\n"x\ty"\n'
     assert decode(spark, "marketing/campaign_data1.csv", content)[0] == {(0, "a"): "x,y"}
@@ -76,6 +89,7 @@ def test_a_spanning_html_cell_stands_wherever_it_covers(spark):
     assert decode(spark, "x.html", content) == (cells, ("ok", 6))
 
 
+@settings(deadline=None)
 @given(st.lists(st.floats(), min_size=1) | st.lists(st.integers() | st.none(), min_size=1))
 def test_a_number_is_spelled_the_same_whatever_shares_its_column(numbers):
     def spelled(column):
