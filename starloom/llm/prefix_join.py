@@ -23,8 +23,9 @@ from starloom.llm.shingles import SKETCH_LONGS
 from starloom.operators.joins import join_null_safe, lookup, union_all
 from starloom.runtime.scratch import materialize
 
+# These trade passes against pairs, and never change the result.
 FIRST_HUBS = 6
-HUB_GROWTH = 8
+HUB_GROWTH = 128
 
 
 def connect_similar(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -46,7 +47,7 @@ def connect_similar(sets: DataFrame, threshold: Fraction) -> DataFrame:
         found = _verify(pairs, sets, threshold)
         if found is None:
             # Nothing was connected, so small steps would save no later work.
-            hubs *= HUB_GROWTH**3
+            hubs *= HUB_GROWTH**2
         else:
             links.append(found)
             labels = label_components(union_all(links))

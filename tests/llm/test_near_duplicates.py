@@ -68,6 +68,7 @@ def test_chains_boilerplate_and_the_exact_threshold(spark, monkeypatch):
 
 def test_crowded_tokens_lose_no_link_and_need_no_broadcast(spark, monkeypatch):
     monkeypatch.setattr(prefix_join, "FIRST_HUBS", 1)
+    monkeypatch.setattr(prefix_join, "HUB_GROWTH", 8)
     monkeypatch.setattr(columns, "BROADCAST_ROWS", -1)
     chance = random.Random(3)
     texts = (" ".join(map(str, chance.sample(range(22), chance.randint(4, 9)))) for _ in range(400))
