@@ -80,10 +80,10 @@ def pack(table: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def unpack(cell: pa.Scalar) -> pa.Table:
-    """Restore the table that `pack` compressed."""
+def unpack(cell: pa.Scalar) -> pa.RecordBatchReader:
+    """Restore the table that `pack` compressed, one of its batches at a time."""
     options = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.ipc.open_stream(cell.as_buffer(), options=options).read_all()
+    return pa.ipc.open_stream(cell.as_buffer(), options=options)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

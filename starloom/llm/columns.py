@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 # A table of up to this many narrow rows is sent to every executor, so the texts need not move.
 BROADCAST_ROWS = 1_000_000
+ARROW_BATCH_BYTES = 2 << 20
+
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def document_key() -> Column:
@@ -43,6 +46,16 @@ def count_below(ascending: Column, value: Column) -> Column:
     return F.aggregate(F.sequence(top_bit, F.lit(0), F.lit(-1)), F.lit(0), try_bit)
 
 
+def use_small_batches(rows: DataFrame) -> None:
+    """Have the session send texts to Python in small batches, unless the caller chose a size.
+
+    An executor never gets back the memory outside its heap that large batches once took.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_ARROW_BATCH_SETTING, None) is None:
+        settings.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def text_bytes(docs: DataFrame) -> int:
     """Measure the UTF-8 size of all texts."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

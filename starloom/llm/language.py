@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from starloom.errors import ConfigurationError
 from starloom.llm import gru
-from starloom.llm.arrays import flatten, ranges, text_blocks
-from starloom.llm.columns import uniform, unused_name, with_fields
+from starloom.llm.arrays import flatten, ranges, release_memory
+from starloom.llm.columns import uniform, unused_name, use_small_batches, with_fields
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -18,7 +18,6 @@ MAX_LANGUAGES = 256
 WINDOW_BYTES = 256
 LANES = 1024
 
-_BLOCK_BYTES = 8 << 20
 _LETTER = r"\p{L}"
 _PREDICTION = "lang_pred string, score double, lang_share double"
 
@@ -72,7 +71,7 @@ class LanguageModel:
         texts = ["\n".join([*parts, ""]).encode() for parts in excerpts.values()]
         return cls(tuple(excerpts), gru.train(texts, units, steps) if texts else None)
 
-    def predict(self, texts: pa.Array | pa.ChunkedArray) -> pa.StructArray:
+    def predict(self, texts: pa.Array) -> pa.StructArray:
         """Pool the probabilities of all bytes of each text. Null and empty texts are `und`."""
         data, offsets = flatten(texts)
         lengths = np.diff(offsets)
@@ -105,6 +104,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     or has no letter is `und` with score and share 0, as is every text if nothing was learned.
     A tie goes to the language that sorts first.
     """
+    use_small_batches(docs)
     return with_fields(docs, _prediction(model))
 
 
@@ -117,6 +117,7 @@ def keep_identified(
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(_LETTER))
+    use_small_batches(docs)
     name = unused_name(docs, "language")
     is_wanted = F.col(name)["lang_pred"].isin(*(wanted or model.languages))
     judged = docs.withColumn(name, _prediction(model))
@@ -125,8 +126,8 @@ def keep_identified(
 
 def _prediction(model: LanguageModel) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
-        blocks = text_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES)
-        return pa.concat_arrays([model.predict(block["text"]) for block in blocks])
+        release_memory()
+        return model.predict(texts)
 
     # Catalyst would otherwise run the network again for every filter on its result.
     once = F.arrow_udf(predict, _PREDICTION).asNondeterministic()

@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.llm.arrays import binary_cells, flatten, pack, run_offsets, text_blocks, unpack
+from starloom.llm.columns import use_small_batches
 
 BLOCK_BYTES = 4 << 20
 HASHES_PER_BUCKET = 1_000_000
@@ -64,6 +65,7 @@ def tally(
     `expected_hashes` only sizes the buckets. Rows are sorted inside their partition first, so a
     repeated task forms the same blocks.
     """
+    use_small_batches(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     buckets = min(1 << _TAG_BITS, max(cores, math.ceil(expected_hashes / HASHES_PER_BUCKET)))
     ask = functools.partial(_ask, extract=extract, buckets=buckets, block_bytes=BLOCK_BYTES)
@@ -142,7 +144,7 @@ def _gather(parcels: pa.Table) -> Recurring:
     keys = buckets << _KEY_BITS | entries >> _TAG_BITS
     lone = np.flatnonzero(entries & _COUNTED == 0)
 
-    held, notes = (unpack(parcels[name].drop_null()[0]) for name in ("held", "notes"))
+    held, notes = (unpack(parcels[name].drop_null()[0]).read_all() for name in ("held", "notes"))
     held_keys = held["key"].to_numpy()
     places = np.searchsorted(keys, held_keys)
     is_answered = places < np.searchsorted(keys, held_keys, "right")

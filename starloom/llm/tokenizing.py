@@ -8,7 +8,7 @@ word costs one request per block, and then puts its documents' ids together from
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from starloom.llm.arrays import (
     text_blocks,
     unpack,
 )
-from starloom.llm.columns import text_bytes
+from starloom.llm.columns import text_bytes, use_small_batches
 from starloom.llm.lattice import segment_words
 from starloom.llm.piece_model import SPACE_MARK, PieceModel
 from starloom.operators.columns import exact_column
@@ -42,8 +42,9 @@ LONGEST_LATTICE_WORD = 128
 MAX_TASKS = 200_000
 
 _TEXT_BYTES_PER_TASK = 8 << 20
-_BUCKETS_PER_TASK = 3
-_BATCH_BYTES = 1 << 20
+_BUCKETS_PER_TASK = 8
+# A block is unpacked one part at a time.
+_PART_BYTES = 1 << 20
 # Texts have their space marks turned into spaces, so the mark is free to part words.
 _SEPARATOR = SPACE_MARK
 
@@ -60,30 +61,27 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     # Sorting makes a repeated task pack the same blocks, and Arrow functions need plain names.
     plainly_named = (exact_column(name).alias(f"c{at}") for at, name in enumerate(carried))
     rows = docs.sortWithinPartitions("doc_id", "text").select(*plainly_named, "text")
+    use_small_batches(docs)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = min(MAX_TASKS, max(2 * cores, math.ceil(text_bytes(docs) / _TEXT_BYTES_PER_TASK)))
     codec = _Codec(model, tasks * _BUCKETS_PER_TASK)
 
     pack_blocks = functools.partial(_pack_blocks, size=BLOCK_BYTES)
-    blocks = (
-        rows.mapInArrow(pack_blocks, "block long, rows binary")
-        .repartition(tasks, "block")
-        .groupBy("block")
-    )
-    requests = (
-        blocks.applyInArrow(lambda block: codec.ask(block), "bucket long, block long, words string")
-        .repartition(tasks, "bucket")
-        .groupBy("bucket")
+    blocks = rows.mapInArrow(pack_blocks, "block long, rows binary").repartition(tasks, "block")
+    requests = blocks.mapInArrow(
+        _for_each_block(codec.ask), "bucket long, block long, words string"
     )
+    requests = requests.repartition(tasks, "bucket").groupBy("bucket")
     words = requests.applyInArrow(_distinct_words, "bucket long, word string")
     lexicon = segment_words(words.repartition(tasks, "bucket"), model)
     answers = requests.cogroup(lexicon.groupBy("bucket")).applyInArrow(
         lambda asked, known: codec.answer(asked, known),
         "block long, bucket long, ids binary, lengths binary",
     )
-    encoded = blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, answered: codec.assemble(block, answered),
-        StructType([*rows.drop("text").schema, *added]),
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "ids", "lengths"))).alias("answers")
+    by_block = answers.repartition(tasks, "block").groupBy("block").agg(in_order)
+    encoded = blocks.join(by_block.hint("merge"), "block", "left").mapInArrow(
+        _for_each_block(codec.assemble), StructType([*rows.drop("text").schema, *added])
     )
     return encoded.toDF(*carried, *added.names)
 
@@ -107,7 +105,18 @@ def decode(token_ids: Column, model: PieceModel) -> Column:
 def _pack_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     partition = TaskContext.get().partitionId()
     for number, rows in enumerate(text_blocks(batches, size)):
-        yield pa.record_batch({"block": [partition << 32 | number], "rows": [pack(rows)]})
+        in_parts = pa.concat_tables(text_blocks(rows.to_batches(), _PART_BYTES))
+        yield pa.record_batch({"block": [partition << 32 | number], "rows": [pack(in_parts)]})
+
+
+def _for_each_block(step: Callable[[pa.StructScalar], Iterator[pa.RecordBatch]]) -> Callable:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.to_struct_array():
+                yield from step(block)
+                release_memory()
+
+    return apply
 
 
 def _distinct_words(requests: pa.Table) -> pa.Table:
@@ -131,16 +140,15 @@ class _Codec:
         can_cut[data[inner - 1], data[inner]] = can_cut[:, 0x80:0xC0] = False
         self._can_cut = can_cut.ravel()
 
-    def ask(self, block: pa.Table) -> pa.Table:
+    def ask(self, block: pa.StructScalar) -> Iterator[pa.RecordBatch]:
         """List a block's distinct words for each bucket."""
-        parts = text_blocks(unpack(block["rows"][0]).to_batches(), _BATCH_BYTES)
-        words = pa.chunked_array([self._split(part["text"])[0].unique() for part in parts]).unique()
+        words = self._words_by_part(block).dictionary
         order, buckets = self._by_bucket(words)
         bounds = run_offsets(buckets)
-        return pa.table(
+        yield pa.record_batch(
             {
                 "bucket": buckets[bounds[:-1]],
-                "block": pa.repeat(block["block"][0], len(bounds) - 1),
+                "block": pa.repeat(block["block"], len(bounds) - 1),
                 "words": pc.binary_join(list_cells(words.take(order), bounds), _SEPARATOR),
             }
         )
@@ -163,23 +171,18 @@ class _Codec:
         addresses = requests.select(["block", "bucket"])
         return addresses.append_column("ids", ids).append_column("lengths", lengths)
 
-    def assemble(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+    def assemble(self, block: pa.StructScalar) -> Iterator[pa.RecordBatch]:
         """Put the ids of a block's documents together, and check that they decode."""
-        parts = list(text_blocks(unpack(block["rows"][0]).to_batches(), _BATCH_BYTES))
-        # Each part numbers its own words first, so the block's words are never all spelled out.
-        splits = (self._split(part["text"]) for part in parts)
-        numbered = [(words.dictionary_encode(), bounds) for words, bounds in splits]
-        distinct = pa.concat_arrays([words.dictionary for words, _ in numbered]).dictionary_encode()
-        places = np.argsort(self._by_bucket(distinct.dictionary)[0])[distinct.indices.to_numpy()]
-        answers = answers.sort_by("bucket")
+        asked = self._words_by_part(block)
+        places = np.argsort(self._by_bucket(asked.dictionary)[0])[asked.indices.to_numpy()]
+        answers = pc.list_flatten(pa.repeat(block["answers"], 1))
         encodings = list_cells(
-            flatten(answers["ids"], self._id_type)[0].astype(np.int32),
-            offsets_of(flatten(answers["lengths"], np.int32)[0]),
+            flatten(answers.field("ids"), self._id_type)[0].astype(np.int32),
+            offsets_of(flatten(answers.field("lengths"), np.int32)[0]),
         )
-
-        encoded = []
-        for part, (words, bounds) in zip(parts, numbered, strict=True):
-            release_memory()
+        release_memory()
+        for part in unpack(block["rows"]):
+            words, bounds = self._split(part["text"])
             own, places = np.split(places, [len(words.dictionary)])
             by_word = encodings.take(own).take(words.indices)
             ids = list_cells(by_word.flatten(), by_word.offsets.to_numpy()[bounds])
@@ -187,8 +190,7 @@ class _Codec:
             if part["text"].null_count:
                 ids = pc.if_else(part["text"].is_valid(), ids, None)
             rest = part.drop_columns("text").append_column("token_ids", ids)
-            encoded.append(rest.append_column("round_trips", round_trips))
-        return pa.concat_tables(encoded)
+            yield rest.append_column("round_trips", round_trips)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Join the bytes of each list's pieces, without the space that encoding put first."""
@@ -202,7 +204,12 @@ class _Codec:
             pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts
         )
 
-    def _split(self, texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    def _words_by_part(self, block: pa.StructScalar) -> pa.DictionaryArray:
+        """List the distinct words of each part in turn, numbered by first use in the block."""
+        by_part = [self._split(part["text"])[0].dictionary for part in unpack(block["rows"])]
+        return pa.concat_arrays(by_part).dictionary_encode()
+
+    def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """Cut texts into words; return all words, and where each text's words start and end."""
         texts = pc.replace_substring(texts, SPACE_MARK, " ")
         if self._adds_space:
@@ -212,7 +219,8 @@ class _Codec:
         opens[1:-1] = self._can_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         opens[offsets] = True
         starts = np.flatnonzero(opens)
-        return binary_cells(data, starts).view(pa.string()), np.searchsorted(starts, offsets)
+        words = binary_cells(data, starts).view(pa.string())
+        return words.dictionary_encode(), np.searchsorted(starts, offsets)
 
     def _by_bucket(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Order words by bucket; return that order and the buckets in it."""

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 import struct
 
 import pytest
@@ -13,7 +14,7 @@ from starloom.llm import queries, tokenizing
 from starloom.llm.piece_model import PieceModel
 from starloom.llm.tokenizing import decode, encode
 from tests.llm.corpus import ODD_ROWS, assert_passed_through, documents, sample_rows, with_clashes
-from tests.support.frames import bag, frame
+from tests.support.frames import bag, final_plan, frame
 
 UNIGRAM, BPE = 1, 2
 
@@ -104,3 +105,9 @@ def test_the_job_on_the_sample(spark, model, sample_dir):
     for row in rows:
         ids = library.encode(texts[row["doc_id"]])
         assert (row["token_ids"], row["n_tokens"], row["round_trips"]) == (ids, len(ids), True)
+
+
+def test_texts_and_requests_are_shuffled_once_and_edges_never(spark):
+    model = PieceModel.parse(made_up_model(BPE, {"▁": -1, "a": -2}))
+    plan = final_plan(encode(documents(spark, [(1, "a")]), model))
+    assert len(set(re.findall(r"Exchange hashpartitioning.*plan_id=(\d+)", plan))) == 4
