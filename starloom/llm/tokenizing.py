@@ -62,8 +62,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     plainly_named = (exact_column(name).alias(f"c{at}") for at, name in enumerate(carried))
     rows = docs.sortWithinPartitions("doc_id", "text").select(*plainly_named, "text")
     use_small_batches(docs)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = min(MAX_TASKS, max(2 * cores, math.ceil(text_bytes(docs) / _TEXT_BYTES_PER_TASK)))
+    tasks = _task_count(docs)
     codec = _Codec(model, tasks * _BUCKETS_PER_TASK)
 
     pack_blocks = functools.partial(_pack_blocks, size=BLOCK_BYTES)
@@ -102,6 +101,13 @@ def decode(token_ids: Column, model: PieceModel) -> Column:
     return F.arrow_udf(decode_batch, "string")(token_ids)
 
 
+def _task_count(docs: DataFrame) -> int:
+    """Size the lattice tasks. A small corpus has more distinct words per byte, so it gets more."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    by_size = math.ceil(text_bytes(docs) / _TEXT_BYTES_PER_TASK)
+    return min(MAX_TASKS, max(2 * cores, by_size, min(3 * by_size, 8 * cores)))
+
+
 def _pack_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     partition = TaskContext.get().partitionId()
     for number, rows in enumerate(text_blocks(batches, size)):
