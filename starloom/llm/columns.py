@@ -90,7 +90,12 @@ def with_findings(
     return joined.withColumns(dict(columns(F.col(name)))).drop(key_name, name)
 
 
+def fits_broadcast(count: int) -> bool:
+    """Tell whether so many narrow rows may be sent to every executor."""
+    return count <= BROADCAST_ROWS
+
+
 def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Ask for a broadcast if `count`, by default that of the rows, is small; else joins shuffle."""
     count = rows.count() if count is None else count
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if fits_broadcast(count) else rows

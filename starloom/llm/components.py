@@ -1,37 +1,51 @@
 """Connected components of the links between texts."""
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from starloom.operators.components import connected_components
-from starloom.runtime.scratch import keep_only, materialize
+from starloom.runtime.scratch import keep_only
 
-LINKS_PER_TASK = 1_000_000
+# This bounds a task's memory, and never changes the result.
+BLOCK_LINKS = 250_000
 
 
 def label_components(links: DataFrame) -> DataFrame:
     """Label each `node` of the stored links (`a`, `b`) with some node of its `component`.
 
-    Contraction takes several shuffles per pass, which links that fit one task are spared.
+    Before anything is shuffled, each block of links is replaced by stars that connect the same
+    nodes. That leaves the distributed contraction fewer links and shorter chains, so fewer passes.
     """
-    if links.count() > LINKS_PER_TASK:
-        return keep_only(connected_components, links)
-    labels = links.toDF("node", "component").schema
-    return materialize(links.coalesce(1).mapInArrow(_hook_and_jump, labels))
-
-
-def _hook_and_jump(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    links = list(batches)
-    if not links:
-        return
-    nodes = pa.concat_arrays([batch[end] for end in "ab" for batch in links]).dictionary_encode()
-    ends = nodes.indices.to_numpy().reshape(2, -1)
-    roots = np.arange(len(nodes.dictionary))
+    stars = links.mapInArrow(functools.partial(_stars_by_block, size=BLOCK_LINKS), links.schema)
+    return keep_only(connected_components, stars)
+
+
+def _stars_by_block(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    block, count = [], 0
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            block.append(batch.slice(start, size))
+            count += len(block[-1])
+            if count >= size:
+                yield _stars(block)
+                block, count = [], 0
+    if block:
+        yield _stars(block)
+
+
+def _stars(links: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Link every node to the least one that it reaches, by hooking and pointer jumping."""
+    listed = pa.concat_arrays([batch[end] for end in "ab" for batch in links])
+    nodes = listed.unique().sort()
+    ends = pc.index_in(listed, nodes).to_numpy().reshape(2, -1)
+    roots = np.arange(len(nodes))
     while np.any(roots[ends[0]] != roots[ends[1]]):
         np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
         while np.any(roots[roots] != roots):
             roots = roots[roots]
-    yield pa.record_batch({"node": nodes.dictionary, "component": nodes.dictionary.take(roots)})
+    return pa.record_batch({"a": nodes.take(roots), "b": nodes})

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.errors import ConfigurationError
-from starloom.llm.columns import broadcast_if_few, unused_name, with_findings
+from starloom.llm.columns import broadcast_if_few, fits_broadcast, unused_name, with_findings
 from starloom.llm.prefix_join import connect_similar
 from starloom.llm.shingles import shingle_sets
 from starloom.operators.joins import lookup
@@ -37,15 +37,24 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep exactly one row of each group: that with the least id, null ids coming last."""
     grouped = keep_only(lambda: _group_texts(docs, width, threshold).where("has_company"))
-    count, name = grouped.count(), unused_name(docs, "digest")
-    in_groups = broadcast_if_few(grouped.select(F.col("digest").alias(name)), count)
-    keepers = grouped.where("digest = keeper.digest").select("keeper.doc_id", "digest")
-    keepers = broadcast_if_few(keepers.select(F.struct("doc_id", "digest").alias(name)), count)
+    name = unused_name(docs, "keeper")
 
-    loners = docs.join(in_groups, _digest() == F.col(name), "left_anti")
+    def stays(found: Column) -> dict[str, Column]:
+        keeper = found["keeper"]
+        is_keeper = (keeper.digest == found["digest"]) & keeper.doc_id.eqNullSafe(F.col("doc_id"))
+        return {name: found.isNull() | (is_keeper & ~keeper.is_repeated)}
+
+    findings = broadcast_if_few(grouped.select("digest", "keeper"))
+    kept = with_findings(docs, _digest(), findings, stays).where(F.col(name)).drop(name)
+
+    # Nothing tells rows with the same id and text apart, so those have to meet to leave one.
+    repeated = grouped.where("digest = keeper.digest AND keeper.is_repeated")
+    if not (count := repeated.count()):
+        return kept
+    repeated = repeated.select(F.struct("keeper.doc_id", "digest").alias(name))
     keyed = docs.withColumn(name, F.struct("doc_id", _digest().alias("digest")))
-    kept = keyed.join(keepers, name, "left_semi").dropDuplicates([name]).drop(name)
-    return loners.unionByName(kept)
+    copies = keyed.join(broadcast_if_few(repeated, count), name, "left_semi")
+    return kept.unionByName(copies.dropDuplicates([name]).drop(name))
 
 
 def _digest() -> Column:
@@ -57,26 +66,29 @@ def _group_texts(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ConfigurationError("width must be positive, and threshold above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    rows = docs.select(_digest().alias("digest"), "doc_id", "text")
+    itself = F.struct(
+        F.col("doc_id").isNull().alias("is_nameless"),
+        "doc_id",
+        "digest",
+        (F.col("copies") > 1).alias("is_repeated"),
+    )
     texts = materialize(
-        rows.groupBy("digest").agg(
-            F.min("doc_id").alias("doc_id"),
-            F.count("*").alias("copies"),
-            F.max(F.octet_length("text")).alias("bytes"),
+        docs.groupBy(_digest().alias("digest"), "doc_id")
+        .agg(F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("bytes"))
+        .groupBy("digest")
+        .agg(
+            F.min(itself).alias("first_row"),
+            F.sum("copies").alias("copies"),
+            F.max("bytes").alias("bytes"),
         )
     )
     total_bytes, copied = texts.agg(F.sum("bytes"), F.count_if(F.col("copies") > 1)).first()
-
-    # Only the texts that have exact copies are shuffled to leave one of each.
-    repeated = broadcast_if_few(texts.where("copies > 1").select("digest"), copied)
-    rows = rows.drop("doc_id")
-    once_each = rows.join(repeated, "digest", "left_semi").dropDuplicates(["digest"])
-    distinct = rows.join(repeated, "digest", "left_anti").union(once_each)
+    distinct = _once_each(docs, texts.where("copies > 1").select("digest"), copied)
     sets = materialize(shingle_sets(distinct, width, ratio, total_bytes or 0))
 
     labels = connect_similar(sets, ratio).withColumnRenamed("node", "digest")
-    itself = F.struct(F.col("doc_id").isNull().alias("is_nameless"), "doc_id", "digest")
-    keepers = labels.join(texts, "digest").groupBy("component").agg(F.min(itself).alias("keeper"))
+    members = labels.join(texts, "digest")
+    keepers = members.groupBy("component").agg(F.min("first_row").alias("keeper"))
     has_copies = (F.col("copies") > 1) & (F.col("size") > 0)
     return (
         texts.join(sets.select("digest", "size"), "digest")
@@ -84,7 +96,19 @@ def _group_texts(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         .select(
             "digest",
             "size",
-            F.coalesce("keeper", itself).alias("keeper"),
+            F.coalesce("keeper", "first_row").alias("keeper"),
             (has_copies | F.col("component").isNotNull()).alias("has_company"),
         )
     )
+
+
+def _once_each(docs: DataFrame, copied: DataFrame, count: int) -> DataFrame:
+    """Give each distinct `text` with its `digest`. `copied` has the `count` digests that repeat.
+
+    While those are few, the other texts are not shuffled at all; beyond that, all are, once.
+    """
+    rows = docs.select(_digest().alias("digest"), "text")
+    if not fits_broadcast(count):
+        return rows.dropDuplicates(["digest"])
+    copies = rows.join(F.broadcast(copied), "digest", "left_semi").dropDuplicates(["digest"])
+    return rows.join(F.broadcast(copied), "digest", "left_anti").union(copies)

@@ -97,16 +97,25 @@ def test_one_of_a_large_family_stays_without_verifying_all_pairs(spark, monkeypa
     assert sum(verified) < 40 * len(family)
 
 
+@pytest.mark.parametrize("broadcast_rows", [-1, 100])
+def test_a_keeper_whose_row_is_repeated_stays_once(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(columns, "BROADCAST_ROWS", broadcast_rows)
+    stay = [(1, "a b"), (None, "c d"), (3, "e f"), (5, "g"), (6, " "), (6, " ")]
+    go = [(1, "a b"), (2, "A B"), (None, "c d"), (4, "e f"), (4, "e f"), (None, "e f")]
+    assert bag(drop_near_duplicates(documents(spark, stay + go))) == bag(stay)
+
+
 @pytest.mark.parametrize("operator", [group_near_duplicates, drop_near_duplicates])
 def test_an_empty_table(spark, operator):
     assert operator(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("links_per_task", [0, 100])
-def test_both_ways_to_label_components_agree(spark, monkeypatch, links_per_task):
-    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
-    links = [(bytes([a]), bytes([b])) for a, b in [b"da", b"bd", b"cb", b"xy", b"yx"]]
-    labels = dict(components.label_components(frame(spark, "a binary, b binary", links)).collect())
+@pytest.mark.parametrize(("block_links", "tasks"), [(2, 1), (100, 1), (100, 3)])
+def test_components_do_not_depend_on_blocks_or_tasks(spark, monkeypatch, block_links, tasks):
+    monkeypatch.setattr(components, "BLOCK_LINKS", block_links)
+    ends = [(bytes([a]), bytes([b])) for a, b in [b"da", b"bd", b"cb", b"xy", b"yx"]]
+    links = frame(spark, "a binary, b binary", ends).repartition(tasks)
+    labels = dict(components.label_components(links).collect())
     groups = {
         b"".join(sorted(n for n in labels if labels[n] == label)) for label in labels.values()
     }
