@@ -1,6 +1,7 @@
 """Connected components of the links between texts."""
 
 import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,9 @@ def label_components(links: DataFrame) -> DataFrame:
     Before anything is shuffled, each block of links is replaced by stars that connect the same
     nodes. That leaves the distributed contraction fewer links and shorter chains, so fewer passes.
     """
-    stars = links.mapInArrow(functools.partial(_stars_by_block, size=BLOCK_LINKS), links.schema)
+    # Small files share a task until they fill a block.
+    filled = links.coalesce(max(1, math.ceil(links.count() / BLOCK_LINKS)))
+    stars = filled.mapInArrow(functools.partial(_stars_by_block, size=BLOCK_LINKS), links.schema)
     return keep_only(connected_components, stars)
 
 

@@ -20,7 +20,7 @@ from starloom.functions.literals import constant_rows
 from starloom.llm.columns import broadcast_if_few, uniform
 from starloom.llm.components import label_components
 from starloom.llm.shingles import SKETCH_LONGS
-from starloom.operators.joins import join_null_safe, lookup, union_all
+from starloom.operators.joins import join_null_safe, lookup
 from starloom.runtime.scratch import materialize
 
 # These trade passes against pairs, and never change the result.
@@ -36,7 +36,7 @@ def connect_similar(sets: DataFrame, threshold: Fraction) -> DataFrame:
     sets = sets.where(F.size("shared") > 0)
     members, groups = _collapse(sets, threshold)
     labels = constant_rows(sets.sparkSession, [], "node binary, component binary")
-    links, hubs = [], FIRST_HUBS
+    hubs = FIRST_HUBS
     while True:
         known = labels.select(
             F.col("node").alias("digest"), F.xxhash64("component").alias("family")
@@ -49,8 +49,8 @@ def connect_similar(sets: DataFrame, threshold: Fraction) -> DataFrame:
             # Nothing was connected, so small steps would save no later work.
             hubs *= HUB_GROWTH**2
         else:
-            links.append(found)
-            labels = label_components(union_all(links))
+            # The labels so far connect the same nodes as all earlier links.
+            labels = label_components(found.union(labels))
             hubs *= HUB_GROWTH
 
         still_open = postings.where("hub_share < 1")

@@ -110,7 +110,7 @@ def test_an_empty_table(spark, operator):
     assert operator(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize(("block_links", "tasks"), [(2, 1), (100, 1), (100, 3)])
+@pytest.mark.parametrize(("block_links", "tasks"), [(2, 1), (2, 3), (100, 1), (100, 3)])
 def test_components_do_not_depend_on_blocks_or_tasks(spark, monkeypatch, block_links, tasks):
     monkeypatch.setattr(components, "BLOCK_LINKS", block_links)
     ends = [(bytes([a]), bytes([b])) for a, b in [b"da", b"bd", b"cb", b"xy", b"yx"]]
