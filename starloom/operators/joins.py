@@ -17,6 +17,7 @@ from starloom.runtime.session import shuffle_partitions
 TILE_ROWS = 500
 TILES_PER_TASK = 40
 MAX_TASKS = 200_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def join_null_safe(
@@ -49,6 +50,16 @@ def lookup(
     return join_null_safe(rows, table.dropna(subset=list(keys)), keys, how, where)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Compute a narrow table now, and mark it for broadcasting if it has few rows.
+
+    Adaptive execution would find that out only after shuffling the other side of the join.
+    """
+    keys, totals = with_totals(keys, count=F.lit(1))
+    keys = materialize(keys)
+    return F.broadcast(keys) if totals()["count"] <= MAX_BROADCAST_KEYS else keys
+
+
 def join_left_chain(base: DataFrame, others: Sequence[DataFrame], *keys: str) -> DataFrame:
     """Left-join tables that each have one row per key, sharing one partitioning among them.
 

@@ -1,23 +1,47 @@
 """Load the line item fact from the two feeds that each hold half of an order line."""
 
-from contextlib import nullcontext
+import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.cleaning import parse_count
 from starloom.operators.columns import SOURCE_ORDER
-from starloom.operators.joins import Tiling, join_many_to_many, join_null_safe, union_all
-from starloom.operators.ordering import running_totals
+from starloom.operators.dedupe import first_per_key
+from starloom.operators.joins import (
+    Tiling,
+    broadcast_if_few,
+    join_many_to_many,
+    join_null_safe,
+    rows_per_key,
+    union_all,
+)
+from starloom.operators.merging import unseen_rows
+from starloom.operators.ordering import row_ordinal, running_totals
 from starloom.operators.pairing import pair_within_key
-from starloom.operators.validation import cast_to_schema, flag, flag_orphans, is_accepted
-from starloom.runtime.scratch import cached, materialize
+from starloom.operators.validation import (
+    accepted_rows,
+    cast_to_schema,
+    flag,
+    flag_orphans,
+    is_accepted,
+    rejected_rows,
+)
+from starloom.runtime.metrics import with_totals
+from starloom.runtime.scratch import materialize
+from starloom.runtime.session import shuffle_partitions
 from starloom.sources.feeds import FeedRows, select_feed
 from starloom.warehouse.schema import DIM_PRODUCT, FACT_LINE_ITEMS, FACT_ORDERS
 from starloom.warehouse.store import SERIAL, LoadReport, Warehouse
 
 # A pair goes by its product line's source order; its price line's is kept under these names.
 _PRICE_SOURCE = {name: f"price_{name}" for name in SOURCE_ORDER}
+_PRICE_ORDER = tuple(_PRICE_SOURCE.values())
+_PAIR_ORDER = (*SOURCE_ORDER, *_PRICE_ORDER)
+
+COMPARED_ROWS_PER_TASK = 1_500_000
+_COMPRESSION = "zstd"
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -59,60 +83,168 @@ def _load_joined_by_order(
 ) -> LoadReport:
     """Load the join of the two feeds on `order_id`, in which n lines give n times n rows.
 
-    That result is far larger than its input, so it is never shuffled or sorted. The lines are
-    checked first, and each accepted product line reserves one id per accepted price line of its
-    order. A pair's id is then a sum of two numbers that its lines bring along.
+    That result is far larger than its input, so the work is done on the lines: a pair is accepted
+    if both its lines and its order are, and only orders with a fault are joined in full detail.
     """
     stored_orders = warehouse.read(FACT_ORDERS).select("order_id", F.lit(True).alias("_stored"))
     prices = prices.withColumnsRenamed(_PRICE_SOURCE)
-    sizes = materialize(_lines_per_order(products, prices).join(stored_orders, "order_id", "left"))
     products = flag_orphans(products, warehouse.read(DIM_PRODUCT), "product_id")
-    priced_orders = sizes.where("right_rows > 0").drop("left_rows", "right_rows")
-    products = flag(
-        join_null_safe(products, priced_orders, ["order_id"]),
-        unknown_order_id=F.isnotnull("order_id") & F.isnull("_stored"),
-    )
-    if FACT_LINE_ITEMS.name in warehouse.options.dedupe_on:
-        pairs = join_many_to_many(products, prices, ["order_id"], sizes)
-        return warehouse.append(FACT_LINE_ITEMS, pairs, [*SOURCE_ORDER, *_PRICE_SOURCE.values()])
+    sizes = _lines_per_order(products, prices).join(stored_orders, "order_id", "left")
+    sizes = sizes.withColumn("_unknown", F.isnotnull("order_id") & F.isnull("_stored"))
+    sizes = sizes.withColumn("_good_prices", F.expr("IF(_unknown, 0, _good_prices)"))
+    sizes, totals = with_totals(sizes.drop("_stored"), pairs=_pair_count())
+    sizes = materialize(sizes, _COMPRESSION)
 
-    # An order without product lines has no pairs, but can still be too large for one window.
-    tiling = Tiling.plan(
-        sizes.withColumn("left_rows", F.greatest("left_rows", F.lit(1))), ["order_id"]
-    )
-    with cached(products), cached(prices) if tiling else nullcontext():
-        reserved = {"_last_id": is_accepted(products).cast("int") * F.col("_good_prices")}
-        pairs = _number_and_pair(running_totals(products, reserved, SOURCE_ORDER), prices, tiling)
-        serial = F.col("_last_id") - F.col("_good_prices") + F.col("_nth_price")
-        return warehouse.append_numbered(FACT_LINE_ITEMS, pairs.withColumn(SERIAL, serial))
+    def new_rows(stored: DataFrame) -> DataFrame:
+        good_products, good_prices = accepted_rows(products), accepted_rows(prices)
+        if identity := warehouse.options.dedupe_on.get(FACT_LINE_ITEMS.name):
+            unknown = broadcast_if_few(sizes.where("_unknown").select("order_id"))
+            good_prices = good_prices.join(unknown, "order_id", "left_anti")
+            return _number_unseen_pairs(good_products, good_prices, stored, identity)
+        return _number_all_pairs(good_products, good_prices, sizes)
+
+    rejected = _rejected_pairs(products, prices, sizes)
+    return warehouse.append_numbered(FACT_LINE_ITEMS, new_rows, rejected, totals()["pairs"])
 
 
 def _lines_per_order(products: DataFrame, prices: DataFrame) -> DataFrame:
-    """Count each order's product lines, price lines and accepted price lines with one shuffle."""
-    judged = prices.select("order_id", is_accepted(prices).alias("_is_good"))
-    by_order = union_all([products.select("order_id"), judged]).groupBy("order_id")
+    """Count each order's product lines and price lines, and the accepted ones, with one shuffle."""
+    judged = [
+        products.select("order_id", is_accepted(products).alias("_product_is_good")),
+        prices.select("order_id", is_accepted(prices).alias("_price_is_good")),
+    ]
+    by_order = union_all(judged).groupBy("order_id")
     return by_order.agg(
-        F.count_if(F.isnull("_is_good")).alias("left_rows"),
-        F.count("_is_good").alias("right_rows"),
-        F.count_if("_is_good").alias("_good_prices"),
+        F.count("_product_is_good").alias("left_rows"),
+        F.count("_price_is_good").alias("right_rows"),
+        F.count_if("_product_is_good").alias("_good_products"),
+        F.count_if("_price_is_good").alias("_good_prices"),
     )
 
 
-def _number_and_pair(products: DataFrame, prices: DataFrame, tiling: Tiling | None) -> DataFrame:
-    """Count each order's accepted prices as `_nth_price`, and join them to its products."""
-    is_good, in_order = is_accepted(prices).cast("int"), list(_PRICE_SOURCE.values())
+def _pair_count() -> Column:
+    return F.col("left_rows") * F.col("right_rows")
+
+
+def _rejected_pairs(products: DataFrame, prices: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Describe the pairs that have a faulty line or an unknown order."""
+    has_bad_line = _pair_count() > F.col("_good_products") * F.col("_good_prices")
+    sizes = sizes.where(has_bad_line | F.col("_unknown"))
+    faulty = broadcast_if_few(sizes.select("order_id", "_unknown"))
+    products = join_null_safe(products, faulty, ["order_id"])
+    prices = join_null_safe(prices, faulty, ["order_id"], "left_semi")
+    pairs = join_many_to_many(products, prices, ["order_id"], sizes)
+    return rejected_rows(flag(pairs, unknown_order_id=F.col("_unknown")))
+
+
+def _number_all_pairs(products: DataFrame, prices: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Pair accepted lines and number the pairs, without shuffling or sorting any pair.
+
+    Each product line reserves as many ids as its order has `_good_prices` in `sizes`, and is left
+    out if that is none. A pair's `SERIAL` is then a sum of two numbers that its lines bring along.
+    """
+    priced_orders = sizes.where("_good_prices > 0").select("order_id", "_good_prices")
+    products = materialize(join_null_safe(products, priced_orders, ["order_id"]), _COMPRESSION)
+    products = running_totals(products, {"_last_id": F.col("_good_prices")}, SOURCE_ORDER).select(
+        "order_id", "product_id", (F.col("_last_id") - F.col("_good_prices")).alias("_ids_before")
+    )
+    # An order without product lines has no pairs, but can still be too large for one window.
+    tiling = Tiling.plan(
+        sizes.withColumn("left_rows", F.greatest("left_rows", F.lit(1))), ["order_id"]
+    )
     tiled = []
     if tiling:
-        counted = running_totals(
-            tiling.crowded(prices), {"_nth_price": is_good}, in_order, ["order_id"]
-        )
-        tiled = [tiling.join(tiling.crowded(products), counted)]
+        crowded = materialize(tiling.crowded(prices), _COMPRESSION)
+        counted = row_ordinal(crowded, "_nth_price", _PRICE_ORDER, ["order_id"], start=1)
+        tiled = [tiling.join(tiling.crowded(products), counted.drop(*_PRICE_ORDER))]
         products, prices = tiling.uncrowded(products), tiling.uncrowded(prices)
 
-    # Numbering and joining by one key that is never null lets both share a shuffle.
-    key = F.coalesce(F.concat("order_id", F.lit("=")), F.lit(""))
-    so_far = Window.partitionBy("_order").orderBy(*in_order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = prices.withColumn("_order", key).withColumn("_nth_price", F.sum(is_good).over(so_far))
-    plain = products.withColumn("_order", key).join(counted.drop("order_id"), "_order")
-    return union_all([plain.drop("_order"), *tiled])
+    nth_price = F.row_number().over(Window.partitionBy("_order").orderBy(*_PRICE_ORDER))
+    plain = _keyed(products).join(_keyed(prices).withColumn("_nth_price", nth_price), "_order")
+    pairs = union_all([_unkeyed(plain), *tiled])
+    return pairs.withColumn(SERIAL, F.col("_ids_before") + F.col("_nth_price"))
+
+
+def _number_unseen_pairs(
+    products: DataFrame, prices: DataFrame, stored: DataFrame, identity: Sequence[str]
+) -> DataFrame:
+    """Like `_number_all_pairs`, for the first pair of each `identity` that is not stored yet.
+
+    Within an order, such a pair consists of the first product line and the first price line that
+    have its values. Repeats are therefore dropped among the lines, before they multiply.
+    """
+
+    def first_lines(lines: DataFrame, order: Sequence[str]) -> DataFrame:
+        keys = ["order_id", *_own_part(identity, lines)]
+        return materialize(first_per_key(lines, keys, order), _COMPRESSION)
+
+    products, prices = first_lines(products, SOURCE_ORDER), first_lines(prices, _PRICE_ORDER)
+    if "order_id" in identity:
+        sizes = rows_per_key(["order_id"], left_rows=products, right_rows=prices, _stored=stored)
+        sizes = materialize(sizes.withColumn("_good_prices", F.col("right_rows")), _COMPRESSION)
+        if sizes.where("left_rows > 0 AND right_rows > 0 AND _stored > 0").isEmpty():
+            return _number_all_pairs(products, prices, sizes)
+        unseen = _pairs_not_stored(products, prices, sizes, stored, identity)
+    else:
+        pairs = join_many_to_many(products, prices, ["order_id"])
+        unseen = unseen_rows(stored, pairs, identity, _PAIR_ORDER)
+    return row_ordinal(materialize(unseen, _COMPRESSION), SERIAL, _PAIR_ORDER, start=1)
+
+
+def _pairs_not_stored(
+    products: DataFrame,
+    prices: DataFrame,
+    sizes: DataFrame,
+    stored: DataFrame,
+    identity: Sequence[str],
+) -> DataFrame:
+    """Pair lines that have no repeats, leaving out the pairs that their order has stored.
+
+    The stored rows go to their order's lines, where each product line collects the prices that it
+    is stored with. Only the pairs of crowded orders are shuffled to be compared.
+    """
+    # An order that is small in this load can still have too many stored rows for one task.
+    stored_side = F.greatest(F.sqrt("_stored"), F.lit(1))
+    sides = {name: F.greatest(name, stored_side) for name in ("left_rows", "right_rows")}
+    tiled = []
+    if tiling := Tiling.plan(sizes.withColumns(sides), ["order_id"]):
+        pairs = tiling.join(tiling.crowded(products), tiling.crowded(prices))
+        tiled = [unseen_rows(tiling.crowded(stored), pairs, identity, _PAIR_ORDER)]
+        products, prices, stored = map(tiling.uncrowded, (products, prices, stored))
+
+    product_part = _own_part(identity, products)
+    price_part = F.struct(F.lit(True).alias("_any"), *_own_part(identity, prices))
+    lines = products.withColumn("_line", F.struct(*products.drop("order_id").columns))
+    both = [
+        lines.select("order_id", *product_part, "_line"),
+        stored.select("order_id", *product_part, price_part.alias("_seen")),
+    ]
+    rows = sizes.agg(F.sum(F.col("left_rows") + F.col("right_rows") + F.col("_stored"))).first()[0]
+    tasks = max(shuffle_partitions(stored.sparkSession), math.ceil(rows / COMPARED_ROWS_PER_TASK))
+    with_seen = (
+        _keyed(union_all(both))
+        .repartition(tasks, "_order")
+        .groupBy("_order", *product_part)
+        .agg(F.any_value("_line", True).alias("_line"), F.collect_list("_seen").alias("_seen"))
+        .where(F.isnotnull("_line"))
+        .select("_order", "_line.*", "_seen")
+    )
+    plain = with_seen.join(_keyed(prices).repartition(tasks, "_order"), "_order")
+    plain = plain.where(~F.array_contains("_seen", price_part)).drop("_seen")
+    return union_all([_unkeyed(plain), *tiled])
+
+
+def _own_part(identity: Sequence[str], lines: DataFrame) -> list[str]:
+    """Name the identifying columns that a pair takes from these lines alone."""
+    return [name for name in lines.columns if name in identity and name != "order_id"]
+
+
+def _keyed(lines: DataFrame) -> DataFrame:
+    """Replace `order_id` by `_order`, which is never null, so a join can share its shuffle."""
+    key = F.coalesce(F.concat(F.lit("="), "order_id"), F.lit(""))
+    return lines.withColumn("_order", key).drop("order_id")
+
+
+def _unkeyed(pairs: DataFrame) -> DataFrame:
+    order_id = F.when(F.col("_order") != "", F.substr("_order", F.lit(2)))
+    return pairs.withColumn("order_id", order_id).drop("_order")

@@ -123,10 +123,25 @@ class Warehouse:
             checked = check(transaction.take_rejections())
             return lenient._number_and_append(spec, transaction, checked, SOURCE_ORDER)
 
-    def append_numbered(self, spec: TableSpec, checked: DataFrame) -> LoadReport:
-        """Append rows whose accepted ones the column `SERIAL` numbers from 1 without gaps."""
+    def append_numbered(
+        self,
+        spec: TableSpec,
+        new_rows: Callable[[DataFrame], DataFrame],
+        rejected: DataFrame,
+        input_rows: int,
+    ) -> LoadReport:
+        """Append rows that the caller numbers, and quarantine `rejected` in the same commit.
+
+        `new_rows` is given the stored rows. It returns the accepted ones to add, which the column
+        `SERIAL` numbers from 1 without gaps. The two kinds are written one after the other,
+        because Spark would sort all rows to part them in a single write.
+        """
         with self._loading(spec) as transaction:
-            return self._record(spec, transaction, self._append_to(spec, transaction, checked))
+            if self.options.strict:
+                _refuse_any(spec, rejected)
+            transaction.append(rejected)
+            _append_after_greatest_id(spec, transaction, new_rows(transaction.read()))
+            return self._record(spec, transaction, input_rows)
 
     def _number_and_append(
         self, spec: TableSpec, transaction: Transaction, checked: DataFrame, order: Sequence[str]
@@ -144,12 +159,7 @@ class Warehouse:
         """Write the rows with ids after the greatest stored one, and return their number."""
         if self.options.strict:
             _refuse_any(spec, rejected_rows(rows))
-        last_id = _greatest_id(spec, transaction)
-        transaction.append(mark_rejections(rows).withColumn(spec.serial, F.col(SERIAL) + last_id))
-        transaction.commit.receipts[SERIAL] = {
-            "last_id": last_id + transaction.stored_rows,
-            "rows": transaction.appended_rows(),
-        }
+        _append_after_greatest_id(spec, transaction, mark_rejections(rows))
         return transaction.stored_rows + transaction.rejected_rows
 
     @contextmanager
@@ -195,6 +205,15 @@ def winning_rows(
     return join_left_chain(latest[0], latest[1:], *keys)
 
 
+def _append_after_greatest_id(spec: TableSpec, transaction: Transaction, rows: DataFrame) -> None:
+    last_id = _greatest_id(spec, transaction)
+    transaction.append(rows.withColumn(spec.serial, F.col(SERIAL) + last_id))
+    transaction.commit.receipts[SERIAL] = {
+        "last_id": last_id + transaction.stored_rows,
+        "rows": transaction.appended_rows(),
+    }
+
+
 def _greatest_id(spec: TableSpec, transaction: Transaction) -> int:
     """Take the last load's word for it, unless someone else has added rows since."""
     noted = transaction.commit.receipts.get(SERIAL, {"last_id": 0, "rows": 0})
