@@ -153,7 +153,7 @@ class Table:
             with self.transaction() as transaction:
                 transaction.fold()
 
-    def write_folder(self, rows: DataFrame) -> tuple[Part, Part]:
+    def write_folder(self, rows: DataFrame, **options: str) -> tuple[Part, Part]:
         """Write rows in one pass, without committing; return the stored and the rejected part."""
         folder, is_split = f"data/{uuid.uuid4().hex}", REJECTION in rows.columns
         is_rejected = F.isnotnull(REJECTION) if is_split else F.lit(False)
@@ -161,7 +161,7 @@ class Table:
         writer = rows.write
         if is_split:
             writer = rows.withColumn(_SPLIT, is_rejected).write.partitionBy(_SPLIT)
-        writer.options(**self.file_options).save(f"{self.path}/{folder}", self.file_format)
+        writer.save(f"{self.path}/{folder}", self.file_format, **(self.file_options | options))
 
         counts = totals()
         stored = Part(f"{folder}/{_SPLIT}=false" if is_split else folder, counts["stored"])
@@ -228,13 +228,16 @@ class Transaction:
         self.commit = Commit(number=self.commit.number, schema=schema)
         self.append(rows)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Columns that the table lacks are ignored, and absent ones are null."""
+    def append(self, rows: DataFrame, **options: str) -> None:
+        """Add rows. Columns that the table lacks are ignored, and absent ones are null.
+
+        `options` are those of Spark's file writer.
+        """
         schema = StructType.fromJson(self.commit.schema)
         if REJECTION in rows.columns:
             schema.add(rows.schema[REJECTION])
             self.commit.rejection_schema = StructType([schema[REJECTION]]).jsonValue()
-        stored, rejected = self.table.write_folder(conform_columns(rows, schema))
+        stored, rejected = self.table.write_folder(conform_columns(rows, schema), **options)
         self.stored_rows += stored.rows
         self.rejected_rows += rejected.rows
         # A plain write leaves a file even for no rows; that keeps an empty export readable.

@@ -104,7 +104,9 @@ def _load_joined_by_order(
         return _number_all_pairs(good_products, good_prices, sizes)
 
     rejected = _rejected_pairs(products, prices, sizes)
-    return warehouse.append_numbered(FACT_LINE_ITEMS, new_rows, rejected, totals()["pairs"])
+    return warehouse.append_numbered(
+        FACT_LINE_ITEMS, new_rows, rejected, totals()["pairs"], compression=_COMPRESSION
+    )
 
 
 def _lines_per_order(products: DataFrame, prices: DataFrame) -> DataFrame:

@@ -129,6 +129,7 @@ class Warehouse:
         new_rows: Callable[[DataFrame], DataFrame],
         rejected: DataFrame,
         input_rows: int,
+        **file_options: str,
     ) -> LoadReport:
         """Append rows that the caller numbers, and quarantine `rejected` in the same commit.
 
@@ -140,7 +141,8 @@ class Warehouse:
             if self.options.strict:
                 _refuse_any(spec, rejected)
             transaction.append(rejected)
-            _append_after_greatest_id(spec, transaction, new_rows(transaction.read()))
+            numbered = new_rows(transaction.read())
+            _append_after_greatest_id(spec, transaction, numbered, **file_options)
             return self._record(spec, transaction, input_rows)
 
     def _number_and_append(
@@ -205,9 +207,11 @@ def winning_rows(
     return join_left_chain(latest[0], latest[1:], *keys)
 
 
-def _append_after_greatest_id(spec: TableSpec, transaction: Transaction, rows: DataFrame) -> None:
+def _append_after_greatest_id(
+    spec: TableSpec, transaction: Transaction, rows: DataFrame, **options: str
+) -> None:
     last_id = _greatest_id(spec, transaction)
-    transaction.append(rows.withColumn(spec.serial, F.col(SERIAL) + last_id))
+    transaction.append(rows.withColumn(spec.serial, F.col(SERIAL) + last_id), **options)
     transaction.commit.receipts[SERIAL] = {
         "last_id": last_id + transaction.stored_rows,
         "rows": transaction.appended_rows(),

@@ -89,3 +89,16 @@ def test_repeats_are_dropped_before_the_lines_multiply(warehouse, monkeypatch):
     report = load_lines(warehouse, [("A", "P")] * 20, [("A", 1.0, 1)] * 20, VALUES)
     assert report == LoadReport(FACT_LINE_ITEMS.name, 400, 0, 1)
     assert max(sizes) == 20
+
+
+def test_a_cancelled_load_and_its_restart_write_few_bytes_a_pair(warehouse, tmp_path):
+    def stop(table_name):
+        raise ConnectionError
+
+    products = [("A", "PQR"[line % 3]) for line in range(400)]
+    prices = [("A", line / 4, line) for line in range(400)]
+    with pytest.raises(ConnectionError):
+        load_lines(dataclasses.replace(warehouse, before_commit=stop), products, prices)
+    assert load_lines(warehouse, products, prices).written_rows == 160_000
+    files = (tmp_path / FACT_LINE_ITEMS.name).rglob("*.parquet")
+    assert sum(file.stat().st_size for file in files) / (2 * 160_000) < 3
