@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.literals import array_literal
 
-ROWS_PER_SLICE = 2_000_000
+# A task may hold its slice several times over: sorted, in a window, and on both sides of a join.
+ROWS_PER_SLICE = 500_000
 # A key counts as hot from about half of one core's share of the rows on.
 KEYED_SLICES_PER_CORE = 4
 # These bound the sample to about 400,000 sort keys, whatever the table's size.

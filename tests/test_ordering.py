@@ -110,3 +110,8 @@ def test_a_lost_row_shifts_positional_pairs_but_not_those_within_a_key(spark):
     within_key = pair_within_key(left, right, "key", "left").select("key", "left", "right")
     assert bag(by_position) == bag([("A", 1, 1), ("A", 2, 3), ("B", 3, 4), (None, 4, None)])
     assert bag(within_key) == bag([("A", 1, 1), ("A", 2, None), ("B", 3, 3), (None, 4, 4)])
+
+
+def test_slices_of_a_large_table_stay_small(spark):
+    sliced = slice_rows(spark.range(16_000_000), [], ["id"])
+    assert sliced.rows.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 1_000_000
