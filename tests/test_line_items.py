@@ -102,3 +102,12 @@ def test_a_cancelled_load_and_its_restart_write_few_bytes_a_pair(warehouse, tmp_
     assert load_lines(warehouse, products, prices).written_rows == 160_000
     files = (tmp_path / FACT_LINE_ITEMS.name).rglob("*.parquet")
     assert sum(file.stat().st_size for file in files) / (2 * 160_000) < 3
+
+
+def test_a_later_delivery_is_not_sorted_to_part_it_from_its_rejections(warehouse):
+    for _ in range(2):
+        load_lines(warehouse, [("A", "P"), ("A", "X")], [("A", 1.0, 1), ("A", 1e9, 1)])
+    table = warehouse.table(FACT_LINE_ITEMS)
+    assert bag(table.read()) == bag([(1, "A", "P", 1, 1), (2, "A", "P", 1, 1)])
+    assert table.rejected().count() == 6
+    assert not any("=" in part.folder for part in table.last_commit().parts)
