@@ -77,3 +77,12 @@ def test_pairing_by_position_leaves_the_numbered_prices_in_place(archive, plan_o
 
 def test_top_products_are_cut_down_before_their_shuffle(archive, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(sales.top_products(archive)))
+
+
+def test_pairing_by_position_adds_tasks_as_the_tables_grow(spark, plan_of):
+    needed = spark.sparkContext.defaultParallelism + 1
+    ids = spark.range(needed * 500_000)
+    lines = ids.selectExpr("id AS key", "'' AS source_file", "id AS source_row")
+    plan = plan_of(pair_by_position(lines, lines, "key"))
+    tasks = re.findall(r"shufflepartitionidpassthrough\(.*, (\d+)\)", plan)
+    assert tasks == [str(needed)] * 3
