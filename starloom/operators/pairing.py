@@ -1,10 +1,11 @@
 """Join two tables that share no row identifier by the positions of their rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.columns import SOURCE_ORDER
-from starloom.operators.ordering import ordinal_in_slices, row_ordinal
+from starloom.operators.joins import union_all
+from starloom.operators.ordering import ordinal_in_slices, row_ordinal, running_totals
 from starloom.operators.slicing import SLICE, count_cuts_passed
 from starloom.runtime.concurrency import map_concurrently
 
@@ -33,6 +34,9 @@ def pair_within_key(left: DataFrame, right: DataFrame, key: str, how: str = "inn
 
     Right columns whose names clash end in `_other`.
     """
+    if how == "full":
+        return _lay_side_by_side(left, right, key)
+
     # Numbering and joining by the same two non-null columns lets both share one shuffle.
     exact_key = [key, "_no_key"]
 
@@ -45,6 +49,35 @@ def pair_within_key(left: DataFrame, right: DataFrame, key: str, how: str = "inn
     return paired.withColumn(key, F.when(~F.col("_no_key"), F.col(key))).drop("_no_key", "_nth")
 
 
+def _lay_side_by_side(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Number both tables in one shuffle, and merge the rows of equal key and number in place.
+
+    A full join cannot be broadcast, and by default Spark would shuffle both sides again for it.
+    """
+    sides = {"_left": left, "_right": right}
+    place = [key, *SOURCE_ORDER]
+    packed = [
+        rows.select(*place, F.struct(*rows.drop(*place).columns).alias(side))
+        for side, rows in sides.items()
+    ]
+    counts = {f"{side}_rows": F.isnotnull(side).cast("int") for side in sides}
+    counted = running_totals(union_all(packed), counts, SOURCE_ORDER, [key])
+    nth = F.when(F.isnull("_left"), F.col("_right_rows")).otherwise(F.col("_left_rows"))
+
+    def row_of(side: str) -> Column:
+        row = F.when(F.isnotnull(side), F.struct(f"{side}.*", *SOURCE_ORDER))
+        return F.any_value(row, ignoreNulls=True).alias(side)
+
+    merged = counted.groupBy(key, nth).agg(*map(row_of, sides))
+    fields = [F.col(side)[name] for side, rows in sides.items() for name in rows.drop(key).columns]
+    names = left.drop(key).columns + _without_clashes(right, left, [key]).drop(key).columns
+    return merged.select(key, *fields).toDF(key, *names)
+
+
 def _join_numbered(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
+    return left.join(_without_clashes(right, left, on), on, how)
+
+
+def _without_clashes(right: DataFrame, left: DataFrame, on: list[str]) -> DataFrame:
     clashes = [name for name in right.columns if name in left.columns and name not in on]
-    return left.join(right.withColumnsRenamed({name: f"{name}_other" for name in clashes}), on, how)
+    return right.withColumnsRenamed({name: f"{name}_other" for name in clashes})

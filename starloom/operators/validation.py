@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from starloom.functions.casting import convert
 from starloom.operators.columns import SOURCE_ORDER, exact_column, feed_columns, normalize_nulls
-from starloom.operators.joins import lookup
+from starloom.operators.joins import broadcast_if_few, lookup, rows_per_key
 
 Cleaner = Callable[[Column], Column]
 
@@ -45,8 +45,19 @@ def flag_null_key(rows: DataFrame, key: str) -> DataFrame:
     return flag(rows, null_key=F.col(key).isNull())
 
 
-def flag_orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Record `unknown_<key>` where a non-null foreign key is not among the parent's unique keys."""
+def flag_orphans(
+    rows: DataFrame, parent: DataFrame, key: str, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Record `unknown_<key>` where a non-null foreign key is not among the parent's unique keys.
+
+    `keys_from` is a table that is cheap to read and has every key of `rows`. With it the unknown
+    keys are found at once, and `rows` are not shuffled unless those are many.
+    """
+    if keys_from is not None:
+        counts = rows_per_key([key], _children=keys_from, _parents=parent)
+        unknown = counts.where("_parents = 0").select(key)
+        joined = lookup(rows, broadcast_if_few(unknown).withColumn("_orphan", F.lit(True)), key)
+        return flag(joined, **{f"unknown_{key}": F.isnotnull("_orphan")}).drop("_orphan")
     joined = lookup(rows, parent.select(key, F.lit(True).alias("_known")), key)
     orphan = F.col(key).isNotNull() & F.col("_known").isNull()
     return flag(joined, **{f"unknown_{key}": orphan}).drop("_known")

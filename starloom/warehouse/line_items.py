@@ -73,8 +73,9 @@ def _load_kth_with_kth(warehouse: Warehouse, products: DataFrame, prices: DataFr
         unpaired_price_line=F.col("_no_product"),
         unpaired_product_line=F.isnull("price_source_row"),
     )
+    halves = union_all([products, prices])
     for parent in FACT_LINE_ITEMS.parents:
-        checked = flag_orphans(checked, warehouse.read(parent), parent.key)
+        checked = flag_orphans(checked, warehouse.read(parent), parent.key, keys_from=halves)
     return warehouse.append(FACT_LINE_ITEMS, checked, [*SOURCE_ORDER, "_no_product"])
 
 

@@ -13,6 +13,7 @@ from starloom.operators.ordering import previous_value, row_ordinal, running_tot
 from starloom.operators.pairing import pair_by_position, pair_within_key
 from starloom.operators.ranking import rank_descending
 from starloom.operators.slicing import MAX_SLICES, SLICE, slice_rows
+from tests.support import frames
 from tests.support.frames import bag, feed, final_plan, frame
 
 SCHEMA = "key string, step bigint, amount bigint"
@@ -115,3 +116,18 @@ def test_a_lost_row_shifts_positional_pairs_but_not_those_within_a_key(spark):
 def test_slices_of_a_large_table_stay_small(spark):
     sliced = slice_rows(spark.range(16_000_000), [], ["id"])
     assert sliced.rows.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 1_000_000
+
+
+@pytest.mark.parametrize("count", [0, 30, 3000])
+def test_full_pairing_shuffles_both_tables_together(spark, count):
+    lefts, rights = skewed_rows(count), skewed_rows(count // 2 + 1)
+    expected = []
+    for key in {row[0] for row in lefts + rights}:
+        steps = ([row[1] for row in rows if row[0] == key] for rows in (lefts, rights))
+        expected += [(key, *pair) for pair in itertools.zip_longest(*steps)]
+    left, right = (feed(spark, SCHEMA, rows) for rows in (lefts, rights))
+    with frames.settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "true"}):
+        paired = pair_within_key(left, right, "key", "full").select("key", "step", "step_other")
+        # Hot keys are numbered in slices, and so are shuffled once more to meet their partners.
+        assert final_plan(paired).count("Exchange hashpartitioning") <= 2
+    assert bag(paired) == bag(expected)
