@@ -89,7 +89,7 @@ def _load_joined_by_order(
     """
     stored_orders = warehouse.read(FACT_ORDERS).select("order_id", F.lit(True).alias("_stored"))
     prices = prices.withColumnsRenamed(_PRICE_SOURCE)
-    products = flag_orphans(products, warehouse.read(DIM_PRODUCT), "product_id")
+    products = flag_orphans(products, warehouse.read(DIM_PRODUCT), "product_id", keys_from=products)
     sizes = _lines_per_order(products, prices).join(stored_orders, "order_id", "left")
     sizes = sizes.withColumn("_unknown", F.isnotnull("order_id") & F.isnull("_stored"))
     sizes = sizes.withColumn("_good_prices", F.expr("IF(_unknown, 0, _good_prices)"))

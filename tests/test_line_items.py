@@ -6,11 +6,12 @@ import random
 import pytest
 
 from starloom.operators import dedupe
+from starloom.operators.validation import flag_orphans, is_accepted
 from starloom.plans.load import load_tables
 from starloom.warehouse.options import LoadOptions
 from starloom.warehouse.schema import FACT_LINE_ITEMS
 from starloom.warehouse.store import LoadReport, Warehouse
-from tests.support.frames import bag, feed
+from tests.support.frames import bag, feed, final_plan, settings
 
 VALUES = ["order_id", "product_id", "price", "quantity"]
 ORDERS = ["A", "A ", "", "=", "big", "late"]
@@ -111,3 +112,17 @@ def test_a_later_delivery_is_not_sorted_to_part_it_from_its_rejections(warehouse
     assert bag(table.read()) == bag([(1, "A", "P", 1, 1), (2, "A", "P", 1, 1)])
     assert table.rejected().count() == 6
     assert not any("=" in part.folder for part in table.last_commit().parts)
+
+
+@pytest.mark.parametrize("most_broadcast, is_shuffled", [(2, False), (0, True)])
+def test_lines_stay_in_place_unless_many_of_their_keys_are_unknown(
+    spark, parents, monkeypatch, most_broadcast, is_shuffled
+):
+    monkeypatch.setattr("starloom.operators.joins.MAX_BROADCAST_KEYS", most_broadcast)
+    lines = feed(spark, "product_id string", [["P"], ["X"], [None], ["X"], ["P"]])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        checked = flag_orphans(lines, parents["product_list"], "product_id", keys_from=lines)
+        assert ("hashpartitioning" in final_plan(checked)) == is_shuffled
+    assert bag(checked.select("source_row", is_accepted(checked))) == bag(
+        enumerate([True, False, True, False, True])
+    )
