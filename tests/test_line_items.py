@@ -126,3 +126,10 @@ def test_lines_stay_in_place_unless_many_of_their_keys_are_unknown(
     assert bag(checked.select("source_row", is_accepted(checked))) == bag(
         enumerate([True, False, True, False, True])
     )
+
+
+def test_accepted_pairs_reach_their_files_without_the_details_of_rejections(spark, warehouse):
+    load_lines(warehouse, [("", "P"), (None, "Q"), ("", "X")], [(None, 2.0, 2), ("", 1.0, 1)])
+    written = spark.read.parquet(*warehouse.table(FACT_LINE_ITEMS).folders())
+    assert written.columns == list(FACT_LINE_ITEMS.columns)
+    assert bag(written) == bag([(1, "", "P", 1, 1), (2, None, "Q", 2, 2)])
