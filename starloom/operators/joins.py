@@ -5,6 +5,7 @@ import math
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ TILE_ROWS = 500
 TILES_PER_TASK = 40
 MAX_TASKS = 200_000
 MAX_BROADCAST_KEYS = 1_000_000
+# The size, in 64-bit words, of the bitmap that is broadcast in place of more keys than that.
+BITMAP_WORDS = 2**20
 
 
 def join_null_safe(
@@ -55,9 +58,37 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 
     Adaptive execution would find that out only after shuffling the other side of the join.
     """
+    keys, are_few = _computed(keys)
+    return F.broadcast(keys) if are_few else keys
+
+
+def _computed(keys: DataFrame) -> tuple[DataFrame, bool]:
     keys, totals = with_totals(keys, count=F.lit(1))
-    keys = materialize(keys)
-    return F.broadcast(keys) if totals()["count"] <= MAX_BROADCAST_KEYS else keys
+    return materialize(keys), totals()["count"] <= MAX_BROADCAST_KEYS
+
+
+class RareKeys:
+    """A narrow table, computed now, whose `key` only a small share of other tables' rows have.
+
+    Few keys are broadcast. Of many, a bitmap of their hashes is, which stops most rows without a
+    partner before they are shuffled. The join itself always compares the keys.
+    """
+
+    def __init__(self, table: DataFrame, key: str):
+        self._key = key
+        self._table, self._are_few = _computed(table)
+
+    def join(self, rows: DataFrame, how: Literal["inner", "left_semi"] = "inner") -> DataFrame:
+        """Join `rows`, whose key has the same type, to the table; null matches null."""
+        if self._are_few:
+            return join_null_safe(rows, F.broadcast(self._table), [self._key], how)
+        hashed = F.xxhash64(self._key)
+        word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+        bitmap = self._table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        is_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0)
+        candidates = rows.join(F.broadcast(bitmap), is_set, "left_semi")
+        return join_null_safe(candidates, self._table, [self._key], how)
 
 
 def join_left_chain(base: DataFrame, others: Sequence[DataFrame], *keys: str) -> DataFrame:

@@ -6,13 +6,14 @@ built, so cache or materialize an input that is expensive to compute.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from starloom.functions.literals import array_literal
-from starloom.operators.slicing import SLICE, Sliced, slice_rows
+from starloom.operators.slicing import SLICE, Sliced, slice_rows, slice_table
 
 
 def running_totals(
@@ -29,11 +30,28 @@ def ordinal_in_slices(
     rows: DataFrame, name: str, order: Sequence[str]
 ) -> tuple[DataFrame, list[int]]:
     """Number all rows from 0, leave them partitioned by `SLICE`, and list each slice's start."""
-    sliced = slice_rows(rows, (), order) or Sliced(rows.withColumn(SLICE, F.lit(0)), 1, ())
-    counted, carried = _totals_by_slice(sliced, {name: F.lit(1)}, order, ())
+    counted, carried = _totals_by_slice(slice_table(rows, order), {name: F.lit(1)}, order, ())
     return counted.withColumn(name, F.col(name) - 1), carried[name]
 
 
+def weight_before(
+    sliced: Sliced, name: str, order: Sequence[str], weights: DataFrame, key: str
+) -> DataFrame:
+    """Add the total weight of all earlier rows, where a row's weight depends on its non-null `key`.
+
+    `weights` has a row for each `key` and `SLICE`, with the number of such `rows` and the `weight`
+    of each. Rows that it does not list are left out. The weights travel to the rows' slices, so
+    looking them up costs the rows no shuffle of their own.
+    """
+    carried = _carried_totals(replace(sliced, rows=weights), {name: F.expr("rows * weight")})[name]
+    weights = weights.select(SLICE, key, F.col("weight").alias(name))
+    rows, weights = (table.repartitionById(sliced.count, SLICE) for table in (sliced.rows, weights))
+    weighed = rows.join(weights.hint("shuffle_hash"), [SLICE, key])
+    in_slice = _sums_so_far({name: F.col(name)}, order, [SLICE])[name] - F.col(name)
+    before_slice = F.get(array_literal(carried, LongType()), F.col(SLICE))
+    return weighed.withColumn(name, before_slice + in_slice).drop(SLICE)
+
+
 def _sums_so_far(
     amounts: Mapping[str, Column], order: Sequence[str], partition: Sequence[str]
 ) -> dict[str, Column]:

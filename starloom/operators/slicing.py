@@ -68,6 +68,11 @@ def slice_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sl
     )
 
 
+def slice_table(rows: DataFrame, order: Sequence[str]) -> Sliced:
+    """Slice a whole table; one that is too small to cut is a single slice."""
+    return slice_rows(rows, (), order) or Sliced(rows.withColumn(SLICE, F.lit(0)), 1, ())
+
+
 def _evenly_spaced(rows: DataFrame, columns: Sequence[str], min_slices: int) -> list[dict]:
     """Pick values of the columns, in order, that divide the rows into about equal parts."""
     total = rows.count()

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,16 +11,16 @@ from starloom.functions.cleaning import parse_count
 from starloom.operators.columns import SOURCE_ORDER
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.joins import (
+    RareKeys,
     Tiling,
     broadcast_if_few,
     join_many_to_many,
-    join_null_safe,
-    rows_per_key,
     union_all,
 )
 from starloom.operators.merging import unseen_rows
-from starloom.operators.ordering import row_ordinal, running_totals
+from starloom.operators.ordering import row_ordinal, weight_before
 from starloom.operators.pairing import pair_within_key
+from starloom.operators.slicing import SLICE, Sliced, slice_table
 from starloom.operators.validation import (
     accepted_rows,
     cast_to_schema,
@@ -87,11 +88,12 @@ def _load_joined_by_order(
     That result is far larger than its input, so the work is done on the lines: a pair is accepted
     if both its lines and its order are, and only orders with a fault are joined in full detail.
     """
-    stored_orders = warehouse.read(FACT_ORDERS).select("order_id", F.lit(True).alias("_stored"))
+    orders, catalogue = warehouse.read(FACT_ORDERS), warehouse.read(DIM_PRODUCT)
     prices = prices.withColumnsRenamed(_PRICE_SOURCE)
-    products = flag_orphans(products, warehouse.read(DIM_PRODUCT), "product_id", keys_from=products)
-    sizes = _lines_per_order(products, prices).join(stored_orders, "order_id", "left")
-    sizes = sizes.withColumn("_unknown", F.isnotnull("order_id") & F.isnull("_stored"))
+    sliced = slice_table(products, SOURCE_ORDER)
+    products = flag_orphans(sliced.rows, catalogue, "product_id", keys_from=products)
+    sizes = _lines_per_order(products, prices, orders).where("left_rows + right_rows > 0")
+    sizes = sizes.withColumn("_unknown", F.isnotnull("order_id") & (F.col("_stored") == 0))
     sizes = sizes.withColumn("_good_prices", F.expr("IF(_unknown, 0, _good_prices)"))
     sizes, totals = with_totals(sizes.drop("_stored"), pairs=_pair_count())
     sizes = materialize(sizes, _COMPRESSION)
@@ -101,28 +103,37 @@ def _load_joined_by_order(
         if identity := warehouse.options.dedupe_on.get(FACT_LINE_ITEMS.name):
             unknown = broadcast_if_few(sizes.where("_unknown").select("order_id"))
             good_prices = good_prices.join(unknown, "order_id", "left_anti")
-            return _number_unseen_pairs(good_products, good_prices, stored, identity)
-        return _number_all_pairs(good_products, good_prices, sizes)
+            return _number_unseen_pairs(good_products.drop(SLICE), good_prices, stored, identity)
+        return _number_all_pairs(replace(sliced, rows=good_products), good_prices, sizes)
 
-    rejected = _rejected_pairs(products, prices, sizes)
+    rejected = _rejected_pairs(products.drop(SLICE), prices, sizes)
     return warehouse.append_numbered(
         FACT_LINE_ITEMS, new_rows, rejected, totals()["pairs"], compression=_COMPRESSION
     )
 
 
-def _lines_per_order(products: DataFrame, prices: DataFrame) -> DataFrame:
-    """Count each order's product lines and price lines, and the accepted ones, with one shuffle."""
+def _lines_per_order(products: DataFrame, prices: DataFrame, stored: DataFrame) -> DataFrame:
+    """Count each order's lines of both kinds, the accepted ones, and its rows in `stored`."""
     judged = [
-        products.select("order_id", is_accepted(products).alias("_product_is_good")),
+        products.select("order_id", SLICE, is_accepted(products).alias("_product_is_good")),
         prices.select("order_id", is_accepted(prices).alias("_price_is_good")),
     ]
-    by_order = union_all(judged).groupBy("order_id")
-    return by_order.agg(
+    by_order = _keyed(union_all(judged)).groupBy("_order")
+    lines = by_order.agg(
         F.count("_product_is_good").alias("left_rows"),
         F.count("_price_is_good").alias("right_rows"),
         F.count_if("_product_is_good").alias("_good_products"),
         F.count_if("_price_is_good").alias("_good_prices"),
+        _only_slice(),
     )
+    rows = _keyed(stored).groupBy("_order").agg(F.count("*").alias("_stored"))
+    sizes = _unkeyed(lines.join(rows, "_order", "full"))
+    return sizes.fillna(0, sizes.drop("order_id", SLICE).columns)
+
+
+def _only_slice() -> Column:
+    """The slice that holds all of an order's product lines; null if they lie in several."""
+    return F.when(F.min(SLICE) == F.max(SLICE), F.min(SLICE)).alias(SLICE)
 
 
 def _pair_count() -> Column:
@@ -133,24 +144,37 @@ def _rejected_pairs(products: DataFrame, prices: DataFrame, sizes: DataFrame) ->
     """Describe the pairs that have a faulty line or an unknown order."""
     has_bad_line = _pair_count() > F.col("_good_products") * F.col("_good_prices")
     sizes = sizes.where(has_bad_line | F.col("_unknown"))
-    faulty = broadcast_if_few(sizes.select("order_id", "_unknown"))
-    products = join_null_safe(products, faulty, ["order_id"])
-    prices = join_null_safe(prices, faulty, ["order_id"], "left_semi")
+    faulty = RareKeys(sizes.select("order_id", "_unknown"), "order_id")
+    products, prices = faulty.join(products), faulty.join(prices, "left_semi")
     pairs = join_many_to_many(products, prices, ["order_id"], sizes)
     return rejected_rows(flag(pairs, unknown_order_id=F.col("_unknown")))
 
 
-def _number_all_pairs(products: DataFrame, prices: DataFrame, sizes: DataFrame) -> DataFrame:
+def _reserve_ids(products: Sliced, sizes: DataFrame) -> DataFrame:
+    """Tell each accepted product line how many pairs the lines before it form, as `_ids_before`.
+
+    `sizes` has counted the lines of an order that lies in one slice; those of the other orders
+    are counted here, slice by slice.
+    """
+    sizes = sizes.where("_good_products > 0 AND _good_prices > 0").selectExpr(
+        "order_id", SLICE, "_good_products AS rows", "_good_prices AS weight"
+    )
+    scattered = RareKeys(sizes.where(F.isnull(SLICE)).select("order_id", "weight"), "order_id")
+    by_slice = scattered.join(products.rows).groupBy("order_id", SLICE, "weight")
+    recounted = materialize(by_slice.agg(F.count("*").alias("rows")), _COMPRESSION)
+    weights = _keyed(union_all([sizes.dropna(subset=SLICE), recounted]))
+    lines = replace(products, rows=_keyed(products.rows))
+    reserved = weight_before(lines, "_ids_before", SOURCE_ORDER, weights, "_order")
+    return _unkeyed(reserved).select("order_id", "product_id", "_ids_before")
+
+
+def _number_all_pairs(sliced: Sliced, prices: DataFrame, sizes: DataFrame) -> DataFrame:
     """Pair accepted lines and number the pairs, without shuffling or sorting any pair.
 
     Each product line reserves as many ids as its order has `_good_prices` in `sizes`, and is left
     out if that is none. A pair's `SERIAL` is then a sum of two numbers that its lines bring along.
     """
-    priced_orders = sizes.where("_good_prices > 0").select("order_id", "_good_prices")
-    products = materialize(join_null_safe(products, priced_orders, ["order_id"]), _COMPRESSION)
-    products = running_totals(products, {"_last_id": F.col("_good_prices")}, SOURCE_ORDER).select(
-        "order_id", "product_id", (F.col("_last_id") - F.col("_good_prices")).alias("_ids_before")
-    )
+    products = _reserve_ids(sliced, sizes)
     # An order without product lines has no pairs, but can still be too large for one window.
     tiling = Tiling.plan(
         sizes.withColumn("left_rows", F.greatest("left_rows", F.lit(1))), ["order_id"]
@@ -162,8 +186,13 @@ def _number_all_pairs(products: DataFrame, prices: DataFrame, sizes: DataFrame)
         tiled = [tiling.join(tiling.crowded(products), counted.drop(*_PRICE_ORDER))]
         products, prices = tiling.uncrowded(products), tiling.uncrowded(prices)
 
+    products, prices = _keyed(products), _keyed(prices)
+    lines = sizes.agg(F.sum(F.col("left_rows") + F.col("right_rows"))).first()[0] or 0
+    tasks = math.ceil(lines / COMPARED_ROWS_PER_TASK)
+    if tasks > shuffle_partitions(sizes.sparkSession):
+        products, prices = (side.repartition(tasks, "_order") for side in (products, prices))
     nth_price = F.row_number().over(Window.partitionBy("_order").orderBy(*_PRICE_ORDER))
-    plain = _keyed(products).join(_keyed(prices).withColumn("_nth_price", nth_price), "_order")
+    plain = products.join(prices.withColumn("_nth_price", nth_price), "_order")
     pairs = union_all([_unkeyed(plain), *tiled])
     return pairs.withColumn(SERIAL, F.col("_ids_before") + F.col("_nth_price"))
 
@@ -183,10 +212,10 @@ def _number_unseen_pairs(
 
     products, prices = first_lines(products, SOURCE_ORDER), first_lines(prices, _PRICE_ORDER)
     if "order_id" in identity:
-        sizes = rows_per_key(["order_id"], left_rows=products, right_rows=prices, _stored=stored)
-        sizes = materialize(sizes.withColumn("_good_prices", F.col("right_rows")), _COMPRESSION)
+        sliced = slice_table(products, SOURCE_ORDER)
+        sizes = materialize(_lines_per_order(sliced.rows, prices, stored), _COMPRESSION)
         if sizes.where("left_rows > 0 AND right_rows > 0 AND _stored > 0").isEmpty():
-            return _number_all_pairs(products, prices, sizes)
+            return _number_all_pairs(sliced, prices, sizes)
         unseen = _pairs_not_stored(products, prices, sizes, stored, identity)
     else:
         pairs = join_many_to_many(products, prices, ["order_id"])

@@ -2,8 +2,9 @@
 
 import datetime
 import math
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -48,6 +49,24 @@ def final_plan(rows: DataFrame) -> str:
     return plan.partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run `action` and count the rows that its jobs write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    jvm_context = context._jsc.sc()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    # Skipped stages are the first that a long session forgets.
+    known = filter(context.statusTracker().getStageInfo, stages)
+    attempts = map(jvm_context.statusStore().lastStageAttempt, known)
+    return sum(attempt.shuffleWriteRecords() for attempt in attempts)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a block."""

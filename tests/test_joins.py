@@ -2,6 +2,7 @@
 
 import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import joins
@@ -56,3 +57,12 @@ def test_a_crowded_key_is_joined_by_many_tasks(spark):
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 4000**2
     assert max(per_task) < 4000**2 / 3
+
+
+@pytest.mark.parametrize("words", [1, joins.BITMAP_WORDS])
+def test_many_rare_keys_join_exactly_however_full_their_bitmap_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+    keys = [None, " ", "", "a ", "a", *map(str, range(500))]
+    rare = joins.RareKeys(frame(spark, "key string", zip(keys[::2])), "key")
+    assert bag(rare.join(frame(spark, "key string", zip(keys * 2)))) == bag(zip(keys[::2] * 2))

@@ -11,7 +11,7 @@ from starloom.plans.load import load_tables
 from starloom.warehouse.options import LoadOptions
 from starloom.warehouse.schema import FACT_LINE_ITEMS
 from starloom.warehouse.store import LoadReport, Warehouse
-from tests.support.frames import bag, feed, final_plan, settings
+from tests.support.frames import bag, feed, final_plan, settings, shuffled_rows
 
 VALUES = ["order_id", "product_id", "price", "quantity"]
 ORDERS = ["A", "A ", "", "=", "big", "late"]
@@ -133,3 +133,40 @@ def test_accepted_pairs_reach_their_files_without_the_details_of_rejections(spar
     written = spark.read.parquet(*warehouse.table(FACT_LINE_ITEMS).folders())
     assert written.columns == list(FACT_LINE_ITEMS.columns)
     assert bag(written) == bag([(1, "", "P", 1, 1), (2, None, "Q", 2, 2)])
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 100])
+def test_pairs_are_numbered_in_source_order_wherever_an_order_s_lines_lie(
+    warehouse, monkeypatch, most_broadcast
+):
+    monkeypatch.setattr("starloom.operators.joins.MAX_BROADCAST_KEYS", most_broadcast)
+    monkeypatch.setattr("starloom.operators.joins.TILE_ROWS", 20)
+    chance, scattered = random.Random(2), ["A ", "", "=", None, "unknown"] * 9 + ["big"] * 50
+    orders = ["A", "A", *chance.sample(scattered, len(scattered)), "late"]
+    products = [(order, chance.choice([*"PQRX", None])) for order in orders]
+    prices = [(o, chance.choice([1.0, 2.0, None, 1e9]), n) for n, o in enumerate(orders[::-1])]
+    pairs = [(*line, *price) for line in products for at, *price in prices if at == line[0]]
+    good = [pair for pair in pairs if not {"unknown", "X", 1e9} & {*pair}]
+
+    with settings(warehouse.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = load_lines(warehouse, products, prices)
+    assert report == LoadReport(FACT_LINE_ITEMS.name, len(pairs), len(pairs) - len(good), len(good))
+    assert bag(warehouse.read(FACT_LINE_ITEMS)) == bag(
+        (serial, *pair) for serial, pair in enumerate(good, 1)
+    )
+
+
+def test_product_lines_are_shuffled_only_to_be_numbered_and_paired(
+    spark, warehouse, parents, monkeypatch
+):
+    orders = [[f"order {number}"] for number in range(200)]
+    parents["order_with_merchant_data"] = feed(spark, "order_id string", orders[1:])
+    load_tables(warehouse, parents, FACT_LINE_ITEMS.parents)
+    products = [(*order, "P") for order in orders for _ in range(50)]
+    prices = [(*order, 1.0, 1) for order in orders]
+
+    monkeypatch.setattr("starloom.operators.joins.MAX_BROADCAST_KEYS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        moved = shuffled_rows(spark, lambda: load_lines(warehouse, products, prices))
+    assert warehouse.read(FACT_LINE_ITEMS).count() == 199 * 50
+    assert moved < 3 * len(products)
