@@ -22,9 +22,12 @@ def pair_by_position(left: DataFrame, right: DataFrame, key: str, how: str = "in
         numbered, starts = ordinal_in_slices(flagged, "ordinal", ["_no_key", key, *SOURCE_ORDER])
         return numbered.drop("_no_key"), starts
 
+    # Surplus right rows would all go to the last slice, however many they are.
+    is_wanted = F.col("ordinal") < left.count() if how in ("inner", "left") else F.lit(True)
     (left, starts), (right, _) = map_concurrently(left.sparkSession, number, [left, right])
     # Each right row goes to the slice that holds its partner, so the left rows stay in place.
-    right = count_cuts_passed(right.withColumn(SLICE, F.lit(0)), F.col("ordinal"), starts[1:])
+    right = right.where(is_wanted).withColumn(SLICE, F.lit(0))
+    right = count_cuts_passed(right, F.col("ordinal"), starts[1:])
     right = right.repartitionById(len(starts), SLICE)
     return _join_numbered(left, right, ["ordinal", SLICE], how).drop(SLICE)
 

@@ -131,3 +131,12 @@ def test_full_pairing_shuffles_both_tables_together(spark, count):
         # Hot keys are numbered in slices, and so are shuffled once more to meet their partners.
         assert final_plan(paired).count("Exchange hashpartitioning") <= 2
     assert bag(paired) == bag(expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_surplus_rows_are_not_sent_to_the_last_task_of_a_pairing(spark, how):
+    left, right = (feed(spark, "key int", zip(range(count))) for count in (50, 5000))
+    paired = pair_by_position(left, right, "key", how).select("ordinal", "key", "key_other")
+    with frames.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert frames.shuffled_rows(spark, paired.collect) == 50 + 5000 + 50
+    assert bag(paired) == bag((n, n, n) for n in range(50))
