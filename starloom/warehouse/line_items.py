@@ -90,9 +90,14 @@ def _load_joined_by_order(
     """
     orders, catalogue = warehouse.keys(FACT_ORDERS), warehouse.keys(DIM_PRODUCT)
     prices = prices.withColumnsRenamed(_PRICE_SOURCE)
-    sliced = slice_table(products, SOURCE_ORDER)
+    if identity := warehouse.options.dedupe_on.get(FACT_LINE_ITEMS.name):
+        # Slices serve to number lines, and which ones get a number is not known yet.
+        sliced = Sliced(products.withColumn(SLICE, F.lit(0)), 1, ())
+    else:
+        sliced = slice_table(products, SOURCE_ORDER)
     products = flag_orphans(sliced.rows, catalogue, "product_id", keys_from=products)
-    sizes = _lines_per_order(products, prices, orders).where("left_rows + right_rows > 0")
+    sizes = _with_stored(_lines_per_order(products, prices), orders)
+    sizes = sizes.where("left_rows + right_rows > 0")
     sizes = sizes.withColumn("_unknown", F.isnotnull("order_id") & (F.col("_stored") == 0))
     sizes = sizes.withColumn("_good_prices", F.expr("IF(_unknown, 0, _good_prices)"))
     sizes, totals = with_totals(sizes.drop("_stored"), pairs=_pair_count())
@@ -100,11 +105,11 @@ def _load_joined_by_order(
 
     def new_rows(stored: DataFrame) -> DataFrame:
         good_products, good_prices = accepted_rows(products), accepted_rows(prices)
-        if identity := warehouse.options.dedupe_on.get(FACT_LINE_ITEMS.name):
-            unknown = broadcast_if_few(sizes.where("_unknown").select("order_id"))
-            good_prices = good_prices.join(unknown, "order_id", "left_anti")
-            return _number_unseen_pairs(good_products.drop(SLICE), good_prices, stored, identity)
-        return _number_all_pairs(replace(sliced, rows=good_products), good_prices, sizes)
+        if not identity:
+            return _number_all_pairs(replace(sliced, rows=good_products), good_prices, sizes)
+        unknown = broadcast_if_few(sizes.where("_unknown").select("order_id"))
+        good_prices = good_prices.join(unknown, "order_id", "left_anti")
+        return _number_unseen_pairs(good_products.drop(SLICE), good_prices, sizes, stored, identity)
 
     rejected = _rejected_pairs(products.drop(SLICE), prices, sizes)
     return warehouse.append_numbered(
@@ -112,20 +117,24 @@ def _load_joined_by_order(
     )
 
 
-def _lines_per_order(products: DataFrame, prices: DataFrame, stored: DataFrame) -> DataFrame:
-    """Count each order's lines of both kinds, the accepted ones, and its rows in `stored`."""
+def _lines_per_order(products: DataFrame, prices: DataFrame) -> DataFrame:
+    """Count each `_order`'s lines of both kinds, and the accepted ones."""
     judged = [
         products.select("order_id", SLICE, is_accepted(products).alias("_product_is_good")),
         prices.select("order_id", is_accepted(prices).alias("_price_is_good")),
     ]
     by_order = _keyed(union_all(judged)).groupBy("_order")
-    lines = by_order.agg(
+    return by_order.agg(
         F.count("_product_is_good").alias("left_rows"),
         F.count("_price_is_good").alias("right_rows"),
         F.count_if("_product_is_good").alias("_good_products"),
         F.count_if("_price_is_good").alias("_good_prices"),
         _only_slice(),
     )
+
+
+def _with_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Put beside the line counts of each `_order` its number of rows in `stored`."""
     rows = _keyed(stored).groupBy("_order").agg(F.count("*").alias("_stored"))
     sizes = _unkeyed(lines.join(rows, "_order", "full"))
     return sizes.fillna(0, sizes.drop("order_id", SLICE).columns)
@@ -198,72 +207,103 @@ def _number_all_pairs(sliced: Sliced, prices: DataFrame, sizes: DataFrame) -> Da
 
 
 def _number_unseen_pairs(
-    products: DataFrame, prices: DataFrame, stored: DataFrame, identity: Sequence[str]
+    products: DataFrame,
+    prices: DataFrame,
+    sizes: DataFrame,
+    stored: DataFrame,
+    identity: Sequence[str],
 ) -> DataFrame:
     """Like `_number_all_pairs`, for the first pair of each `identity` that is not stored yet.
 
     Within an order, such a pair consists of the first product line and the first price line that
     have its values. Repeats are therefore dropped among the lines, before they multiply.
     """
-
-    def first_lines(lines: DataFrame, order: Sequence[str]) -> DataFrame:
-        keys = ["order_id", *_own_part(identity, lines)]
-        return materialize(first_per_key(lines, keys, order), _COMPRESSION)
-
-    products, prices = first_lines(products, SOURCE_ORDER), first_lines(prices, _PRICE_ORDER)
     if "order_id" in identity:
-        sliced = slice_table(products, SOURCE_ORDER)
-        sizes = materialize(_lines_per_order(sliced.rows, prices, stored), _COMPRESSION)
-        if sizes.where("left_rows > 0 AND right_rows > 0 AND _stored > 0").isEmpty():
-            return _number_all_pairs(sliced, prices, sizes)
-        unseen = _pairs_not_stored(products, prices, sizes, stored, identity)
+        compared_rows, tiling = _plan_comparison(sizes, stored)
+        if not compared_rows:
+            return _number_first_pairs(products, prices, identity)
+        sides, crowded = (products, prices, stored), []
+        if tiling:
+            hot = (tiling.crowded(side).select(side.columns) for side in sides)
+            crowded = [_compare_pair_by_pair(*hot, identity)]
+            sides = map(tiling.uncrowded, sides)
+        unseen = union_all([_pairs_not_stored(*sides, identity, compared_rows), *crowded])
     else:
-        pairs = join_many_to_many(products, prices, ["order_id"])
-        unseen = unseen_rows(stored, pairs, identity, _PAIR_ORDER)
+        unseen = _compare_pair_by_pair(products, prices, stored, identity)
     return row_ordinal(materialize(unseen, _COMPRESSION), SERIAL, _PAIR_ORDER, start=1)
 
 
-def _pairs_not_stored(
-    products: DataFrame,
-    prices: DataFrame,
-    sizes: DataFrame,
-    stored: DataFrame,
-    identity: Sequence[str],
-) -> DataFrame:
-    """Pair lines that have no repeats, leaving out the pairs that their order has stored.
+def _plan_comparison(sizes: DataFrame, stored: DataFrame) -> tuple[int, Tiling | None]:
+    """Count the lines and stored rows to compare, and find the orders too crowded for one task.
 
-    The stored rows go to their order's lines, where each product line collects the prices that it
-    is stored with. Only the pairs of crowded orders are shuffled to be compared.
+    The count is 0 if no order with accepted pairs has a stored row.
     """
+    if stored.isEmpty():
+        return 0, None
+    sizes, totals = with_totals(
+        _with_stored(_keyed(sizes), stored),
+        compared=F.expr("left_rows + right_rows + _stored"),
+        shared_orders=F.expr("_good_products > 0 AND _good_prices > 0 AND _stored > 0"),
+    )
     # An order that is small in this load can still have too many stored rows for one task.
     stored_side = F.greatest(F.sqrt("_stored"), F.lit(1))
     sides = {name: F.greatest(name, stored_side) for name in ("left_rows", "right_rows")}
-    tiled = []
-    if tiling := Tiling.plan(sizes.withColumns(sides), ["order_id"]):
-        pairs = tiling.join(tiling.crowded(products), tiling.crowded(prices))
-        tiled = [unseen_rows(tiling.crowded(stored), pairs, identity, _PAIR_ORDER)]
-        products, prices, stored = map(tiling.uncrowded, (products, prices, stored))
-
-    product_part = _own_part(identity, products)
-    price_part = F.struct(F.lit(True).alias("_any"), *_own_part(identity, prices))
-    lines = products.withColumn("_line", F.struct(*products.drop("order_id").columns))
+    tiling = Tiling.plan(sizes.withColumns(sides), ["order_id"])
+    return (totals()["compared"] if totals()["shared_orders"] else 0), tiling
+
+
+def _first_lines(lines: DataFrame, identity: Sequence[str], order: Sequence[str]) -> DataFrame:
+    keys = ["order_id", *_own_part(identity, lines)]
+    return materialize(first_per_key(lines, keys, order), _COMPRESSION)
+
+
+def _number_first_pairs(
+    products: DataFrame, prices: DataFrame, identity: Sequence[str]
+) -> DataFrame:
+    """Number the first pair of each `identity`, for orders that have nothing stored."""
+    sliced = slice_table(_first_lines(products, identity, SOURCE_ORDER), SOURCE_ORDER)
+    prices = _first_lines(prices, identity, _PRICE_ORDER)
+    sizes = materialize(_unkeyed(_lines_per_order(sliced.rows, prices)), _COMPRESSION)
+    return _number_all_pairs(sliced, prices, sizes)
+
+
+def _compare_pair_by_pair(
+    products: DataFrame, prices: DataFrame, stored: DataFrame, identity: Sequence[str]
+) -> DataFrame:
+    """Find the unseen pairs by shuffling them, which suits any identity and any size of order."""
+    products = _first_lines(products, identity, SOURCE_ORDER)
+    prices = _first_lines(prices, identity, _PRICE_ORDER)
+    pairs = join_many_to_many(products, prices, ["order_id"])
+    return unseen_rows(stored, pairs, identity, _PAIR_ORDER)
+
+
+def _pairs_not_stored(
+    products: DataFrame, prices: DataFrame, stored: DataFrame, identity: Sequence[str], rows: int
+) -> DataFrame:
+    """Find the unseen pairs of uncrowded orders with one shuffle of the three inputs' `rows`.
+
+    The stored rows go to their order's lines. There repeated lines are dropped, and each product
+    line collects the prices that it is stored with.
+    """
+    tasks = max(shuffle_partitions(stored.sparkSession), math.ceil(rows / COMPARED_ROWS_PER_TASK))
+    product_part, price_part = _own_part(identity, products), _own_part(identity, prices)
+    price = F.struct(F.lit(True).alias("_any"), *price_part)
+    others = products.drop("order_id", *product_part, *SOURCE_ORDER).columns
     both = [
-        lines.select("order_id", *product_part, "_line"),
-        stored.select("order_id", *product_part, price_part.alias("_seen")),
+        products.select("order_id", *product_part, F.struct(*SOURCE_ORDER, *others).alias("_line")),
+        stored.select("order_id", *product_part, price.alias("_seen")),
     ]
-    rows = sizes.agg(F.sum(F.col("left_rows") + F.col("right_rows") + F.col("_stored"))).first()[0]
-    tasks = max(shuffle_partitions(stored.sparkSession), math.ceil(rows / COMPARED_ROWS_PER_TASK))
     with_seen = (
         _keyed(union_all(both))
         .repartition(tasks, "_order")
         .groupBy("_order", *product_part)
-        .agg(F.any_value("_line", True).alias("_line"), F.collect_list("_seen").alias("_seen"))
+        .agg(F.min("_line").alias("_line"), F.collect_list("_seen").alias("_seen"))
         .where(F.isnotnull("_line"))
-        .select("_order", "_line.*", "_seen")
+        .select("_order", *product_part, "_line.*", "_seen")
     )
-    plain = with_seen.join(_keyed(prices).repartition(tasks, "_order"), "_order")
-    plain = plain.where(~F.array_contains("_seen", price_part)).drop("_seen")
-    return union_all([_unkeyed(plain), *tiled])
+    prices = _keyed(prices).repartition(tasks, "_order")
+    pairs = with_seen.join(first_per_key(prices, ["_order", *price_part], _PRICE_ORDER), "_order")
+    return _unkeyed(pairs.where(~F.array_contains("_seen", price)).drop("_seen"))
 
 
 def _own_part(identity: Sequence[str], lines: DataFrame) -> list[str]:

@@ -170,3 +170,32 @@ def test_product_lines_are_shuffled_only_to_be_numbered_and_paired(
         moved = shuffled_rows(spark, lambda: load_lines(warehouse, products, prices))
     assert warehouse.read(FACT_LINE_ITEMS).count() == 199 * 50
     assert moved < 3 * len(products)
+
+
+def test_a_repeated_load_shuffles_its_lines_once(spark, warehouse):
+    products = [(order, "P") for order in ORDERS]
+    prices = [(order, 1.0, quantity) for order in ORDERS for quantity in range(400)]
+    assert load_lines(warehouse, products, prices, VALUES).written_rows == len(prices)
+
+    moved = shuffled_rows(spark, lambda: load_lines(warehouse, products, prices, VALUES))
+    stored = warehouse.read(FACT_LINE_ITEMS).count()
+    assert stored == len(prices)
+    assert moved - stored < 1.5 * len(prices)
+
+
+@pytest.mark.parametrize("identity", [VALUES, ["order_id", "quantity"]], ids=",".join)
+def test_repeated_and_null_lines_add_to_a_stored_order_once(warehouse, identity):
+    first = [(None, None), ("", "P")], [(None, None, None), ("", 1.0, 1)]
+    second = (
+        [(None, "Q"), (None, None), ("", "Q"), (None, "Q"), ("", "P"), ("A", "P"), ("=", "P")],
+        [(None, 2.0, 2), (None, None, None), ("", 1.0, 1), (None, 1.0, 2), *[("A", 1.0, 1)] * 2],
+    )
+    expected = {}
+    for products, prices in (first, second, ([], [])):
+        pairs = [(*line, *price) for line in products for at, *price in prices if at == line[0]]
+        for pair in pairs:
+            expected.setdefault(tuple(pair[VALUES.index(name)] for name in identity), pair)
+        load_lines(warehouse, products, prices, identity)
+    assert bag(warehouse.read(FACT_LINE_ITEMS)) == bag(
+        (serial, *pair) for serial, pair in enumerate(expected.values(), 1)
+    )
