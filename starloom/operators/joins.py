@@ -155,6 +155,11 @@ class Tiling:
     grids: DataFrame
     tiles: int
 
+    @staticmethod
+    def exceeds_a_tile() -> Column:
+        """True for the keys that `plan` may lay out; it need not be shown the others."""
+        return F.greatest("left_rows", "right_rows") > TILE_ROWS
+
     @classmethod
     def plan(cls, sizes: DataFrame, keys: Sequence[str]) -> "Tiling | None":
         """Lay out the keys whose `left_rows` or `right_rows` exceed a tile; None without any."""

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +45,21 @@ COMPARED_ROWS_PER_TASK = 1_500_000
 _COMPRESSION = "zstd"
 
 
+@dataclass(frozen=True)
+class _Sizes:
+    """What one count of a load's lines tells all later steps.
+
+    Attributes:
+        by_slice: The rows of `_lines_per_order`.
+        unusual: One such row for each order that has a fault or is crowded.
+    """
+
+    by_slice: DataFrame
+    unusual: DataFrame
+    lines: int
+    pairs: int
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Type order lines: prices round to cents and quantities are read by their digits."""
     return cast_to_schema(lines, FACT_LINE_ITEMS.schema, {"quantity": parse_count})
@@ -96,63 +111,84 @@ def _load_joined_by_order(
     else:
         sliced = slice_table(products, SOURCE_ORDER)
     products = flag_orphans(sliced.rows, catalogue, "product_id", keys_from=products)
-    sizes = _with_stored(_lines_per_order(products, prices), orders)
-    sizes = sizes.where("left_rows + right_rows > 0")
-    sizes = sizes.withColumn("_unknown", F.isnotnull("order_id") & (F.col("_stored") == 0))
-    sizes = sizes.withColumn("_good_prices", F.expr("IF(_unknown, 0, _good_prices)"))
-    sizes, totals = with_totals(sizes.drop("_stored"), pairs=_pair_count())
-    sizes = materialize(sizes, _COMPRESSION)
+    sizes = _measure(products, prices, orders)
 
     def new_rows(stored: DataFrame) -> DataFrame:
         good_products, good_prices = accepted_rows(products), accepted_rows(prices)
         if not identity:
             return _number_all_pairs(replace(sliced, rows=good_products), good_prices, sizes)
-        unknown = broadcast_if_few(sizes.where("_unknown").select("order_id"))
+        unknown = broadcast_if_few(sizes.unusual.where("_unknown").select("order_id"))
         good_prices = good_prices.join(unknown, "order_id", "left_anti")
         return _number_unseen_pairs(good_products.drop(SLICE), good_prices, sizes, stored, identity)
 
-    rejected = _rejected_pairs(products.drop(SLICE), prices, sizes)
+    rejected = _rejected_pairs(products.drop(SLICE), prices, sizes.unusual)
     return warehouse.append_numbered(
-        FACT_LINE_ITEMS, new_rows, rejected, totals()["pairs"], compression=_COMPRESSION
+        FACT_LINE_ITEMS, new_rows, rejected, sizes.pairs, compression=_COMPRESSION
     )
 
 
-def _lines_per_order(products: DataFrame, prices: DataFrame) -> DataFrame:
-    """Count each `_order`'s lines of both kinds, and the accepted ones."""
-    judged = [
-        products.select("order_id", SLICE, is_accepted(products).alias("_product_is_good")),
-        prices.select("order_id", is_accepted(prices).alias("_price_is_good")),
-    ]
-    by_order = _keyed(union_all(judged)).groupBy("_order")
-    return by_order.agg(
-        F.count("_product_is_good").alias("left_rows"),
-        F.count("_price_is_good").alias("right_rows"),
-        F.count_if("_product_is_good").alias("_good_products"),
-        F.count_if("_price_is_good").alias("_good_prices"),
-        _only_slice(),
+def _measure(products: DataFrame, prices: DataFrame, orders: DataFrame | None = None) -> _Sizes:
+    """Count the lines once, and set aside the orders that need more than a plain join."""
+    counts, totals = with_totals(
+        _lines_per_order(products, prices, orders),
+        lines=F.when(F.col("_is_first"), F.col("left_rows") + F.col("right_rows")),
+        pairs=F.when(F.col("_is_first"), _pair_count()),
     )
+    counts = materialize(counts, _COMPRESSION)
+    unusual = counts.where(F.col("_is_first") & (_has_fault() | Tiling.exceeds_a_tile()))
+    return _Sizes(counts, materialize(unusual, _COMPRESSION), totals()["lines"], totals()["pairs"])
 
 
-def _with_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """Put beside the line counts of each `_order` its number of rows in `stored`."""
-    rows = _keyed(stored).groupBy("_order").agg(F.count("*").alias("_stored"))
-    sizes = _unkeyed(lines.join(rows, "_order", "full"))
-    return sizes.fillna(0, sizes.drop("order_id", SLICE).columns)
-
+def _lines_per_order(products: DataFrame, prices: DataFrame, orders: DataFrame | None) -> DataFrame:
+    """Count each order's lines of both kinds and the accepted ones.
 
-def _only_slice() -> Column:
-    """The slice that holds all of an order's product lines; null if they lie in several."""
-    return F.when(F.min(SLICE) == F.max(SLICE), F.min(SLICE)).alias(SLICE)
+    An order has a row for each slice with product lines of it, of which `rows` are accepted, and
+    `_is_first` marks one of these rows. An order that `orders` lacks is `_unknown`.
+    """
+    by_slice = _keyed(products).groupBy("_order", SLICE)
+    order = Window.partitionBy("_order")
+    left = by_slice.agg(
+        F.count("*").alias("_lines"), F.count_if(is_accepted(products)).alias("rows")
+    ).select(
+        "_order",
+        SLICE,
+        "rows",
+        F.sum("_lines").over(order).alias("left_rows"),
+        F.sum("rows").over(order).alias("_good_products"),
+        (F.col(SLICE) == F.min(SLICE).over(order)).alias("_is_first"),
+    )
+    judged, is_unknown = prices.select("order_id", is_accepted(prices).alias("_good")), F.lit(False)
+    if orders is not None:
+        judged, is_unknown = union_all([judged, orders]), F.expr("_order != '' AND _stored = 0")
+    by_order = _keyed(judged).groupBy("_order")
+    right = by_order.agg(
+        F.count("_good").alias("right_rows"),
+        F.count_if("_good").alias("_good_prices"),
+        F.count_if(F.isnull("_good")).alias("_stored"),
+    )
+    return _unkeyed(
+        left.join(right, "_order", "full")
+        .fillna(0)
+        .fillna(True, "_is_first")
+        .where("left_rows + right_rows > 0")
+        .withColumn("_unknown", is_unknown)
+        .withColumn("_good_prices", F.expr("IF(_unknown, 0, _good_prices)"))
+        .drop("_stored")
+    )
 
 
 def _pair_count() -> Column:
     return F.col("left_rows") * F.col("right_rows")
 
 
+def _has_fault() -> Column:
+    has_bad_line = _pair_count() > F.col("_good_products") * F.col("_good_prices")
+    return has_bad_line | F.col("_unknown")
+
+
 def _rejected_pairs(products: DataFrame, prices: DataFrame, sizes: DataFrame) -> DataFrame:
     """Describe the pairs that have a faulty line or an unknown order."""
-    has_bad_line = _pair_count() > F.col("_good_products") * F.col("_good_prices")
-    sizes = sizes.where(has_bad_line | F.col("_unknown"))
+    sizes = sizes.where(_has_fault())
     faulty = RareKeys(sizes.select("order_id", "_unknown"), "order_id")
     products, prices = faulty.join(products), faulty.join(prices, "left_semi")
     pairs = join_many_to_many(products, prices, ["order_id"], sizes)
@@ -160,33 +196,24 @@ def _rejected_pairs(products: DataFrame, prices: DataFrame, sizes: DataFrame) ->
 
 
 def _reserve_ids(products: Sliced, sizes: DataFrame) -> DataFrame:
-    """Tell each accepted product line how many pairs the lines before it form, as `_ids_before`.
-
-    `sizes` has counted the lines of an order that lies in one slice; those of the other orders
-    are counted here, slice by slice.
-    """
-    sizes = sizes.where("_good_products > 0 AND _good_prices > 0").selectExpr(
-        "order_id", SLICE, "_good_products AS rows", "_good_prices AS weight"
-    )
-    scattered = RareKeys(sizes.where(F.isnull(SLICE)).select("order_id", "weight"), "order_id")
-    by_slice = scattered.join(products.rows).groupBy("order_id", SLICE, "weight")
-    recounted = materialize(by_slice.agg(F.count("*").alias("rows")), _COMPRESSION)
-    weights = _keyed(union_all([sizes.dropna(subset=SLICE), recounted]))
+    """Tell each accepted product line how many pairs the lines before it form, as `_ids_before`."""
+    paired = sizes.where("rows > 0 AND _good_prices > 0")
+    weights = _keyed(paired.selectExpr("order_id", SLICE, "rows", "_good_prices AS weight"))
     lines = replace(products, rows=_keyed(products.rows))
     reserved = weight_before(lines, "_ids_before", SOURCE_ORDER, weights, "_order")
     return _unkeyed(reserved).select("order_id", "product_id", "_ids_before")
 
 
-def _number_all_pairs(sliced: Sliced, prices: DataFrame, sizes: DataFrame) -> DataFrame:
+def _number_all_pairs(sliced: Sliced, prices: DataFrame, sizes: _Sizes) -> DataFrame:
     """Pair accepted lines and number the pairs, without shuffling or sorting any pair.
 
     Each product line reserves as many ids as its order has `_good_prices` in `sizes`, and is left
     out if that is none. A pair's `SERIAL` is then a sum of two numbers that its lines bring along.
     """
-    products = _reserve_ids(sliced, sizes)
+    products = _reserve_ids(sliced, sizes.by_slice)
     # An order without product lines has no pairs, but can still be too large for one window.
     tiling = Tiling.plan(
-        sizes.withColumn("left_rows", F.greatest("left_rows", F.lit(1))), ["order_id"]
+        sizes.unusual.withColumn("left_rows", F.greatest("left_rows", F.lit(1))), ["order_id"]
     )
     tiled = []
     if tiling:
@@ -196,9 +223,8 @@ def _number_all_pairs(sliced: Sliced, prices: DataFrame, sizes: DataFrame) -> Da
         products, prices = tiling.uncrowded(products), tiling.uncrowded(prices)
 
     products, prices = _keyed(products), _keyed(prices)
-    lines = sizes.agg(F.sum(F.col("left_rows") + F.col("right_rows"))).first()[0] or 0
-    tasks = math.ceil(lines / COMPARED_ROWS_PER_TASK)
-    if tasks > shuffle_partitions(sizes.sparkSession):
+    tasks = math.ceil(sizes.lines / COMPARED_ROWS_PER_TASK)
+    if tasks > shuffle_partitions(prices.sparkSession):
         products, prices = (side.repartition(tasks, "_order") for side in (products, prices))
     nth_price = F.row_number().over(Window.partitionBy("_order").orderBy(*_PRICE_ORDER))
     plain = products.join(prices.withColumn("_nth_price", nth_price), "_order")
@@ -209,7 +235,7 @@ def _number_all_pairs(sliced: Sliced, prices: DataFrame, sizes: DataFrame) -> Da
 def _number_unseen_pairs(
     products: DataFrame,
     prices: DataFrame,
-    sizes: DataFrame,
+    sizes: _Sizes,
     stored: DataFrame,
     identity: Sequence[str],
 ) -> DataFrame:
@@ -219,7 +245,7 @@ def _number_unseen_pairs(
     have its values. Repeats are therefore dropped among the lines, before they multiply.
     """
     if "order_id" in identity:
-        compared_rows, tiling = _plan_comparison(sizes, stored)
+        compared_rows, tiling = _plan_comparison(sizes.by_slice.where("_is_first"), stored)
         if not compared_rows:
             return _number_first_pairs(products, prices, identity)
         sides, crowded = (products, prices, stored), []
@@ -240,8 +266,9 @@ def _plan_comparison(sizes: DataFrame, stored: DataFrame) -> tuple[int, Tiling |
     """
     if stored.isEmpty():
         return 0, None
+    rows = _keyed(stored).groupBy("_order").agg(F.count("*").alias("_stored"))
     sizes, totals = with_totals(
-        _with_stored(_keyed(sizes), stored),
+        _unkeyed(_keyed(sizes).join(rows, "_order", "full")).fillna(0),
         compared=F.expr("left_rows + right_rows + _stored"),
         shared_orders=F.expr("_good_products > 0 AND _good_prices > 0 AND _stored > 0"),
     )
@@ -263,8 +290,7 @@ def _number_first_pairs(
     """Number the first pair of each `identity`, for orders that have nothing stored."""
     sliced = slice_table(_first_lines(products, identity, SOURCE_ORDER), SOURCE_ORDER)
     prices = _first_lines(prices, identity, _PRICE_ORDER)
-    sizes = materialize(_unkeyed(_lines_per_order(sliced.rows, prices)), _COMPRESSION)
-    return _number_all_pairs(sliced, prices, sizes)
+    return _number_all_pairs(sliced, prices, _measure(sliced.rows, prices))
 
 
 def _compare_pair_by_pair(

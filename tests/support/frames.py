@@ -51,6 +51,15 @@ def final_plan(rows: DataFrame) -> str:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """Run `action` and count the rows that its jobs write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def scanned_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run `action` and count the rows that its jobs read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> Iterator:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -63,8 +72,7 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     stages = {stage for job in jobs for stage in job.stageIds}
     # Skipped stages are the first that a long session forgets.
     known = filter(context.statusTracker().getStageInfo, stages)
-    attempts = map(jvm_context.statusStore().lastStageAttempt, known)
-    return sum(attempt.shuffleWriteRecords() for attempt in attempts)
+    return map(jvm_context.statusStore().lastStageAttempt, known)
 
 
 @contextmanager

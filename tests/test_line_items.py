@@ -8,10 +8,11 @@ import pytest
 from starloom.operators import dedupe
 from starloom.operators.validation import flag_orphans, is_accepted
 from starloom.plans.load import load_tables
+from starloom.runtime.scratch import materialize
 from starloom.warehouse.options import LoadOptions
 from starloom.warehouse.schema import FACT_LINE_ITEMS
 from starloom.warehouse.store import LoadReport, Warehouse
-from tests.support.frames import bag, feed, final_plan, settings, shuffled_rows
+from tests.support.frames import bag, feed, final_plan, scanned_rows, settings, shuffled_rows
 
 VALUES = ["order_id", "product_id", "price", "quantity"]
 ORDERS = ["A", "A ", "", "=", "big", "late"]
@@ -199,3 +200,17 @@ def test_repeated_and_null_lines_add_to_a_stored_order_once(warehouse, identity)
     assert bag(warehouse.read(FACT_LINE_ITEMS)) == bag(
         (serial, *pair) for serial, pair in enumerate(expected.values(), 1)
     )
+
+
+def test_the_lines_of_scattered_orders_are_not_read_again_to_be_counted(spark, warehouse):
+    orders = [*ORDERS, None, "unknown"]
+    products = [(order, "P") for _ in range(400) for order in orders]
+    feeds = line_feeds(spark, products, [(order, 1.0, 1) for order in orders])
+    feeds = {name: materialize(rows) for name, rows in feeds.items()}
+
+    read = scanned_rows(spark, lambda: load_tables(warehouse, feeds, [FACT_LINE_ITEMS]))
+    good = [line for line in products if "unknown" not in line]
+    assert bag(warehouse.read(FACT_LINE_ITEMS)) == bag(
+        (serial, *line, 1, 1) for serial, line in enumerate(good, 1)
+    )
+    assert read < 6.5 * len(products)
