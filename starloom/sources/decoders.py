read_merged_html_cells: cut plain HTML at its tags

Symptom: Reading HTML tables spent most of its CPU in Python, parsing every tag anew and tidying every cell with a regular expression.
Evidence: On 0.03 GB of lines, 104 of 134 CPU seconds were Python's. Seconds a GB were 3,672 in Python, 1,005 in the JVM and 56 in GC; the largest task held 117 MB.
Fix: Cut documents that have only plain tags with one regular expression and feed the same table logic; all others keep the general parser. Tidy white space a column at a time with Arrow.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2118 -> 1180 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 116 -> 51 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 7987 -> 5251 s, shuffle 6.17 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 5.76 GB, longest task 222 -> 131 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1824 -> 1125 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 110 -> 54 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -17,6 +17,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from html import unescape
 from html.parser import HTMLParser
 from xml.etree import ElementTree
 
@@ -46,6 +47,23 @@ _WELL_QUOTED = re.compile(
     rb'(?:[^"]++|(?<![^,\r\n])"(?:[^"]++|"")*+"(?![^,\r\n])|(?<=[^,\r\n])")*+'
 )
 
+# In plain HTML every `<` opens a tag and the next `>` closes it. There are no comments, no
+# entities in attributes, and no markup inside the elements whose content is raw text.
+_ATTRIBUTES = r"""(?:[ \t\r\n]++[\w:-]++(?:=(?:"[^"<>&]*+"|'[^'<>&]*+'|[\w-]++))?)*+"""
+_RAW_TEXT = "script|style|title|textarea|xmp|iframe|noembed|noframes|noscript|plaintext"
+_PLAIN_HTML = re.compile(
+    rf"""(?:[^<&]*+<!doctype[^<>]*+>)? [^<&]*+
+    (?:(?: </[a-z][a-z0-9]*+>
+         | <(?!{_RAW_TEXT})[a-z][a-z0-9]*+{_ATTRIBUTES}[ ]*+>
+         | <(?:br|col|link|meta){_ATTRIBUTES}[ ]*+/>
+         | <title>[^<&]*+</title>
+         | <style{_ATTRIBUTES}>[^<&]*+</style>
+    )[^<]*+)*+""",
+    re.ASCII | re.IGNORECASE | re.VERBOSE,
+)
+_TAG_AND_TEXT = re.compile(r"<([^!>][^>]*+)>([^<]*+)")
+_NAME_AND_VALUE = re.compile(r"""([\w:-]+)(?:=("[^"]*"|'[^']*'|[\w-]+))?""")
+
 # Some consecutive rows of a file: their number, and their cells column by column.
 Block = tuple[int, Sequence[Sequence]]
 Decoded = tuple[Sequence, Iterable[Block]]
@@ -170,18 +188,39 @@ class _FirstTable(HTMLParser):
         self._column = 0
         self._spanned_until: dict[int, float] = {}
 
+    def read(self, document: str) -> None:
+        """Parse a whole document. A plain one is just cut at its tags, which is far faster."""
+        if not _PLAIN_HTML.fullmatch(document):
+            self.feed(document)
+            self.close()
+            return
+        handler_of = functools.lru_cache(self._handler_of)
+        for match in _TAG_AND_TEXT.finditer(document):
+            tag, text = match.groups()
+            handler_of(tag)()
+            if text:
+                self.handle_data(unescape(text))
+
+    def _handler_of(self, tag: str) -> Callable[[], None]:
+        """Prepare the call that the parser makes for a plain tag, given without its brackets."""
+        (name, _), *attributes = _NAME_AND_VALUE.findall(tag.lower())
+        if tag.startswith("/"):
+            return functools.partial(self.handle_endtag, name)
+        unquoted = [(key, text[1:-1] if text[:1] in "'\"" else text) for key, text in attributes]
+        return functools.partial(self.handle_starttag, name, unquoted)
+
     def handle_starttag(self, tag, attrs):
-        if tag == "table" and (self._depth or not self.found):
+        if self._depth == 1 and tag in ("td", "th"):
+            self._start_cell(attrs)
+        elif self._depth == 1 and tag == "tr":
+            self._start_row()
+        elif tag == "table" and (self._depth or not self.found):
             self.found = True
             self._depth += 1
         elif tag == "br":
             self.handle_data(" ")
         elif self._depth == 1 and tag in self._ROW_GROUPS:
             self._spanned_until = {}
-        elif self._depth == 1 and tag == "tr":
-            self._start_row()
-        elif self._depth == 1 and tag in ("td", "th"):
-            self._start_cell(dict(attrs))
 
     def handle_endtag(self, tag):
         if self._depth == 1 and tag in ("td", "th", "tr", "table"):
@@ -201,12 +240,16 @@ class _FirstTable(HTMLParser):
         self.rows.append({column: self.rows[-1][column] for column in self._spanned_until})
         self._cell, self._column = None, 0
 
-    def _start_cell(self, attributes: dict[str, str | None]) -> None:
+    def _start_cell(self, attrs: list[tuple[str, str | None]]) -> None:
         if not self.rows:
             self._start_row()
         row, self._cell = self.rows[-1], []
         while self._column in row:
             self._column += 1
+        if not attrs:
+            row[self._column] = self._cell
+            return
+        attributes = dict(attrs)
         height = self._span(attributes.get("rowspan")) or math.inf
         width = min(self._span(attributes.get("colspan")) or 1, self._MAX_COLSPAN)
         for column in range(self._column, self._column + width):
@@ -221,15 +264,22 @@ class _FirstTable(HTMLParser):
 
 def _decode_html(content: bytes) -> Decoded:
     table = _FirstTable()
-    table.feed(content.decode("utf-8-sig"))
-    table.close()
+    table.read(content.decode("utf-8-sig"))
     if not table.found:
         raise ValueError("the document has no table")
-    spaces = re.compile(r"\s+", re.ASCII)
-    cells = ([row.get(at, ()) for at in range(max(row, default=-1) + 1)] for row in table.rows)
-    rows = ([spaces.sub(" ", "".join(cell)).strip(" ") for cell in row] for row in cells)
-    headers = next(rows, [])
-    return headers, _in_blocks(rows, len(headers))
+    first, *rows = table.rows or [{}]
+    positions = range(max(first, default=-1) + 1)
+    headers = _tidied(first.get(at, ()) for at in positions).to_pylist()
+    return headers, (
+        (size, [_tidied(row.get(at, ()) for row in block) for at in positions])
+        for size, (block,) in _column_blocks([rows], len(rows))
+    )
+
+
+def _tidied(cells: Iterable[Sequence[str]]) -> pa.Array:
+    """Join each cell's pieces, with single spaces for ASCII white space and none at the ends."""
+    texts = pc.ascii_trim_whitespace(pa.array(list(map("".join, cells)), pa.string()))
+    return pc.binary_join(pc.ascii_split_whitespace(texts), " ")
 
 
 class _Workbook:

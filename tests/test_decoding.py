@@ -6,6 +6,7 @@ import math
 import pickle
 import random
 from decimal import Decimal
+from html.parser import HTMLParser
 from unittest import mock
 
 import pandas as pd
@@ -89,6 +90,34 @@ def test_a_spanning_html_cell_stands_wherever_it_covers(spark):
     assert decode(spark, "x.html", content) == (cells, ("ok", 6))
 
 
+def html_blocks(document):
+    blocks = blocks_of("html", lambda: DECODERS["html"](document.encode()))
+    return [{name: column.to_pylist() for name, column in block.items()} for block in blocks]
+
+
+def test_plain_html_is_read_without_the_general_parser():
+    document = """<!DOCTYPE html><title>Lines</title><table class="a b"><tr><th>a<th> b\n
+        <tr><td ROWSPAN='2'>\v x &lt;<br/>\f y </td><td></td><tr><td>NaN<tr></table>"""
+    with mock.patch.object(HTMLParser, "feed", side_effect=AssertionError):
+        (block,) = html_blocks(document)
+    assert block["headers"] == [["a", "b"]]
+    cells = [[cell["value"] for cell in column] for column in block["cells"][0]]
+    assert cells == [["x < y", "x < y", None], [None] * 3]
+
+
+HTML_PIECES = """<table>|</table>|<tr>|</TR>|<td>|</td>|<TH >|<tbody>|</thead>|<br>|<br />|<b>|<td/>
+|<td rowspan=2>|<td colspan="2" id='x'>|<td rowspan=0 colspan>|<td rowspan="'2" colspan=' 3'>|&amp
+|<td id="rowspan=2">|<td id=">">|<title>t</title>|<style>&lt;</style>|<script>|<!--|-->|<|>|&#32;|&
+|lt;|x|NA| |\xa0|\t""".split("|")
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(HTML_PIECES), max_size=20))
+def test_plain_html_reads_as_it_does_through_the_general_parser(pieces):
+    document = "<table><tr><th>a<th>b<th>c<tr><td>" + "".join(pieces)
+    assert html_blocks(document) == html_blocks(f"<!-- not plain -->{document}")
+
+
 @settings(deadline=None)
 @given(st.lists(st.floats(), min_size=1) | st.lists(st.integers() | st.none(), min_size=1))
 def test_a_number_is_spelled_the_same_whatever_shares_its_column(numbers):
